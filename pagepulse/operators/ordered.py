@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pagepulse.functions.columns import ColumnOrName, column
+from pagepulse.functions.columns import ColumnOrName, column, evaluated_once
 from pagepulse.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -40,9 +40,8 @@ class Ordering:
         cut_count = min(MOST_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         position = F.struct(*[column(part).alias(f"_{index}") for index, part in enumerate(self.order)])
         cuts = self._draw_cuts(rows.select(*self.group, position.alias("cut")), cut_count)
-        slice_number = F.when(F.col("_cuts").isNotNull(), _bisect(F.col("_cuts"), position, cut_count))
         with_cuts = rows.join(F.broadcast(cuts), list(self.group), "left")
-        return with_cuts.withColumn(SLICE, slice_number).drop("_cuts")
+        return _count_passed_cuts(with_cuts.withColumn("_position", position), cut_count)
 
     def numbered(self, sliced: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, from 1, as a long."""
@@ -100,11 +99,15 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _bisect(cuts: Column, position: Column, most_cuts: int) -> Column:
-    """How many items of the sorted array are not after the position, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(most_cuts.bit_length()))])
+def _count_passed_cuts(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Turn each row's ``_position`` among its group's sorted ``_cuts`` into ``SLICE``, by binary search.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    The search is unrolled into projections. That keeps it in the generated code of the join before
+    it, where rows point to their group's array. A higher-order function would copy it for each row.
+    """
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        is_beyond = F.get("_cuts", passed + (2**bit - 1)) <= F.col("_position")
+        rows = rows.withColumn("_passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+    return rows.withColumn(SLICE, evaluated_once(passed)).drop("_cuts", "_position", "_passed")
