@@ -30,6 +30,11 @@ def as_utc(moment: datetime | str) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def bucket_text(hour: datetime) -> str:
+    """A parameter's hour as ``yyyy-MM-dd-HH``."""
+    return f"{hour.date().isoformat()}-{hour.hour:02}"
+
+
 def micros(span: timedelta) -> int:
     """A duration in microseconds."""
     return span // timedelta(microseconds=1)

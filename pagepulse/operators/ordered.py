@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import ColumnOrName, column, evaluated_once
 from pagepulse.session import shuffle_partitions
+from pagepulse.sources.workspace import materialize
 
 SLICE = "_slice"
 
+# Up to this many rows in all fit any task, so they are not cut.
+MOST_UNCUT_ROWS = 200_000
+# Beyond that there are enough cuts to even out the shuffle partitions and to keep slices this small.
 CUTS_PER_PARTITION = 8
+ROWS_PER_SLICE = 1_000_000
 # Bounds both broadcasts: the cuts themselves, and the summary of at most two slices per cut.
 MOST_CUTS = 100_000
 
@@ -28,8 +33,9 @@ _CARRIED = "_carried"
 class Ordering:
     """An ascending order of the rows within each group. It has to tell any two of them apart.
 
-    Call ``sliced`` first, and any of the other methods on its result. Filters, parsing and
+    Call ``sliced`` first, and any of the other methods on its result. Filters, joins and
     deduplication may come in between, which keeps them out of the scans that draw the cuts.
+    A group with a null in its columns is never cut.
     """
 
     group: Sequence[str]
@@ -37,9 +43,13 @@ class Ordering:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises along the order and is null in uncut groups."""
-        cut_count = min(MOST_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        total = rows.count()
+        if total <= MOST_UNCUT_ROWS:
+            return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        wanted = max(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE)
+        cut_count = min(MOST_CUTS, wanted)
         position = F.struct(*[column(part).alias(f"_{index}") for index, part in enumerate(self.order)])
-        cuts = self._draw_cuts(rows.select(*self.group, position.alias("cut")), cut_count)
+        cuts = self._draw_cuts(rows.select(*self.group, position.alias("cut")), total, cut_count)
         with_cuts = rows.join(F.broadcast(cuts), list(self.group), "left")
         return _count_passed_cuts(with_cuts.withColumn("_position", position), cut_count)
 
@@ -70,13 +80,39 @@ class Ordering:
         previous = F.coalesce(name, F.col(_CARRIED)["_value"])
         return self._carry(local, sliced, last, F.max).withColumn(name, previous).drop(_CARRIED)
 
-    def _draw_cuts(self, positions: DataFrame, cut_count: int) -> DataFrame:
+    def runs(self, sliced: DataFrame, value: str, at: str) -> DataFrame:
+        """One row per unbroken run of equal, non-null values of ``value`` in a group.
+
+        It has the run's ``number`` from 1, its count of ``rows``, its least ``at`` as ``since``, and
+        the next run's as ``until``. Each slice is folded into its own runs first, so only those
+        have to be joined up across the cuts.
+        """
+        window = self._slice_window()
+        changes = sliced.withColumn("_opens", (~F.equal_null(value, F.lag(value).over(window))).cast("long"))
+        piece = F.sum("_opens").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        by_piece = changes.withColumn("_piece", piece).groupBy(*self.group, SLICE, "_piece", value)
+        pieces = materialize(by_piece.agg(F.min(at).alias("since"), F.count("*").alias("rows")))
+
+        in_turn = Ordering(self.group, [SLICE, "_piece"])
+        compared = in_turn.with_previous(pieces, value, "_before")
+        numbered = in_turn.with_running_sum(compared, (~F.equal_null(value, "_before")).cast("long"), "_own")
+        # Each piece also tells the run before its own where that one ends.
+        told = numbered.withColumn("number", F.explode(F.array("_own", F.col("_own") - 1))).where("number > 0")
+        is_own = F.col("number") == F.col("_own")
+        return told.groupBy(*self.group, "number").agg(
+            F.max(F.when(is_own, F.col(value))).alias(value),
+            F.min(F.when(is_own, F.col("since"))).alias("since"),
+            F.min(F.when(~is_own, F.col("since"))).alias("until"),
+            F.sum(F.when(is_own, F.col("rows"))).alias("rows"),
+        )
+
+    def _draw_cuts(self, positions: DataFrame, total: int, cut_count: int) -> DataFrame:
         """The ``cut_count`` positions with the least hashes, as one sorted array per group.
 
         Hashes make the draw the same in every branch of the plan and after any retry. The
         threshold leaves about twice as many candidates as are needed, however many tasks there are.
         """
-        share = min(1.0, 2 * cut_count / max(1, positions.count()))
+        share = min(1.0, 2 * cut_count / total)
         threshold = min(int(share * 2**64) - 2**63, 2**63 - 1)
         candidates = positions.withColumn("draw", F.xxhash64(*self.group, "cut")).where(F.col("draw") <= threshold)
         drawn = candidates.orderBy("draw", *self.group, "cut").limit(cut_count)

@@ -1,7 +1,7 @@
 """The first rows of every group.
 
-Spark applies these limits inside each task before it shuffles, so a hot group sends ``limit``
-rows per task and no more.
+Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000) inside each
+task before it shuffles, so a hot group sends that many rows per task and no more.
 """
 
 from collections.abc import Sequence
@@ -23,3 +23,8 @@ def top_per_group(
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` of each key. Null is less than any value."""
     return top_per_group(rows, key, [F.desc(name) for name in order], 1, "_place").drop("_place")
+
+
+def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row with the least ``order`` of each key. Null is less than any value."""
+    return top_per_group(rows, key, order, 1, "_place").drop("_place")

@@ -42,23 +42,20 @@ def profile_users(pages: DataFrame) -> DataFrame:
 
 def trace_names(pages: DataFrame) -> DataFrame:
     """One row per unbroken run of a user's name, with its period of validity and its pages."""
-    named = USER_TIMELINE.sliced(pages.dropna(subset="user_name"))
-    compared = USER_TIMELINE.with_previous(named, "user_name", "name_before")
-    is_rename = ~F.equal_null("user_name", "name_before")
-    runs = (
-        USER_TIMELINE.with_running_sum(compared, is_rename.cast("long"), "name_number")
-        .groupBy("user_id", "name_number", "user_name")
-        .agg(F.min("created_at").alias("valid_from"), F.count("*").alias("pages"))
-    )
-    # Each run also tells the run before it where that one ends.
-    told = runs.withColumn("number", F.explode(F.array("name_number", F.col("name_number") - 1))).where("number > 0")
-    is_own = F.col("number") == F.col("name_number")
-    periods = told.groupBy("user_id", "number").agg(
-        F.max(F.when(is_own, F.struct("user_name", "valid_from", "pages"))).alias("run"),
-        F.max(F.when(~is_own, F.col("valid_from"))).alias("valid_until"),
-    )
-    number = F.col("number").alias("name_number")
-    return periods.select("user_id", number, "run.user_name", "run.valid_from", "valid_until", "run.pages")
+    return _periods_of(pages, "user_name").withColumnRenamed("number", "name_number")
+
+
+def trace_bot_flags(pages: DataFrame) -> DataFrame:
+    """Of each user whose bot flag has changed, one row per unbroken run of the flag."""
+    periods = _periods_of(pages, "is_bot").withColumnRenamed("number", "flag_number")
+    return periods.where((F.col("flag_number") > 1) | F.col("valid_until").isNotNull())
+
+
+def _periods_of(pages: DataFrame, attribute: str) -> DataFrame:
+    """Each user's runs of an attribute. Pages on which it is null neither count nor break a run."""
+    known = USER_TIMELINE.sliced(pages.dropna(subset=attribute))
+    runs = USER_TIMELINE.runs(known, attribute, at="created_at")
+    return runs.withColumnsRenamed({"since": "valid_from", "until": "valid_until", "rows": "pages"})
 
 
 def find_bursts(pages: DataFrame, span: timedelta = BURST_SPAN, least_pages: int = BURST_PAGES) -> DataFrame:
@@ -108,6 +105,11 @@ def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_names(read_table(spark, data_dir, "pages_by_time"))
 
 
+def bot_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when accounts gained or lost their bot flag, which moves them into or out of the bot report."""
+    return trace_bot_flags(read_table(spark, data_dir, "pages_by_time"))
+
+
 def unflagged_mass_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that create ten pages in ten minutes without a bot flag."""
     return find_bursts(read_table(spark, data_dir, "pages_by_time"))

@@ -7,7 +7,8 @@ from pagepulse.functions.columns import is_unflagged
 from pagepulse.functions.times import DAY, shifted, utc_day
 from pagepulse.functions.titles import title_namespace, title_topic, title_words
 from pagepulse.operators.ranking import top_per_group
-from pagepulse.sources.datasets import read_table
+from pagepulse.sources.datasets import read_for_parsing, read_table
+from pagepulse.sources.workspace import materialize
 
 TITLE_ON_DOMAIN = ["domain", "page_title"]
 TRENDING_WORDS = 20
@@ -18,20 +19,30 @@ def titled_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("domain").isNotNull() & (F.col("page_title") != ""))
 
 
+def repeated_titles(pages: DataFrame) -> DataFrame:
+    """All titled pages that share their domain and title with another, and hardly any others.
+
+    Most titles occur once. Counting their 8-byte hashes rules those out before any text is grouped.
+    """
+    hashed = titled_pages(pages).withColumn("title_hash", F.xxhash64(*TITLE_ON_DOMAIN))
+    repeated = materialize(hashed.groupBy("title_hash").count().where("count > 1").drop("count"))
+    return hashed.join(repeated, "title_hash", "left_semi").drop("title_hash")
+
+
 def find_recreations(pages: DataFrame) -> DataFrame:
     """Titles with several page ids on one domain, and who made them first."""
-    titled = titled_pages(pages)
-    creations = titled.groupBy(TITLE_ON_DOMAIN).agg(F.count_distinct("page_id").alias("creations"))
-    per_user = titled.groupBy(*TITLE_ON_DOMAIN, "user_id").agg(
-        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
-    )
-    histories = per_user.groupBy(TITLE_ON_DOMAIN).agg(
-        F.count("*").alias("creators"),
-        F.min(F.struct("first_at", "user_id"))["user_id"].alias("first_user_id"),
-        F.min("first_at").alias("first_created_at"),
-        F.max("last_at").alias("last_created_at"),
+    histories = (
+        repeated_titles(pages)
+        .groupBy(TITLE_ON_DOMAIN)
+        .agg(
+            F.count_distinct("page_id").alias("creations"),
+            F.count_distinct("user_id").alias("creators"),
+            F.min(F.struct("created_at", "user_id"))["user_id"].alias("first_user_id"),
+            F.min("created_at").alias("first_created_at"),
+            F.max("created_at").alias("last_created_at"),
+        )
     )
-    return creations.where(F.col("creations") > 1).join(histories, TITLE_ON_DOMAIN)
+    return histories.where(F.col("creations") > 1)
 
 
 def trace_topics(pages: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ def recreated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_domain_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace topics that appear on several domains: where they began and how fast they spread."""
-    return trace_topics(read_table(spark, data_dir, "pages_by_time"))
+    return trace_topics(read_for_parsing(spark, data_dir, "pages_by_time"))
 
 
 def namespace_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +103,4 @@ def namespace_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_title_words(spark: SparkSession, data_dir: str, limit: int = TRENDING_WORDS) -> DataFrame:
     """Find each day's fastest-rising words in the titles that people create."""
-    return find_trending_words(read_table(spark, data_dir, "pages_by_time"), limit)
+    return find_trending_words(read_for_parsing(spark, data_dir, "pages_by_time"), limit)

@@ -1,44 +1,58 @@
 """Merge a backlog of clean events into an existing table and account for what it changed."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.schemas import LOG_ORDER
-from pagepulse.sources.datasets import read_table
+from pagepulse.functions.columns import all_present
+from pagepulse.schemas import LOG_ORDER, TEXT, combined, record
+from pagepulse.session import run_together
+from pagepulse.sources.datasets import read_for_parsing, read_table
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
-from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME, ServingStore, versioned_by
-from pagepulse.sources.workspace import work_folder
+from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME, REJECTS, narrowed, rejected_events
+from pagepulse.sources.workspace import cached, work_folder
 
 
-def merge_backlog(snapshot: DataFrame, backlog: DataFrame, spec: TableSpec, root: str) -> KeyedTable:
-    """Write the table ``spec`` under ``root`` from a snapshot of it and the records logged since.
+def merged_rows(snapshot: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key of a snapshot or of the events, with what the events did to it as ``outcome``.
 
-    The snapshot is only read. Its rows get no log position, so any record of the same key replaces
-    them, whatever their times say. Records with a null in the key go to the store's rejects.
+    A key's last event replaces its row whole, whatever their times say. Rows that no event
+    replaces have no log position, so any later write replaces them too.
     """
-    store = ServingStore.open(snapshot.sparkSession, root, [spec]).create()
-    store[spec].upsert(versioned_by(snapshot, order=()))
-    store.write(clean_events(backlog), "backlog")
-    return store[spec]
-
-
-def merge_outcomes(table: KeyedTable) -> DataFrame:
-    """The table's current rows, each with what the log did to the snapshot's row as ``outcome``."""
-    spec = table.spec
-    values, is_logged = F.struct(*spec.value_names), F.col("log_offset").isNotNull()
-    per_key = table.versions().groupBy(*spec.key).agg(
-        F.first(F.when(~is_logged, values), ignorenulls=True).alias("stored"),
-        F.max_by(values, F.when(is_logged, F.struct(*LOG_ORDER))).alias("logged"),
-    )
+    values = F.struct(*spec.value_names)
+    stored = snapshot.select(*spec.key, values.alias("stored"))
+    logged = spec.winners(events.where(all_present(spec.key))).select(*spec.key, *LOG_ORDER, values.alias("logged"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("logged").isNull(), "kept")
         .when(F.equal_null("stored", "logged"), "unchanged")
         .otherwise("updated")
     )
-    judged = per_key.withColumns({"current": F.coalesce("logged", "stored"), "outcome": outcome})
-    return judged.select(*spec.key, "current.*", "outcome")
+    both = stored.join(logged, list(spec.key), "full")
+    judged = both.withColumns({"current": F.coalesce("logged", "stored"), "outcome": outcome})
+    return judged.select(*spec.key, "current.*", "outcome", *LOG_ORDER)
+
+
+def merge_backlog(snapshot: DataFrame, backlog: DataFrame, spec: TableSpec, root: str) -> DataFrame:
+    """Write the table ``spec`` under ``root`` from a snapshot and the records logged since, and read it back.
+
+    The snapshot is only read, and records with a null in the key go to the store's rejects. The
+    files hold one row per key, with its ``outcome`` as a column that the table's other readers
+    ignore. Safe to repeat.
+    """
+    spark = snapshot.sparkSession
+    annotated = replace(spec, columns=combined(spec.columns, record(outcome=TEXT)))
+    table, rejects = KeyedTable(spark, root, annotated).create(), KeyedTable(spark, root, REJECTS).create()
+    with cached(narrowed(clean_events(backlog), [spec])) as events:
+        writes = [
+            partial(table.replace, merged_rows(snapshot, events, spec)),
+            partial(rejects.upsert, rejected_events(events, [spec])),
+        ]
+        run_together(spark, writes)
+    return table.versions().select(annotated.columns.names)
 
 
 def bucket_balance(outcomes: DataFrame) -> DataFrame:
@@ -52,8 +66,8 @@ def bucket_balance(outcomes: DataFrame) -> DataFrame:
 
 
 def _merge_table(spark: SparkSession, data_dir: str, work_dir: str | None, spec: TableSpec) -> DataFrame:
-    snapshot, backlog = read_table(spark, data_dir, spec.name), read_table(spark, data_dir, "processed_log")
-    return merge_outcomes(merge_backlog(snapshot, backlog, spec, f"{work_folder(spark, work_dir)}/store"))
+    snapshot, backlog = read_table(spark, data_dir, spec.name), read_for_parsing(spark, data_dir, "processed_log")
+    return merge_backlog(snapshot, backlog, spec, f"{work_folder(spark, work_dir)}/store")
 
 
 def merge_pages_by_id(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,44 +1,82 @@
-"""Rebuild the by-domain serving table from the hour-bucketed one."""
+"""Rebuild or repair a serving table from the hour-bucketed one."""
 
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import all_present
 from pagepulse.operators.ranking import greatest_per_key
-from pagepulse.plans.serving.lookups import FILING_ORDER, newest_first_within, number_creations
-from pagepulse.schemas import LOG_ORDER, TIME, record
+from pagepulse.plans.serving.lookups import FILING_ORDER, newest_first_within
+from pagepulse.schemas import PAGE, TEXT, TIME, combined, record
 from pagepulse.session import run_together
 from pagepulse.sources.datasets import read_table
-from pagepulse.sources.keyed_table import KeyedTable
-from pagepulse.sources.store import PAGES_BY_DOMAIN, PAGES_BY_TIME, versioned_by
+from pagepulse.sources.keyed_table import KeyedTable, TableSpec
+from pagepulse.sources.store import PAGES_BY_DOMAIN, PAGES_BY_ID, PAGES_BY_TIME, PAGES_BY_USER, versioned_by
 from pagepulse.sources.workspace import work_folder
 
-REBUILD_REJECTS = replace(
-    PAGES_BY_TIME, name="rebuild_rejects", version=record(written_at=TIME), by_hour=False, buckets=1
-)
+# Of the hour-bucketed rows of one page id, the greatest by these was stored last.
+WRITE_ORDER = ("written_at", "created_at", "user_id", "date_hour")
 
 
-def rebuild_by_domain(pages: DataFrame, root: str, buckets: int | None = None) -> KeyedTable:
-    """Write ``pages_by_domain`` under ``root``, and pages without a domain to ``rebuild_rejects``.
+def rebuild_table(pages: DataFrame, spec: TableSpec, root: str, buckets: int | None = None) -> KeyedTable:
+    """Write the table ``spec`` under ``root``, and pages with a null in its key to ``<table>_rejects``.
 
-    Of the rows that share the new key, the last written wins. Safe to repeat.
+    Of the rows that share the new key, the last written wins, so the files hold one row per key.
+    Safe to repeat.
     """
-    spark, key = pages.sparkSession, PAGES_BY_DOMAIN.key
-    table = KeyedTable(spark, root, PAGES_BY_DOMAIN).create(buckets)
-    rejects = KeyedTable(spark, root, REBUILD_REJECTS).create()
-    winners = greatest_per_key(pages.where(all_present(key)), key, [*FILING_ORDER, "user_id"])
-    writes = [
-        partial(table.replace, versioned_by(winners, order=())),
-        partial(rejects.replace, pages.where(~all_present(key))),
-    ]
+    spark, is_keyed = pages.sparkSession, all_present(spec.key)
+    set_aside = replace(
+        PAGES_BY_TIME, name=f"{spec.name}_rejects", version=record(written_at=TIME), by_hour=False, buckets=1
+    )
+    table, rejects = KeyedTable(spark, root, spec).create(buckets), KeyedTable(spark, root, set_aside).create()
+    winners = greatest_per_key(pages.where(is_keyed), spec.key, [*FILING_ORDER, "user_id", "created_at"])
+    writes = [partial(table.replace, versioned_by(winners, order=())), partial(rejects.replace, pages.where(~is_keyed))]
     run_together(spark, writes)
     return table
 
 
+def repair_by_id(pages_by_id: DataFrame, pages_by_time: DataFrame, root: str) -> DataFrame:
+    """Write ``pages_by_id`` under ``root`` with what its writer missed, and return the rows that changed.
+
+    An id that only the hour-bucketed table has is ``added``. A row is ``refreshed`` if that table
+    stored other values for its id later. Nothing is removed, since either table may lack rows.
+    """
+    values = F.struct(*PAGES_BY_ID.value_names)
+    latest = greatest_per_key(pages_by_time, ["page_id"], WRITE_ORDER)
+    both = pages_by_id.select("page_id", values.alias("served"), F.col("written_at").alias("served_at")).join(
+        latest.select("page_id", values.alias("filed"), F.col("written_at").alias("filed_at")), "page_id", "full"
+    )
+    is_stale = (F.col("filed_at") > F.col("served_at")) & ~F.equal_null("filed", "served")
+    judged = both.withColumn("repair", F.when(F.col("served").isNull(), "added").when(is_stale, "refreshed"))
+    repaired = judged.withColumn("row", F.nvl2("repair", "filed", "served")).select("page_id", "row.*", "repair")
+
+    annotated = replace(PAGES_BY_ID, columns=combined(PAGE, record(repair=TEXT)))
+    table = KeyedTable(pages_by_id.sparkSession, root, annotated).create()
+    table.replace(versioned_by(repaired, order=()))
+    return table.versions().select(annotated.columns.names).dropna(subset="repair")
+
+
+def _rebuilt_listing(spark: SparkSession, data_dir: str, work_dir: str | None, spec: TableSpec) -> DataFrame:
+    table = rebuild_table(read_table(spark, data_dir, "pages_by_time"), spec, f"{work_folder(spark, work_dir)}/store")
+    owner, *rest_of_key = spec.key
+    ordering = newest_first_within(owner)
+    listing = ordering.numbered(ordering.sliced(table.versions()), "place")
+    return listing.select(owner, "place", *rest_of_key, *spec.value_names)
+
+
 def rebuild_pages_by_domain(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the by-domain table and return each domain's pages in stored order."""
-    table = rebuild_by_domain(read_table(spark, data_dir, "pages_by_time"), f"{work_folder(spark, work_dir)}/store")
-    listing = number_creations(newest_first_within("domain").sliced(table.versions()), "domain", LOG_ORDER)
-    return listing.select("domain", "place", "created_at", "page_id", "user_id", "user_name", "page_title")
+    return _rebuilt_listing(spark, data_dir, work_dir, PAGES_BY_DOMAIN)
+
+
+def rebuild_pages_by_user(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild the by-user table and return each user's pages in stored order."""
+    return _rebuilt_listing(spark, data_dir, work_dir, PAGES_BY_USER)
+
+
+def repair_pages_by_id(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the by-id table level with the hour-bucketed one and return the pages added or refreshed."""
+    tables = [read_table(spark, data_dir, name) for name in ("pages_by_id", "pages_by_time")]
+    return repair_by_id(*tables, f"{work_folder(spark, work_dir)}/store")

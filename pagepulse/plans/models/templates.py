@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.titles import MAIN_NAMESPACE, title_namespace
 from pagepulse.operators.joins import splittable
-from pagepulse.sources.datasets import read_table
+from pagepulse.sources.datasets import read_for_parsing
 from pagepulse.sources.store import PAGES_BY_TIME
 from pagepulse.sources.workspace import materialize
 
@@ -99,4 +99,4 @@ def discover_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> Data
 
 def title_templates(spark: SparkSession, data_dir: str, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Discover the title patterns behind mass-created pages and assign each page to its pattern."""
-    return discover_templates(read_table(spark, data_dir, "pages_by_time"), least_pages)
+    return discover_templates(read_for_parsing(spark, data_dir, "pages_by_time"), least_pages)

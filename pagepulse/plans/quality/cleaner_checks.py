@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import all_present, names_where
 from pagepulse.functions.times import hour_bucket, hour_start
-from pagepulse.sources.datasets import read_table
+from pagepulse.sources.datasets import read_for_parsing
 from pagepulse.sources.events import EVENT_IDENTITY, clean_events, expected_clean_events, user_key
 
 
@@ -47,9 +47,9 @@ def reconcile_logs(input_log: DataFrame, processed_log: DataFrame) -> DataFrame:
 
 def processed_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each processed record for complete fields, the hashed user key and the UTC hour bucket."""
-    return audit_records(read_table(spark, data_dir, "processed_log"))
+    return audit_records(read_for_parsing(spark, data_dir, "processed_log"))
 
 
 def cleaner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the two logs per hour to find lost, foreign and multiplied events."""
-    return reconcile_logs(read_table(spark, data_dir, "input_log"), read_table(spark, data_dir, "processed_log"))
+    return reconcile_logs(*[read_for_parsing(spark, data_dir, name) for name in ("input_log", "processed_log")])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.session import send_with_tasks
-from pagepulse.sources.datasets import read_table
+from pagepulse.sources.datasets import read_for_parsing
 
 send_with_tasks(__name__)
 
@@ -79,4 +79,4 @@ def profile_fields(records: DataFrame) -> DataFrame:
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the JSON fields of the input log to detect schema drift."""
-    return profile_fields(read_table(spark, data_dir, "input_log"))
+    return profile_fields(read_for_parsing(spark, data_dir, "input_log"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.times import HOUR, hour_start, micros, micros_between
 from pagepulse.operators.percentiles import exact_percentiles
-from pagepulse.sources.datasets import read_table
+from pagepulse.sources.datasets import read_for_parsing, read_table
 from pagepulse.sources.events import raw_events, with_parsed_time
 
 WRITE_LAG_PERCENTS = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
@@ -49,4 +49,4 @@ def write_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per domain how long events take to reach the input log."""
-    return estimate_arrival_lag(read_table(spark, data_dir, "input_log"))
+    return estimate_arrival_lag(read_for_parsing(spark, data_dir, "input_log"))

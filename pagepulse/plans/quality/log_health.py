@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagepulse.functions.columns import most_frequent
+from pagepulse.functions.columns import all_present, most_frequent
 from pagepulse.functions.times import MINUTE, period_number, shifted
 from pagepulse.operators.joins import stacked
 from pagepulse.operators.ordered import Ordering
 from pagepulse.operators.ranking import top_per_group
 from pagepulse.schemas import LOG_ORDER
-from pagepulse.sources.datasets import read_table
+from pagepulse.sources.datasets import read_for_parsing, read_table
 from pagepulse.sources.events import clean_events, raw_events
 from pagepulse.sources.workspace import materialize
 
@@ -83,8 +83,9 @@ def find_redeliveries(input_log: DataFrame) -> DataFrame:
 def find_out_of_order(processed_log: DataFrame) -> DataFrame:
     """Records whose event is older than one that was logged before under the same key."""
     by_key = Ordering(["msg_key"], LOG_ORDER)
-    events = clean_events(by_key.sliced(processed_log.dropna(subset="msg_key"))).dropna(subset="created_at")
-    compared = by_key.with_earlier_max(events, "created_at", "newest_before")
+    events = clean_events(processed_log).select(*LOG_ORDER, "msg_key", "created_at")
+    timed = materialize(events.where(all_present(["msg_key", "created_at"])))
+    compared = by_key.with_earlier_max(by_key.sliced(timed), "created_at", "newest_before")
     behind = (F.unix_millis("newest_before") - F.unix_millis("created_at")).alias("behind_ms")
     return compared.select("log_partition", "log_offset", "msg_key", "created_at", behind).where("behind_ms > 0")
 
@@ -111,9 +112,9 @@ def log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that reached the input log more than once, and count their different versions."""
-    return find_redeliveries(read_table(spark, data_dir, "input_log"))
+    return find_redeliveries(read_for_parsing(spark, data_dir, "input_log"))
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the processed records that arrive after a newer event of the same key."""
-    return find_out_of_order(read_table(spark, data_dir, "processed_log"))
+    return find_out_of_order(read_for_parsing(spark, data_dir, "processed_log"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import null_names
 from pagepulse.schemas import LOG_ORDER, REQUIRED_FIELDS
-from pagepulse.sources.datasets import read_table
+from pagepulse.sources.datasets import read_for_parsing
 from pagepulse.sources.events import clean_events, is_complete, raw_events, with_parsed_time
 from pagepulse.sources.layouts import DayLayout
 from pagepulse.sources.store import rejected_events
@@ -51,24 +51,24 @@ def _quarantine(rows: DataFrame, received_at: str, name: str, work_dir: str | No
 
 def feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine the feed messages that intake skips and return them with their reasons."""
-    skipped = skipped_messages(read_table(spark, data_dir, "feed_messages"))
+    skipped = skipped_messages(read_for_parsing(spark, data_dir, "feed_messages"))
     return _quarantine(skipped, "sent_at", "feed_rejects", work_dir).drop("sent_at")
 
 
 def clean_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine the raw records that the cleaner drops and return what each lacks."""
-    dropped = dropped_records(read_table(spark, data_dir, "input_log"))
+    dropped = dropped_records(read_for_parsing(spark, data_dir, "input_log"))
     stored = _quarantine(dropped, "logged_at", "clean_rejects", work_dir)
     return stored.select("log_partition", "log_offset", "reason", "missing_fields", "domain")
 
 
 def store_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine the clean records that a serving table cannot key and return the null columns of each."""
-    rejected = rejected_events(clean_events(read_table(spark, data_dir, "processed_log")))
+    rejected = rejected_events(clean_events(read_for_parsing(spark, data_dir, "processed_log")))
     stored = _quarantine(rejected, "logged_at", "store_rejects", work_dir)
     return stored.select("log_partition", "log_offset", "table_name", "null_columns")
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per domain how many feed messages survive each stage from intake to storage."""
-    return count_survivors(read_table(spark, data_dir, "feed_messages"))
+    return count_survivors(read_for_parsing(spark, data_dir, "feed_messages"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pagepulse.functions.columns import names_where
 from pagepulse.operators.bloom import build_filter, probe_filter
 from pagepulse.operators.ranking import greatest_per_key
-from pagepulse.sources.datasets import read_table
+from pagepulse.plans.maintenance.rebuild import WRITE_ORDER
+from pagepulse.sources.datasets import read_for_parsing, read_table
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.layouts import HashLayout
 from pagepulse.sources.store import PAGES_BY_ID
@@ -16,7 +17,7 @@ from pagepulse.sources.workspace import work_folder
 def compare_copies(pages_by_time: DataFrame, pages_by_id: DataFrame) -> DataFrame:
     """Page ids that one table lacks, or whose by-id row is not the last written hour-bucketed one."""
     compared = PAGES_BY_ID.value_names
-    latest = greatest_per_key(pages_by_time, ["page_id"], ["written_at", "created_at", "user_id", "date_hour"])
+    latest = greatest_per_key(pages_by_time, ["page_id"], WRITE_ORDER)
     both = latest.select("page_id", F.struct(*compared).alias("expected")).join(
         pages_by_id.select("page_id", F.struct(*compared).alias("served")), "page_id", "full"
     )
@@ -57,4 +58,4 @@ def approx_stored_page_check(spark: SparkSession, data_dir: str, work_dir: str |
     """Store a Bloom filter of the stored page ids and use it to tell sure inserts from possible overwrites."""
     blocks = build_filter(read_table(spark, data_dir, "pages_by_id"), "page_id")
     stored_ids = HashLayout("block", buckets=1).publish(blocks, f"{work_folder(spark, work_dir)}/page_id_filter")
-    return screen_page_ids(read_table(spark, data_dir, "processed_log"), stored_ids)
+    return screen_page_ids(read_for_parsing(spark, data_dir, "processed_log"), stored_ids)

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import ceil_div
-from pagepulse.functions.times import HOUR, as_utc, hour_bound, hour_bucket, hour_start, period_start
+from pagepulse.functions.times import HOUR, as_utc, bucket_text, hour_bound, hour_bucket, hour_start, period_start
 from pagepulse.operators.joins import bounded, stacked
 from pagepulse.operators.ranking import top_per_group
 from pagepulse.plans.reports.tables import ReportTables
 from pagepulse.session import run_together
 from pagepulse.sources.datasets import read_table
-from pagepulse.sources.workspace import work_folder
+from pagepulse.sources.workspace import cached, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,10 @@ class ReportWindow:
         inside = pages.where((F.col("created_at") >= self.start) & (F.col("created_at") < self.end))
         return inside.withColumns({"window_start": F.lit(self.start), "window_end": F.lit(self.end)})
 
+    def buckets(self) -> list[str]:
+        """The window's hours, written as they are stored."""
+        return [bucket_text(self.start + offset * HOUR) for offset in range((self.end - self.start) // HOUR)]
+
     def hour_keys(self, spark: SparkSession) -> DataFrame:
         """The ``date_hour`` of each of the window's hours."""
         first, beyond = (int(bound.timestamp() // HOUR.total_seconds()) for bound in (self.start, self.end))
@@ -66,8 +70,9 @@ def _text_bounds() -> list[Column]:
 
 def count_domain_hours(pages: DataFrame, *also_by: str) -> DataFrame:
     """Pages per UTC hour of creation and domain."""
-    counts = pages.groupBy(hour_start("created_at").alias("hour"), "domain", *also_by).count()
-    return counts.select(hour_bucket("hour").alias("date_hour"), "domain", F.col("count").alias("count_pages"), *also_by)
+    hours = pages.groupBy(hour_start("created_at").alias("hour"), "domain", *also_by)
+    counts = hours.agg(F.count("*").alias("count_pages"))
+    return counts.select(hour_bucket("hour").alias("date_hour"), "domain", "count_pages", *also_by)
 
 
 def count_bot_pages(windowed: DataFrame) -> DataFrame:
@@ -122,8 +127,7 @@ def _in_windows(pages: DataFrame, windows: Sequence[ReportWindow]) -> tuple[Data
 def write_reports(pages: DataFrame, window: ReportWindow, tables: ReportTables) -> None:
     """Write all three reports of one window from a single read of its pages. Safe to repeat."""
     needed = ["created_at", "page_id", "domain", "is_bot", "user_id", "user_name", "page_title"]
-    inside = window.select(pages).select(needed).persist()
-    try:
+    with cached(window.select(pages).select(needed)) as inside:
         log.info("Reporting on %d pages from %s to %s", inside.count(), window.start, window.end)
         writes = [
             partial(write_domain_hours, inside, window, tables),
@@ -131,8 +135,6 @@ def write_reports(pages: DataFrame, window: ReportWindow, tables: ReportTables)
             partial(write_top_users, inside, [window], tables),
         ]
         run_together(pages.sparkSession, writes)
-    finally:
-        inside.unpersist()
 
 
 def hourly_reports(

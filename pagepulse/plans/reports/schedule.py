@@ -1,9 +1,9 @@
 """What the scheduled runs of the report job cover, and what they miss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagepulse.functions.times import HOUR, hour_start, shifted
+from pagepulse.functions.times import HOUR, hour_start, period_number, shifted, utc_day
 from pagepulse.operators.joins import splittable
 from pagepulse.plans.reports.hourly import LAG_HOURS, WINDOW_HOURS
 from pagepulse.sources.datasets import read_table
@@ -48,6 +48,25 @@ def measure_coverage(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def measure_settling(pages: DataFrame) -> DataFrame:
+    """Per day of creation, how complete its hours are by the whole hours that have passed since each ended.
+
+    There is a row for each wait that brings new rows.
+    """
+    wait = F.greatest(period_number("written_at", HOUR) - period_number("created_at", HOUR), F.lit(0))
+    day = utc_day("created_at").alias("activity_date")
+    waits = pages.groupBy(day, wait.alias("wait_hours")).agg(F.count("*").alias("new_rows"))
+    so_far = Window.partitionBy("activity_date").orderBy("wait_hours")
+    settled = F.sum("new_rows").over(so_far)
+    total = F.sum("new_rows").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return waits.withColumns({"missing_rows": total - settled, "completeness": settled / total})
+
+
+def hour_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long an hour takes to fill up in the store, to choose the reports' lag and window."""
+    return measure_settling(read_table(spark, data_dir, "pages_by_time"))
+
+
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per hour how many stored rows the reports never counted, through lateness or missed runs."""
     return measure_coverage(read_table(spark, data_dir, "pages_by_time"), read_table(spark, data_dir, "report_runs"))

@@ -4,13 +4,14 @@ import re
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.ranges import blocks_of_point, blocks_of_range
 from pagepulse.functions.times import (
     HOUR,
     HOUR_TEXT,
+    bucket_text,
     hour_bucket,
     newest_first,
     parse_hour,
@@ -45,7 +46,7 @@ class HourRange:
 
     def buckets(self) -> list[str]:
         """Every hour of the range, as it is stored."""
-        return [_bucket(self.first + offset * HOUR) for offset in range(self.hour_count)]
+        return [bucket_text(self.first + offset * HOUR) for offset in range(self.hour_count)]
 
 
 def _read_hour(text: str) -> datetime:
@@ -54,10 +55,6 @@ def _read_hour(text: str) -> datetime:
     return datetime(*map(int, text.split("-")))
 
 
-def _bucket(hour: datetime) -> str:
-    return f"{hour.date().isoformat()}-{hour.hour:02}"
-
-
 def _count_with_first_row(pages: DataFrame, *group: str) -> DataFrame:
     """Count per group, and keep the name of its first row in stored order, since users are renamed."""
     row = F.struct("date_hour", newest_first("created_at").alias("age"), "page_id", "user_name")
@@ -66,7 +63,7 @@ def _count_with_first_row(pages: DataFrame, *group: str) -> DataFrame:
 
 def count_users_in_range(pages: DataFrame, hours: HourRange) -> DataFrame:
     """Each user's pages in the buckets of one range."""
-    first, last = _bucket(hours.first), _bucket(hours.last)
+    first, last = bucket_text(hours.first), bucket_text(hours.last)
     inside = pages.where(F.col("date_hour").between(first, last) & parse_hour_bucket("date_hour").isNotNull())
     return _count_with_first_row(inside, "user_id").select(
         F.lit(first).alias("from_hour"), F.lit(last).alias("to_hour"), "user_id", "first_row.user_name", "page_count"
@@ -93,8 +90,9 @@ def _bucket_blocks(buckets: DataFrame) -> DataFrame:
 
 def total_ranges(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's ``status``, its number of hours and the pages stored in them."""
-    block_pages = _bucket_blocks(pages.groupBy("date_hour").count()).groupBy("block").agg(F.sum("count").alias("pages"))
-    totals = _range_blocks(requests).join(splittable(block_pages), "block").groupBy(RANGE).agg(F.sum("pages").alias("pages"))
+    buckets = pages.groupBy("date_hour").count()
+    block_pages = splittable(_bucket_blocks(buckets).groupBy("block").agg(F.sum("count").alias("pages")))
+    totals = _range_blocks(requests).join(block_pages, "block").groupBy(RANGE).agg(F.sum("pages").alias("pages"))
 
     span = F.col("last") - F.col("first") + 1
     return (
@@ -122,12 +120,12 @@ def count_users_in_ranges(pages: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*RANGE, "user_id")
         .agg(F.min("first_row").alias("first_row"), F.sum("page_count").alias("page_count"))
     )
-
-    def as_text(hour: str) -> Column:
-        return hour_bucket(period_start(hour, HOUR))
-
     return counts.select(
-        as_text("first").alias("from_hour"), as_text("last").alias("to_hour"), "user_id", "first_row.user_name", "page_count"
+        hour_bucket(period_start("first", HOUR)).alias("from_hour"),
+        hour_bucket(period_start("last", HOUR)).alias("to_hour"),
+        "user_id",
+        "first_row.user_name",
+        "page_count",
     )
 
 

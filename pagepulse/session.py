@@ -1,6 +1,8 @@
 """Spark settings that the jobs work best with. A value set by the deployment always wins."""
 
 import sys
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +11,6 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when a later step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has Parquet statistics, so time filters skip row groups.
@@ -19,8 +20,14 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_filled_settings: dict[SparkSession, list[str]] = {}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
@@ -32,6 +39,8 @@ def _fill_in_settings(spark: SparkSession) -> list[str]:
     if is_single_machine(spark):
         # Streams keep a state store per shuffle partition, and the default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A small write spends its time making folders, so it should not shrink to a single task.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -41,19 +50,30 @@ def _fill_in_settings(spark: SparkSession) -> list[str]:
 def open_session(app_name: str = "pagepulse") -> SparkSession:
     """The application's session. Master, memory and parallelism come from ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    _fill_in_settings(spark)
+    if spark.conf.get("spark.sql.session.timeZone", None) is None:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
 @contextmanager
 def preferred_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the preferred settings to a borrowed session for the length of a block."""
-    filled = _fill_in_settings(spark)
+    """Apply the preferred settings for the length of a block, and leave the session as it was.
+
+    Blocks may nest and may overlap in several threads. The last one to end takes the settings back.
+    """
+    with _settings_lock:
+        if not _open_blocks[spark]:
+            _filled_settings[spark] = _fill_in_settings(spark)
+        _open_blocks[spark] += 1
     try:
         yield
     finally:
-        for name in filled:
-            spark.conf.unset(name)
+        with _settings_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for name in _filled_settings.pop(spark):
+                    spark.conf.unset(name)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

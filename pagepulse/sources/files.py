@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class SharedPath:
     """A path on HDFS, an object store or a local disk, reached through Spark's Hadoop client."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        self._apache = spark.sparkContext._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -16,6 +19,17 @@ class SharedPath:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file, from its footer."""
+        parquet = self._apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -27,16 +41,10 @@ class SharedPath:
         self._files.deleteOnExit(self._path)
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Write a new small file. An existing path is refused."""
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()

@@ -1,4 +1,4 @@
-"""Parquet tables with a primary key, where the row with the greatest version wins."""
+"""Parquet tables with a primary key, where a version decides which row of a key counts."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagepulse.operators.ranking import greatest_per_key
+from pagepulse.operators.ranking import greatest_per_key, least_per_key
 from pagepulse.schemas import combined
 from pagepulse.sources.files import SharedPath
 from pagepulse.sources.layouts import HashLayout, HourLayout, Layout
@@ -20,6 +20,7 @@ class TableSpec:
     Lookups go by the first key column, which picks a row's folder: by its hour if ``by_hour``,
     else by its hash among ``buckets``. Files are sorted by the key, with the ``descending`` columns
     reversed. ``version`` holds further columns that order the writes of one key, nulls first.
+    The last write wins, unless ``first_wins``.
     """
 
     name: str
@@ -29,6 +30,7 @@ class TableSpec:
     descending: tuple[str, ...] = ()
     by_hour: bool = False
     buckets: int = 1
+    first_wins: bool = False
 
     @property
     def stored_schema(self) -> StructType:
@@ -42,8 +44,9 @@ class TableSpec:
         return [F.desc(name) if name in self.descending else F.asc(name) for name in self.key]
 
     def winners(self, rows: DataFrame) -> DataFrame:
-        """Of each key's rows, the one with the greatest version, whole and with its nulls."""
-        return greatest_per_key(rows, self.key, self.version.names)
+        """Of each key's rows, the one with the winning version, whole and with its nulls."""
+        choose = least_per_key if self.first_wins else greatest_per_key
+        return choose(rows, self.key, self.version.names)
 
 
 class KeyedTable:

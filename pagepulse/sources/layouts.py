@@ -7,13 +7,14 @@ from functools import reduce
 from operator import and_
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagepulse.functions.columns import ColumnOrName
 from pagepulse.functions.times import utc_day
 from pagepulse.schemas import INT, TEXT, combined, record
+from pagepulse.session import preferred_settings
 
 
 @dataclass(frozen=True)
@@ -48,22 +49,24 @@ class Layout(ABC):
 
     def append(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> None:
         """Add the rows as new files, each sorted by ``order``."""
-        self._writer(rows, order).mode("append").parquet(path)
+        self._write(rows, path, order, "append")
 
     def replace(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> None:
         """Replace the folders that the rows fall in, once all tasks are done. Others stay."""
-        self._writer(rows, order).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        self._write(rows, path, order, "overwrite")
 
     def publish(self, rows: DataFrame, path: str) -> DataFrame:
         """Replace the folders that the rows fall in, and read the table back."""
         self.replace(rows, path)
         return self.read(rows.sparkSession, path, rows.schema).select(rows.columns)
 
-    def _writer(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName], mode: str) -> None:
         # Rebalancing gives a small folder one file and splits a hot one over many tasks.
         folders = self.folder_schema.names
         spread = self.with_folders(rows).hint("rebalance", *self._spread_by())
-        return spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
+        writer = spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
+        with preferred_settings(rows.sparkSession):
+            writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
 
     def _spread_by(self) -> list[str]:
         return self.folder_schema.names

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pagepulse.schemas import LOG_RECORD
-from pagepulse.sources.datasets import TABLE_SCHEMAS, table_path
+from pagepulse.sources.datasets import TABLE_SCHEMAS, spread_lone_file, table_path
 from pagepulse.sources.files import SharedPath
 
 KAFKA_SCHEME = "kafka://"
@@ -43,7 +43,7 @@ class FileLog:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(path)
+        return spread_lone_file(reader.parquet(path), self.path)
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records."""
@@ -54,18 +54,21 @@ class FileLog:
 class KafkaLog:
     """A log in a Kafka topic. It needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    The brokers assign positions, and a repeated batch is delivered again.
+    The brokers assign positions, and a repeated batch is delivered again. A stream without saved
+    progress begins at the ``earliest`` or the ``latest`` record, as ``starting`` says.
     """
 
     servers: str
     topic: str
+    starting: str = "earliest"
     records_per_batch: int = 100_000_000
 
-    def _subscription(self) -> dict[str, str]:
+    def _subscription(self, spark: SparkSession) -> dict[str, str | int]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
-            "startingOffsets": "earliest",
+            # Tasks take ranges of offsets, so a few partitions or a hot one still occupy every core.
+            "minPartitions": spark.sparkContext.defaultParallelism,
         }
 
     @staticmethod
@@ -80,12 +83,12 @@ class KafkaLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
-        return self._as_records(spark.read.load(format="kafka", **self._subscription()))
+        return self._as_records(spark.read.load(format="kafka", **self._subscription(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The records from the earliest on, as they arrive."""
-        options = {**self._subscription(), "maxOffsetsPerTrigger": self.records_per_batch}
-        return self._as_records(spark.readStream.load(format="kafka", **options))
+        """The records as they arrive."""
+        pacing = {"startingOffsets": self.starting, "maxOffsetsPerTrigger": self.records_per_batch}
+        return self._as_records(spark.readStream.load(format="kafka", **self._subscription(spark), **pacing))
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records. Equal keys go to one partition."""

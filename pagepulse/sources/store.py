@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -14,6 +14,7 @@ from pagepulse.schemas import BUCKETED_PAGE, INT, LOG_ORDER, LOG_POSITION, LONG,
 from pagepulse.session import run_together
 from pagepulse.sources.cassandra import CassandraTable
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
+from pagepulse.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +42,18 @@ def rejected_events(events: DataFrame, specs: Sequence[TableSpec] = SERVING_TABL
         F.struct(F.lit(spec.name).alias("table_name"), null_names(spec.key).alias("null_columns"))
         for spec in specs
     ]
-    faulty = events.where(~all_present(_key_columns(specs)))
+    faulty = events.where(_is_faulty(specs))
     return faulty.select(*LOG_ORDER, "msg_value", F.inline(F.array(*verdicts))).where(F.size("null_columns") > 0)
 
 
-def _key_columns(specs: Sequence[TableSpec]) -> list[str]:
-    return sorted({name for spec in specs for name in spec.key})
+def _is_faulty(specs: Sequence[TableSpec]) -> Column:
+    return ~all_present(sorted({name for spec in specs for name in spec.key}))
+
+
+def narrowed(events: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """What the tables and their rejects need of clean events. Only faulty ones keep their original text."""
+    faulty_text = F.when(_is_faulty(specs), F.col("msg_value")).alias("msg_value")
+    return events.select(*BUCKETED_PAGE.names, *LOG_ORDER, faulty_text)
 
 
 def versioned_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -95,10 +102,7 @@ class ServingStore:
         some tables took it, changes nothing that readers see.
         """
         specs = [table.spec for table in self.tables.values()]
-        is_faulty = ~all_present(_key_columns(specs))
-        faulty_text = F.when(is_faulty, F.col("msg_value")).alias("msg_value")
-        batch = events.select(*BUCKETED_PAGE.names, *LOG_ORDER, faulty_text).persist()
-        try:
+        with cached(narrowed(events, specs)) as batch:
             taken = [F.count_if(all_present(spec.key)).alias(spec.name) for spec in specs]
             counts = batch.agg(F.count("*").alias("records"), *taken).first()
             writes = []
@@ -110,5 +114,3 @@ class ServingStore:
             if any(counts[spec.name] < counts.records for spec in specs):
                 writes.append(partial(self.rejects.upsert, rejected_events(batch, specs)))
             run_together(batch.sparkSession, writes)
-        finally:
-            batch.unpersist()

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagepulse.session import is_single_machine
+from pagepulse.session import is_single_machine, preferred_settings
 from pagepulse.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,13 +37,34 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     return work_dir or scratch_folder(spark)
 
 
+class Staging:
+    """A scratch table of its own that holds one set of rows at a time."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = f"{scratch_folder(spark)}/rows"
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write the rows in place of those held before, and read them back."""
+        with preferred_settings(rows.sparkSession):
+            rows.write.mode("overwrite").parquet(self._path)
+        return self._spark.read.schema(rows.schema).parquet(self._path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This cuts their lineage, lets several plans share one computation, and tells Spark their true
     size when it chooses a join strategy.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Staging(rows.sparkSession).hold(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. What is lost with one is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

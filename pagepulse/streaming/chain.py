@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagepulse.plans.reports.hourly import ReportWindow, write_reports
 from pagepulse.plans.reports.tables import ReportTables
 from pagepulse.schemas import LOG_ORDER
+from pagepulse.sources.feeds import Feed
 from pagepulse.sources.logs import FileLog, Log, table_log
 from pagepulse.sources.store import PAGES_BY_TIME, ServingStore
 from pagepulse.sources.workspace import work_folder
@@ -42,15 +43,19 @@ class Deployment:
         """Run the cleaner and the writer."""
         run_streams(self._cleaner_and_writer(input_log, LOG_ORDER), follow)
 
-    def run_from_feed(self, feed: FileLog, follow: bool = False) -> None:
+    def run_from_feed(self, feed: Feed, follow: bool = False) -> None:
         """Run intake, the cleaner and the writer."""
         input_log = FileLog(f"{self.root}/input_log")
         intake = partial(start_intake, self.spark, feed, input_log, self._progress("intake"), follow=True)
         run_streams([intake, *self._cleaner_and_writer(input_log, FEED_ORDER)], follow)
 
     def report(self, as_of: datetime | str) -> None:
-        """Write the three reports of the window that is due at ``as_of``, from the store."""
-        write_reports(self.store[PAGES_BY_TIME].read(), ReportWindow.due_at(as_of), self.reports)
+        """Write the three reports of the window that is due at ``as_of``, from the store.
+
+        This deployment's own cleaner filed every page under its hour, so only those folders are read.
+        """
+        window = ReportWindow.due_at(as_of)
+        write_reports(self.store[PAGES_BY_TIME].lookup(*window.buckets()), window, self.reports)
 
     def _progress(self, stream: str) -> str:
         return f"{self.root}/progress/{stream}"

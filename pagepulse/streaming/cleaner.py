@@ -1,5 +1,7 @@
 """The cleaner: flatten and validate raw events and publish them to the processed log."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,7 +11,7 @@ from pagepulse.functions.times import hour_bucket, parse_time
 from pagepulse.schemas import FLAG, LOG_ORDER, LONG, TEXT, record
 from pagepulse.sources.events import is_complete, raw_events, user_key
 from pagepulse.sources.files import SharedPath
-from pagepulse.sources.logs import FileLog, Log, table_log
+from pagepulse.sources.logs import FileLog, KafkaLog, Log, table_log
 from pagepulse.sources.workspace import work_folder
 from pagepulse.streaming.runner import start_query
 
@@ -62,15 +64,18 @@ def start_cleaner(
     follow: bool = False,
     from_latest: bool = False,
 ) -> StreamingQuery:
-    """Start the stream from the input log to the processed log. It has no shuffle and no state.
+    """Start the stream from the input log to the processed log. It works row by row and has no state.
 
-    With ``from_latest`` the very first start skips what the input log already holds, by saving it
-    as done without reading it. Later starts resume from the saved progress either way.
+    With ``from_latest`` the very first start skips what the input log already holds. Later starts
+    resume from the saved progress either way.
     """
+    if from_latest and isinstance(input_log, KafkaLog):
+        input_log = replace(input_log, starting="latest")
     records = processed_records(input_log.stream(spark))
     started_before = SharedPath(spark, f"{checkpoint}/_started")
     if not started_before.exists():
-        if from_latest:
+        if from_latest and isinstance(input_log, FileLog):
+            # The file source always starts at the beginning, so a run that reads no row marks the files as done.
             start_query(spark, output.sink(records.limit(0)), checkpoint, follow=False).awaitTermination()
         started_before.create_text("latest" if from_latest else "earliest")
     return start_query(spark, output.sink(records), checkpoint, follow)

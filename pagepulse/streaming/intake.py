@@ -8,6 +8,7 @@ from pyspark.sql.types import VariantType
 from pagepulse.functions.columns import evaluated_once
 from pagepulse.functions.json_text import parse_object
 from pagepulse.schemas import LOG_RECORD, TEXT, combined, record
+from pagepulse.sources.feeds import Feed
 from pagepulse.sources.logs import FileLog, Log, table_log
 from pagepulse.sources.workspace import work_folder
 from pagepulse.streaming.runner import start_query
@@ -47,8 +48,8 @@ def _key_and_source() -> Column:
 
     fields = {source: F.col(f"envelope.{path}") for source, path in KEY_SOURCES.items()}
     qualified = [F.when(~F.to_json(value).isin(*EMPTY_VALUES), choice(name, value)) for name, value in fields.items()]
-    # The feed position spreads keyless events evenly and, unlike a clock, is the same on a retry.
-    return F.coalesce(*qualified, choice(FALLBACK, F.col("message_id")))
+    # A hash of the message spreads keyless events evenly and, unlike a clock, is the same on a retry.
+    return F.coalesce(*qualified, choice(FALLBACK, F.xxhash64("message_id", "payload")))
 
 
 def admitted_records(feed: DataFrame) -> DataFrame:
@@ -65,9 +66,9 @@ def admitted_records(feed: DataFrame) -> DataFrame:
 
 
 def start_intake(
-    spark: SparkSession, feed: FileLog, input_log: Log, checkpoint: str, follow: bool = False
+    spark: SparkSession, feed: Feed, input_log: Log, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Start the stream from the feed to the input log. It has no shuffle and no state."""
+    """Start the stream from the feed to the input log. It works row by row and has no state."""
     return start_query(spark, input_log.sink(admitted_records(feed.stream(spark))), checkpoint, follow)
 
 

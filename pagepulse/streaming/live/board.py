@@ -48,11 +48,9 @@ class TopUsersBoard(LiveView):
         naming = F.max(F.struct("created_at", *LOG_ORDER, "user_name"))
         return sightings(clean_events(records), PAGES_BY_USER.key, naming.alias("naming"))
 
-    def summarize(self, changes: DataFrame) -> DataFrame:
-        user_days = changes.groupBy(utc_day("created_at").alias("activity_date"), "user_id")
-        return user_days.agg(F.count_if("is_new").alias("pages"), F.max("naming").alias("naming"))
-
-    def update(self, news: DataFrame, batch: Batch) -> None:
+    def update(self, changes: DataFrame, batch: Batch) -> None:
+        changed_days = changes.groupBy(utc_day("created_at").alias("activity_date"), "user_id")
+        news = batch.stage(changed_days.agg(F.count_if("is_new").alias("pages"), F.max("naming").alias("naming")))
         recent = F.col("activity_date") >= least_of(news, "activity_date")
         user_days = news.unionByName(batch.known(self.user_days, news, USER_DAY, recent)).groupBy(*USER_DAY)
         totals = user_days.agg(F.sum("pages").alias("pages"), F.max("naming").alias("naming"))

@@ -7,6 +7,7 @@ from pagepulse.functions.times import hour_bound, hour_start
 from pagepulse.plans.reports.hourly import WINDOW_HOURS
 from pagepulse.schemas import LONG, TEXT, TIME, record
 from pagepulse.sources.events import clean_events
+from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.logs import table_log
 from pagepulse.sources.store import PAGES_BY_DOMAIN
 from pagepulse.sources.workspace import work_folder
@@ -22,11 +23,8 @@ class DomainHourCounts(LiveView):
     def changes(self, records: DataFrame) -> DataFrame:
         return distinct_once(clean_events(records), PAGES_BY_DOMAIN.key)
 
-    def summarize(self, changes: DataFrame) -> DataFrame:
-        return _per_hour_and_domain(changes)
-
-    def update(self, news: DataFrame, batch: Batch) -> None:
-        _add_counts(self, news, batch, "pages")
+    def update(self, changes: DataFrame, batch: Batch) -> None:
+        _add_counts(self.table, _per_hour_and_domain(changes), batch)
 
 
 class BotWindows(LiveView):
@@ -41,25 +39,23 @@ class BotWindows(LiveView):
     def changes(self, records: DataFrame) -> DataFrame:
         return distinct_once(clean_events(records).where("is_bot"), PAGES_BY_DOMAIN.key)
 
-    def summarize(self, changes: DataFrame) -> DataFrame:
+    def update(self, changes: DataFrame, batch: Batch) -> None:
         window = F.window("hour_start", f"{WINDOW_HOURS} hours", "1 hour")
         counts = _per_hour_and_domain(changes).groupBy(window, "domain").agg(F.sum("pages").alias("created_by_bots"))
         bounds = {"time_start": hour_bound("window.start"), "time_end": hour_bound("window.end")}
-        return counts.withColumns(bounds).drop("window")
-
-    def update(self, news: DataFrame, batch: Batch) -> None:
-        _add_counts(self, news, batch, "created_by_bots")
+        _add_counts(self.table, counts.withColumns(bounds).drop("window"), batch)
 
 
 def _per_hour_and_domain(creations: DataFrame) -> DataFrame:
     return creations.groupBy(hour_start("created_at").alias("hour_start"), "domain").agg(F.count("*").alias("pages"))
 
 
-def _add_counts(view: LiveView, news: DataFrame, batch: Batch, count: str) -> None:
+def _add_counts(table: KeyedTable, counts: DataFrame, batch: Batch) -> None:
     """Add a batch's counts to those of a table whose key starts with a time."""
-    key = view.spec.key
-    known = batch.known(view.table, news, key, recent=F.col(key[0]) >= least_of(news, key[0]))
-    batch.save(view.table, news.unionByName(known).groupBy(*key).agg(F.sum(count).alias(count)))
+    key, news = table.spec.key, batch.stage(counts)
+    known = batch.known(table, news, key, recent=F.col(key[0]) >= least_of(news, key[0]))
+    totals = [F.sum(name).alias(name) for name in table.spec.value_names]
+    batch.save(table, news.unionByName(known).groupBy(*key).agg(*totals))
 
 
 def stream_domain_hour_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,31 +1,64 @@
 """The raw stream without its redeliveries."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.schemas import LOG_ORDER, LOG_RECORD, TEXT, combined, record
+from pagepulse.functions.times import DAY, shifted
+from pagepulse.schemas import LOG_ORDER, LOG_POSITION, TEXT, record
 from pagepulse.sources.events import raw_events
+from pagepulse.sources.keyed_table import TableSpec
 from pagepulse.sources.logs import table_log
 from pagepulse.sources.workspace import work_folder
-from pagepulse.streaming.live.state import least_so_far
-from pagepulse.streaming.live.view import LiveView, view_table
+from pagepulse.streaming.live.view import Batch, LiveView, least_of
 
 
 class FirstDeliveries(LiveView):
     """The earliest record of each event id in the input log, with its original key and value.
 
+    The table itself remembers what has been seen, since streaming state would be a second copy of
+    the whole log. Each batch is reduced to its first deliveries and checked against those of the
+    ``lookback`` before it, so redeliveries are not written. One that comes later still is written
+    but never read, because the earliest row of a key wins, and compaction removes it.
+
     A record without an event id cannot be recognised again, so it stands for itself.
     """
 
-    spec = view_table(
-        "first_deliveries", combined(record(identity=TEXT, event_id=TEXT, page_title=TEXT), LOG_RECORD), ("identity",)
+    spec = TableSpec(
+        "first_deliveries",
+        record(identity=TEXT, event_id=TEXT, page_title=TEXT, msg_key=TEXT, msg_value=TEXT),
+        key=("identity",),
+        version=LOG_POSITION,
+        first_wins=True,
     )
 
+    def __init__(self, spark: SparkSession, root: str, lookback: timedelta = DAY):
+        super().__init__(spark, root)
+        self.lookback = lookback
+
     def changes(self, records: DataFrame) -> DataFrame:
         events = raw_events(records).withColumn("event_id", F.nullif("event_id", F.lit("")))
         own_position = F.concat_ws(":", F.lit("record"), "log_partition", "log_offset")
-        identified = events.withColumn("identity", F.coalesce(F.concat(F.lit("event:"), "event_id"), own_position))
-        return least_so_far(identified.select(self.spec.columns.names), "identity", LOG_ORDER)
+        identity = F.coalesce(F.concat(F.lit("event:"), "event_id"), own_position)
+        return events.withColumn("identity", identity).select(self.spec.stored_schema.names)
+
+    def update(self, changes: DataFrame, batch: Batch) -> None:
+        firsts = self.spec.winners(changes)
+        self.table.upsert(self._unseen(batch.stage(firsts)) if batch.number else firsts)
+
+    def read(self) -> DataFrame:
+        return self.spec.winners(self.table.versions()).drop("identity")
+
+    def compact(self) -> None:
+        self.table.compact()
+
+    def _unseen(self, firsts: DataFrame) -> DataFrame:
+        """Those records whose event the table's recent rows do not have at that position or before."""
+        recent = F.col("logged_at") >= least_of(firsts, shifted("logged_at", -self.lookback))
+        position = F.struct(*LOG_ORDER)
+        seen = self.table.versions().where(recent).select(F.col("identity").alias("seen"), position.alias("seen_at"))
+        return firsts.join(seen, (F.col("identity") == F.col("seen")) & (F.col("seen_at") <= position), "left_anti")
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pagepulse.sources.events import EVENT_IDENTITY, clean_events, expected_clea
 from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.logs import table_log
 from pagepulse.sources.workspace import work_folder
-from pagepulse.streaming.live.view import Batch, LiveView, view_table
+from pagepulse.streaming.live.view import Batch, LiveView, greatest_of, least_of, view_table
 
 DEADLINE = 15 * MINUTE
 
@@ -49,11 +49,12 @@ class CleanLatency(LiveView):
         names = SIGHTINGS.columns.names
         return raw.select(names).union(clean.select(names)).dropna(subset=list(EVENT_IDENTITY))
 
-    def update(self, news: DataFrame, batch: Batch) -> None:
+    def update(self, changes: DataFrame, batch: Batch) -> None:
+        news = batch.stage(changes)
         batch.save(self.sightings, news)
-        bounds = news.agg(*[F.unix_micros(bound("logged_at")) for bound in (F.min, F.max)]).first()
-        first, last = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
-        in_reach = F.col("logged_at").between(shifted(first, -DEADLINE), shifted(last, DEADLINE))
+        in_reach = F.col("logged_at").between(
+            least_of(news, shifted("logged_at", -DEADLINE)), greatest_of(news, shifted("logged_at", DEADLINE))
+        )
         earlier = batch.earlier_versions(self.sightings).where(in_reach).select(news.columns)
         sightings = news.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
         batch.save(self.table, _changed_outcomes(sightings))

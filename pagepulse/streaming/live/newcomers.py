@@ -9,7 +9,7 @@ from pagepulse.sources.logs import table_log
 from pagepulse.sources.store import PAGES_BY_USER
 from pagepulse.sources.workspace import materialize, work_folder
 from pagepulse.streaming.live.state import least_so_far
-from pagepulse.streaming.live.view import LiveView, view_table
+from pagepulse.streaming.live.view import Batch, LiveView, view_table
 
 
 class NewCreators(LiveView):
@@ -29,8 +29,8 @@ class NewCreators(LiveView):
         events = clean_events(records).dropna(subset=list(PAGES_BY_USER.key)).select(*PAGE.names, *LOG_ORDER)
         return least_so_far(events, "user_id", ["created_at", *LOG_ORDER])
 
-    def summarize(self, changes: DataFrame) -> DataFrame:
-        return changes.join(self.known_users, "user_id", "left_anti")
+    def update(self, changes: DataFrame, batch: Batch) -> None:
+        batch.save(self.table, batch.stage(changes).join(self.known_users, "user_id", "left_anti"))
 
 
 def stream_new_creators(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

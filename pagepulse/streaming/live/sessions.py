@@ -31,15 +31,13 @@ class UserSessions(LiveView):
     def changes(self, records: DataFrame) -> DataFrame:
         return distinct_once(clean_events(records), PAGES_BY_USER.key)
 
-    def summarize(self, changes: DataFrame) -> DataFrame:
+    def update(self, changes: DataFrame, batch: Batch) -> None:
         pieces = changes.groupBy("user_id", period_number("created_at", SESSION_GAP)).agg(
             F.min("created_at").alias("session_start"),
             F.max("created_at").alias("session_end"),
             F.count("*").alias("pages"),
         )
-        return pieces.select(self.spec.columns.names)
-
-    def update(self, news: DataFrame, batch: Batch) -> None:
+        news = batch.stage(pieces.select(self.spec.columns.names))
         recent = F.col("session_end") >= least_of(news, shifted("session_start", -SESSION_GAP))
         batch.save(self.table, _joined_up(news, batch.known(self.table, news, ["user_id"], recent).where("pages > 0")))
 

@@ -14,6 +14,7 @@ from pagepulse.operators.ranking import greatest_per_key
 from pagepulse.schemas import LONG, record
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
 from pagepulse.sources.logs import Log
+from pagepulse.sources.workspace import Staging
 from pagepulse.streaming.runner import start_query
 
 
@@ -31,10 +32,20 @@ class Batch:
     """
 
     number: int
+    staging: Staging
+
+    def stage(self, news: DataFrame) -> DataFrame:
+        """Compute what is new in this batch once, so that several steps can read it.
+
+        Caching would not do. Where a plan reads a micro-batch twice, Spark misses the cache and
+        runs the stream's stateful step again.
+        """
+        return self.staging.hold(news)
 
     def earlier_versions(self, table: KeyedTable) -> DataFrame:
         """All that earlier batches wrote, replaced rows included."""
-        return table.versions().where(F.col("batch_id") < self.number)
+        versions = table.versions()
+        return versions.where(F.col("batch_id") < self.number) if self.number else versions.limit(0)
 
     def known(self, table: KeyedTable, news: DataFrame, on: Sequence[str], recent: Column) -> DataFrame:
         """The current rows that match one of ``news``.
@@ -55,6 +66,11 @@ def least_of(rows: DataFrame, value: Column | str) -> Column:
     return rows.agg(F.min(value)).scalar()
 
 
+def greatest_of(rows: DataFrame, value: Column | str) -> Column:
+    """The greatest value in the rows, as a scalar subquery that Spark pushes into file scans."""
+    return rows.agg(F.max(value)).scalar()
+
+
 class LiveView(ABC):
     """A keyed table under ``root`` and the stream that maintains it."""
 
@@ -74,20 +90,21 @@ class LiveView(ABC):
     def changes(self, *records: DataFrame) -> DataFrame:
         """The streaming plan, from the records of the view's logs to what is new in each batch."""
 
-    def summarize(self, changes: DataFrame) -> DataFrame:
-        """Reduce one batch's changes to what ``update`` needs."""
-        return changes
-
-    def update(self, news: DataFrame, batch: Batch) -> None:
-        """Apply one batch's summary, which is not empty, to the tables."""
-        batch.save(self.table, news)
+    @abstractmethod
+    def update(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply one batch's changes to the tables. They may be read only once, or else staged."""
 
     def start(self, *logs: Log, follow: bool = False) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress."""
         for table in self.tables:
             table.create()
-        changes = self.changes(*[log.stream(self.spark) for log in logs])
-        writer = changes.writeStream.outputMode("update").foreachBatch(self._write_batch)
+        staging = Staging(self.spark)
+
+        def write_batch(changes: DataFrame, batch_id: int) -> None:
+            self.update(changes, Batch(batch_id, staging))
+
+        stream = self.changes(*[log.stream(self.spark) for log in logs])
+        writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
         return start_query(self.spark, writer, self.checkpoint, follow)
 
     def catch_up(self, *logs: Log) -> DataFrame:
@@ -109,11 +126,3 @@ class LiveView(ABC):
             last = versions.agg(F.max("batch_id")).first()[0]
             marked = versions.withColumn("is_last", F.col("batch_id") == last)
             table.replace(greatest_per_key(marked, [*table.spec.key, "is_last"], ["batch_id"]))
-
-    def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        news = self.summarize(changes).persist()
-        try:
-            if news.count():
-                self.update(news, Batch(batch_id))
-        finally:
-            news.unpersist()

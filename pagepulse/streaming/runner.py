@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pagepulse.session import preferred_settings
 
 POLL_SECONDS = 1
+# The least time between the batches of a following stream, such as "1 minute". Longer means fewer files.
+INTERVAL_SETTING = "spark.pagepulse.triggerInterval"
 
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, follow: bool) -> StreamingQuery:
@@ -17,7 +19,9 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
     With ``follow`` it runs until it is stopped. Otherwise it ends after what its source holds now.
     """
     writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
-    if not follow:
+    if follow:
+        writer = writer.trigger(processingTime=spark.conf.get(INTERVAL_SETTING, "0 seconds"))
+    else:
         writer = writer.trigger(availableNow=True)
     with preferred_settings(spark):
         return writer.start()
