@@ -49,12 +49,11 @@ def find_heavy_creators(pages: DataFrame, share: float = HEAVY_SHARE) -> DataFra
     by less than a quarter of the share, so cutting at three quarters of it is safe on both sides.
     """
     tracked = F.lit(math.ceil(16 / share))
-    sketches = (
-        pages.select("user_id", F.floor(F.spark_partition_id() / SKETCH_FAN_IN).alias("tasks"))
-        .groupBy("tasks")
-        .agg(F.call_function("approx_top_k_accumulate", "user_id", tracked).alias("sketch"), F.count("*").alias("pages"))
-    )
-    merged = sketches.agg(
+    sketch = F.call_function("approx_top_k_accumulate", "user_id", tracked).alias("sketch")
+    by_tasks = pages.select("user_id", F.floor(F.spark_partition_id() / SKETCH_FAN_IN).alias("tasks"))
+    sketches = by_tasks.groupBy("tasks").agg(sketch, F.count("*").alias("pages"))
+    # Without a group Spark would also combine the sketches of empty partitions, and it fails on those.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("pages").alias("total_pages")
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))

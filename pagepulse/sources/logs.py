@@ -14,6 +14,7 @@ from pagepulse.schemas import LOG_RECORD
 from pagepulse.sources.datasets import TABLE_SCHEMAS, spread_lone_file, table_path
 from pagepulse.sources.files import SharedPath
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 
 
@@ -83,18 +84,18 @@ class KafkaLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
-        return self._as_records(spark.read.load(format="kafka", **self._subscription(spark)))
+        return self._as_records(spark.read.load(format=KAFKA_FORMAT, **self._subscription(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as they arrive."""
         pacing = {"startingOffsets": self.starting, "maxOffsetsPerTrigger": self.records_per_batch}
-        return self._as_records(spark.readStream.load(format="kafka", **self._subscription(spark), **pacing))
+        return self._as_records(spark.readStream.load(format=KAFKA_FORMAT, **self._subscription(spark), **pacing))
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records. Equal keys go to one partition."""
         messages = records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-        return messages.writeStream.format("kafka").options(**options)
+        return messages.writeStream.format(KAFKA_FORMAT).options(**options)
 
 
 Log = FileLog | KafkaLog

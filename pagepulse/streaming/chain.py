@@ -1,12 +1,11 @@
 """Several stages in one application, chained through their logs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.plans.reports.hourly import ReportWindow, write_reports
 from pagepulse.plans.reports.tables import ReportTables
@@ -17,7 +16,7 @@ from pagepulse.sources.store import PAGES_BY_TIME, ServingStore
 from pagepulse.sources.workspace import work_folder
 from pagepulse.streaming.cleaner import start_cleaner
 from pagepulse.streaming.intake import FEED_ORDER, start_intake
-from pagepulse.streaming.runner import run_streams
+from pagepulse.streaming.runner import Starter, run_streams
 from pagepulse.streaming.writer import start_writer
 
 
@@ -26,11 +25,16 @@ class Deployment:
     """One folder that holds the logs, the store, the reports and every stream's own progress.
 
     The streams of a run work at the same time. A failure of any of them ends the run with its error.
+    Without ``follow``, the run ends once what its source held at the start has reached the store.
     """
 
     spark: SparkSession
     root: str
 
+    @property
+    def processed_log(self) -> FileLog:
+        return FileLog(f"{self.root}/processed_log")
+
     @property
     def store(self) -> ServingStore:
         return ServingStore.open(self.spark, f"{self.root}/store")
@@ -41,13 +45,13 @@ class Deployment:
 
     def run_from_input_log(self, input_log: Log, follow: bool = False) -> None:
         """Run the cleaner and the writer."""
-        run_streams(self._cleaner_and_writer(input_log, LOG_ORDER), follow)
+        run_streams([self._cleaner(input_log, follow), self._writer(LOG_ORDER)], follow)
 
     def run_from_feed(self, feed: Feed, follow: bool = False) -> None:
         """Run intake, the cleaner and the writer."""
         input_log = FileLog(f"{self.root}/input_log")
-        intake = partial(start_intake, self.spark, feed, input_log, self._progress("intake"), follow=True)
-        run_streams([intake, *self._cleaner_and_writer(input_log, FEED_ORDER)], follow)
+        intake = partial(start_intake, self.spark, feed, input_log, self._progress("intake"), follow)
+        run_streams([intake, self._cleaner(input_log, follow=True), self._writer(FEED_ORDER)], follow)
 
     def report(self, as_of: datetime | str) -> None:
         """Write the three reports of the window that is due at ``as_of``, from the store.
@@ -60,12 +64,12 @@ class Deployment:
     def _progress(self, stream: str) -> str:
         return f"{self.root}/progress/{stream}"
 
-    def _cleaner_and_writer(self, input_log: Log, order: Sequence[str]) -> list[Callable[[], StreamingQuery]]:
-        spark, processed_log = self.spark, FileLog(f"{self.root}/processed_log")
-        return [
-            partial(start_cleaner, spark, input_log, processed_log, self._progress("cleaner"), follow=True),
-            partial(start_writer, spark, processed_log, self.store, self._progress("writer"), follow=True, order=order),
-        ]
+    def _cleaner(self, input_log: Log, follow: bool) -> Starter:
+        return partial(start_cleaner, self.spark, input_log, self.processed_log, self._progress("cleaner"), follow)
+
+    def _writer(self, order: Sequence[str]) -> Starter:
+        progress = self._progress("writer")
+        return partial(start_writer, self.spark, self.processed_log, self.store, progress, follow=True, order=order)
 
 
 def clean_to_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

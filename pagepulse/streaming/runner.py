@@ -12,6 +12,8 @@ POLL_SECONDS = 1
 # The least time between the batches of a following stream, such as "1 minute". Longer means fewer files.
 INTERVAL_SETTING = "spark.pagepulse.triggerInterval"
 
+Starter = Callable[[], StreamingQuery]
+
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, follow: bool) -> StreamingQuery:
     """Start a stream that saves its progress in ``checkpoint`` and resumes from there.
@@ -27,8 +29,8 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
         return writer.start()
 
 
-def run_streams(starters: Sequence[Callable[[], StreamingQuery]], follow: bool) -> None:
-    """Run following streams side by side. If one fails, the others stop and its error is raised.
+def run_streams(starters: Sequence[Starter], follow: bool) -> None:
+    """Run streams side by side. If one fails, the others stop and its error is raised.
 
     Without ``follow`` they also stop once each has caught up, so list producers before consumers.
     """
