@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from pagepulse.functions.times import as_utc
 from pagepulse.jobs import JOBS
+from pagepulse.plans.quality.log_health import first_records
 from pagepulse.plans.reports.hourly import WINDOW_HOURS, ReportWindow, write_reports
 from pagepulse.plans.reports.tables import ReportTables
 from pagepulse.plans.serving.service import QueryService
@@ -35,12 +36,14 @@ _LOG = {"type": open_log, "metavar": "LOG", "help": "a Parquet folder, or kafka:
 
 OPTIONS = {
     "--feed": {"type": open_feed, "help": "a Parquet folder, or sse:FOLDER for captured server-sent events"},
+    "--log": _LOG,
     "--input-log": _LOG,
     "--processed-log": _LOG,
     "--checkpoint": {"help": "the folder in which the stream saves its progress"},
     "--follow": {"action": "store_true", "help": "keep running instead of ending after what is there now"},
     "--from-latest": {"action": "store_true", "help": "on the very first start, skip what the log already holds"},
     "--show": {"action": "store_true", "help": "also print 20 clean events of every batch"},
+    "--compact": {"action": "store_true", "help": "drop the view's replaced rows before the stream resumes"},
     "--root": {"help": "the folder for all tables, logs and saved progress"},
     "--store": {"help": "the folder of the serving tables"},
     "--keyspace": {"help": "keep the serving tables in this Cassandra keyspace"},
@@ -52,6 +55,7 @@ OPTIONS = {
     "--day": {"help": "only this day of pages_by_time, as yyyy-MM-dd"},
     "--bucket": {"type": int, "help": "only this hash bucket of another table"},
     "--data": {"help": "the folder of the input tables"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows of the result to print"},
     "--output": {"help": "write the whole result to this new folder instead of printing its first rows"},
     "--format": {"default": "parquet", "help": "the format of --output"},
 }
@@ -117,6 +121,11 @@ def compact(args: Namespace) -> None:
     ServingStore.open(open_session(), args.store).tables[args.table].compact(**folder)
 
 
+def peek(args: Namespace) -> None:
+    """Show the first records of every partition of a log."""
+    _deliver(first_records(args.log.read(open_session())), args)
+
+
 def cql(args: Namespace) -> None:
     """Print the CQL that creates the serving tables in Cassandra."""
     for spec in SERVING_TABLES:
@@ -130,6 +139,8 @@ def live(args: Namespace) -> None:
         view = NewCreators(spark, args.root, ServingStore.open(spark, args.store)[PAGES_BY_USER].lookup_values())
     else:
         view = view_type(spark, args.root)
+    if args.compact:
+        view.create().compact()
     logs = [getattr(args, name) for name in ("input_log", "processed_log") if name in args]
     view.start(*logs, follow=args.follow).awaitTermination()
 
@@ -153,7 +164,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         if args.output:
             result.write.save(args.output, args.format)
         else:
-            result.show(truncate=False)
+            result.show(args.rows, truncate=False)
 
 
 def _own_parameters(function: Callable) -> list[inspect.Parameter]:
@@ -181,7 +192,7 @@ def _offer_parameters(parser: ArgumentParser, function: Callable) -> None:
 
 
 class _Commands:
-    """The commands that a parser offers, each described by the first line of a docstring."""
+    """The commands that a parser offers, each described by a docstring."""
 
     def __init__(self, parser: ArgumentParser, chosen: str):
         self._choices = parser.add_subparsers(dest=chosen, required=True, metavar=chosen.upper())
@@ -189,8 +200,8 @@ class _Commands:
     def add(
         self, name: str, described_by: object, required: Sequence[str] = (), optional: Sequence[str] = ()
     ) -> ArgumentParser:
-        summary = inspect.getdoc(described_by).splitlines()[0]
-        parser = self._choices.add_parser(name, help=summary, description=summary)
+        description = inspect.getdoc(described_by)
+        parser = self._choices.add_parser(name, help=description.splitlines()[0], description=description)
         for flag in (*required, *optional):
             parser.add_argument(flag, required=flag in required, **OPTIONS[flag])
         return parser
@@ -199,7 +210,7 @@ class _Commands:
 def build_parser() -> ArgumentParser:
     """The parser of all commands. It leaves the function to call in ``action``."""
     parser = ArgumentParser(prog="pagepulse", description="Ingest, store and analyse page-creation events.")
-    commands = _Commands(parser, "command")
+    commands, delivery = _Commands(parser, "command"), ["--rows", "--output", "--format"]
 
     def command(action: Callable, required: Sequence[str] = (), optional: Sequence[str] = ()) -> ArgumentParser:
         added = commands.add(action.__name__, action, required, optional)
@@ -215,12 +226,12 @@ def build_parser() -> ArgumentParser:
         source.add_argument(flag, **OPTIONS[flag])
     command(report, ["--store", "--reports"], ["--as-of", "--hours", "--keyspace"])
     command(compact, ["--store", "--table"], ["--day", "--bucket"])
+    command(peek, ["--log"], delivery)
     command(cql, ["--keyspace"])
 
     views, questions, jobs = (_Commands(command(action), "name") for action in (live, ask, run))
-    delivery = ["--output", "--format"]
     for name, (view_type, inputs) in LIVE_VIEWS.items():
-        views.add(name, view_type, ["--root", *inputs], ["--follow"])
+        views.add(name, view_type, ["--root", *inputs], ["--follow", "--compact"])
     for name, question in QUESTIONS.items():
         _offer_parameters(questions.add(name, question, ["--store", "--reports"], ["--keyspace", *delivery]), question)
     for name, job in JOBS.items():

@@ -16,8 +16,9 @@ _DATE = r"(\d{4}-\d{2}-\d{2})"
 _CLOCK = r"[T ](\d{2}:\d{2})"
 _SECONDS = r"(:\d{2}(?:\.\d+)?)"
 _OFFSET = r"(Z|[+-]\d{2}(?::?\d{2})?)"
-_FULL_TIME = rf"\A{_DATE}{_CLOCK}{_SECONDS}{_OFFSET}\z"
 _ANY_TIME = rf"\A\s*{_DATE}(?:{_CLOCK}{_SECONDS}?{_OFFSET}?)?\s*\z"
+# The form that nearly all events use. It needs no completing and is much quicker to recognise.
+_USUAL_TIME = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?Z\z"
 
 # An hour as clients may write it: year-month-day-hour, leading zeros optional.
 HOUR_TEXT = r"([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})-([01]?[0-9]|2[0-3])"
@@ -108,7 +109,7 @@ def parse_time(text: ColumnOrName) -> Column:
         return F.coalesce(F.nullif(F.regexp_extract(text, _ANY_TIME, group), F.lit("")), F.lit(default))
 
     completed = F.concat(piece(1, None), F.lit("T"), piece(2, "00:00"), piece(3, ":00"), piece(4, "Z"))
-    instant = F.when(text.rlike(_FULL_TIME), text).otherwise(completed).try_cast("timestamp")
+    instant = F.when(text.rlike(_USUAL_TIME), text).otherwise(completed).try_cast("timestamp")
     return F.timestamp_millis(F.unix_millis(instant))
 
 

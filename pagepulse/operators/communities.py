@@ -1,61 +1,50 @@
 """Communities of high modularity in a weighted, undirected graph.
 
-The method is multilevel. Spark merges nodes into their best neighbours, pass by pass, until no
-merge pays or the graph that is left is small. That remainder is finished in a task by Louvain's
-method (Blondel et al., 2008).
+The method is multilevel, like Louvain's (Blondel et al., 2008), but every step is a join or an
+aggregation. Nodes merge into their best neighbours, pass by pass on a shrinking graph, until no merge
+pays. Then each original node may move to the community that suits it best, which mends early merges.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Hashable
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.operators.joins import splittable
 from pagepulse.operators.ranking import greatest_per_key
-from pagepulse.session import send_with_tasks
 from pagepulse.sources.workspace import materialize
 
-send_with_tasks(__name__)
-
-EDGES_PER_TASK = 200_000
-
-Graph = dict[Hashable, Counter]
-
 
-def find_communities(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` of the edges with its ``community``, which is named after one of its nodes.
+def find_communities(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the edges with the label of its ``community``.
 
     Edges have ``source``, ``target`` and a positive whole ``weight``, which keeps sums exact and
     the result the same on every run.
     """
-    links = _summed(edges.unionByName(edges.withColumns({"source": F.col("target"), "target": F.col("source")})))
-    members = links.select(F.col("source").alias("node"), F.col("source").alias("community")).distinct()
-    while links.count() > edges_per_task:
-        moves = materialize(_best_merges(links))
-        if moves.isEmpty():
-            return members
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
+    links = merged = _summed(edges.select(both_ways, "weight"))
+    total = links.agg(F.zeroifnull(F.sum("weight"))).first()[0]
+    members = _degrees(links).withColumn("community", F.col("node"))
+    while not (moves := materialize(_best_merges(merged, total))).isEmpty():
         members = materialize(_moved(members, "community", moves))
-        links = _summed(_moved(_moved(links, "source", moves), "target", moves))
-    node_type = links.schema["source"].dataType.simpleString()
-    moves = links.groupBy().applyInPandas(_louvain, f"mover {node_type}, host {node_type}")
-    return _moved(members, "community", materialize(moves))
+        merged = _summed(_moved(_moved(merged, "source", moves), "target", moves))
+    return _best_places(members, links, total)
 
 
 def _summed(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
+def _degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").cast("double").alias("degree"))
+
+
 def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     matched = rows.join(moves, F.col(name) == F.col("mover"), "left")
     return matched.withColumn(name, F.coalesce("host", name)).select(rows.columns)
 
 
-def _best_merges(links: DataFrame) -> DataFrame:
+def _best_merges(links: DataFrame, total: int) -> DataFrame:
     """Each node whose best gain in modularity lies in joining a heavier neighbour that stays put."""
-    total = links.agg(F.sum("weight")).first()[0]
-    degrees = splittable(links.groupBy("source").agg(F.sum("weight").cast("double")))
+    degrees = splittable(_degrees(links))
     weighed = links.join(degrees.toDF("source", "own"), "source").join(degrees.toDF("target", "other"), "target")
     gains = weighed.withColumn("gain", F.col("weight") - F.col("own") * F.col("other") / total)
     best = greatest_per_key(gains.where("source != target AND gain > 0"), ["source"], ["gain", "target"])
@@ -64,36 +53,16 @@ def _best_merges(links: DataFrame) -> DataFrame:
     return moves.join(uphill.select(F.col("source").alias("host")), "host", "left_anti")
 
 
-def _louvain(links: pd.DataFrame) -> pd.DataFrame:
-    edges = sorted(zip(links["source"], links["target"], links["weight"].tolist()))
-    hosts = {source: source for source, _, _ in edges}
-    while True:
-        graph: Graph = defaultdict(Counter)
-        for source, target, weight in edges:
-            graph[hosts[source]][hosts[target]] += weight
-        settled = _move_nodes(graph)
-        if len(set(settled.values())) == len(graph):
-            return pd.DataFrame({"mover": list(hosts), "host": list(hosts.values())})
-        hosts = {node: settled[host] for node, host in hosts.items()}
-
-
-def _move_nodes(graph: Graph) -> dict[Hashable, Hashable]:
-    """Move nodes one by one to the neighbouring community that gains most, until none gains."""
-    degree = {node: neighbours.total() for node, neighbours in graph.items()}
-    total, volume = sum(degree.values()), Counter(degree)
-    community = {node: node for node in graph}
-    has_moved = True
-    while has_moved:
-        has_moved = False
-        for node, neighbours in graph.items():
-            home = community[node]
-            volume[home] -= degree[node]
-            ties = Counter({home: 0})
-            for neighbour, weight in neighbours.items():
-                if neighbour != node:
-                    ties[community[neighbour]] += weight
-            gains = {option: weight * total - volume[option] * degree[node] for option, weight in ties.items()}
-            community[node] = best = max(gains, key=gains.get)
-            volume[best] += degree[node]
-            has_moved |= best != home
-    return community
+def _best_places(members: DataFrame, links: DataFrame, total: int) -> DataFrame:
+    """Each node in that community, its own or a neighbour's, to whose modularity it adds most."""
+    neighbours = links.where("source != target").join(members.withColumnRenamed("node", "target"), "target")
+    staying = members.select("node", F.col("community").alias("option"), F.lit(0).alias("weight"))
+    options = staying.union(neighbours.select("source", "community", "weight"))
+    ties = options.groupBy("node", "option").agg(F.sum("weight").alias("weight"))
+    volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+
+    others = F.col("volume") - F.when(F.col("option") == F.col("community"), F.col("degree")).otherwise(0)
+    weighed = ties.join(members, "node").join(splittable(volumes), "option")
+    gains = weighed.withColumn("gain", F.col("weight") - F.col("degree") * others / total)
+    best = greatest_per_key(gains, ["node"], ["gain", "option"])
+    return best.select("node", F.col("option").alias("community"))

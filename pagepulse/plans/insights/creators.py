@@ -96,25 +96,41 @@ def measure_retention(pages: DataFrame) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every creator: current name, volume, bot pages, active time and main domain."""
+    """Summarise every creator: current name, volume, bot pages, active time and main domain.
+
+    The name is the latest that is not null. The main domain has most of the user's pages, ties to the
+    smallest.
+    """
     return profile_users(read_table(spark, data_dir, "pages_by_time"))
 
 
 def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each user's names with their periods of validity, since renames split users in the reports."""
+    """Derive each user's names with their periods of validity, since renames split users in the reports.
+
+    A name that comes back starts a new period. The current one has no ``valid_until``.
+    """
     return trace_names(read_table(spark, data_dir, "pages_by_time"))
 
 
 def bot_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when accounts gained or lost their bot flag, which moves them into or out of the bot report."""
+    """Show when accounts gained or lost their bot flag, which moves them into or out of the bot report.
+
+    Users whose flag never changed are left out, and pages without a flag are ignored.
+    """
     return trace_bot_flags(read_table(spark, data_dir, "pages_by_time"))
 
 
 def unflagged_mass_creation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that create ten pages in ten minutes without a bot flag."""
+    """Find accounts that create ten pages in ten minutes without a bot flag.
+
+    The bot report misses these. The ten minutes slide from page to page, across domains, hours and days.
+    """
     return find_bursts(read_table(spark, data_dir, "pages_by_time"))
 
 
 def creator_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many creators come back on the days after their first page."""
+    """Measure how many creators come back on the days after their first page.
+
+    Users who began on one UTC day form a cohort. Pages with a bot flag are left out.
+    """
     return measure_retention(read_table(spark, data_dir, "pages_by_time"))

@@ -56,9 +56,10 @@ def rank_domain_users(pages: DataFrame, limit: int = TOP_USERS) -> DataFrame:
 
 def find_spikes(pages: DataFrame, factor: int = SPIKE_FACTOR, least_pages: int = SPIKE_PAGES) -> DataFrame:
     """Hours in which a domain got ``factor`` times its hourly mean of the day before, and who led them."""
-    per_user = pages.dropna(subset="domain").groupBy("domain", period_number("created_at", HOUR).alias("hour"), "user_id")
     hours = (
-        per_user.count()
+        pages.dropna(subset="domain")
+        .groupBy("domain", period_number("created_at", HOUR).alias("hour"), "user_id")
+        .count()
         .groupBy("domain", "hour")
         .agg(
             F.sum("count").alias("pages"),
@@ -108,20 +109,34 @@ def measure_concentration(pages: DataFrame) -> DataFrame:
 
 
 def domain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily pages, distinct creators and bot share by domain, language, site family and overall."""
+    """Report daily pages, distinct creators and bot share by domain, language, site family and overall.
+
+    ``grain`` says which of the four a row belongs to. The bot share ignores pages whose flag is unknown.
+    """
     return roll_up_domains(read_table(spark, data_dir, "pages_by_time"))
 
 
 def top_users_per_domain(spark: SparkSession, data_dir: str, limit: int = TOP_USERS) -> DataFrame:
-    """Rank the top creators of every domain and day, with their place the day before."""
+    """Rank the top creators of every domain and day, with their place the day before.
+
+    ``previous_place`` may lie beyond the limit, and is null for a user who made no page there the day before.
+    """
     return rank_domain_users(read_table(spark, data_dir, "pages_by_time"), limit)
 
 
 def domain_hour_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag hours in which a domain gets far more new pages than in its previous 24 hours."""
+    """Flag hours in which a domain gets far more new pages than in its previous 24 hours.
+
+    A spike has at least ten pages and five times the earlier hourly mean. Its top user is the first place to
+    look.
+    """
     return find_spikes(read_table(spark, data_dir, "pages_by_time"))
 
 
 def creator_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much each domain depends on a few creators."""
+    """Measure how much each domain depends on a few creators.
+
+    A small ``half_creators`` or a ``gini`` near 1 means that losing a few accounts would halve the site's
+    growth.
+    """
     return measure_concentration(read_table(spark, data_dir, "pages_by_time"))

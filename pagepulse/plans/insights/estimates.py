@@ -74,16 +74,27 @@ def draw_sample(pages: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 0) -> Dat
 
 
 def approx_distinct_creators(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store a sketch of the creators per domain and day, and estimate wider totals from the sketches."""
+    """Store a sketch of the creators per domain and day, and estimate wider totals from the sketches.
+
+    A user who is active on several days or domains counts once in a wider group, without the pages being read
+    again.
+    """
     sketches = sketch_creators(read_table(spark, data_dir, "pages_by_time"))
-    return estimate_creators(DayLayout("day_start").publish(sketches, f"{work_folder(spark, work_dir)}/creator_sketches"))
+    stored = DayLayout("day_start").publish(sketches, f"{work_folder(spark, work_dir)}/creator_sketches")
+    return estimate_creators(stored)
 
 
 def approx_heavy_creators(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Find the accounts that make a large share of all pages, with approximate counts."""
+    """Find the accounts that make a large share of all pages, with approximate counts.
+
+    These are the hot keys that other jobs and stores have to cope with.
+    """
     return find_heavy_creators(read_table(spark, data_dir, "pages_by_time"), share)
 
 
 def review_sample(spark: SparkSession, data_dir: str, rows: int = SAMPLE_ROWS, seed: int = 0) -> DataFrame:
-    """Draw a repeatable random sample of unflagged pages from every domain and day, for people to check."""
+    """Draw a repeatable random sample of unflagged pages from every domain and day, for people to check.
+
+    ``stratum_rows`` gives the weight with which findings can be scaled up to all pages.
+    """
     return draw_sample(read_table(spark, data_dir, "pages_by_time"), rows, seed)

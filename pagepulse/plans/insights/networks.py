@@ -103,20 +103,33 @@ def _leading(name: str, count: str, within: str) -> Column:
 
 
 def domain_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which domains share their creators."""
+    """Find which domains share their creators.
+
+    Every pair with a common creator has a row. ``jaccard`` makes large and small sites comparable.
+    """
     return measure_overlap(read_table(spark, data_dir, "pages_by_time"))
 
 
 def recreation_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that re-create each other's titles, as candidates for coordinated activity."""
+    """Group accounts that re-create each other's titles, as candidates for coordinated activity.
+
+    Links count through chains of any length. A ring is named after its smallest user id.
+    """
     return find_rings(read_table(spark, data_dir, "pages_by_time"))
 
 
 def domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank domains by how creators move between them from one page to the next."""
+    """Rank domains by how creators move between them from one page to the next.
+
+    A high ``score`` marks a hub that draws creators from other well-visited sites. Scores sum to 1.
+    """
     return rank_domains(read_table(spark, data_dir, "pages_by_time"))
 
 
 def domain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide domains and their creators into communities that mostly work among themselves."""
+    """Divide domains and their creators into communities that mostly work among themselves.
+
+    It shows which sites are run by the same people. Members with a low ``inside_share`` are the bridges
+    between them.
+    """
     return group_into_communities(read_table(spark, data_dir, "pages_by_time"))

@@ -53,7 +53,9 @@ def trace_topics(pages: DataFrame) -> DataFrame:
         .agg(F.min("created_at").alias("taken_at"))
     )
     topic = Window.partitionBy("topic")
-    spread = take_ups.withColumns({"domains": F.count("*").over(topic), "first_created_at": F.min("taken_at").over(topic)})
+    spread = take_ups.withColumns(
+        {"domains": F.count("*").over(topic), "first_created_at": F.min("taken_at").over(topic)}
+    )
     topics = (
         spread.where(F.col("domains") > 1)
         .groupBy("topic", "domains", "first_created_at")
@@ -87,20 +89,33 @@ def find_trending_words(pages: DataFrame, limit: int = TRENDING_WORDS) -> DataFr
 
 
 def recreated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List titles that were created more than once on the same domain."""
+    """List titles that were created more than once on the same domain.
+
+    They were deleted and made again, which often marks spam or a dispute. One page filed twice does not
+    count.
+    """
     return find_recreations(read_table(spark, data_dir, "pages_by_time"))
 
 
 def cross_domain_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace topics that appear on several domains: where they began and how fast they spread."""
+    """Trace topics that appear on several domains: where they began and how fast they spread.
+
+    Titles are one topic if they differ only in case, or in spaces for underscores.
+    """
     return trace_topics(read_for_parsing(spark, data_dir, "pages_by_time"))
 
 
 def namespace_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each domain's new pages down by kind of page, with the bots' contribution."""
+    """Break each domain's new pages down by kind of page, with the bots' contribution.
+
+    It separates growth in articles from talk, user and maintenance pages.
+    """
     return count_namespaces(read_table(spark, data_dir, "pages_by_time"))
 
 
 def trending_title_words(spark: SparkSession, data_dir: str, limit: int = TRENDING_WORDS) -> DataFrame:
-    """Find each day's fastest-rising words in the titles that people create."""
+    """Find each day's fastest-rising words in the titles that people create.
+
+    Pages with a bot flag are left out, since templates would drown what people write about.
+    """
     return find_trending_words(read_for_parsing(spark, data_dir, "pages_by_time"), limit)

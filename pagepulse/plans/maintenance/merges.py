@@ -71,10 +71,17 @@ def _merge_table(spark: SparkSession, data_dir: str, work_dir: str | None, spec:
 
 
 def merge_pages_by_id(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the processed log into the by-id table and return every page with its outcome."""
+    """Upsert the processed log into the by-id table and return every page with its outcome.
+
+    This catches the table up after its writer was down. A page is ``inserted``, ``updated``, ``unchanged`` by
+    its record, or ``kept`` because it has none.
+    """
     return _merge_table(spark, data_dir, work_dir, PAGES_BY_ID)
 
 
 def merge_pages_by_time(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the processed log into the hour-bucketed table and account for every bucket."""
+    """Upsert the processed log into the hour-bucketed table and account for every bucket.
+
+    Replayed records show up as ``unchanged``, and late ones as ``inserted`` in old buckets.
+    """
     return bucket_balance(_merge_table(spark, data_dir, work_dir, PAGES_BY_TIME))

@@ -67,16 +67,25 @@ def _rebuilt_listing(spark: SparkSession, data_dir: str, work_dir: str | None, s
 
 
 def rebuild_pages_by_domain(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the by-domain table and return each domain's pages in stored order."""
+    """Rebuild the by-domain table and return each domain's pages in stored order.
+
+    Use it to restore that copy after a loss, without replaying the log.
+    """
     return _rebuilt_listing(spark, data_dir, work_dir, PAGES_BY_DOMAIN)
 
 
 def rebuild_pages_by_user(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the by-user table and return each user's pages in stored order."""
+    """Rebuild the by-user table and return each user's pages in stored order.
+
+    Use it to restore that copy after a loss, without replaying the log.
+    """
     return _rebuilt_listing(spark, data_dir, work_dir, PAGES_BY_USER)
 
 
 def repair_pages_by_id(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bring the by-id table level with the hour-bucketed one and return the pages added or refreshed."""
+    """Bring the by-id table level with the hour-bucketed one and return the pages added or refreshed.
+
+    The two tables have writers of their own and drift apart. The given tables are only read.
+    """
     tables = [read_table(spark, data_dir, name) for name in ("pages_by_id", "pages_by_time")]
     return repair_by_id(*tables, f"{work_folder(spark, work_dir)}/store")

@@ -20,6 +20,8 @@ from pagepulse.sources.workspace import materialize
 SIGNALS = ("pages", "peak_pages", "domains", "new_domain_pages", "generated_titles")
 PEAK_SPAN = 10 * MINUTE
 HISTORY_DAYS = 28
+# A day with less than this share of the median day's pages holds only late rows, so it is nobody's history.
+RECORDED_SHARE = 0.05
 # The peers count as this many days of an account's history, which is all that a new account has.
 PRIOR_DAYS = 0.5
 # No spread is taken to be smaller than this, on the log scale.
@@ -34,7 +36,7 @@ def describe_days(pages: DataFrame) -> DataFrame:
     """Per user and UTC day: whether any page had a bot flag, and the ``SIGNALS``.
 
     ``peak_pages`` is the busiest clock period of ten minutes. ``new_domain_pages`` counts pages on
-    domains that an account with earlier activity had not used before.
+    domains that an account with an earlier day that ``is_recorded`` had not used before.
     """
     dated = pages.withColumn("activity_date", utc_day("created_at"))
     periods = dated.groupBy(*USER_DAY, period_number("created_at", PEAK_SPAN)).agg(
@@ -51,24 +53,37 @@ def describe_days(pages: DataFrame) -> DataFrame:
 
     day = F.col("activity_date")
     first_on_domain = F.min(day).over(Window.partitionBy("user_id", "domain"))
-    first_anywhere = F.min(day).over(Window.partitionBy("user_id"))
-    visits = dated.groupBy(*USER_DAY, "domain").count().withColumn("has_past", day > first_anywhere)
+    first_recorded = F.min(F.when(F.col("is_recorded"), day)).over(Window.partitionBy("user_id"))
+    visits = dated.groupBy(*USER_DAY, "domain").count().join(_calendar(dated), "activity_date")
+    visits = visits.withColumn("has_past", day > first_recorded)
     visits = visits.withColumn("is_new", F.col("has_past") & F.col("domain").isNotNull() & (day == first_on_domain))
     reach = visits.groupBy(USER_DAY).agg(
-        F.count("domain").alias("domains"), F.sum(F.col("count") * F.col("is_new").cast("int")).alias("new_domain_pages")
+        F.max("is_recorded").alias("is_recorded"),
+        F.count("domain").alias("domains"),
+        F.sum(F.when(F.col("is_new"), F.col("count")).otherwise(0)).alias("new_domain_pages"),
     )
-    return pace.join(reach, USER_DAY).select(*USER_DAY, "is_flagged", *SIGNALS)
+    return pace.join(reach, USER_DAY).select(*USER_DAY, "is_recorded", "is_flagged", *SIGNALS)
+
+
+def _calendar(dated: DataFrame) -> DataFrame:
+    """Each day with pages, and whether it ``is_recorded``."""
+    volumes = dated.groupBy("activity_date").count()
+    is_recorded = F.col("count") >= RECORDED_SHARE * volumes.agg(F.median("count")).scalar()
+    return materialize(volumes.select("activity_date", is_recorded.alias("is_recorded")))
 
 
 def score_days(pages: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """Each user's day with its departures in standard deviations, its score and its main signal."""
+    """Each user's day with its departures in standard deviations, its score and its main signal.
+
+    No day ``is_unusual`` until a whole day has been recorded, since before that every account looks new.
+    """
     days = materialize(describe_days(pages))
     norms = days.groupBy(PEERS).agg(
         *[F.avg(F.log1p(name)).alias(f"{name}_mean") for name in SIGNALS],
         *[F.var_pop(F.log1p(name)).alias(f"{name}_variance") for name in SIGNALS],
     )
     history = Window.partitionBy("user_id").orderBy(F.unix_date("activity_date")).rangeBetween(-HISTORY_DAYS, -1)
-    history_days = F.count("*").over(history)
+    history_days = F.count_if("is_recorded").over(history)
 
     def blended(own: Column, of_peers: Column) -> Column:
         return (history_days * F.zeroifnull(own.over(history)) + PRIOR_DAYS * of_peers) / (history_days + PRIOR_DAYS)
@@ -76,22 +91,26 @@ def score_days(pages: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
     departures = {"history_days": history_days}
     for name in SIGNALS:
         level, mean, variance = F.log1p(name), F.col(f"{name}_mean"), F.col(f"{name}_variance")
-        own_mean = F.coalesce(F.avg(level).over(history), mean)
-        departures[f"{name}_own"] = _excess(level, own_mean, blended(F.var_pop(level), variance))
+        recorded_level = F.when(F.col("is_recorded"), level)
+        own_mean = F.coalesce(F.avg(recorded_level).over(history), mean)
+        departures[f"{name}_own"] = _excess(level, own_mean, blended(F.var_pop(recorded_level), variance))
         departures[f"{name}_peer"] = _excess(level, mean, variance)
     compared = days.join(splittable(norms), PEERS).withColumns(departures)
 
     own, peer = (_length(F.col(f"{name}_{basis}") for name in SIGNALS) for basis in ("own", "peer"))
     strengths = [F.struct(F.col(f"{name}_own") * F.col(f"{name}_peer"), F.lit(name).alias("name")) for name in SIGNALS]
     scored = compared.withColumns({"own_departure": own, "peer_departure": peer, "score": F.sqrt(own * peer)})
+    first_day = days.where("is_recorded").agg(F.min("activity_date")).scalar()
     return scored.select(
-        *days.columns,
+        *USER_DAY,
+        "is_flagged",
+        *SIGNALS,
         "history_days",
         "own_departure",
         "peer_departure",
         "score",
         F.when(F.col("score") > 0, F.greatest(*strengths)["name"]).alias("main_signal"),
-        (F.col("score") >= alert_score).alias("is_unusual"),
+        ((F.col("score") >= alert_score) & (F.col("activity_date") > first_day)).alias("is_unusual"),
     )
 
 
@@ -104,5 +123,8 @@ def _length(parts: Iterable[Column]) -> Column:
 
 
 def unusual_creators(spark: SparkSession, data_dir: str, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """Score each account's day by how far it departs from its own history and from its peers."""
+    """Score each account's day by how far it departs from its own history and from its peers.
+
+    Days that are marked ``is_unusual`` are likely runaway bots, and ``main_signal`` says what gave them away.
+    """
     return score_days(read_table(spark, data_dir, "pages_by_time"), alert_score)

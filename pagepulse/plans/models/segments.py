@@ -58,5 +58,8 @@ def _best_fit(points: DataFrame, segments: int, total_variance: float) -> KMeans
 
 
 def creator_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
-    """Cluster creators into segments by volume, breadth and time spent."""
+    """Cluster creators into segments by volume, breadth and time spent.
+
+    Segment 0 has the fewest pages per user and the last has the most, from passers-by to bots.
+    """
     return segment_creators(read_table(spark, data_dir, "pages_by_time"), segments)

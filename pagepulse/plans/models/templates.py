@@ -6,9 +6,10 @@ is fixed text rather than a variable, so ``File:{word}_{word}_{number}.{word}``
 ``File:{word}_scan_{number}.png``. Every step is a count or an equi-join; titles are never compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.functions.columns import evaluated_once
 from pagepulse.functions.titles import MAIN_NAMESPACE, title_namespace
 from pagepulse.operators.joins import splittable
 from pagepulse.sources.datasets import read_for_parsing
@@ -28,22 +29,25 @@ PAGE_COLUMNS = (*PAGES_BY_TIME.key, "domain", "page_title")
 SHAPE = ["prefix", "shape"]
 
 
-def _tokenized(pages: DataFrame) -> DataFrame:
-    """Add the namespace ``prefix``, the ``words`` after it, and the ``shape`` with ``w`` and ``0`` as tokens."""
+def _body() -> Column:
+    return F.substr("page_title", F.length("prefix") + 1)
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(_body(), F.lit(WORD), 0)
+
+
+def _shaped(pages: DataFrame) -> DataFrame:
+    """Add the namespace ``prefix`` and the ``shape`` of the rest, with ``w`` and ``0`` as tokens."""
     namespace = title_namespace("page_title")
     prefix = F.when(namespace != MAIN_NAMESPACE, F.concat(namespace, F.lit(":"))).otherwise("")
-    body = F.substr("page_title", F.length("prefix") + 1)
-    return pages.withColumn("prefix", prefix).withColumns(
-        {
-            "words": F.regexp_extract_all(body, F.lit(WORD), 0),
-            "shape": F.regexp_replace(F.regexp_replace(body, WORD, "w"), NUMBER, "0"),
-        }
-    )
+    shape = F.regexp_replace(F.regexp_replace(_body(), WORD, "w"), NUMBER, "0")
+    return pages.withColumn("prefix", prefix).withColumn("shape", evaluated_once(shape))
 
 
-def _fixed_words(tokenized: DataFrame, least_pages: int) -> DataFrame:
-    """Per shape, the array of its fixed (position, word) pairs."""
-    words = tokenized.select(*SHAPE, F.posexplode("words").alias("position", "word"))
+def _fixed_words(shaped: DataFrame, least_pages: int) -> DataFrame:
+    """Per shape that has any, the array of its fixed (position, word) pairs."""
+    words = shaped.select(*SHAPE, F.posexplode(_words()).alias("position", "word"))
     counts = words.groupBy(*SHAPE, "position", "word").count()
     totals = counts.groupBy(*SHAPE, "position").agg(F.sum("count").alias("total"))
     shares = counts.where(F.col("count") >= least_pages).join(splittable(totals), [*SHAPE, "position"])
@@ -51,23 +55,24 @@ def _fixed_words(tokenized: DataFrame, least_pages: int) -> DataFrame:
     return fixed.groupBy(SHAPE).agg(F.collect_list(F.struct("position", "word")).alias("fixed"))
 
 
+def _slot(word: Column, position: Column) -> Column:
+    is_fixed = F.array_contains("fixed", F.struct(position.alias("position"), word.alias("word")))
+    return F.when(is_fixed, word).otherwise("{word}")
+
+
 def assign_patterns(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Each page with its ``pattern``, and whether that ``has_structure`` beyond a row of free words."""
-    tokenized = _tokenized(pages)
-    matched = tokenized.join(materialize(_fixed_words(tokenized, least_pages)), SHAPE, "left")
-    slots = F.transform(
-        "words",
-        lambda word, position: F.when(
-            F.array_contains("fixed", F.struct(position.alias("position"), word.alias("word"))), word
-        ).otherwise("{word}"),
-    )
-    between = F.split(F.replace("shape", F.lit("0"), F.lit("{number}")), "w")
-    body = F.array_join(F.zip_with(between, slots, lambda text, slot: F.concat_ws("", text, slot)), "")
+    shaped = _shaped(pages)
+    matched = shaped.join(materialize(_fixed_words(shaped, least_pages)), SHAPE, "left")
+    frame = F.replace("shape", F.lit("0"), F.lit("{number}"))
+    all_free = F.replace(frame, F.lit("w"), F.lit("{word}"))
+    pieces = F.zip_with(F.split(frame, "w"), F.transform(_words(), _slot), lambda gap, slot: F.concat_ws("", gap, slot))
+    body = F.when(F.col("fixed").isNull(), all_free).otherwise(F.array_join(pieces, ""))
     return matched.withColumn("body", body).select(
         *PAGE_COLUMNS,
         "is_bot",
         F.concat("prefix", "body").alias("pattern"),
-        (F.regexp_replace("body", r"\{word\}|[_ ]", "") != "").alias("has_structure"),
+        ((F.col("body") != all_free) | (F.btrim("shape", F.lit("w_ ")) != "")).alias("has_structure"),
     )
 
 
@@ -98,5 +103,8 @@ def discover_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> Data
 
 
 def title_templates(spark: SparkSession, data_dir: str, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Discover the title patterns behind mass-created pages and assign each page to its pattern."""
+    """Discover the title patterns behind mass-created pages and assign each page to its pattern.
+
+    Pages whose pattern ``is_template`` came from a script and can be checked, or undone, together.
+    """
     return discover_templates(read_for_parsing(spark, data_dir, "pages_by_time"), least_pages)

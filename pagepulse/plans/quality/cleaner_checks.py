@@ -46,10 +46,18 @@ def reconcile_logs(input_log: DataFrame, processed_log: DataFrame) -> DataFrame:
 
 
 def processed_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each processed record for complete fields, the hashed user key and the UTC hour bucket."""
+    """Check each processed record for complete fields, the hashed user key and the UTC hour bucket.
+
+    A record has a row for each of ``not_object``, ``missing_field``, ``no_time``, ``wrong_hour`` and
+    ``wrong_key`` that applies. Sound records have none.
+    """
     return audit_records(read_for_parsing(spark, data_dir, "processed_log"))
 
 
 def cleaner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the two logs per hour to find lost, foreign and multiplied events."""
+    """Reconcile the two logs per hour to find lost, foreign and multiplied events.
+
+    Events are matched on domain, page, user and time. ``input_only`` ones were lost, ``processed_only`` ones
+    came from elsewhere, and ``multiplied`` ones left more often than they arrived.
+    """
     return reconcile_logs(*[read_for_parsing(spark, data_dir, name) for name in ("input_log", "processed_log")])

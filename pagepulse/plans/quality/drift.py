@@ -78,5 +78,9 @@ def profile_fields(records: DataFrame) -> DataFrame:
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the JSON fields of the input log to detect schema drift."""
+    """Profile the JSON fields of the input log to detect schema drift.
+
+    A path or type whose ``first_logged_at`` is recent is new, and one whose ``last_logged_at`` is old has
+    gone.
+    """
     return profile_fields(read_for_parsing(spark, data_dir, "input_log"))

@@ -43,10 +43,17 @@ def estimate_arrival_lag(input_log: DataFrame) -> DataFrame:
 
 
 def write_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the store's freshness: exact percentiles of the write lag per hour."""
+    """Track the store's freshness: exact percentiles of the write lag per hour.
+
+    ``late_rows`` took more than an hour, so the first report on their hour may have missed them.
+    ``early_rows`` point to clocks that disagree.
+    """
     return measure_write_lag(read_table(spark, data_dir, "pages_by_time"))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per domain how long events take to reach the input log."""
+    """Estimate per domain how long events take to reach the input log.
+
+    It shows which sites deliver late. Each quantile is off by at most a thousandth of the domain's records.
+    """
     return estimate_arrival_lag(read_for_parsing(spark, data_dir, "input_log"))

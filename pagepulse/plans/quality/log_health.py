@@ -15,14 +15,15 @@ from pagepulse.sources.datasets import read_for_parsing, read_table
 from pagepulse.sources.events import clean_events, raw_events
 from pagepulse.sources.workspace import materialize
 
+LOG_NAMES = ("input_log", "processed_log")
 SILENCE = 5 * MINUTE
 HEAD_RECORDS = 10
 
 
 def first_records(records: DataFrame, limit: int = HEAD_RECORDS) -> DataFrame:
-    """The first records of every partition of each ``log_name``, numbered by offset."""
-    first = top_per_group(records, ["log_name", "log_partition"], ["log_offset"], limit)
-    return first.select("log_name", "log_partition", "place", "log_offset", "logged_at", "msg_key", "msg_value")
+    """The first records of every partition of a log, numbered by offset."""
+    first = top_per_group(records, ["log_partition"], ["log_offset"], limit)
+    return first.select("log_partition", "place", "log_offset", "logged_at", "msg_key", "msg_value")
 
 
 def describe_partitions(records: DataFrame) -> DataFrame:
@@ -90,31 +91,49 @@ def find_out_of_order(processed_log: DataFrame) -> DataFrame:
     return compared.select("log_partition", "log_offset", "msg_key", "created_at", behind).where("behind_ms > 0")
 
 
+def _named(rows: DataFrame, log_name: str) -> DataFrame:
+    return rows.select(F.lit(log_name).alias("log_name"), "*")
+
+
 def _both_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = ("input_log", "processed_log")
-    return stacked(read_table(spark, data_dir, name).withColumn("log_name", F.lit(name)) for name in names)
+    return stacked(_named(read_table(spark, data_dir, name), name) for name in LOG_NAMES)
 
 
 def log_heads(spark: SparkSession, data_dir: str, limit: int = HEAD_RECORDS) -> DataFrame:
-    """Show the first records of every partition of both logs, with their keys and texts."""
-    return first_records(_both_logs(spark, data_dir), limit)
+    """Show the first records of every partition of both logs, with their keys and texts.
+
+    It is the quickest way to see whether a stage publishes what it should.
+    """
+    return stacked(_named(first_records(read_table(spark, data_dir, name), limit), name) for name in LOG_NAMES)
 
 
 def log_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the size, range and busiest key of every partition of both logs."""
+    """Show the size, range and busiest key of every partition of both logs.
+
+    A ``top_key`` with much of its partition's records is what makes one consumer lag behind the others.
+    """
     return describe_partitions(_both_logs(spark, data_dir))
 
 
 def log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a log received nothing, and the rush that followed."""
+    """Find the stretches in which a log received nothing, and the rush that followed.
+
+    A silence lasts more than five minutes across all partitions, which points to an outage upstream.
+    """
     return find_silences(_both_logs(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find events that reached the input log more than once, and count their different versions."""
+    """Find events that reached the input log more than once, and count their different versions.
+
+    One version means plain redelivery, which upserts absorb. Several mean that the source changed the event.
+    """
     return find_redeliveries(read_for_parsing(spark, data_dir, "input_log"))
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the processed records that arrive after a newer event of the same key."""
+    """List the processed records that arrive after a newer event of the same key.
+
+    ``behind_ms`` tells how much disorder a consumer that relies on each user's order has to tolerate.
+    """
     return find_out_of_order(read_for_parsing(spark, data_dir, "processed_log"))

@@ -50,25 +50,39 @@ def _quarantine(rows: DataFrame, received_at: str, name: str, work_dir: str | No
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine the feed messages that intake skips and return them with their reasons."""
+    """Quarantine the feed messages that intake skips and return them with their reasons.
+
+    The reason is the first that applies of ``not_message``, ``not_object``, ``no_domain`` and
+    ``bad_performer``.
+    """
     skipped = skipped_messages(read_for_parsing(spark, data_dir, "feed_messages"))
     return _quarantine(skipped, "sent_at", "feed_rejects", work_dir).drop("sent_at")
 
 
 def clean_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine the raw records that the cleaner drops and return what each lacks."""
+    """Quarantine the raw records that the cleaner drops and return what each lacks.
+
+    The quarantine table keeps the original text, so that records can be replayed once their source is fixed.
+    """
     dropped = dropped_records(read_for_parsing(spark, data_dir, "input_log"))
     stored = _quarantine(dropped, "logged_at", "clean_rejects", work_dir)
     return stored.select("log_partition", "log_offset", "reason", "missing_fields", "domain")
 
 
 def store_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine the clean records that a serving table cannot key and return the null columns of each."""
+    """Quarantine the clean records that a serving table cannot key and return the null columns of each.
+
+    A record has a row for each table that rejects it. The quarantine table keeps its original text.
+    """
     rejected = rejected_events(clean_events(read_for_parsing(spark, data_dir, "processed_log")))
     stored = _quarantine(rejected, "logged_at", "store_rejects", work_dir)
     return stored.select("log_partition", "log_offset", "table_name", "null_columns")
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per domain how many feed messages survive each stage from intake to storage."""
+    """Show per domain how many feed messages survive each stage from intake to storage.
+
+    A domain whose counts fall steeply between two stages sends events that the later one cannot use.
+    Unreadable messages count under a null domain.
+    """
     return count_survivors(read_for_parsing(spark, data_dir, "feed_messages"))

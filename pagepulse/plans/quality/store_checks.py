@@ -45,17 +45,27 @@ def screen_page_ids(processed_log: DataFrame, stored_ids: DataFrame) -> DataFram
 
 
 def store_copies_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pages on which the by-id and the hour-bucketed table disagree."""
+    """Find the pages on which the by-id and the hour-bucketed table disagree.
+
+    The ``problem`` is ``missing_by_id``, ``missing_by_time`` or ``differs``, and ``differing`` names the
+    columns.
+    """
     return compare_copies(read_table(spark, data_dir, "pages_by_time"), read_table(spark, data_dir, "pages_by_id"))
 
 
 def page_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find page ids used by several domains, whose pages hide each other in the by-id table."""
+    """Find page ids used by several domains, whose pages hide each other in the by-id table.
+
+    Each site numbers its own pages, but a lookup by id can serve only one of them.
+    """
     return find_collisions(read_table(spark, data_dir, "pages_by_time"), read_table(spark, data_dir, "pages_by_id"))
 
 
 def approx_stored_page_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store a Bloom filter of the stored page ids and use it to tell sure inserts from possible overwrites."""
+    """Store a Bloom filter of the stored page ids and use it to tell sure inserts from possible overwrites.
+
+    ``maybe_stored`` is true for every stored id and for about 0.3% of the others.
+    """
     blocks = build_filter(read_table(spark, data_dir, "pages_by_id"), "page_id")
     stored_ids = HashLayout("block", buckets=1).publish(blocks, f"{work_folder(spark, work_dir)}/page_id_filter")
     return screen_page_ids(read_for_parsing(spark, data_dir, "processed_log"), stored_ids)

@@ -47,21 +47,32 @@ def _inputs(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[D
 
 
 def domain_hour_stats_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Backfill the pages per hour and domain over all scheduled runs and return the table."""
+    """Backfill the pages per hour and domain over all scheduled runs and return the table.
+
+    It restores the table after a loss as the schedule left it: ``run_id`` is the last run that covered an
+    hour, and pages stored after that run stay uncounted.
+    """
     pages, runs, tables = _inputs(spark, data_dir, work_dir)
     backfill_domain_hours(pages, runs, tables)
     return tables.domain_hours.read()
 
 
 def bot_domain_stats_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Backfill the bot pages per domain for the window of every scheduled run and return the table."""
+    """Backfill the bot pages per domain for the window of every scheduled run and return the table.
+
+    Windows overlap, so a page counts in up to six. Of several runs with one window, the last replaces the
+    others.
+    """
     pages, runs, tables = _inputs(spark, data_dir, work_dir)
     backfill_bots(pages, runs, tables)
     return tables.bots.read()
 
 
 def top_users_stats_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Backfill the top creators for the window of every scheduled run and return the table."""
+    """Backfill the top creators for the window of every scheduled run and return the table.
+
+    Each window has up to 20 places. A renamed user competes once under each name.
+    """
     pages, runs, tables = _inputs(spark, data_dir, work_dir)
     backfill_top_users(pages, runs, tables)
     return tables.read_top_users()

@@ -46,7 +46,10 @@ def top_users_document(tables: ReportTables, time_start: str | None = None) -> D
 
 
 def domains_by_hour_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the pages per domain of every hour and serve them as one document per hour."""
+    """Store the pages per domain of every hour and serve them as one document per hour.
+
+    A document lists each known domain with its count, so a client gets an hour in one read.
+    """
     tables = ReportTables(spark, f"{work_folder(spark, work_dir)}/reports")
     tables.domain_hours.replace(count_domain_hours(read_table(spark, data_dir, "pages_by_time")))
     return domain_hour_documents(tables)
@@ -55,7 +58,10 @@ def domains_by_hour_report(spark: SparkSession, data_dir: str, work_dir: str | N
 def bots_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, runs: Sequence[datetime | str] = DEFAULT_RUNS
 ) -> DataFrame:
-    """Store the bot report due at each of ``runs`` and serve the latest window as one document."""
+    """Store the bot report due at each of ``runs`` and serve the latest window as one document.
+
+    Windows are never mixed. If none has a bot page, there is no document.
+    """
     tables = ReportTables(spark, f"{work_folder(spark, work_dir)}/reports")
     write_bots(read_table(spark, data_dir, "pages_by_time"), [ReportWindow.due_at(run) for run in runs], tables)
     return bots_document(tables)
@@ -64,7 +70,10 @@ def bots_report(
 def top_users_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, runs: Sequence[datetime | str] = DEFAULT_RUNS
 ) -> DataFrame:
-    """Store the top creators due at each of ``runs`` and serve the latest window as one document."""
+    """Store the top creators due at each of ``runs`` and serve the latest window as one document.
+
+    The document lists the creators in the order of their places, each with all their titles.
+    """
     tables = ReportTables(spark, f"{work_folder(spark, work_dir)}/reports")
     write_top_users(read_table(spark, data_dir, "pages_by_time"), [ReportWindow.due_at(run) for run in runs], tables)
     return top_users_document(tables)

@@ -140,7 +140,11 @@ def write_reports(pages: DataFrame, window: ReportWindow, tables: ReportTables)
 def hourly_reports(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime | str = "2024-12-01 16:20"
 ) -> DataFrame:
-    """Run the report job once for the window due at ``as_of`` and return the three written tables."""
+    """Run the report job once for the window due at ``as_of`` and return the three written tables.
+
+    Clients read these tables instead of the pages. ``report`` names the table of each row and ``pages`` is
+    its count. Ties among the top creators go to the smaller user id, then name.
+    """
     tables = ReportTables(spark, f"{work_folder(spark, work_dir)}/reports")
     write_reports(read_table(spark, data_dir, "pages_by_time"), ReportWindow.due_at(as_of), tables)
     return tables.read_all()

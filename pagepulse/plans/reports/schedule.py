@@ -63,10 +63,17 @@ def measure_settling(pages: DataFrame) -> DataFrame:
 
 
 def hour_settling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long an hour takes to fill up in the store, to choose the reports' lag and window."""
+    """Show how long an hour takes to fill up in the store, to choose the reports' lag and window.
+
+    Per day of creation, ``completeness`` is the share of its rows that a run would see ``wait_hours`` after
+    the end of their hour.
+    """
     return measure_settling(read_table(spark, data_dir, "pages_by_time"))
 
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per hour how many stored rows the reports never counted, through lateness or missed runs."""
+    """Show per hour how many stored rows the reports never counted, through lateness or missed runs.
+
+    Hours with many ``missed_rows`` are the ones whose reports are worth refreshing.
+    """
     return measure_coverage(read_table(spark, data_dir, "pages_by_time"), read_table(spark, data_dir, "report_runs"))

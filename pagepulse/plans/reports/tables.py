@@ -89,4 +89,6 @@ class ReportTables:
             "top_users_stats": self.read_top_users().withColumnRenamed("page_count", "pages"),
         }
         named = stacked(rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
-        return named.select("report", "time_start", "time_end", "domain", "user_id", "user_name", "pages", "page_titles")
+        return named.select(
+            "report", "time_start", "time_end", "domain", "user_id", "user_name", "pages", "page_titles"
+        )

@@ -132,16 +132,27 @@ def count_users_in_ranges(pages: DataFrame, requests: DataFrame) -> DataFrame:
 def user_counts_in_range(
     spark: SparkSession, data_dir: str, from_hour: str = "2024-12-01-10", to_hour: str = "2024-12-01-14"
 ) -> DataFrame:
-    """Count each user's pages over one range of hour buckets."""
+    """Count each user's pages over one range of hour buckets.
+
+    Both ends are included. A user is shown under the name of their first row in stored order. A malformed
+    hour raises ``ValueError`` and a reversed range is empty.
+    """
     return count_users_in_range(read_table(spark, data_dir, "pages_by_time"), HourRange.parse(from_hour, to_hour))
 
 
 def range_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every hour-range request and total the pages in its hours."""
+    """Validate every hour-range request and total the pages in its hours.
+
+    ``status`` is ``invalid`` for a malformed hour, ``empty`` for a reversed range and otherwise ``ok``, so
+    one bad request does not stop the others.
+    """
     return total_ranges(read_table(spark, data_dir, "pages_by_time"), read_requests(spark, data_dir, "time_range"))
 
 
 def user_counts_for_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each user's pages in all requested hour ranges at once."""
+    """Count each user's pages in all requested hour ranges at once.
+
+    Requests that spell the same hours form one range. Invalid, reversed and empty ranges give no rows.
+    """
     requests = read_requests(spark, data_dir, "time_range")
     return count_users_in_ranges(read_table(spark, data_dir, "pages_by_time"), requests)

@@ -29,11 +29,17 @@ def preview(rows: DataFrame, spec: TableSpec, limit: int = PREVIEW_ROWS) -> Data
 
 
 def hour_bucket_rows(spark: SparkSession, data_dir: str, date_hour: str = "2024-12-01-14") -> DataFrame:
-    """Read all rows of one hour bucket in stored order."""
+    """Read all rows of one hour bucket in stored order.
+
+    The stored ``date_hour`` decides, whatever a row's time of creation. ``place`` numbers the rows.
+    """
     return read_hour_bucket(read_table(spark, data_dir, "pages_by_time"), date_hour)
 
 
 def table_preview(spark: SparkSession, data_dir: str, limit: int = PREVIEW_ROWS) -> DataFrame:
-    """Show the first rows of each stored table."""
+    """Show the first rows of each stored table.
+
+    Rows are taken in the order of their key, so two loads of the same data show the same rows.
+    """
     previews = [preview(read_table(spark, data_dir, spec.name), spec, limit) for spec in (PAGES_BY_ID, PAGES_BY_TIME)]
     return stacked(previews).select("table_name", "place", "date_hour", *PAGE.names)

@@ -90,22 +90,36 @@ def find_page(pages_by_id: DataFrame, page_id: str) -> DataFrame:
 
 
 def list_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every domain on which a page was created."""
+    """List every domain on which a page was created.
+
+    Domains that differ in case, white space or Unicode form are listed apart, since lookups tell them apart
+    too.
+    """
     return distinct_domains(read_table(spark, data_dir, "pages_by_time"))
 
 
 def pages_of_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return all pages of each requested user, newest first."""
+    """Return all pages of each requested user, newest first.
+
+    ``place`` numbers each user's pages. Asking twice changes nothing, and a creation that was filed under two
+    hour buckets is listed once.
+    """
     requests = read_requests(spark, data_dir, "pages_by_user")
     return list_pages_of_users(read_table(spark, data_dir, "pages_by_time"), requests)
 
 
 def domain_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request for the number of pages created on a domain."""
+    """Answer each request for the number of pages created on a domain.
+
+    A creation that was filed under two hour buckets counts once. An unknown or null domain gets 0.
+    """
     requests = read_requests(spark, data_dir, "domain_count")
     return count_pages_of_domains(read_table(spark, data_dir, "pages_by_time"), requests)
 
 
 def page_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request for a page by its id."""
+    """Answer each request for a page by its id.
+
+    Every request for a stored page gets its own row. Unknown and null ids get none.
+    """
     return find_pages(read_table(spark, data_dir, "pages_by_id"), read_requests(spark, data_dir, "page_by_id"))

@@ -24,5 +24,8 @@ def measure_traffic(requests: DataFrame) -> DataFrame:
 
 
 def request_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the load on each endpoint per hour, and how much of it repeats an earlier question."""
+    """Measure the load on each endpoint per hour, and how much of it repeats an earlier question.
+
+    ``repeat_share`` is what a cache that is emptied every hour could answer.
+    """
     return measure_traffic(read_table(spark, data_dir, "api_requests"))

@@ -73,7 +73,11 @@ class Deployment:
 
 
 def clean_to_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Clean and store the input log as two chained streams and return the hour-bucketed table."""
+    """Clean and store the input log as two chained streams and return the hour-bucketed table.
+
+    The streams meet in a processed log and each saves its own progress. Neither their speeds nor their batch
+    boundaries change the result.
+    """
     deployment = Deployment(spark, work_folder(spark, work_dir))
     deployment.run_from_input_log(table_log(data_dir, "input_log"))
     return deployment.store[PAGES_BY_TIME].read()
@@ -82,7 +86,10 @@ def clean_to_store(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def feed_to_reports(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime | str = "2024-12-06 19:30"
 ) -> DataFrame:
-    """Take the feed through intake, cleaning and storing, and return the reports due at ``as_of``."""
+    """Take the feed through intake, cleaning and storing, and return the reports due at ``as_of``.
+
+    This is the whole system in one run. Of several messages about one creation, the last in the feed counts.
+    """
     deployment = Deployment(spark, work_folder(spark, work_dir))
     deployment.run_from_feed(table_log(data_dir, "feed_messages"))
     deployment.report(as_of)

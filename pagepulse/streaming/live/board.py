@@ -64,5 +64,8 @@ class TopUsersBoard(LiveView):
 
 
 def stream_top_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a daily board of the top 20 creators from the clean stream and return it."""
+    """Keep a daily board of the top 20 creators from the clean stream and return it.
+
+    A user's pages count together under all their names. Ties go to the smaller user id.
+    """
     return TopUsersBoard(spark, work_folder(spark, work_dir)).catch_up(table_log(data_dir, "processed_log"))

@@ -59,10 +59,16 @@ def _add_counts(table: KeyedTable, counts: DataFrame, batch: Batch) -> None:
 
 
 def stream_domain_hour_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the pages per domain and hour up to date from the clean stream and return the table."""
+    """Keep the pages per domain and hour up to date from the clean stream and return the table.
+
+    Unlike the hourly report, it includes the newest hour and every late event.
+    """
     return DomainHourCounts(spark, work_folder(spark, work_dir)).catch_up(table_log(data_dir, "processed_log"))
 
 
 def stream_bot_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the bot pages per domain up to date over sliding six-hour windows and return the table."""
+    """Keep the bot pages per domain up to date over sliding six-hour windows and return the table.
+
+    Each creation counts once in each of six windows, unfinished ones included.
+    """
     return BotWindows(spark, work_folder(spark, work_dir)).catch_up(table_log(data_dir, "processed_log"))

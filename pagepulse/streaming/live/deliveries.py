@@ -62,6 +62,9 @@ class FirstDeliveries(LiveView):
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Remove redeliveries from the raw stream and return the records that are kept."""
+    """Remove redeliveries from the raw stream and return the records that are kept.
+
+    The first delivery of an event stays, even if later ones differ and however much later they come.
+    """
     kept = FirstDeliveries(spark, work_folder(spark, work_dir)).catch_up(table_log(data_dir, "input_log"))
     return kept.select("log_partition", "log_offset", "event_id", "logged_at", "page_title")

@@ -77,6 +77,9 @@ def _changed_outcomes(sightings: DataFrame) -> DataFrame:
 
 
 def stream_clean_latency(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Match the raw stream with the clean stream and return every usable raw record's outcome."""
+    """Match the raw stream with the clean stream and return every usable raw record's outcome.
+
+    A record is ``delivered`` if its event reached the processed log within 15 minutes, and else ``overdue``.
+    """
     view = CleanLatency(spark, work_folder(spark, work_dir))
     return view.catch_up(table_log(data_dir, "input_log"), table_log(data_dir, "processed_log"))

@@ -30,11 +30,18 @@ class NewCreators(LiveView):
         return least_so_far(events, "user_id", ["created_at", *LOG_ORDER])
 
     def update(self, changes: DataFrame, batch: Batch) -> None:
-        batch.save(self.table, batch.stage(changes).join(self.known_users, "user_id", "left_anti"))
+        # Narrowing the known users first lets Spark broadcast a small batch instead of shuffling them all.
+        news = batch.stage(changes)
+        known = self.known_users.join(news.select("user_id"), "user_id", "left_semi")
+        batch.save(self.table, news.join(known, "user_id", "left_anti"))
 
 
 def stream_new_creators(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Spot creators in the clean stream who are not in the store and return each with their first page."""
+    """Spot creators in the clean stream who are not in the store and return each with their first page.
+
+    New accounts are the ones to welcome or to watch. A late event with an earlier time replaces the first
+    page.
+    """
     view = NewCreators(spark, work_folder(spark, work_dir), read_table(spark, data_dir, "pages_by_time"))
     newcomers = view.catch_up(table_log(data_dir, "processed_log"))
     return newcomers.select("user_id", "user_name", "domain", "page_id", "page_title", "created_at")

@@ -65,5 +65,9 @@ def _joined_up(pieces: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Group each user's creations into working sessions as the clean stream arrives and return them."""
+    """Group each user's creations into working sessions as the clean stream arrives and return them.
+
+    A pause of more than 30 minutes ends a session. A late event extends or joins sessions as if it had come
+    on time.
+    """
     return UserSessions(spark, work_folder(spark, work_dir)).catch_up(table_log(data_dir, "processed_log"))

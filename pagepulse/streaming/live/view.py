@@ -94,10 +94,15 @@ class LiveView(ABC):
     def update(self, changes: DataFrame, batch: Batch) -> None:
         """Apply one batch's changes to the tables. They may be read only once, or else staged."""
 
-    def start(self, *logs: Log, follow: bool = False) -> StreamingQuery:
-        """Start the stream, or resume it from its saved progress."""
+    def create(self) -> "LiveView":
+        """Make those of the view's tables that are absent."""
         for table in self.tables:
             table.create()
+        return self
+
+    def start(self, *logs: Log, follow: bool = False) -> StreamingQuery:
+        """Start the stream, or resume it from its saved progress."""
+        self.create()
         staging = Staging(self.spark)
 
         def write_batch(changes: DataFrame, batch_id: int) -> None:

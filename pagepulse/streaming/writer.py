@@ -56,7 +56,11 @@ def store_summary(store: ServingStore) -> DataFrame:
 
 
 def store_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the processed log into the four serving tables and return all their rows."""
+    """Stream the processed log into the four serving tables and return all their rows.
+
+    Each table is keyed for one kind of question, and of each key the last record of the log wins. A record
+    with a null in a table's key is set aside by that table only.
+    """
     root = work_folder(spark, work_dir)
     store = ServingStore.open(spark, f"{root}/store")
     start_writer(spark, table_log(data_dir, "processed_log"), store, f"{root}/progress/writer").awaitTermination()

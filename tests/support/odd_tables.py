@@ -15,7 +15,9 @@ HOT_USER = "4711"
 STORED_USERS = ["04711", "4711 ", "", "9", "10", "86", "ü", *map(str, range(100, 130))]
 STREAMED_USERS = [0, 9, 10, 86, -3, 2**62, *range(120, 150)]
 NAMES = [None, "", "Ana", "ana", "Bo Bot", "Ζωή"]
-DOMAINS = [None, "", "nodots", " en.site.example", "EN.site.example", "de.site.example", "ζ.lore", "a/b=%c", "😀.x", "ﬁ.x"]
+DOMAINS = [
+    None, "", "nodots", " en.site.example", "EN.site.example", "de.site.example", "ζ.lore", "a/b=%c", "😀.x", "ﬁ.x",
+]
 TITLES = [
     None, "", ":", "Main_page", "main page", "Talk:Main_page", "talk:Lower", "User_talk:Ünï:code", "Talk",
     "ΟΔΟΣ", "οδος", "İstanbul", "Café", "Café", "😀", "ﬁn", 'Quote"and\\slash', "Two\nlines",
@@ -161,7 +163,7 @@ def _requests(random: Random, pages: list[dict]) -> list[dict]:
 
 
 def _runs() -> list[dict]:
-    starts = ["2024-11-30 13:00", "10:05", "11:00", "11:30", "12:00:05", "16:20", "16:20", "17:59:59", "2024-12-09 01:00"]
+    starts = ["2024-11-30 13:00", "10:05", "11:00", "11:30", "12:00:05", "16:20", "16:20", "17:59:59", "2024-12-09"]
     return [{"run_id": 100 - number, "started_at": at(start)} for number, start in enumerate(starts)]
 
 

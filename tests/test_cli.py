@@ -32,8 +32,10 @@ def test_the_stages_run_one_by_one(spark, tmp_path, capsys):
     command(f"store {processed_log} {store} --checkpoint {tmp_path}/progress/store --buckets 2")
     command(f"compact {store} --table pages_by_id")
     command(f"report {store} {reports} --as-of 2024-12-01T16:20")
-    command(f"live domain_hour_counts {processed_log} --root {tmp_path}/live")
+    command(f"live domain_hour_counts {processed_log} --root {tmp_path}/live --compact")
 
+    command(f"peek --log {tmp_path}/processed")
+    assert capsys.readouterr().out.count('"date_hour":"2024-12-01-12"') == 3
     command(f"ask page_by_id 2 {store} {reports}")
     assert "Renamed" in capsys.readouterr().out
     command(f"ask top_users {store} {reports} --output {tmp_path}/answer --format json")

@@ -96,7 +96,8 @@ def test_a_wrongly_typed_field_is_null_and_the_others_survive(spark):
 
 
 def test_title_namespaces(spark):
-    expected = {"Talk:A:B": "Talk", "User_talk:A": "User_talk", "talk:A": "Main", "Talk": "Main", "": "Main", None: None}
+    expected = {"Talk:A:B": "Talk", "User_talk:A": "User_talk", None: None}
+    expected |= dict.fromkeys(["talk:A", "Talk", ""], "Main")
     assert evaluate(spark, title_namespace("value"), expected) == expected
 
 

@@ -137,11 +137,16 @@ def test_a_runaway_outscores_a_steady_bot_and_a_lively_person(spark):
         for person in range(80):
             work(f"person {person}", day, 8 if (person, day) == (0, 5) else 1 + person % 2, 3600, "Essay")
         work("steady", day, 200, 400, "Item_1", is_bot=True)
+        for small_bot in range(20):
+            work(f"small bot {small_bot}", day, 2, 400, "Item_1", is_bot=True)
         work("runaway", day, 2, 3600, "Essay")
     work("runaway", 5, 200, 2, "Item_1", domains=9)
+    # A stray late row from before the recording began must not make the steady bot's first day look like a surge.
+    work("steady", -2, 1, 1, "Item_1", is_bot=True)
 
     scored = dicts(score_days(frame(spark, pages, "pages_by_time")))
     assert [(row["user_id"], row["activity_date"].day) for row in scored if row["is_unusual"]] == [("runaway", 25)]
+    assert sorted(row["history_days"] for row in scored if row["user_id"] == "steady") == [0, 0, 1, 2, 3, 4, 5]
 
 
 def test_every_active_day_gets_a_finite_score(spark, odd_dir):

@@ -28,7 +28,8 @@ def test_domain_rank_equals_brute_force(spark, odd_dir):
     scores = exact_pagerank(sorted({row["domain"] for row in pages}), moves)
     moves_out, moves_in = (Counter(move[end] for move in moves.elements()) for end in (0, 1))
     assert tuples(domain_rank(spark, odd_dir)) == [
-        (domain, moves_in[domain], moves_out[domain], pytest.approx(score, abs=1e-11)) for domain, score in scores.items()
+        (domain, moves_in[domain], moves_out[domain], pytest.approx(score, abs=1e-11))
+        for domain, score in scores.items()
     ]
 
 
@@ -54,9 +55,8 @@ def test_every_domain_and_creator_is_in_one_community_with_its_pages_counted(spa
         ends = [("creator", row["user_id"]), ("domain", row["domain"])]
         made.update(ends)
         inside.update(ends if community[ends[0]] == community[ends[1]] else [])
-    assert sorted(((row["member_type"], row["member"]), row["pages"], row["pages_inside"]) for row in members) == sorted(
-        (member, made[member], inside[member]) for member in made
-    )
+    counted = [((row["member_type"], row["member"]), row["pages"], row["pages_inside"]) for row in members]
+    assert sorted(counted) == sorted((member, made[member], inside[member]) for member in made)
 
 
 def test_realistic_communities_mostly_work_among_themselves(spark, large_sample_dir):

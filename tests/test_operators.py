@@ -80,7 +80,8 @@ def test_a_hot_group_is_cut_into_small_slices_even_if_its_rows_crowd_together(sp
 
 
 def test_first_rows_are_chosen_whole_and_before_the_shuffle(spark):
-    rows = frame(spark, [("a", 1, "old"), ("a", 2, None), ("a", None, "oldest")], "key string, version int, text string")
+    versions = [("a", 1, "old"), ("a", 2, None), ("a", None, "oldest")]
+    rows = frame(spark, versions, "key string, version int, text string")
     latest = greatest_per_key(rows, ["key"], ["version"])
     assert "row_number(), 1, Partial" in plan_of(latest)
     assert tuples(latest) == [("a", 2, None)]
@@ -153,15 +154,14 @@ def test_pagerank_is_the_stationary_distribution(spark, rows_per_block, damping,
     assert dict(tuples(scores)) == pytest.approx(exact_pagerank(nodes, weights, damping), abs=tolerance)
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 0])
-def test_planted_communities_are_found(spark, edges_per_task):
+def test_planted_communities_are_found(spark):
     random, planted = Random(7), {node: node // 8 for node in range(40)}
     edges = [
         (one, other, random.randint(5, 9) if planted[one] == planted[other] else 1)
         for one, other in combinations(planted, 2)
         if random.random() < (0.8 if planted[one] == planted[other] else 0.1)
     ]
-    found = dict(tuples(find_communities(frame(spark, edges, "source int, target int, weight long"), edges_per_task)))
+    found = dict(tuples(find_communities(frame(spark, edges, "source int, target int, weight long"))))
     members = defaultdict(set)
     for node, community in found.items():
         members[community].add(planted[node])

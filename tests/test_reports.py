@@ -56,7 +56,8 @@ def test_a_refresh_removes_emptied_groups_and_a_second_one_changes_nothing(spark
     stats = ReportTables(spark, str(tmp_path)).domain_hours
     stats.replace(count_buckets(pages))
 
-    assert tuples(refresh_counts(stats, pages, backlog)) == [("2024-12-01-12", None, 0, 1), ("2024-12-01-12", "old", 1, 0)]
+    changes = refresh_counts(stats, pages, backlog)
+    assert tuples(changes) == [("2024-12-01-12", None, 0, 1), ("2024-12-01-12", "old", 1, 0)]
     assert refresh_counts(stats, pages, backlog).isEmpty()
     assert tuples(stats.read(), "domain", "count_pages") == [(None, 1), ("en.site.example", 1), ("same", 1)]
 

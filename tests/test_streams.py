@@ -54,7 +54,7 @@ def test_intake_tells_json_null_from_absence(spark):
 
 def test_the_key_is_the_first_value_that_is_not_empty(spark):
     keyless = {"meta": {"domain": "d", "id": ""}, "page_id": []}
-    payloads = [raw_event(5, 7), raw_event(5, "0"), raw_event(5, 0), raw_event(0.0, False), raw_event(5, 2**70), keyless]
+    payloads = [raw_event(*ids) for ids in [(5, 7), (5, "0"), (5, 0), (0.0, False), (5, 2**70)]] + [keyless]
     *keyed, fallback = tuples(admitted_records(feed_of(spark, payloads)), "log_offset", "key_source", "msg_key")
     assert keyed == [
         (0, "user_id", "7"),
@@ -68,7 +68,8 @@ def test_the_key_is_the_first_value_that_is_not_empty(spark):
 
 def test_a_clean_event_repeats_its_key_and_leaves_nulls_out(spark):
     event = raw_event(dt="unknown") | {"performer": {"user_text": "", "user_id": 7}}
-    [(key, value)] = tuples(processed_records(frame(spark, [log_record(0, event)], "input_log")), "msg_key", "msg_value")
+    published = processed_records(frame(spark, [log_record(0, event)], "input_log"))
+    [(key, value)] = tuples(published, "msg_key", "msg_value")
     assert key == hashlib.sha256(b"7").hexdigest()
     assert json.loads(value) == {
         "page_id": 1,
