@@ -51,11 +51,12 @@ OPTIONS = {
     "--reports": {"help": "the folder of the report tables"},
     "--as-of": {"type": as_utc, "help": "the time of the report run, in ISO-8601"},
     "--hours": {"type": int, "default": WINDOW_HOURS, "help": "the length of the report window"},
+    "--slack": {"type": int, "help": "the most hours by which a page can be misfiled; buckets beyond are not read"},
     "--table": {"choices": [spec.name for spec in SERVING_TABLES]},
     "--day": {"help": "only this day of pages_by_time, as yyyy-MM-dd"},
     "--bucket": {"type": int, "help": "only this hash bucket of another table"},
     "--data": {"help": "the folder of the input tables"},
-    "--rows": {"type": int, "default": 50, "help": "how many rows of the result to print"},
+    "--head": {"type": int, "default": 50, "help": "how many rows of the result to print"},
     "--output": {"help": "write the whole result to this new folder instead of printing its first rows"},
     "--format": {"default": "parquet", "help": "the format of --output"},
 }
@@ -110,8 +111,9 @@ def chain(args: Namespace) -> None:
 def report(args: Namespace) -> None:
     """Write the three reports of the window that is due, by default now."""
     spark = open_session()
-    pages = ServingStore.open(spark, args.store, keyspace=args.keyspace)[PAGES_BY_TIME].read()
+    table = ServingStore.open(spark, args.store, keyspace=args.keyspace)[PAGES_BY_TIME]
     window = ReportWindow.due_at(args.as_of or datetime.now(UTC), args.hours)
+    pages = table.read() if args.slack is None else table.lookup(*window.buckets(args.slack))
     write_reports(pages, window, ReportTables(spark, args.reports))
 
 
@@ -164,7 +166,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         if args.output:
             result.write.save(args.output, args.format)
         else:
-            result.show(args.rows, truncate=False)
+            result.show(args.head, truncate=False)
 
 
 def _own_parameters(function: Callable) -> list[inspect.Parameter]:
@@ -210,7 +212,7 @@ class _Commands:
 def build_parser() -> ArgumentParser:
     """The parser of all commands. It leaves the function to call in ``action``."""
     parser = ArgumentParser(prog="pagepulse", description="Ingest, store and analyse page-creation events.")
-    commands, delivery = _Commands(parser, "command"), ["--rows", "--output", "--format"]
+    commands, delivery = _Commands(parser, "command"), ["--head", "--output", "--format"]
 
     def command(action: Callable, required: Sequence[str] = (), optional: Sequence[str] = ()) -> ArgumentParser:
         added = commands.add(action.__name__, action, required, optional)
@@ -224,7 +226,7 @@ def build_parser() -> ArgumentParser:
     source = chained.add_mutually_exclusive_group(required=True)
     for flag in ("--feed", "--input-log"):
         source.add_argument(flag, **OPTIONS[flag])
-    command(report, ["--store", "--reports"], ["--as-of", "--hours", "--keyspace"])
+    command(report, ["--store", "--reports"], ["--as-of", "--hours", "--slack", "--keyspace"])
     command(compact, ["--store", "--table"], ["--day", "--bucket"])
     command(peek, ["--log"], delivery)
     command(cql, ["--keyspace"])

@@ -6,7 +6,8 @@ ranked AS (
     FROM per_user
     WINDOW busiest AS (PARTITION BY domain ORDER BY made DESC, user_id)
 )
-SELECT domain, creators, pages, max(made) / pages AS top_share, min(place) FILTER (2 * so_far >= pages) AS half_creators,
+SELECT domain, creators, pages, max(made) / pages AS top_share,
+    min(place) FILTER (2 * so_far >= pages) AS half_creators,
     sum(made * (creators + 1 - 2 * place)) / creators / pages AS gini
 FROM ranked
 GROUP BY domain, creators, pages

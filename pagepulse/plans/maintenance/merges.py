@@ -32,8 +32,8 @@ def merged_rows(snapshot: DataFrame, events: DataFrame, spec: TableSpec) -> Data
         .otherwise("updated")
     )
     both = stored.join(logged, list(spec.key), "full")
-    judged = both.withColumns({"current": F.coalesce("logged", "stored"), "outcome": outcome})
-    return judged.select(*spec.key, "current.*", "outcome", *LOG_ORDER)
+    marked = both.withColumns({"current": F.coalesce("logged", "stored"), "outcome": outcome})
+    return marked.select(*spec.key, "current.*", "outcome", *LOG_ORDER)
 
 
 def merge_backlog(snapshot: DataFrame, backlog: DataFrame, spec: TableSpec, root: str) -> DataFrame:

@@ -49,8 +49,8 @@ def repair_by_id(pages_by_id: DataFrame, pages_by_time: DataFrame, root: str) ->
         latest.select("page_id", values.alias("filed"), F.col("written_at").alias("filed_at")), "page_id", "full"
     )
     is_stale = (F.col("filed_at") > F.col("served_at")) & ~F.equal_null("filed", "served")
-    judged = both.withColumn("repair", F.when(F.col("served").isNull(), "added").when(is_stale, "refreshed"))
-    repaired = judged.withColumn("row", F.nvl2("repair", "filed", "served")).select("page_id", "row.*", "repair")
+    marked = both.withColumn("repair", F.when(F.col("served").isNull(), "added").when(is_stale, "refreshed"))
+    repaired = marked.withColumn("row", F.nvl2("repair", "filed", "served")).select("page_id", "row.*", "repair")
 
     annotated = replace(PAGES_BY_ID, columns=combined(PAGE, record(repair=TEXT)))
     table = KeyedTable(pages_by_id.sparkSession, root, annotated).create()

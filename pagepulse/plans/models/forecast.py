@@ -83,6 +83,6 @@ def _clipped_mean(counts: Column, days: int) -> Column:
 def domain_volume_forecast(spark: SparkSession, data_dir: str, day: datetime | str = "2024-12-01") -> DataFrame:
     """Forecast each domain's hourly page creations on a day from the days before it.
 
-    The actual count and that of the day before stand beside each forecast, so that it can be judged.
+    The actual count and that of the day before stand beside each forecast, so that its error can be measured.
     """
     return forecast_day(read_table(spark, data_dir, "pages_by_time"), day)

@@ -49,9 +49,10 @@ class ReportWindow:
         inside = pages.where((F.col("created_at") >= self.start) & (F.col("created_at") < self.end))
         return inside.withColumns({"window_start": F.lit(self.start), "window_end": F.lit(self.end)})
 
-    def buckets(self) -> list[str]:
-        """The window's hours, written as they are stored."""
-        return [bucket_text(self.start + offset * HOUR) for offset in range((self.end - self.start) // HOUR)]
+    def buckets(self, slack_hours: int = 0) -> list[str]:
+        """The window's hours and ``slack_hours`` on either side, written as they are stored."""
+        offsets = range(-slack_hours, (self.end - self.start) // HOUR + slack_hours)
+        return [bucket_text(self.start + offset * HOUR) for offset in offsets]
 
     def hour_keys(self, spark: SparkSession) -> DataFrame:
         """The ``date_hour`` of each of the window's hours."""

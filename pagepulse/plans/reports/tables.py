@@ -48,9 +48,10 @@ class WindowTable:
 
     def read(self, window: str | None = None) -> DataFrame:
         """The rows of one window, or of all."""
-        stored = self.layout.read(self.spark, self.path, self.schema)
-        if window is not None:
-            stored = stored.where(self.layout.holds(window))
+        if window is None:
+            stored = self.layout.read(self.spark, self.path, self.schema)
+        else:
+            stored = self.layout.find(self.spark, self.path, self.schema, [window])
         return stored.where(F.col(self.measure).isNotNull()).select(self.schema.names)
 
     def latest_window(self) -> str | None:

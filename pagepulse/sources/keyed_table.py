@@ -73,10 +73,10 @@ class KeyedTable:
 
     @cached_property
     def layout(self) -> Layout:
+        if not SharedPath(self.spark, self.path).exists():
+            raise FileNotFoundError(f"There is no table at {self.path}.")
         if self.spec.by_hour:
             return HourLayout(self.spec.key[0])
-        if not self._bucket_count.exists():
-            raise FileNotFoundError(f"There is no table at {self.path}.")
         return HashLayout(self.spec.key[0], int(self._bucket_count.read_text()))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -97,7 +97,7 @@ class KeyedTable:
 
     def lookup(self, *values: str | None) -> DataFrame:
         """The current rows whose first key column is one of these texts, read from their folders only."""
-        found = self.versions().where(self.layout.holds(*values))
+        found = self.layout.find(self.spark, self.path, self.spec.stored_schema, values)
         return self.spec.winners(found).select(self.spec.columns.names)
 
     def lookup_values(self) -> DataFrame:

@@ -3,8 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +13,7 @@ from pagepulse.functions.columns import ColumnOrName
 from pagepulse.functions.times import utc_day
 from pagepulse.schemas import INT, TEXT, combined, record
 from pagepulse.session import preferred_settings
+from pagepulse.sources.files import SharedPath
 
 
 @dataclass(frozen=True)
@@ -36,17 +35,20 @@ class Layout(ABC):
         """Add the partition columns."""
         return rows.withColumns(self.folder_of(F.col(self.column)))
 
-    def holds(self, *values: str | None) -> Column:
-        """The filter ``column IN values``, stated so that Spark reads only their folders."""
-        wanted = [F.lit(value).cast("string") for value in values]
-        folders = [self.folder_of(value) for value in wanted]
-        pruning = [F.col(name).isin([folder[name] for folder in folders]) for name in self.folder_schema.names]
-        return reduce(and_, pruning, F.col(self.column).isin(wanted))
-
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """The stored rows with their partition columns."""
         return spark.read.schema(combined(schema, self.folder_schema)).parquet(path)
 
+    def find(self, spark: SparkSession, path: str, schema: StructType, values: Sequence[str | None]) -> DataFrame:
+        """The stored rows whose column is one of a few texts.
+
+        Only their folders are opened. With a partition filter, Spark would first list every file of the table.
+        """
+        folders = [f"{path}/{name}" for name in self._folder_names(spark, values)]
+        reader = spark.read.schema(combined(schema, self.folder_schema)).option("basePath", path)
+        rows = reader.parquet(*[folder for folder in folders if SharedPath(spark, folder).exists()])
+        return rows.where(F.col(self.column).isin(list(values)))
+
     def append(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> None:
         """Add the rows as new files, each sorted by ``order``."""
         self._write(rows, path, order, "append")
@@ -60,6 +62,11 @@ class Layout(ABC):
         self.replace(rows, path)
         return self.read(rows.sparkSession, path, rows.schema).select(rows.columns)
 
+    def _folder_names(self, spark: SparkSession, values: Sequence[str | None]) -> list[str]:
+        template = "/".join(f"{name}=%s" for name in self.folder_schema.names)
+        names = [F.format_string(template, *self.folder_of(F.lit(value).cast("string")).values()) for value in values]
+        return spark.sql("VALUES (1)").select(F.array_distinct(F.array(*names))).first()[0]
+
     def _write(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName], mode: str) -> None:
         # Rebalancing gives a small folder one file and splits a hot one over many tasks.
         folders = self.folder_schema.names

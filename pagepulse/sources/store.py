@@ -38,12 +38,12 @@ REJECTS = TableSpec(
 
 def rejected_events(events: DataFrame, specs: Sequence[TableSpec] = SERVING_TABLES) -> DataFrame:
     """One row per clean event and table whose key it leaves null, with the event's original text."""
-    verdicts = [
+    null_keys = [
         F.struct(F.lit(spec.name).alias("table_name"), null_names(spec.key).alias("null_columns"))
         for spec in specs
     ]
     faulty = events.where(_is_faulty(specs))
-    return faulty.select(*LOG_ORDER, "msg_value", F.inline(F.array(*verdicts))).where(F.size("null_columns") > 0)
+    return faulty.select(*LOG_ORDER, "msg_value", F.inline(F.array(*null_keys))).where(F.size("null_columns") > 0)
 
 
 def _is_faulty(specs: Sequence[TableSpec]) -> Column:

@@ -34,7 +34,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """A data folder that is large enough to judge estimates and models."""
+    """A data folder that is large enough to measure estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -7,10 +7,13 @@ import pytest
 
 from pagepulse.cli import QUESTIONS, build_parser, main
 from pagepulse.jobs import JOBS
+from pagepulse.plans.reports.tables import ReportTables
 from pagepulse.schemas import FEED_MESSAGE
+from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.logs import FileLog
+from pagepulse.sources.store import PAGES_BY_TIME
 from pagepulse.streaming.live.counts import DomainHourCounts
-from tests.support.rows import append, at, feed_message, log_record, raw_event, tuples
+from tests.support.rows import append, at, feed_message, frame, log_record, page, raw_event, tuples
 
 
 def command(line: str) -> None:
@@ -56,6 +59,15 @@ def test_one_command_runs_the_chain_and_the_reports(tmp_path, capsys):
     assert "en.site.example -> 1" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("option, pages", [("", 3), ("--slack 2", 2), ("--slack 0", 1)])
+def test_the_report_finds_misfiled_pages_within_its_slack(spark, tmp_path, option, pages):
+    filed = [page(hour, "14:30", date_hour=f"2024-12-01-{hour}") for hour in (14, 16, 17)]
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_TIME).create()
+    table.upsert(frame(spark, filed, PAGES_BY_TIME.stored_schema))
+    command(f"report --store {tmp_path} --reports {tmp_path} --as-of 2024-12-01T16:20 {option}")
+    assert tuples(ReportTables(spark, str(tmp_path)).domain_hours.read(), "count_pages") == [(pages,)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_job_takes_its_parameters_as_options(sample_dir, tmp_path):
     command(f"run table_preview --data {sample_dir} --limit 2 --output {tmp_path}/result --format json")

@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows or on planted structure."""
+"""Models, measured on held-out rows or on planted structure."""
 
 import math
 from collections import Counter, defaultdict
@@ -28,6 +28,19 @@ def test_bots_are_recognised_among_held_out_users(spark, large_sample_dir):
     assert area_under_curve >= 0.85
 
 
+def test_a_habit_alone_gives_held_out_and_unflagged_bots_away(spark):
+    random, pages = Random(1), []
+    for user in range(90):
+        is_bot = user % 3 == 0
+        # Both kinds have the same names, titles and volume. Only bots work at all hours.
+        for _ in range(random.randint(8, 16)):
+            moment = at("00:00") + timedelta(minutes=random.randrange(1440 if is_bot else 150))
+            pages.append(page(len(pages), moment, user, user_name="Name", is_bot=is_bot if user < 80 else None))
+    unseen = dicts(score_accounts(frame(spark, pages, "pages_by_time")).where("data_split != 'train'"))
+    assert {row["data_split"] for row in unseen} == {"test", "unlabelled"}
+    assert all((row["bot_score"] > 0.5) == (int(row["user_id"]) % 3 == 0) for row in unseen)
+
+
 def test_held_out_labels_change_no_score(spark, odd_dir):
     pages = read_table(spark, odd_dir, "pages_by_time")
     is_held_out = F.col("user_id").rlike("[05]$")
@@ -57,6 +70,16 @@ def test_the_forecast_beats_yesterdays_counts(spark, large_sample_dir):
     assert ((forecast - actual) ** 2).sum() <= 0.9 * ((naive - actual) ** 2).sum()
 
 
+def test_the_forecast_follows_a_daily_rhythm_and_ignores_a_burst(spark):
+    rhythm = {hour: 2 + 6 * (8 <= hour < 18) for hour in range(24)}
+    hours = [24 * day + hour for day in range(-5, 1) for hour, count in rhythm.items() for _ in range(count)]
+    hours += 300 * [-21]
+    pages = [page(number, at("00:00") + timedelta(hours=hour)) for number, hour in enumerate(hours)]
+    for row in dicts(forecast_day(frame(spark, pages, "pages_by_time"), "2024-12-01")):
+        assert row["actual_pages"] == rhythm[row["hour_start"].hour]
+        assert row["forecast_pages"] == pytest.approx(row["actual_pages"], abs=1.5)
+
+
 def test_the_forecast_counts_exactly_and_does_not_see_its_own_day(spark, odd_dir):
     pages = read_table(spark, odd_dir, "pages_by_time")
     hour_of = {"minute": 0, "second": 0, "microsecond": 0}
@@ -81,6 +104,18 @@ def test_segments_are_tight_and_stable(spark, large_sample_dir):
     assert list(means[:, 0]) == sorted(means[:, 0])
 
 
+def test_five_planted_kinds_of_creators_become_the_five_segments(spark):
+    # Pages, domains and active hours of each kind.
+    kinds, pages = [(1, 1, 1), (10, 10, 1), (20, 1, 20), (60, 1, 1), (120, 12, 40)], []
+    for kind, (count, domains, hours) in enumerate(kinds):
+        for user in range(6):
+            for step in range(count + count * user // 20):
+                moment = at("00:00") + timedelta(hours=step % hours)
+                pages.append(page(len(pages), moment, f"{kind}-{user}", domain=f"site{step % domains}"))
+    segments = tuples(segment_creators(frame(spark, pages, "pages_by_time")), "user_id", "segment")
+    assert segments == [(f"{kind}-{user}", kind) for kind in range(5) for user in range(6)]
+
+
 def test_segment_measures_equal_brute_force(spark, odd_dir):
     made = defaultdict(list)
     for row in odd_tables()["pages_by_time"]:

@@ -7,7 +7,7 @@ from pagepulse.plans.serving.lookups import count_pages_of_domain, find_page, li
 from pagepulse.plans.serving.service import QueryService
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.store import ServingStore
-from tests.support.rows import at, clean_event, dicts, frame, log_record, page, plan_of, tuples
+from tests.support.rows import at, clean_event, dicts, frame, log_record, page, tuples
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,7 @@ def test_a_malformed_hour_is_refused(service, hour):
 
 def test_an_hour_bucket_is_read_from_its_own_folder_in_stored_order(service):
     rows = service.hour_bucket("2024-12-01-10")
-    assert "PartitionFilters: [isnotnull(day" in plan_of(rows)
+    assert ["/day=2024-12-01/hour=10/" in file for file in rows.inputFiles()] == [True]
     assert page_ids(rows) == ["10", "8", "9"]
 
 

@@ -48,8 +48,8 @@ def test_intake_tells_json_null_from_absence(spark):
         ({"meta": ["domain"]}, "no_domain"),
         ('[{"meta": {"domain": "d"}}]', "not_object"),
     ]
-    judged = with_skip_reason(feed_of(spark, [payload for payload, _ in cases]))
-    assert tuples(judged, "message_id", "reason") == [(number, reason) for number, (_, reason) in enumerate(cases)]
+    marked = with_skip_reason(feed_of(spark, [payload for payload, _ in cases]))
+    assert tuples(marked, "message_id", "reason") == [(number, reason) for number, (_, reason) in enumerate(cases)]
 
 
 def test_the_key_is_the_first_value_that_is_not_empty(spark):

@@ -52,10 +52,17 @@ def test_compaction_can_be_limited_to_some_folders(spark, tmp_path):
 def test_a_lookup_reads_one_folder_with_the_saved_bucket_count(spark, tmp_path):
     upsert(KeyedTable(spark, str(tmp_path), PAGES_BY_ID).create(buckets=3), 0, *map(page, range(30)))
     found = KeyedTable(spark, str(tmp_path), PAGES_BY_ID).create(buckets=99).lookup("17")
-    assert "PartitionFilters: [isnotnull(bucket" in plan_of(found)
+    assert len(found.inputFiles()) == 1
     assert tuples(found, "page_id") == [("17",)]
 
 
+def test_files_are_in_stored_order(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_TIME).create()
+    upsert(table, 0, page(1, "12:10", "86"), page(2, "12:20", "4711"), page(3, "12:30", "86"), page(10, "12:30", "86"))
+    [file] = tmp_path.rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["page_id"].to_pylist() == ["2", "10", "3", "1"]
+
+
 def test_any_text_survives_as_an_hour_bucket(spark, tmp_path):
     buckets = ["", "2024-12-01-14", "2024-12-01-14 ", "../up", "a=b/c", "x" * 400]
     table = KeyedTable(spark, str(tmp_path), PAGES_BY_TIME).create()
@@ -64,9 +71,12 @@ def test_any_text_survives_as_an_hour_bucket(spark, tmp_path):
     assert tuples(table.lookup("", "2024-12-01-14"), "date_hour") == [("",), ("2024-12-01-14",)]
 
 
-def test_reading_a_table_that_was_never_created_fails(spark, tmp_path):
+@pytest.mark.parametrize("spec", [PAGES_BY_ID, PAGES_BY_TIME], ids=lambda spec: spec.name)
+def test_a_table_that_was_never_created_is_not_mistaken_for_an_empty_one(spark, tmp_path, spec):
+    table = KeyedTable(spark, str(tmp_path), spec)
     with pytest.raises(FileNotFoundError):
-        KeyedTable(spark, str(tmp_path), PAGES_BY_ID).read()
+        table.lookup("1")
+    assert table.create().lookup("1", None).isEmpty()
 
 
 def test_each_table_rejects_only_what_it_cannot_key(spark, tmp_path, caplog):
