@@ -24,9 +24,9 @@ def find_communities(edges: DataFrame) -> DataFrame:
     total = links.agg(F.zeroifnull(F.sum("weight"))).first()[0]
     members = _degrees(links).withColumn("community", F.col("node"))
     while not (moves := materialize(_best_merges(merged, total))).isEmpty():
-        members = materialize(_moved(members, "community", moves))
+        members = _moved(members, "community", moves)
         merged = _summed(_moved(_moved(merged, "source", moves), "target", moves))
-    return _best_places(members, links, total)
+    return _best_places(materialize(members), links, total)
 
 
 def _summed(links: DataFrame) -> DataFrame:

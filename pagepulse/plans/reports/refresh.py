@@ -21,7 +21,7 @@ def count_buckets(pages: DataFrame) -> DataFrame:
 def refresh_counts(stats: WindowTable, pages: DataFrame, backlog: DataFrame) -> DataFrame:
     """Make ``stats`` count the pages as they are after the backlog, and return the counts that changed.
 
-    Only the buckets that the backlog touches are read, and only those that change are written.
+    Only the buckets that the backlog touches are counted, and only those that change are written.
     They are counted afresh rather than adjusted, so a repeated refresh changes nothing.
     """
     key = list(PAGES_BY_TIME.key)

@@ -63,7 +63,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. What is lost with one is computed again."""
-    rows.persist()
+    with preferred_settings(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:

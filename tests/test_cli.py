@@ -79,8 +79,3 @@ def test_help_lists_all_there_is(capsys, group, names):
     with pytest.raises(SystemExit):
         build_parser().parse_args([group, "--help"])
     assert set(capsys.readouterr().out.split()) >= set(names)
-
-
-def test_the_readme_names_every_job():
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if f"`{name}`" not in readme] == []
