@@ -1,10 +1,11 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, not with the length of its
-chains. Before each pass, every task also collapses the edges that it happens to hold, which
+chains. Before each pass, every task also collapses a bounded share of the edges, which
 usually leaves little for the passes to do.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,15 +20,17 @@ from pagepulse.sources.workspace import materialize
 
 send_with_tasks(__name__)
 
+EDGES_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` that an edge joins to another, with the least node of its component as ``root``.
 
     ``edges`` has two columns of one type, without nulls. Direction, loops and repeats do not matter.
     """
-    links = _collapsed(edges)
+    links = _collapsed(edges, edges_per_task)
     while not _is_star_forest(links):
-        links = _collapsed(_small_star(_large_star(links)))
+        links = _collapsed(_small_star(_large_star(links)), edges_per_task)
     return links.union(links.select("root").distinct().select("root", "root"))
 
 
@@ -60,9 +63,11 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where((F.col("outgoing") > 0) & (F.col("links") > 1)).isEmpty()
 
 
-def _collapsed(edges: DataFrame) -> DataFrame:
-    links = _downward(edges).distinct().hint("rebalance", "root")
-    return materialize(links.mapInArrow(_collapse_task, links.schema))
+def _collapsed(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Collapse the edges task by task. Ranges keep a root's edges together unless they are too many."""
+    links = materialize(_downward(edges).distinct())
+    tasks = max(1, math.ceil(links.count() / edges_per_task))
+    return materialize(links.repartitionByRange(tasks, "root", "node").mapInArrow(_collapse_task, links.schema))
 
 
 def _collapse_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pagepulse.operators.joins import splittable, stacked
 from pagepulse.operators.overlap import shared_owners
 from pagepulse.operators.pagerank import pagerank
 from pagepulse.plans.insights.creators import USER_TIMELINE
-from pagepulse.plans.insights.titles import TITLE_ON_DOMAIN, titled_pages
+from pagepulse.plans.insights.titles import TITLE_ON_DOMAIN, repeated_titles
 from pagepulse.sources.datasets import read_table
 from pagepulse.sources.workspace import materialize
 
@@ -34,7 +34,7 @@ def find_rings(pages: DataFrame) -> DataFrame:
     Each creator of a title is linked to its smallest one only. That connects the same users as
     linking every two of them would, with one link per row.
     """
-    creations = titled_pages(pages).where(is_unflagged()).select(*TITLE_ON_DOMAIN, "user_id")
+    creations = materialize(repeated_titles(pages.where(is_unflagged())).select(*TITLE_ON_DOMAIN, "user_id"))
     titles = creations.groupBy(TITLE_ON_DOMAIN).agg(F.min("user_id").alias("hub"), F.max("user_id").alias("last"))
     shared = splittable(titles.where("hub != last"))
     members = connected_components(creations.join(shared, TITLE_ON_DOMAIN).select("user_id", "hub"))

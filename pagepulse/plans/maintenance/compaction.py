@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import all_present
 from pagepulse.functions.times import DAY, period_number, period_start
-from pagepulse.sources.datasets import read_for_parsing
+from pagepulse.sources.datasets import read_spread
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.store import PAGES_BY_USER
@@ -37,7 +37,7 @@ def compact_store(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     of saved progress. Neither step changes a row that readers see.
     """
     table = KeyedTable(spark, f"{work_folder(spark, work_dir)}/store", PAGES_BY_USER).create()
-    batches = daily_batches(read_for_parsing(spark, data_dir, "processed_log"))
+    batches = daily_batches(read_spread(spark, data_dir, "processed_log"))
     closed, newest = batches[:-1], batches[-1:]
     load_batches(table, closed)
     table.compact()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.columns import all_present
 from pagepulse.schemas import LOG_ORDER, TEXT, combined, record
 from pagepulse.session import run_together
-from pagepulse.sources.datasets import read_for_parsing, read_table
+from pagepulse.sources.datasets import read_spread, read_table
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
 from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME, REJECTS, narrowed, rejected_events
@@ -66,7 +66,7 @@ def bucket_balance(outcomes: DataFrame) -> DataFrame:
 
 
 def _merge_table(spark: SparkSession, data_dir: str, work_dir: str | None, spec: TableSpec) -> DataFrame:
-    snapshot, backlog = read_table(spark, data_dir, spec.name), read_for_parsing(spark, data_dir, "processed_log")
+    snapshot, backlog = read_table(spark, data_dir, spec.name), read_spread(spark, data_dir, "processed_log")
     return merge_backlog(snapshot, backlog, spec, f"{work_folder(spark, work_dir)}/store")
 
 

@@ -69,6 +69,6 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to recognise bot accounts from their behaviour and score all accounts, flagged or not.
 
     A high ``bot_score`` without a true ``label`` is an account to look at. ``test`` users are held out to
-    judge the model.
+    measure the model.
     """
     return score_accounts(read_table(spark, data_dir, "pages_by_time"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.columns import evaluated_once
 from pagepulse.functions.titles import MAIN_NAMESPACE, title_namespace
 from pagepulse.operators.joins import splittable
-from pagepulse.sources.datasets import read_for_parsing
+from pagepulse.sources.datasets import read_spread
 from pagepulse.sources.store import PAGES_BY_TIME
 from pagepulse.sources.workspace import materialize
 
@@ -107,4 +107,4 @@ def title_templates(spark: SparkSession, data_dir: str, least_pages: int = LEAST
 
     Pages whose pattern ``is_template`` came from a script and can be checked, or undone, together.
     """
-    return discover_templates(read_for_parsing(spark, data_dir, "pages_by_time"), least_pages)
+    return discover_templates(read_spread(spark, data_dir, "pages_by_time"), least_pages)

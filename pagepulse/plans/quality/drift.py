@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.session import send_with_tasks
-from pagepulse.sources.datasets import read_for_parsing
+from pagepulse.sources.datasets import read_spread
 
 send_with_tasks(__name__)
 
@@ -83,4 +83,4 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A path or type whose ``first_logged_at`` is recent is new, and one whose ``last_logged_at`` is old has
     gone.
     """
-    return profile_fields(read_for_parsing(spark, data_dir, "input_log"))
+    return profile_fields(read_spread(spark, data_dir, "input_log"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.times import HOUR, hour_start, micros, micros_between
 from pagepulse.operators.percentiles import exact_percentiles
-from pagepulse.sources.datasets import read_for_parsing, read_table
+from pagepulse.sources.datasets import read_spread, read_table
 from pagepulse.sources.events import raw_events, with_parsed_time
 
 WRITE_LAG_PERCENTS = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
@@ -56,4 +56,4 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows which sites deliver late. Each quantile is off by at most a thousandth of the domain's records.
     """
-    return estimate_arrival_lag(read_for_parsing(spark, data_dir, "input_log"))
+    return estimate_arrival_lag(read_spread(spark, data_dir, "input_log"))

@@ -11,7 +11,7 @@ from pagepulse.operators.joins import stacked
 from pagepulse.operators.ordered import Ordering
 from pagepulse.operators.ranking import top_per_group
 from pagepulse.schemas import LOG_ORDER
-from pagepulse.sources.datasets import read_for_parsing, read_table
+from pagepulse.sources.datasets import read_spread, read_table
 from pagepulse.sources.events import clean_events, raw_events
 from pagepulse.sources.workspace import materialize
 
@@ -128,7 +128,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One version means plain redelivery, which upserts absorb. Several mean that the source changed the event.
     """
-    return find_redeliveries(read_for_parsing(spark, data_dir, "input_log"))
+    return find_redeliveries(read_spread(spark, data_dir, "input_log"))
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +136,4 @@ def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``behind_ms`` tells how much disorder a consumer that relies on each user's order has to tolerate.
     """
-    return find_out_of_order(read_for_parsing(spark, data_dir, "processed_log"))
+    return find_out_of_order(read_spread(spark, data_dir, "processed_log"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import null_names
 from pagepulse.schemas import LOG_ORDER, REQUIRED_FIELDS
-from pagepulse.sources.datasets import read_for_parsing
+from pagepulse.sources.datasets import read_spread
 from pagepulse.sources.events import clean_events, is_complete, raw_events, with_parsed_time
 from pagepulse.sources.layouts import DayLayout
 from pagepulse.sources.store import rejected_events
@@ -55,7 +55,7 @@ def feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None
     The reason is the first that applies of ``not_message``, ``not_object``, ``no_domain`` and
     ``bad_performer``.
     """
-    skipped = skipped_messages(read_for_parsing(spark, data_dir, "feed_messages"))
+    skipped = skipped_messages(read_spread(spark, data_dir, "feed_messages"))
     return _quarantine(skipped, "sent_at", "feed_rejects", work_dir).drop("sent_at")
 
 
@@ -64,7 +64,7 @@ def clean_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     The quarantine table keeps the original text, so that records can be replayed once their source is fixed.
     """
-    dropped = dropped_records(read_for_parsing(spark, data_dir, "input_log"))
+    dropped = dropped_records(read_spread(spark, data_dir, "input_log"))
     stored = _quarantine(dropped, "logged_at", "clean_rejects", work_dir)
     return stored.select("log_partition", "log_offset", "reason", "missing_fields", "domain")
 
@@ -74,7 +74,7 @@ def store_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     A record has a row for each table that rejects it. The quarantine table keeps its original text.
     """
-    rejected = rejected_events(clean_events(read_for_parsing(spark, data_dir, "processed_log")))
+    rejected = rejected_events(clean_events(read_spread(spark, data_dir, "processed_log")))
     stored = _quarantine(rejected, "logged_at", "store_rejects", work_dir)
     return stored.select("log_partition", "log_offset", "table_name", "null_columns")
 
@@ -85,4 +85,4 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     A domain whose counts fall steeply between two stages sends events that the later one cannot use.
     Unreadable messages count under a null domain.
     """
-    return count_survivors(read_for_parsing(spark, data_dir, "feed_messages"))
+    return count_survivors(read_spread(spark, data_dir, "feed_messages"))

@@ -7,7 +7,7 @@ from pagepulse.functions.columns import names_where
 from pagepulse.operators.bloom import build_filter, probe_filter
 from pagepulse.operators.ranking import greatest_per_key
 from pagepulse.plans.maintenance.rebuild import WRITE_ORDER
-from pagepulse.sources.datasets import read_for_parsing, read_table
+from pagepulse.sources.datasets import read_spread, read_table
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.layouts import HashLayout
 from pagepulse.sources.store import PAGES_BY_ID
@@ -68,4 +68,4 @@ def approx_stored_page_check(spark: SparkSession, data_dir: str, work_dir: str |
     """
     blocks = build_filter(read_table(spark, data_dir, "pages_by_id"), "page_id")
     stored_ids = HashLayout("block", buckets=1).publish(blocks, f"{work_folder(spark, work_dir)}/page_id_filter")
-    return screen_page_ids(read_for_parsing(spark, data_dir, "processed_log"), stored_ids)
+    return screen_page_ids(read_spread(spark, data_dir, "processed_log"), stored_ids)

@@ -11,7 +11,7 @@ from pagepulse.operators.ranking import greatest_per_key
 from pagepulse.plans.reports.hourly import count_bot_pages, count_domain_hours, rank_top_users
 from pagepulse.plans.reports.schedule import covered_hours, pages_seen, run_windows
 from pagepulse.plans.reports.tables import ReportTables
-from pagepulse.sources.datasets import read_table
+from pagepulse.sources.datasets import read_spread, read_table
 from pagepulse.sources.workspace import work_folder
 
 RUN_ORDER = ("started_at", "run_id")
@@ -41,9 +41,8 @@ def _by_last_run_of_window(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame
     return pages_seen(pages, covered_hours(last_runs)), last_runs.select(hour_bound("window_start").alias("time_start"))
 
 
-def _inputs(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[DataFrame, DataFrame, ReportTables]:
-    tables = ReportTables(spark, f"{work_folder(spark, work_dir)}/reports")
-    return read_table(spark, data_dir, "pages_by_time"), read_table(spark, data_dir, "report_runs"), tables
+def _runs_and_tables(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[DataFrame, ReportTables]:
+    return read_table(spark, data_dir, "report_runs"), ReportTables(spark, f"{work_folder(spark, work_dir)}/reports")
 
 
 def domain_hour_stats_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -52,8 +51,8 @@ def domain_hour_stats_runs(spark: SparkSession, data_dir: str, work_dir: str | N
     It restores the table after a loss as the schedule left it: ``run_id`` is the last run that covered an
     hour, and pages stored after that run stay uncounted.
     """
-    pages, runs, tables = _inputs(spark, data_dir, work_dir)
-    backfill_domain_hours(pages, runs, tables)
+    runs, tables = _runs_and_tables(spark, data_dir, work_dir)
+    backfill_domain_hours(read_table(spark, data_dir, "pages_by_time"), runs, tables)
     return tables.domain_hours.read()
 
 
@@ -63,8 +62,8 @@ def bot_domain_stats_runs(spark: SparkSession, data_dir: str, work_dir: str | No
     Windows overlap, so a page counts in up to six. Of several runs with one window, the last replaces the
     others.
     """
-    pages, runs, tables = _inputs(spark, data_dir, work_dir)
-    backfill_bots(pages, runs, tables)
+    runs, tables = _runs_and_tables(spark, data_dir, work_dir)
+    backfill_bots(read_table(spark, data_dir, "pages_by_time"), runs, tables)
     return tables.bots.read()
 
 
@@ -73,6 +72,6 @@ def top_users_stats_runs(spark: SparkSession, data_dir: str, work_dir: str | Non
 
     Each window has up to 20 places. A renamed user competes once under each name.
     """
-    pages, runs, tables = _inputs(spark, data_dir, work_dir)
-    backfill_top_users(pages, runs, tables)
+    runs, tables = _runs_and_tables(spark, data_dir, work_dir)
+    backfill_top_users(read_spread(spark, data_dir, "pages_by_time"), runs, tables)
     return tables.read_top_users()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.columns import all_present
 from pagepulse.operators.joins import stacked
 from pagepulse.plans.reports.tables import ReportTables, WindowTable
-from pagepulse.sources.datasets import read_for_parsing, read_table
+from pagepulse.sources.datasets import read_spread, read_table
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.files import SharedPath
 from pagepulse.sources.store import PAGES_BY_TIME
@@ -68,4 +68,4 @@ def refresh_domain_hour_stats(spark: SparkSession, data_dir: str, work_dir: str
     stats = ReportTables(spark, f"{work_folder(spark, work_dir)}/reports").domain_hours
     if not SharedPath(spark, stats.path).exists():
         stats.replace(count_buckets(pages))
-    return refresh_counts(stats, pages, read_for_parsing(spark, data_dir, "processed_log"))
+    return refresh_counts(stats, pages, read_spread(spark, data_dir, "processed_log"))

@@ -21,6 +21,7 @@ from pagepulse.functions.times import (
 from pagepulse.operators.joins import splittable
 from pagepulse.plans.serving.lookups import read_requests
 from pagepulse.sources.datasets import read_table
+from pagepulse.sources.workspace import materialize
 
 # Four-digit years span fewer than 2 ** 27 hours.
 HOUR_LEVELS = 27
@@ -113,7 +114,8 @@ def count_users_in_ranges(pages: DataFrame, requests: DataFrame) -> DataFrame:
     Pages are counted once per bucket and user, and the overlapping ranges share those counts.
     """
     buckets = _bucket_blocks(pages.select("date_hour").distinct())
-    members = _range_blocks(requests).join(buckets, "block").select(*RANGE, "date_hour")
+    # With its true size known, this side is the one that Spark broadcasts, and the counts stay spread out.
+    members = materialize(_range_blocks(requests).join(buckets, "block").select(*RANGE, "date_hour"))
     counts = (
         _count_with_first_row(pages, "date_hour", "user_id")
         .join(members, "date_hour")

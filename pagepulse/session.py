@@ -25,8 +25,8 @@ PREFERRED_SETTINGS = {
 }
 
 _settings_lock = threading.Lock()
-_open_blocks: Counter[SparkSession] = Counter()
-_filled_settings: dict[SparkSession, list[str]] = {}
+# How many open blocks rely on each setting that was filled in.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -34,17 +34,15 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _fill_in_settings(spark: SparkSession) -> list[str]:
+def _preferred(spark: SparkSession, many_folders: bool) -> dict[str, str]:
     settings = dict(PREFERRED_SETTINGS)
     if is_single_machine(spark):
         # Streams keep a state store per shuffle partition, and the default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # A small write spends its time making folders, so it should not shrink to a single task.
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+        if many_folders:
+            # A small write spends its time making its folders, so it should not shrink to a single task.
+            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
+    return settings
 
 
 def open_session(app_name: str = "pagepulse") -> SparkSession:
@@ -56,23 +54,25 @@ def open_session(app_name: str = "pagepulse") -> SparkSession:
 
 
 @contextmanager
-def preferred_settings(spark: SparkSession) -> Iterator[None]:
+def preferred_settings(spark: SparkSession, many_folders: bool = False) -> Iterator[None]:
     """Apply the preferred settings for the length of a block, and leave the session as it was.
 
-    Blocks may nest and may overlap in several threads. The last one to end takes the settings back.
+    Blocks may nest and may overlap in several threads. The last one to end takes a setting back.
     """
+    settings = _preferred(spark, many_folders)
     with _settings_lock:
-        if not _open_blocks[spark]:
-            _filled_settings[spark] = _fill_in_settings(spark)
-        _open_blocks[spark] += 1
+        held = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            _holders[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
         with _settings_lock:
-            _open_blocks[spark] -= 1
-            if not _open_blocks[spark]:
-                del _open_blocks[spark]
-                for name in _filled_settings.pop(spark):
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
                     spark.conf.unset(name)
 
 

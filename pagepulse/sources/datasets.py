@@ -31,8 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table for a job that spends its time on parsing texts rather than on reading them."""
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table for a job that spends far longer on each row than reading it takes, as parsing does."""
     return spread_lone_file(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 

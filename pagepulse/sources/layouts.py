@@ -72,7 +72,7 @@ class Layout(ABC):
         folders = self.folder_schema.names
         spread = self.with_folders(rows).hint("rebalance", *self._spread_by())
         writer = spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
-        with preferred_settings(rows.sparkSession):
+        with preferred_settings(rows.sparkSession, many_folders=bool(self._spread_by())):
             writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
 
     def _spread_by(self) -> list[str]:

@@ -128,20 +128,11 @@ def test_shared_owners_equal_the_counted_pairs(spark):
     assert tuples(result) == sorted((*pair, count) for pair, count in pairs.items())
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep small shuffles spread over several tasks, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-@pytest.mark.usefixtures("uncoalesced")
 def test_components_follow_long_chains_across_tasks(spark):
     nodes = Random(5).sample(range(400), 400)
     chain, star, pair = nodes[:300], nodes[300:397], nodes[397:399]
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], tuple(pair), (nodes[-1], nodes[-1])]
-    found = connected_components(frame(spark, 2 * edges, "one long, other long"))
+    found = connected_components(frame(spark, 2 * edges, "one long, other long"), edges_per_task=50)
     assert tuples(found) == sorted((node, min(part)) for part in (chain, star, pair) for node in part)
 
 

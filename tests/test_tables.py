@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagepulse.session import preferred_settings
-from pagepulse.sources.datasets import read_for_parsing, table_path
+from pagepulse.sources.datasets import read_spread, table_path
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME, ServingStore
@@ -100,8 +100,8 @@ def test_only_a_file_with_too_few_row_groups_is_shuffled_for_parsing(spark, larg
     records = pq.read_table(table_path(large_sample_dir, "input_log"))
     pq.write_table(records, table_path(tmp_path, "input_log"), row_group_size=100)
     pq.write_table(records, table_path(tmp_path, "processed_log"), row_group_size=len(records))
-    assert "Exchange" not in plan_of(read_for_parsing(spark, str(tmp_path), "input_log"))
-    is_shuffled = "Exchange" in plan_of(read_for_parsing(spark, str(tmp_path), "processed_log"))
+    assert "Exchange" not in plan_of(read_spread(spark, str(tmp_path), "input_log"))
+    is_shuffled = "Exchange" in plan_of(read_spread(spark, str(tmp_path), "processed_log"))
     assert is_shuffled == (spark.sparkContext.defaultParallelism > 2)
 
 
