@@ -12,6 +12,9 @@ from pagepulse.operators.joins import splittable
 from pagepulse.operators.ranking import greatest_per_key
 from pagepulse.sources.workspace import materialize
 
+# A merge's gain is divided by this power of the two degrees, or hubs would merge first merely for their size.
+HUB_DAMPING = 0.25
+
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges with the label of its ``community``.
@@ -46,7 +49,8 @@ def _best_merges(links: DataFrame, total: int) -> DataFrame:
     """Each node whose best gain in modularity lies in joining a heavier neighbour that stays put."""
     degrees = splittable(_degrees(links))
     weighed = links.join(degrees.toDF("source", "own"), "source").join(degrees.toDF("target", "other"), "target")
-    gains = weighed.withColumn("gain", F.col("weight") - F.col("own") * F.col("other") / total)
+    bulk = F.col("own") * F.col("other")
+    gains = weighed.withColumn("gain", (F.col("weight") - bulk / total) / bulk**HUB_DAMPING)
     best = greatest_per_key(gains.where("source != target AND gain > 0"), ["source"], ["gain", "target"])
     uphill = best.where(F.struct("own", "source") < F.struct("other", "target"))
     moves = uphill.select(F.col("source").alias("mover"), F.col("target").alias("host"))

@@ -36,7 +36,7 @@ def describe_days(pages: DataFrame) -> DataFrame:
     """Per user and UTC day: whether any page had a bot flag, and the ``SIGNALS``.
 
     ``peak_pages`` is the busiest clock period of ten minutes. ``new_domain_pages`` counts pages on
-    domains that an account with an earlier day that ``is_recorded`` had not used before.
+    domains that the account had not used on any earlier day that ``is_recorded``.
     """
     dated = pages.withColumn("activity_date", utc_day("created_at"))
     periods = dated.groupBy(*USER_DAY, period_number("created_at", PEAK_SPAN)).agg(
@@ -52,11 +52,9 @@ def describe_days(pages: DataFrame) -> DataFrame:
     )
 
     day = F.col("activity_date")
-    first_on_domain = F.min(day).over(Window.partitionBy("user_id", "domain"))
-    first_recorded = F.min(F.when(F.col("is_recorded"), day)).over(Window.partitionBy("user_id"))
+    first_on_domain = F.min(F.when(F.col("is_recorded"), day)).over(Window.partitionBy("user_id", "domain"))
     visits = dated.groupBy(*USER_DAY, "domain").count().join(_calendar(dated), "activity_date")
-    visits = visits.withColumn("has_past", day > first_recorded)
-    visits = visits.withColumn("is_new", F.col("has_past") & F.col("domain").isNotNull() & (day == first_on_domain))
+    visits = visits.withColumn("is_new", F.col("domain").isNotNull() & (day == first_on_domain))
     reach = visits.groupBy(USER_DAY).agg(
         F.max("is_recorded").alias("is_recorded"),
         F.count("domain").alias("domains"),

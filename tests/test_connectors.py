@@ -3,6 +3,7 @@
 import json
 import sys
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql.datasource import (
     DataSourceReader,
     DataSourceStreamWriter,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
@@ -19,11 +21,16 @@ from pagepulse.sources.cassandra import CONNECTOR_FORMAT, CassandraTable, create
 from pagepulse.sources.feeds import CapturedFeed, open_feed
 from pagepulse.sources.logs import FileLog, KafkaLog, open_log
 from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME
+from pagepulse.streaming.cleaner import published_events, start_cleaner
 from pagepulse.streaming.intake import start_intake
+from pagepulse.streaming.runner import run_streams
 from tests.support.rows import at, frame, page, raw_event, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+KAFKA_COLUMNS = "key string, value string, partition int, offset long, timestamp timestamp"
+EVENT = raw_event()
+
 
 class FileRows(DataSourceReader, DataSourceWriter):
     def __init__(self, folder: str, columns: dict):
@@ -48,6 +55,31 @@ class StreamedFileRows(DataSourceStreamWriter):
         return self.rows.write(iterator)
 
 
+class OneRecord(SimpleDataSourceStreamReader):
+    def __init__(self, record: tuple):
+        self.record = record
+
+    def initialOffset(self):
+        return {"sent": 0}
+
+    def read(self, start):
+        return self.readBetweenOffsets(start, {"sent": 1}), {"sent": 1}
+
+    def readBetweenOffsets(self, start, end):
+        return iter([self.record][start["sent"] : end["sent"]])
+
+
+class EchoTopic(DataSource):
+    """A topic with one event, whose title tells how it was subscribed to."""
+
+    def schema(self):
+        return KAFKA_COLUMNS
+
+    def simpleStreamReader(self, schema):
+        event = EVENT | {"page_title": f"{self.options['subscribe']} from {self.options['startingOffsets']}"}
+        return OneRecord(("7", json.dumps(event), 3, 40, None))
+
+
 def stand_in(format_name: str, ddl: str, usual: dict, folder_of) -> type[DataSource]:
     class StandIn(DataSource):
         @classmethod
@@ -98,10 +130,9 @@ def test_intake_publishes_captured_events_to_a_topic(spark, tmp_path, monkeypatc
     def topic_folder(options):
         return f"{options['kafka.bootstrap.servers']}/{options.get('topic') or options['subscribe']}"
 
-    ddl = "key string, value string, partition int, offset long, timestamp timestamp"
     position = {"partition": 3, "offset": 40, "timestamp": at("12:00")}
     monkeypatch.setattr("pagepulse.sources.logs.KAFKA_FORMAT", "kafka_stand_in")
-    spark.dataSource.register(stand_in("kafka_stand_in", ddl, position, topic_folder))
+    spark.dataSource.register(stand_in("kafka_stand_in", KAFKA_COLUMNS, position, topic_folder))
     payload = json.dumps(raw_event(user_id=7))
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "capture").write_text(f"id: 1\ndata: {payload}\n\nid: 2\ndata: broken\n\n")
@@ -111,6 +142,17 @@ def test_intake_publishes_captured_events_to_a_topic(spark, tmp_path, monkeypatc
     assert tuples(topic.read(spark)) == [(at("12:00"), 3, 40, "7", payload)]
 
 
+@pytest.mark.parametrize("from_latest, title", [(False, "input from earliest"), (True, "input from latest")])
+def test_the_cleaner_tells_the_brokers_where_to_start(spark, tmp_path, monkeypatch, from_latest, title):
+    monkeypatch.setattr("pagepulse.sources.logs.KAFKA_FORMAT", EchoTopic.name())
+    spark.dataSource.register(EchoTopic)
+    topic, processed_log = KafkaLog("broker:9092", "input"), FileLog(f"{tmp_path}/processed")
+    start = partial(start_cleaner, spark, topic, processed_log, f"{tmp_path}/progress", True, from_latest)
+    run_streams([start], follow=False)
+    published = published_events(processed_log.read(spark))
+    assert tuples(published, "log_partition", "log_offset", "page_title") == [(3, 40, title)]
+
+
 def test_cassandra_gets_one_row_per_key_of_a_batch(spark, tmp_path):
     def table_folder(options):
         return f"{options['keyspace']}/{options['table']}"

@@ -171,7 +171,7 @@ def test_a_runaway_outscores_a_steady_bot_and_a_lively_person(spark):
     for day in range(6):
         for person in range(80):
             work(f"person {person}", day, 8 if (person, day) == (0, 5) else 1 + person % 2, 3600, "Essay")
-        work("steady", day, 200, 400, "Item_1", is_bot=True)
+        work("steady", day, 200, 400, "Item_1", domains=10 + 2 * day, is_bot=True)
         for small_bot in range(20):
             work(f"small bot {small_bot}", day, 2, 400, "Item_1", is_bot=True)
         work("runaway", day, 2, 3600, "Essay")
