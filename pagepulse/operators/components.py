@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.operators.joins import splittable
-from pagepulse.session import send_with_tasks
-from pagepulse.sources.workspace import materialize
+from pagepulse.session import send_with_tasks, shuffle_partitions
+from pagepulse.sources.workspace import Staging
 
 send_with_tasks(__name__)
 
@@ -28,9 +28,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     ``edges`` has two columns of one type, without nulls. Direction, loops and repeats do not matter.
     """
-    links = _collapsed(edges, edges_per_task)
-    while not _is_star_forest(links):
-        links = _collapsed(_small_star(_large_star(links)), edges_per_task)
+    spark = edges.sparkSession
+    loose, stars = Staging(spark), Staging(spark)
+    while True:
+        links = stars.hold(_collapsed(loose.hold(_downward(edges).distinct()), edges_per_task))
+        if _is_star_forest(links):
+            break
+        edges = _small_star(_large_star(links))
     return links.union(links.select("root").distinct().select("root", "root"))
 
 
@@ -63,25 +67,26 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where((F.col("outgoing") > 0) & (F.col("links") > 1)).isEmpty()
 
 
-def _collapsed(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Collapse the edges task by task. Ranges keep a root's edges together unless they are too many."""
-    links = materialize(_downward(edges).distinct())
-    tasks = max(1, math.ceil(links.count() / edges_per_task))
-    return materialize(links.repartitionByRange(tasks, "root", "node").mapInArrow(_collapse_task, links.schema))
+def _collapsed(links: DataFrame, edges_per_task: int) -> DataFrame:
+    """Collapse the links task by task. Ranges keep a root's links together unless they are too many."""
+    tasks = max(shuffle_partitions(links.sparkSession), math.ceil(links.count() / edges_per_task))
+    return links.repartitionByRange(tasks, "root", "node").mapInArrow(_collapse_task, links.schema)
 
 
 def _collapse_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's edges by stars that connect the same nodes."""
     batches = list(batches)
-    if not batches:
-        return
-    ends = pa.Table.from_batches(batches).columns
-    nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
-    upper, lower = (pc.index_in(end, nodes).to_numpy() for end in ends)
+    if batches:
+        yield spanning_stars(*pa.concat_batches(batches).columns)
+
+
+def spanning_stars(one_end: pa.Array, other_end: pa.Array) -> pa.RecordBatch:
+    """Replace edges that fit in memory by stars, ``node`` to ``root``, that connect the same nodes."""
+    nodes = pc.unique(pa.chunked_array([one_end, other_end])).sort()
+    one, other = (pc.index_in(end, nodes).to_numpy() for end in (one_end, other_end))
     root = np.arange(len(nodes))
-    while (root[upper] != root[lower]).any():
-        np.minimum.at(root, np.maximum(root[upper], root[lower]), np.minimum(root[upper], root[lower]))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root[root] != root).any():
             root = root[root]
     leaves = np.flatnonzero(root != np.arange(len(nodes)))
-    yield pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
+    return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
