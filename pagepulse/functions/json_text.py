@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pagepulse.functions.columns import ColumnOrName
+from pagepulse.schemas import LONG, combined, record
 
+_SEAL = "_seal"
 _STANDARD_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -14,7 +16,14 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
 
     A missing or wrongly typed field is null and the others survive. On its own, ``from_json``
     cannot tell broken text from ``{}`` and ignores whatever follows the first value. Reading the
-    text as the first of two array items settles both in a single parse.
+    text as the first of two array items settles both in a single parse. The second item holds the
+    text's own hash, so a text that closes the array early cannot supply it.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STANDARD_JSON)
-    return F.transform(F.array(items), lambda read: F.when(F.size(read) == 2, read[0]))[0]
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    items = F.from_json(sealed, ArrayType(combined(schema, record(**{_SEAL: LONG}))), _STANDARD_JSON)
+
+    def first_if_sealed(read: Column) -> Column:
+        return F.when((F.size(read) == 2) & (F.get(read, 1)[_SEAL] == seal), read[0].dropFields(_SEAL))
+
+    return F.transform(F.array(items), first_if_sealed)[0]

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import ColumnOrName, column, floor_div
@@ -16,7 +16,7 @@ _DATE = r"(\d{4}-\d{2}-\d{2})"
 _CLOCK = r"[T ](\d{2}:\d{2})"
 _SECONDS = r"(:\d{2}(?:\.\d+)?)"
 _OFFSET = r"(Z|[+-]\d{2}(?::?\d{2})?)"
-_ANY_TIME = rf"\A\s*{_DATE}(?:{_CLOCK}{_SECONDS}?{_OFFSET}?)?\s*\z"
+_ANY_TIME = rf"\A{_DATE}(?:{_CLOCK}{_SECONDS}?{_OFFSET}?)?\z"
 # The form that nearly all events use. It needs no completing and is much quicker to recognise.
 _USUAL_TIME = r"\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?Z\z"
 
@@ -91,6 +91,13 @@ def hour_bucket(at: ColumnOrName) -> Column:
     return _day_and_hour(at, "-")
 
 
+def hour_buckets(spark: SparkSession, first: datetime, last: datetime) -> DataFrame:
+    """A row with the ``date_hour`` of every hour from ``first`` to ``last``."""
+    start, end = (int(as_utc(bound).timestamp() // HOUR.total_seconds()) for bound in (first, last))
+    hours = spark.range(start, end + 1, numPartitions=1)
+    return hours.select(hour_bucket(period_start("id", HOUR)).alias("date_hour"))
+
+
 def hour_bound(at: ColumnOrName) -> Column:
     """The start of the UTC hour as ``yyyy-MM-dd HH:mm:ss``, the form of a report window's bounds."""
     return F.concat(_day_and_hour(at, " "), F.lit(":00:00"))
@@ -99,9 +106,9 @@ def hour_bound(at: ColumnOrName) -> Column:
 def parse_time(text: ColumnOrName) -> Column:
     """ISO-8601 text as a timestamp cut to milliseconds, or null if it is unreadable.
 
-    No offset means UTC, a space may replace the ``T`` and a date alone is midnight. Short forms are
-    completed before the cast, which would otherwise apply the session's zone and would also take
-    a bare year or a bare clock time.
+    Readable is the form with hyphens, colons and a decimal point, with nothing around it. No offset means UTC,
+    a space may replace the ``T`` and a date alone is midnight. Short forms are completed before the cast, which
+    would otherwise apply the session's zone and would also take a bare year or a bare clock time.
     """
     text = column(text)
 

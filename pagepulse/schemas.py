@@ -26,8 +26,8 @@ def record(**fields: DataType) -> StructType:
 
 
 def combined(*parts: StructType) -> StructType:
-    """The fields of several structs, side by side."""
-    return StructType([field for part in parts for field in part])
+    """The fields of several structs, side by side. A field that several have is taken once."""
+    return StructType(list({field.name: field for part in parts for field in part}.values()))
 
 
 # The JSON fields of an event as the feed sends it. All other fields are ignored.

@@ -1,9 +1,12 @@
 """Intake: admit the usable messages of the live feed and publish them, keyed, to the input log."""
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from pagepulse.functions.columns import evaluated_once
 from pagepulse.functions.json_text import parse_object
@@ -18,36 +21,51 @@ LOG_PARTITIONS = 5
 # In file logs that descend from the feed the offset is the feed position, which alone says what came last.
 FEED_ORDER = ("log_offset",)
 
-# The fields that intake looks at. A variant takes any JSON type and tells JSON null from absence.
-_ANY = VariantType()
-ENVELOPE = record(page_id=_ANY, performer=record(user_id=_ANY), meta=record(id=_ANY, domain=_ANY))
 
-# Candidates for a record's key, best first, and the JSON values that do not qualify as one.
+def _envelope_of(value: DataType) -> StructType:
+    return record(page_id=value, performer=record(user_id=value), meta=record(id=value, domain=value))
+
+
+# The fields that intake looks at. Read as text, they take any JSON value, and integers keep all their digits.
+ENVELOPE = _envelope_of(TEXT)
+
+# Candidates for a record's key, best first, and the JSON values besides "" that do not qualify as one.
 KEY_SOURCES = {"user_id": "performer.user_id", "page_id": "page_id", "event_id": "meta.id"}
-EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 FALLBACK = "fallback"
 
 
 def with_skip_reason(feed: DataFrame) -> DataFrame:
-    """Add the parsed ``envelope``, and the first ``reason`` to skip a message or null if it is usable."""
-    # An envelope has no performer both when the field is absent, which is fine, and when it is no object.
+    """Add the parsed ``envelope``, and the first ``reason`` to skip a message or null if it is usable.
+
+    An envelope cannot tell an absent field from JSON null, so the few payloads that lack one are read again.
+    """
+    names_domain = F.array_contains(F.json_object_keys(F.from_json("payload", record(meta=TEXT))["meta"]), "domain")
     names_performer = F.array_contains(F.json_object_keys("payload"), "performer")
     reason = (
         F.when(~F.col("event_type").eqNullSafe("message"), "not_message")
         .when(F.col("envelope").isNull(), "not_object")
-        .when(F.col("envelope.meta.domain").isNull(), "no_domain")
+        .when(F.col("envelope.meta").isNull() | (F.col("envelope.meta.domain").isNull() & ~names_domain), "no_domain")
         .when(F.col("envelope.performer").isNull() & names_performer, "bad_performer")
     )
     parsed = feed.withColumn("envelope", evaluated_once(parse_object("payload", ENVELOPE)))
     return parsed.withColumn("reason", reason)
 
 
+def _qualifies_as_key(path: str) -> Column:
+    """Only a value that is spelled like an empty one is read again, to see whether it was a JSON string."""
+    spelling = F.col(f"envelope.{path}")
+    typed = reduce(getitem, path.split("."), F.from_json("payload", _envelope_of(VariantType())))
+    return (spelling != "") & (~spelling.isin(*EMPTY_VALUES) | (F.schema_of_variant(typed) == "STRING"))
+
+
 def _key_and_source() -> Column:
     def choice(source: str, key: Column) -> Column:
         return F.struct(F.lit(source).alias("key_source"), key.cast("string").alias("msg_key"))
 
-    fields = {source: F.col(f"envelope.{path}") for source, path in KEY_SOURCES.items()}
-    qualified = [F.when(~F.to_json(value).isin(*EMPTY_VALUES), choice(name, value)) for name, value in fields.items()]
+    qualified = [
+        F.when(_qualifies_as_key(path), choice(name, F.col(f"envelope.{path}"))) for name, path in KEY_SOURCES.items()
+    ]
     # A hash of the message spreads keyless events evenly and, unlike a clock, is the same on a retry.
     return F.coalesce(*qualified, choice(FALLBACK, F.xxhash64("message_id", "payload")))
 

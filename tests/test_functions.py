@@ -30,6 +30,7 @@ def test_times_are_read_as_utc_and_cut_to_milliseconds(spark):
         "1969-12-31T23:59:59.9999Z": at("1969-12-31 23:59:59.999"),
     }
     unreadable = [None, "", "unknown", "now", "2024", "2024-12", "14:05", "2024-11-31", "03/12/2024 14:05"]
+    unreadable += [" 2024-12-01T10:00:00Z", "2024-12-01 ", "2024-12-01\n", "2024-12-01T10:00:00,5Z", "20241201T100000Z"]
     expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, parse_time("value"), expected) == expected
 
@@ -68,6 +69,7 @@ def test_only_valid_json_objects_are_read(spark):
     # A made-up event, corrupted at every position in several ways.
     whole = json.dumps(raw_event())
     texts = [whole + " x", whole + whole, f"{whole},{whole}", f"[{whole}]", f" {whole}\n", whole + "]"]
+    texts += [whole + ending for ending in (",null]", ",{}] junk", ',{"_seal":0}]', ',{"_seal":null}]')]
     for cut in range(len(whole)):
         before, after = whole[:cut], whole[cut:]
         texts += [before, after, before + after[1:], *[before + mark + after for mark in '"},x\\']]
