@@ -1,27 +1,25 @@
 """Scores for each account's day, to catch bots that run away.
 
 A day is described by five counts of pace, domains and titles. On a log scale, each is compared with
-the account's own recent days and with its peers, the accounts of the same day and bot flag. Only
+the account's own earlier days and with its peers, the accounts of the same day and bot flag. Only
 excess counts. The score is the geometric mean of the two departures, so a bot that is always busy
 and a person with one lively day both stay low, and it takes both to rank high.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagepulse.functions.times import MINUTE, period_number, utc_day
 from pagepulse.functions.titles import looks_generated
 from pagepulse.operators.joins import splittable
+from pagepulse.plans.models.history import recorded_shares
 from pagepulse.sources.datasets import read_table
 from pagepulse.sources.workspace import materialize
 
 SIGNALS = ("pages", "peak_pages", "domains", "new_domain_pages", "generated_titles")
 PEAK_SPAN = 10 * MINUTE
-HISTORY_DAYS = 28
-# A day with less than this share of the median day's pages holds only late rows, so it is nobody's history.
-RECORDED_SHARE = 0.05
 # The peers count as this many days of an account's history, which is all that a new account has.
 PRIOR_DAYS = 0.5
 # No spread is taken to be smaller than this, on the log scale.
@@ -36,7 +34,7 @@ def describe_days(pages: DataFrame) -> DataFrame:
     """Per user and UTC day: whether any page had a bot flag, and the ``SIGNALS``.
 
     ``peak_pages`` is the busiest clock period of ten minutes. ``new_domain_pages`` counts pages on
-    domains that the account had not used on any earlier day that ``is_recorded``.
+    domains that the account had not used before, as far as those earlier days were ``recorded``.
     """
     dated = pages.withColumn("activity_date", utc_day("created_at"))
     periods = dated.groupBy(*USER_DAY, period_number("created_at", PEAK_SPAN)).agg(
@@ -51,23 +49,20 @@ def describe_days(pages: DataFrame) -> DataFrame:
         F.sum("generated").alias("generated_titles"),
     )
 
-    day = F.col("activity_date")
-    first_on_domain = F.min(F.when(F.col("is_recorded"), day)).over(Window.partitionBy("user_id", "domain"))
-    visits = dated.groupBy(*USER_DAY, "domain").count().join(_calendar(dated), "activity_date")
-    visits = visits.withColumn("is_new", F.col("domain").isNotNull() & (day == first_on_domain))
+    calendar = recorded_shares(dated.groupBy("activity_date").agg(F.count("*").alias("pages")))
+    visits = dated.groupBy(*USER_DAY, "domain").count().join(calendar, "activity_date")
+    novelty = 1 - F.zeroifnull(F.max("recorded").over(_earlier_days("user_id", "domain")))
+    visits = visits.withColumn("novel", F.when(F.col("domain").isNotNull(), novelty * F.col("count")).otherwise(0))
     reach = visits.groupBy(USER_DAY).agg(
-        F.max("is_recorded").alias("is_recorded"),
+        F.max("recorded").alias("recorded"),
         F.count("domain").alias("domains"),
-        F.sum(F.when(F.col("is_new"), F.col("count")).otherwise(0)).alias("new_domain_pages"),
+        F.round(F.sum("novel")).cast("long").alias("new_domain_pages"),
     )
-    return pace.join(reach, USER_DAY).select(*USER_DAY, "is_recorded", "is_flagged", *SIGNALS)
+    return pace.join(reach, USER_DAY).select(*USER_DAY, "recorded", "is_flagged", *SIGNALS)
 
 
-def _calendar(dated: DataFrame) -> DataFrame:
-    """Each day with pages, and whether it ``is_recorded``."""
-    volumes = dated.groupBy("activity_date").count()
-    is_recorded = F.col("count") >= RECORDED_SHARE * volumes.agg(F.median("count")).scalar()
-    return materialize(volumes.select("activity_date", is_recorded.alias("is_recorded")))
+def _earlier_days(*owner: str) -> WindowSpec:
+    return Window.partitionBy(*owner).orderBy("activity_date").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def score_days(pages: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
@@ -80,25 +75,29 @@ def score_days(pages: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
         *[F.avg(F.log1p(name)).alias(f"{name}_mean") for name in SIGNALS],
         *[F.var_pop(F.log1p(name)).alias(f"{name}_variance") for name in SIGNALS],
     )
-    history = Window.partitionBy("user_id").orderBy(F.unix_date("activity_date")).rangeBetween(-HISTORY_DAYS, -1)
-    history_days = F.count_if("is_recorded").over(history)
+    history = _earlier_days("user_id")
+    history_days = F.zeroifnull(F.sum("recorded").over(history))
+    # The peers' mean makes up what an account lacks of one whole day of its own.
+    lacking = F.greatest(1 - history_days, F.lit(0.0))
 
-    def blended(own: Column, of_peers: Column) -> Column:
-        return (history_days * F.zeroifnull(own.over(history)) + PRIOR_DAYS * of_peers) / (history_days + PRIOR_DAYS)
+    def weighted_total(value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.col("recorded") * value).over(history))
 
-    departures = {"history_days": history_days}
+    departures = {"history_days": F.round(history_days).cast("long")}
     for name in SIGNALS:
         level, mean, variance = F.log1p(name), F.col(f"{name}_mean"), F.col(f"{name}_variance")
-        recorded_level = F.when(F.col("is_recorded"), level)
-        own_mean = F.coalesce(F.avg(recorded_level).over(history), mean)
-        departures[f"{name}_own"] = _excess(level, own_mean, blended(F.var_pop(recorded_level), variance))
+        total = weighted_total(level)
+        scatter = F.greatest(weighted_total(level**2) - F.try_divide(total**2, history_days), F.lit(0.0))
+        own_mean = (total + lacking * mean) / (history_days + lacking)
+        own_variance = (scatter + PRIOR_DAYS * variance) / (history_days + PRIOR_DAYS)
+        departures[f"{name}_own"] = _excess(level, own_mean, own_variance)
         departures[f"{name}_peer"] = _excess(level, mean, variance)
     compared = days.join(splittable(norms), PEERS).withColumns(departures)
 
     own, peer = (_length(F.col(f"{name}_{basis}") for name in SIGNALS) for basis in ("own", "peer"))
     strengths = [F.struct(F.col(f"{name}_own") * F.col(f"{name}_peer"), F.lit(name).alias("name")) for name in SIGNALS]
     scored = compared.withColumns({"own_departure": own, "peer_departure": peer, "score": F.sqrt(own * peer)})
-    first_day = days.where("is_recorded").agg(F.min("activity_date")).scalar()
+    first_day = days.where("recorded >= 0.5").agg(F.min("activity_date")).scalar()
     return scored.select(
         *USER_DAY,
         "is_flagged",

@@ -1,8 +1,8 @@
 """A forecast of each domain's hourly page creations for one day.
 
-Each hour of the day is forecast by its mean over the recent days, with bursts clipped, since they
-do not come back at the same hour. That mean is noisy, so it is blended with the domain's daily
-volume spread over the hours as all domains together spread theirs.
+Each hour of the day is forecast by its mean over all earlier days, in which older and thinly recorded
+days weigh less. Bursts are clipped, since they do not come back at the same hour. That mean is noisy,
+so it is blended with the domain's daily volume spread over the hours as all domains together spread theirs.
 """
 
 from datetime import UTC, datetime
@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.times import DAY, HOUR, as_utc, hour_of_day, period_number, period_start
+from pagepulse.plans.models.history import recorded_shares
 from pagepulse.sources.datasets import read_table
 from pagepulse.sources.workspace import materialize
 
-HISTORY_DAYS = 28
-# A day with less than this share of the busiest day's pages was not recorded, apart from late rows.
-RECORDED_SHARE = 0.05
+# A day that lies this far back weighs half as much as a fresh one. No day's weight reaches zero.
+HALF_WEIGHT_DAYS = 14
 # Counts are clipped at this many Poisson deviations above their hour's median.
 BURST_DEVIATIONS = 3
 # An hour's own mean and the common rhythm weigh the same when the hour should have seen this many pages.
 HALF_TRUST_PAGES = 100
 
+CELL = ["domain", "hour"]
+
 
 def forecast_day(pages: DataFrame, day: datetime | str) -> DataFrame:
     """Per domain seen before ``day`` and hour of it: the forecast, the actual count and yesterday's.
@@ -33,25 +35,29 @@ def forecast_day(pages: DataFrame, day: datetime | str) -> DataFrame:
     located = pages.dropna(subset="domain").where(F.col("created_at") < period_start(F.lit(today + 1), DAY))
     counts = materialize(located.groupBy("domain", age, hour_of_day("created_at").alias("hour")).count())
 
-    recorded = _recorded_ages(counts)
-    known = counts.where(F.col("age") > 0).select("domain").distinct()
-    grid = known.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    history = counts.where(F.col("age") > 0)
+    recency = 1 / (1 + (F.col("age") / HALF_WEIGHT_DAYS) ** 2)
+    days = recorded_shares(history.groupBy("age").agg(F.sum("count").alias("pages")))
+    days = days.select("age", (F.col("recorded") * recency).alias("weight"))
+    total_weight = days.agg(F.sum("weight")).first()[0] or 1.0
+
+    grid = history.select("domain").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    weighed = grid.join(counts.join(days, "age", "left"), CELL, "left")
     cells = (
-        grid.join(counts, ["domain", "hour"], "left")
-        .groupBy("domain", "hour")
+        weighed.withColumn("clipped", _without_bursts(total_weight))
+        .groupBy(CELL)
         .agg(
             _count_at_age(0).alias("actual_pages"),
             _count_at_age(1).alias("naive_pages"),
-            F.collect_list(F.when(F.col("age").isin(recorded), F.col("count"))).alias("history"),
+            (F.zeroifnull(F.sum(F.col("weight") * F.col("clipped"))) / total_weight).alias("usual"),
         )
-        .withColumn("usual", _clipped_mean(F.col("history"), max(1, len(recorded))))
     )
 
     rhythm = cells.groupBy("hour").agg(F.sum("usual").alias("common"))
     domain = Window.partitionBy("domain")
     by_rhythm = F.zeroifnull(F.sum("usual").over(domain) * F.try_divide("common", F.sum("common").over(domain)))
     expected = cells.join(rhythm, "hour").withColumn("by_rhythm", by_rhythm)
-    evidence = F.col("by_rhythm") * len(recorded)
+    evidence = F.col("by_rhythm") * total_weight
     trust = evidence / (evidence + HALF_TRUST_PAGES)
     return expected.select(
         "domain",
@@ -62,22 +68,17 @@ def forecast_day(pages: DataFrame, day: datetime | str) -> DataFrame:
     )
 
 
-def _recorded_ages(counts: DataFrame) -> list[int]:
-    """Which of the ``HISTORY_DAYS`` days before the forecast were recorded, by their distance from it."""
-    ages = range(1, HISTORY_DAYS + 1)
-    totals = counts.agg(*[_count_at_age(age) for age in ages]).first()
-    return [age for age, total in zip(ages, totals) if total > RECORDED_SHARE * max(totals)]
-
-
 def _count_at_age(age: int) -> Column:
     return F.zeroifnull(F.sum(F.when(F.col("age") == age, F.col("count"))))
 
 
-def _clipped_mean(counts: Column, days: int) -> Column:
-    """The mean of the days' counts without their bursts. Days that are not listed count as zero."""
-    median = F.zeroifnull(F.get(F.sort_array(counts, asc=False), (days - 1) // 2))
-    ceiling = median + BURST_DEVIATIONS * F.sqrt(median + 1)
-    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + F.least(count, ceiling)) / days
+def _without_bursts(total_weight: float) -> Column:
+    """A day's count, clipped above the weighted median of its cell. Days without a row count as zero."""
+    falling = Window.partitionBy(CELL).orderBy(F.desc("count"))
+    is_past_half = F.sum("weight").over(falling) > total_weight / 2
+    whole = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    median = F.zeroifnull(F.max(F.when(is_past_half, F.col("count"))).over(whole))
+    return F.least("count", median + BURST_DEVIATIONS * F.sqrt(median + 1))
 
 
 def domain_volume_forecast(spark: SparkSession, data_dir: str, day: datetime | str = "2024-12-01") -> DataFrame:

@@ -80,6 +80,26 @@ def test_the_forecast_follows_a_daily_rhythm_and_ignores_a_burst(spark):
         assert row["forecast_pages"] == pytest.approx(row["actual_pages"], abs=1.5)
 
 
+def steady_pages(days: range, per_hour: int = 5) -> list[dict]:
+    hours = [24 * day + hour for day in days for hour in range(24) for _ in range(per_hour)]
+    return [page(f"{hour}-{number}", at("00:00") + timedelta(hours=hour)) for number, hour in enumerate(hours)]
+
+
+@pytest.mark.parametrize(
+    "pages",
+    [
+        steady_pages(range(-6, 0)) + [page(number, "2024-11-28 03:00") for number in range(2400)],
+        steady_pages(range(-6, 0)) + steady_pages(range(-3, -2), per_hour=100),
+        steady_pages(range(-31, -28)),
+        steady_pages(range(-6, 0)) + [page(day, at("00:00") - timedelta(days=day)) for day in range(7, 20)],
+    ],
+    ids=["a burst hour", "a 20-fold day", "only old history", "many days of stray rows"],
+)
+def test_the_forecast_stays_near_the_usual_volume(spark, pages):
+    forecasts = tuples(forecast_day(frame(spark, pages, "pages_by_time"), "2024-12-01"), "forecast_pages")
+    assert forecasts == 24 * [(pytest.approx(5, abs=1.5),)]
+
+
 def test_the_forecast_counts_exactly_and_does_not_see_its_own_day(spark, odd_dir):
     pages = read_table(spark, odd_dir, "pages_by_time")
     hour_of = {"minute": 0, "second": 0, "microsecond": 0}
@@ -184,6 +204,11 @@ def test_a_runaway_outscores_a_steady_bot_and_a_lively_person(spark):
     assert sorted(row["history_days"] for row in scored if row["user_id"] == "steady") == [0, 0, 1, 2, 3, 4, 5]
 
 
+def test_history_counts_however_old_it_is(spark):
+    pages = steady_pages(range(-90, -87), per_hour=1) + steady_pages(range(1), per_hour=1)
+    assert tuples(score_days(frame(spark, pages, "pages_by_time")), "history_days") == [(0,), (1,), (2,), (3,)]
+
+
 def test_every_active_day_gets_a_finite_score(spark, odd_dir):
     rows = dicts(unusual_creators(spark, odd_dir))
     days = Counter((row["user_id"], row["created_at"].date()) for row in odd_tables()["pages_by_time"])
