@@ -1,79 +1,107 @@
 """Schema drift: which JSON fields raw events carry, with which types and since when.
 
-Spark's JSON functions need a schema or lose how a number was written, so tasks read the text with
-Python's parser. Each batch of records leaves a task as a few counts per field, which Spark totals.
+Spark first reduces every record to its shape, the same JSON with its texts emptied and its numbers shortened, and
+counts the shapes. Only the distinct ones are then taken apart in Python, because Spark's JSON functions stop at a
+depth of 1,000 and do not keep how a long number was written.
 """
 
 import json
-from collections import defaultdict
+import re
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.session import send_with_tasks
-from pagepulse.sources.datasets import read_spread
+from pagepulse.sources.datasets import read_table
 
 send_with_tasks(__name__)
 
-JSON_TYPES = {list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer", float: "float"}
+JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    bool: "boolean",
+    type(None): "null",
+    int: "integer",
+    float: "float",
+}
 
-_FIELD_COUNTS = "field_path string, json_type string, records long, first_at long, last_at long"
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_STRINGS_AND_BRACKETS = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[][{}])')
+_FIELDS = "array<struct<field_path:string,json_type:string>>"
 
-# An object's field names, each with the Python type of its value or with the shape of a nested object.
-Shape = tuple[tuple[str, "type | Shape"], ...]
+
+def _shape(text: Column) -> Column:
+    """Text with the same names and types, which is valid JSON exactly if the given one is.
+
+    Each match begins where the last one ended, so the patterns always know whether they are inside a string.
+    """
+    emptied = F.regexp_replace(text, rf'\G((?:[^"]++|{_VALID_STRING}(?=\s*+:))*+){_VALID_STRING}', '$1""')
+    return F.regexp_replace(emptied, rf'\G(?<kept>(?:[^"1-9]++|{_VALID_STRING})*+)[1-9][0-9]*+', "${kept}1")
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _shape(fields: dict) -> Shape:
-    return tuple([(name, _shape(value) if type(value) is dict else type(value)) for name, value in fields.items()])
-
-
-def _typed_paths(shape: Shape, prefix: str = "") -> Iterator[tuple[str, str]]:
-    for name, kind in shape:
-        # An escaped half of a surrogate pair is valid JSON but cannot be stored as UTF-8.
-        path = prefix + name.encode(errors="replace").decode()
-        if isinstance(kind, tuple):
-            yield path, "object"
-            yield from _typed_paths(kind, f"{path}.")
-        else:
-            yield path, JSON_TYPES[kind]
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Only the type of an integer matters, and its length is one that cannot overflow.
-    decode = json.JSONDecoder(parse_int=len, parse_constant=_refuse).decode
-    for batch in batches:
-        times_by_shape = defaultdict(list)
-        for text, logged_at in zip(*[values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns]):
-            try:
-                if type(document := decode(text)) is dict:
-                    times_by_shape[_shape(document)].append(logged_at)
-            except (ValueError, RecursionError):
-                continue
-        counts = []
-        for shape, times in times_by_shape.items():
-            seen = {"records": len(times), "first_at": min(times), "last_at": max(times)}
-            counts += [{"field_path": path, "json_type": kind, **seen} for path, kind in set(_typed_paths(shape))]
-        if counts:
-            yield pa.RecordBatch.from_pylist(counts)
+def _containers(text: str) -> list[dict | list]:
+    """The objects and arrays of a document, the outermost last. In each, ``[n]`` stands for the nested number n.
+
+    They are decoded one at a time as they close, so no depth is too great.
+    """
+    decode = json.JSONDecoder(parse_constant=_refuse).decode
+    closed, unclosed = [], [[]]
+    for piece in _STRINGS_AND_BRACKETS.split(text):
+        if piece in ("{", "["):
+            unclosed.append([])
+        unclosed[-1].append(piece)
+        if piece in ("}", "]"):
+            closed.append(decode("".join(unclosed.pop())))
+            unclosed[-1].append(f"[{len(closed) - 1}]")
+    if len(unclosed) > 1 or decode("".join(unclosed[0])) != [len(closed) - 1]:
+        raise ValueError("The text is not one object or array.")
+    return closed
+
+
+def _typed_paths(text: str) -> Iterator[tuple[str, str]]:
+    """The path and type of every field outside arrays. Text that is no valid object has none."""
+    try:
+        containers = _containers(text)
+    except ValueError:
+        return
+    waiting = [("", containers[-1])] if type(containers[-1]) is dict else []
+    while waiting:
+        prefix, fields = waiting.pop()
+        for name, value in fields.items():
+            value = containers[value[0]] if type(value) is list else value
+            # An escaped half of a surrogate pair is valid JSON but cannot be stored as UTF-8.
+            path = prefix + name.encode(errors="replace").decode()
+            yield path, JSON_TYPES[type(value)]
+            if type(value) is dict:
+                waiting.append((f"{path}.", value))
+
+
+def _fields_of(shapes: pd.Series) -> pd.Series:
+    return shapes.map(lambda shape: list(set(_typed_paths(shape))))
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
     """One row per path and JSON type in the records that are objects, at any depth outside arrays."""
-    texts = records.dropna(subset="msg_value").select("msg_value", F.unix_micros("logged_at").alias("logged_at"))
+    shapes = records.groupBy(_shape(F.coalesce("msg_value", F.lit(""))).alias("shape")).agg(
+        F.count("*").alias("records"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at")
+    )
     return (
-        texts.mapInArrow(_count_fields, _FIELD_COUNTS)
+        shapes.withColumn("fields", F.pandas_udf(_fields_of, _FIELDS)("shape"))
+        .select("records", "first_at", "last_at", F.inline_outer("fields"))
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("records").alias("records"),
-            F.timestamp_micros(F.min("first_at")).alias("first_logged_at"),
-            F.timestamp_micros(F.max("last_at")).alias("last_logged_at"),
+            F.min("first_at").alias("first_logged_at"),
+            F.max("last_at").alias("last_logged_at"),
         )
+        .dropna(subset="json_type")
     )
 
 
@@ -83,4 +111,4 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A path or type whose ``first_logged_at`` is recent is new, and one whose ``last_logged_at`` is old has
     gone.
     """
-    return profile_fields(read_spread(spark, data_dir, "input_log"))
+    return profile_fields(read_table(spark, data_dir, "input_log"))
