@@ -5,12 +5,14 @@ aggregation. Nodes merge into their best neighbours, pass by pass on a shrinking
 pays. Then each original node may move to the community that suits it best, which mends early merges.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.operators.joins import splittable
 from pagepulse.operators.ranking import greatest_per_key
-from pagepulse.sources.workspace import materialize
+from pagepulse.sources.workspace import Relay, Staging, materialize
 
 # A merge's gain is divided by this power of the two degrees, or hubs would merge first merely for their size.
 HUB_DAMPING = 0.25
@@ -23,17 +25,22 @@ def find_communities(edges: DataFrame) -> DataFrame:
     the result the same on every run.
     """
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
-    links = merged = _summed(edges.select(both_ways, "weight"))
+    links = merged = materialize(_summed(edges.select(both_ways, "weight")))
     total = links.agg(F.zeroifnull(F.sum("weight"))).first()[0]
     members = _degrees(links).withColumn("community", F.col("node"))
-    while not (moves := materialize(_best_merges(merged, total))).isEmpty():
-        members = _moved(members, "community", moves)
-        merged = _summed(_moved(_moved(merged, "source", moves), "target", moves))
-    return _best_places(materialize(members), links, total)
+    spark = edges.sparkSession
+    wish_table, move_table, member_tables, link_tables = Staging(spark), Staging(spark), Relay(spark), Relay(spark)
+    for turn in count():
+        wishes = wish_table.hold(_best_merges(merged, total))
+        if wishes.isEmpty():
+            return _best_places(members, links, total)
+        moves = move_table.hold(_granted(wishes, turn))
+        members = member_tables.hold(_moved(members, "community", moves))
+        merged = link_tables.hold(_summed(_moved(_moved(merged, "source", moves), "target", moves)))
 
 
 def _summed(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -46,15 +53,28 @@ def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
 
 
 def _best_merges(links: DataFrame, total: int) -> DataFrame:
-    """Each node whose best gain in modularity lies in joining a heavier neighbour that stays put."""
+    """Each node whose best gain in modularity lies in joining a heavier neighbour, as ``mover`` and ``host``."""
     degrees = splittable(_degrees(links))
     weighed = links.join(degrees.toDF("source", "own"), "source").join(degrees.toDF("target", "other"), "target")
     bulk = F.col("own") * F.col("other")
     gains = weighed.withColumn("gain", (F.col("weight") - bulk / total) / bulk**HUB_DAMPING)
-    best = greatest_per_key(gains.where("source != target AND gain > 0"), ["source"], ["gain", "target"])
+    # Breaking ties by a hash of the pair keeps equal links from all pointing the same way.
+    gains = gains.withColumn("luck", F.xxhash64(F.least("source", "target"), F.greatest("source", "target")))
+    best = greatest_per_key(gains.where("source != target AND gain > 0"), ["source"], ["gain", "luck"])
     uphill = best.where(F.struct("own", "source") < F.struct("other", "target"))
-    moves = uphill.select(F.col("source").alias("mover"), F.col("target").alias("host"))
-    return moves.join(uphill.select(F.col("source").alias("host")), "host", "left_anti")
+    return uphill.select(F.col("source").alias("mover"), F.col("target").alias("host"))
+
+
+def _granted(wishes: DataFrame, turn: int) -> DataFrame:
+    """The wishes whose host stays put in this pass; always at least one.
+
+    A node that is both mover and host tosses a hashed coin for its role, so a chain of wishes loses a fixed share
+    of its nodes in every pass.
+    """
+    staying = F.xxhash64("mover", F.lit(turn)) < 0
+    hosts = wishes.select(F.col("host").alias("wanted"))
+    leaving = wishes.join(hosts, (F.col("mover") == F.col("wanted")) & staying, "left_anti")
+    return leaving.join(leaving.select(F.col("mover").alias("host")), "host", "left_anti")
 
 
 def _best_places(members: DataFrame, links: DataFrame, total: int) -> DataFrame:

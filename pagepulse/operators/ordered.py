@@ -6,7 +6,7 @@ run per slice, and a summary of one row per slice carries their result across th
 is exact wherever the cuts fall; they decide only how evenly the work is spread.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,15 +18,15 @@ from pagepulse.sources.workspace import materialize
 
 SLICE = "_slice"
 
-# Up to this many rows in all fit any task, so they are not cut.
-MOST_UNCUT_ROWS = 200_000
-# Beyond that there are enough cuts to even out the shuffle partitions and to keep slices this small.
+# There are enough cuts to even out the shuffle partitions, but at most one in this many rows.
+LEAST_SLICE_ROWS = 256
 CUTS_PER_PARTITION = 8
-ROWS_PER_SLICE = 1_000_000
 # Bounds both broadcasts: the cuts themselves, and the summary of at most two slices per cut.
 MOST_CUTS = 100_000
 
 _CARRIED = "_carried"
+# An aggregate of one slice, and the aggregate that combines those of several.
+_Summary = tuple[Column, Callable[[str], Column]]
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,9 @@ class Ordering:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises along the order and is null in uncut groups."""
-        total = rows.count()
-        if total <= MOST_UNCUT_ROWS:
-            return rows.withColumn(SLICE, F.lit(None).cast("int"))
-        wanted = max(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE)
-        cut_count = min(MOST_CUTS, wanted)
+        cut_count = min(MOST_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         position = F.struct(*[column(part).alias(f"_{index}") for index, part in enumerate(self.order)])
-        cuts = self._draw_cuts(rows.select(*self.group, position.alias("cut")), total, cut_count)
+        cuts = self._draw_cuts(rows.select(*self.group, position.alias("cut")), cut_count)
         with_cuts = rows.join(F.broadcast(cuts), list(self.group), "left")
         return _count_passed_cuts(with_cuts.withColumn("_position", position), cut_count)
 
@@ -57,20 +53,30 @@ class Ordering:
         """Add each row's place in its group, from 1, as a long."""
         local = sliced.withColumn(name, F.row_number().over(self._slice_window()))
         place = F.col(name) + F.zeroifnull(_CARRIED)
-        return self._carry(local, sliced, F.count("*"), F.sum).withColumn(name, place).drop(_CARRIED)
+        return self._carry(local, sliced, {_CARRIED: (F.count("*"), F.sum)}).withColumn(name, place).drop(_CARRIED)
 
     def with_running_sum(self, sliced: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
         """Add the sum of ``value`` over the group's rows up to and including each row."""
+        return self.with_running(sliced, sums={name: value}, maxima={})
+
+    def with_running(
+        self, sliced: DataFrame, sums: Mapping[str, ColumnOrName], maxima: Mapping[str, ColumnOrName]
+    ) -> DataFrame:
+        """Add several named sums and maxima over the group's rows up to and including each row, in one pass."""
         window = self._slice_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = sliced.withColumn(name, F.sum(value).over(window))
-        total = F.zeroifnull(name) + F.zeroifnull(_CARRIED)
-        return self._carry(local, sliced, F.sum(value), F.sum).withColumn(name, total).drop(_CARRIED)
+        combine = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+        summaries = {name: combine[name](value) for name, value in {**sums, **maxima}.items()}
+        local = sliced.withColumns({name: summary.over(window) for name, summary in summaries.items()})
+        carried = {f"{_CARRIED}_{name}": (summary, combine[name]) for name, summary in summaries.items()}
+        results = {name: F.zeroifnull(name) + F.zeroifnull(f"{_CARRIED}_{name}") for name in sums}
+        results |= {name: F.greatest(name, f"{_CARRIED}_{name}") for name in maxima}
+        return self._carry(local, sliced, carried).withColumns(results).drop(*carried)
 
     def with_earlier_max(self, sliced: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
         """Add the greatest non-null ``value`` of the group's earlier rows, null if there is none."""
         local = sliced.withColumn(name, F.max(value).over(_earlier(self._slice_window())))
         greatest = F.greatest(name, _CARRIED)
-        return self._carry(local, sliced, F.max(value), F.max).withColumn(name, greatest).drop(_CARRIED)
+        return self._carry(local, sliced, {_CARRIED: (F.max(value), F.max)}).withColumn(name, greatest).drop(_CARRIED)
 
     def with_previous(self, sliced: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
         """Add the last non-null ``value`` of the group's earlier rows, null if there is none."""
@@ -78,7 +84,7 @@ class Ordering:
         local = sliced.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(self._slice_window())))
         last = F.max(F.when(value.isNotNull(), F.struct(*self.order, value.alias("_value"))))
         previous = F.coalesce(name, F.col(_CARRIED)["_value"])
-        return self._carry(local, sliced, last, F.max).withColumn(name, previous).drop(_CARRIED)
+        return self._carry(local, sliced, {_CARRIED: (last, F.max)}).withColumn(name, previous).drop(_CARRIED)
 
     def runs(self, sliced: DataFrame, value: str, at: str) -> DataFrame:
         """One row per unbroken run of equal, non-null values of ``value`` in a group.
@@ -106,29 +112,28 @@ class Ordering:
             F.sum(F.when(is_own, F.col("rows"))).alias("rows"),
         )
 
-    def _draw_cuts(self, positions: DataFrame, total: int, cut_count: int) -> DataFrame:
-        """The ``cut_count`` positions with the least hashes, as one sorted array per group.
+    def _draw_cuts(self, positions: DataFrame, cut_count: int) -> DataFrame:
+        """At most ``cut_count`` evenly drawn positions, as one sorted array per group.
 
-        Hashes make the draw the same in every branch of the plan and after any retry. The
-        threshold leaves about twice as many candidates as are needed, however many tasks there are.
+        Each of that many lots goes to the position with the least hash, so the rows need not be counted first.
+        The draw is the same in every branch of the plan, which therefore share it, and after any retry.
         """
-        share = min(1.0, 2 * cut_count / total)
-        threshold = min(int(share * 2**64) - 2**63, 2**63 - 1)
-        candidates = positions.withColumn("draw", F.xxhash64(*self.group, "cut")).where(F.col("draw") <= threshold)
-        drawn = candidates.orderBy("draw", *self.group, "cut").limit(cut_count)
+        draw = F.xxhash64(*self.group, "cut")
+        candidates = positions.withColumn("draw", draw).where(F.pmod("draw", F.lit(LEAST_SLICE_ROWS)) == 0)
+        lots = candidates.groupBy(F.pmod(F.xxhash64("draw"), F.lit(cut_count)))
+        drawn = lots.agg(F.min(F.struct("draw", *self.group, "cut")).alias("winner")).select("winner.*")
         return drawn.groupBy(*self.group).agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
 
     def _slice_window(self) -> WindowSpec:
         return Window.partitionBy(*self.group, SLICE).orderBy(*self.order)
 
-    def _carry(
-        self, local: DataFrame, sliced: DataFrame, summary: Column, combine: Callable[[str], Column]
-    ) -> DataFrame:
+    def _carry(self, local: DataFrame, sliced: DataFrame, carried: Mapping[str, _Summary]) -> DataFrame:
         """Join each row with the combined summaries of the earlier slices of its group."""
-        keys = [*self.group, SLICE]
-        slices = sliced.where(F.col(SLICE).isNotNull()).groupBy(*keys).agg(summary.alias("_summary"))
-        carried = combine("_summary").over(_earlier(Window.partitionBy(*self.group).orderBy(SLICE)))
-        return local.join(F.broadcast(slices.select(*keys, carried.alias(_CARRIED))), keys, "left")
+        keys, earlier = [*self.group, SLICE], _earlier(Window.partitionBy(*self.group).orderBy(SLICE))
+        summaries = [summary.alias(name) for name, (summary, _) in carried.items()]
+        slices = sliced.where(F.col(SLICE).isNotNull()).groupBy(*keys).agg(*summaries)
+        combined = [combine(name).over(earlier).alias(name) for name, (_, combine) in carried.items()]
+        return local.join(F.broadcast(slices.select(*keys, *combined)), keys, "left")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -1,81 +1,60 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by power iteration: each step joins the scores with the edges and sums what flows in.
 
-With even jumps, PageRank is the solution of ``x = 1 + damping * inflow(x)`` scaled to sum to 1, and
-nodes without a way out need no special care. Nodes are hashed into blocks of bounded size. In each
-pass Spark totals the flow between blocks, and each block settles its inner flow in a task. A graph
-that fits one block is thus solved in a single pass instead of a hundred.
+Several steps make one plan, so the scores are written, and checked for convergence, only once in a while.
 """
 
 import math
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.operators.joins import splittable
-from pagepulse.session import send_with_tasks
-from pagepulse.sources.workspace import materialize
+from pagepulse.operators.joins import bounded, splittable
+from pagepulse.session import shuffle_partitions
+from pagepulse.sources.workspace import Relay, materialize
 
-send_with_tasks(__name__)
+STEPS_PER_PASS = 6
 
-ROWS_PER_BLOCK = 1_000_000
 
-
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its ``score``, given edges of ``source``, ``target`` and a positive ``weight``.
 
-    Both inputs are read several times, so they should be cheap or materialized.
+    It stops when a pass changes the scores by less than ``tolerance`` in all. Both inputs are read several times,
+    so they should be cheap or materialized.
+    """
+    spark, size = nodes.sparkSession, max(1, nodes.count())
+    flows = materialize(_flows(nodes, edges, damping).repartition(shuffle_partitions(spark), "source", "node"))
+    tables = Relay(spark)
+    scores = nodes.select("node", F.lit(1 / size).alias("score"))
+    # What each node gets from jumps: all that the edges do not carry, which includes what dead ends hold.
+    jump = (1 - damping) / size
+    for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping) / STEPS_PER_PASS)):
+        stepped = scores
+        for _ in range(STEPS_PER_PASS):
+            stepped = _step(flows, bounded(stepped.select(F.col("node").alias("source"), "score"), size), jump)
+        both = tables.hold(stepped.join(bounded(scores.withColumnRenamed("score", "before"), size), "node"))
+        total, carried = both.agg(F.sum("score"), F.sum(F.col("score") * F.col("passes_on"))).first()
+        score = F.col("score") / (total or 1)
+        scores = both.select("node", score.alias("score"))
+        if not total or both.agg(F.sum(F.abs(score - F.col("before")))).first()[0] <= tolerance:
+            break
+        jump = (1 - carried / total) / size
+    return scores
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of each ``source`` that flows to a ``node``.
+
+    Every node also has an empty flow to itself, which keeps it in the result and says how much it ``passes_on``.
     """
-    blocks = max(1, math.ceil((nodes.count() + edges.count()) / rows_per_block))
-    most_steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks)).alias("block")
-
     outflow = splittable(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = edges.join(outflow, "source").select("source", "target", share)
-    schema = f"node {nodes.schema['node'].dataType.simpleString()}, mass double"
-
-    def settle(supplies: DataFrame, inner_edges: DataFrame) -> DataFrame:
-        by_block = supplies.groupBy(block_of("node")).cogroup(inner_edges.groupBy(block_of("target")))
-        return materialize(by_block.applyInPandas(partial(_settle_block, steps=most_steps), schema))
-
-    jumps = nodes.select("node", F.lit(1.0).alias("supply"))
-    is_inner = block_of("source") == block_of("target")
-    masses = settle(jumps, shares.where(is_inner))
-    total = _total_mass(masses)
-    if blocks > 1:
-        shares = materialize(shares)
-        for _ in range(most_steps):
-            crossing = shares.where(~is_inner).join(masses.withColumnRenamed("node", "source"), "source")
-            supplies = jumps.union(crossing.select("target", F.col("share") * F.col("mass")))
-            masses = settle(supplies.groupBy("node").agg(F.sum("supply").alias("supply")), shares.where(is_inner))
-            # No mass ever falls, so the growth of the total is the sum of all changes.
-            earlier_total, total = total, _total_mass(masses)
-            if total - earlier_total <= tolerance * total:
-                break
-    return masses.select("node", (F.col("mass") / total).alias("score"))
-
-
-def _total_mass(masses: DataFrame) -> float | None:
-    return masses.agg(F.sum("mass")).first()[0]
+    share = damping * F.col("weight") / F.col("outflow")
+    along_edges = edges.join(outflow, "source").select("source", "target", share, F.lit(0.0))
+    passes_on = F.when(F.col("outflow").isNotNull(), damping).otherwise(0.0)
+    own = nodes.join(outflow, F.col("node") == F.col("source"), "left").select("node", "node", F.lit(0.0), passes_on)
+    return along_edges.union(own).toDF("source", "node", "share", "passes_on")
 
 
-def _settle_block(supplies: pd.DataFrame, edges: pd.DataFrame, *, steps: int) -> pd.DataFrame:
-    """The masses of one block's nodes, given what jumps and other blocks supply."""
-    index = pd.Index(supplies["node"])
-    source, target = index.get_indexer(edges["source"]), index.get_indexer(edges["target"])
-    mass = supply = supplies["supply"].to_numpy()
-    share = edges["share"].to_numpy()
-    for _ in range(steps):
-        mass = supply + np.bincount(target, share * mass[source], len(index))
-    return pd.DataFrame({"node": index, "mass": mass})
+def _step(flows: DataFrame, sources: DataFrame, jump: float) -> DataFrame:
+    inflow = F.sum(F.col("share") * F.col("score"))
+    arriving = flows.join(sources, "source").groupBy("node")
+    return arriving.agg((jump + inflow).alias("score"), F.max("passes_on").alias("passes_on"))

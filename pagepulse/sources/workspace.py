@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from pagepulse.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -29,9 +32,15 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under the shared one. It is removed when the application ends."""
     folder = f"{shared_folder(spark)}/pagepulse-{uuid.uuid4().hex}"
     SharedPath(spark, folder).make_temporary_folder()
+    _own_folders.append(f"{folder}/")
     return folder
 
 
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in a scratch folder that this application made. Only there are files ever deleted."""
+    return path.startswith(tuple(_own_folders)) and ".." not in path.split("/")
+
+
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """Where a job writes its tables: the caller's folder, which is kept, or else scratch space."""
     return work_dir or scratch_folder(spark)
@@ -51,6 +60,17 @@ class Staging:
         return self._spark.read.schema(rows.schema).parquet(self._path)
 
 
+class Relay:
+    """Two scratch tables that take turns, so that each pass of a loop can read what the one before it wrote."""
+
+    def __init__(self, spark: SparkSession):
+        self._tables = cycle([Staging(spark), Staging(spark)])
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write the rows in place of those held two passes ago, and read them back."""
+        return next(self._tables).hold(rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 

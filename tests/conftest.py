@@ -12,6 +12,7 @@ from tests.support.rows import write_data_folder
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -26,16 +27,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data folder {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of a few thousand realistic events."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """A data folder that is large enough to measure estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -47,4 +54,4 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def always_sliced(monkeypatch):
     """Cut ordered groups into slices however small they are, as happens to large ones."""
-    monkeypatch.setattr(ordered, "MOST_UNCUT_ROWS", 0)
+    monkeypatch.setattr(ordered, "LEAST_SLICE_ROWS", 1)

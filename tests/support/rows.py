@@ -113,3 +113,11 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def executed_plan_of(rows: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution has chosen its joins and shared its stages."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

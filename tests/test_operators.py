@@ -3,11 +3,13 @@
 import math
 from collections import Counter, defaultdict
 from itertools import combinations, combinations_with_replacement, groupby
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from pagepulse.operators import communities, components
 from pagepulse.operators.bloom import build_filter, probe_filter
 from pagepulse.operators.communities import find_communities
 from pagepulse.operators.components import connected_components
@@ -17,8 +19,9 @@ from pagepulse.operators.overlap import TILE, shared_owners
 from pagepulse.operators.pagerank import pagerank
 from pagepulse.operators.percentiles import exact_percentiles
 from pagepulse.operators.ranking import greatest_per_key, least_per_key
+from pagepulse.sources.workspace import materialize, shared_folder
 from tests.support.graphs import exact_pagerank, modularity
-from tests.support.rows import dicts, frame, plan_of, tuples
+from tests.support.rows import dicts, executed_plan_of, frame, plan_of, tuples
 
 BY_STEP = Ordering(["owner"], ["step"])
 
@@ -79,6 +82,21 @@ def test_a_hot_group_is_cut_into_small_slices_even_if_its_rows_crowd_together(sp
     assert largest < 30_000
 
 
+def test_the_cuts_are_drawn_once_for_both_branches(steps):
+    numbered = BY_STEP.numbered(BY_STEP.sliced(materialize(steps)), "place")
+    assert executed_plan_of(numbered).count("FileScan") == 3
+
+
+@pytest.mark.usefixtures("always_sliced")
+def test_several_running_aggregates_share_one_pass(steps, timelines):
+    result = BY_STEP.with_running(BY_STEP.sliced(steps), sums={"total": "value"}, maxima={"peak": "value"})
+    assert tuples(result, "owner", "step", "total", "peak") == sorted(
+        (owner, step, sum(known(values[: step + 1])), max(known(values[: step + 1]), default=None))
+        for owner, values in timelines.items()
+        for step in range(len(values))
+    )
+
+
 def test_first_rows_are_chosen_whole_and_before_the_shuffle(spark):
     versions = [("a", 1, "old"), ("a", 2, None), ("a", None, "oldest")]
     rows = frame(spark, versions, "key string, version int, text string")
@@ -128,6 +146,12 @@ def test_shared_owners_equal_the_counted_pairs(spark):
     assert tuples(result) == sorted((*pair, count) for pair, count in pairs.items())
 
 
+def test_even_a_small_graph_is_collapsed_by_many_tasks(spark):
+    links = spark.range(100).select((F.col("id") + 1).alias("node"), F.col("id").alias("root"))
+    collapsed = components._collapsed(links, components.EDGES_PER_TASK)
+    assert collapsed.select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_components_follow_long_chains_across_tasks(spark):
     nodes = Random(5).sample(range(400), 400)
     chain, star, pair = nodes[:300], nodes[300:397], nodes[397:399]
@@ -136,13 +160,25 @@ def test_components_follow_long_chains_across_tasks(spark):
     assert tuples(found) == sorted((node, min(part)) for part in (chain, star, pair) for node in part)
 
 
-@pytest.mark.parametrize("rows_per_block, damping, tolerance", [(10_000, 0.85, 1e-12), (60, 0.3, 1e-5)])
-def test_pagerank_is_the_stationary_distribution(spark, rows_per_block, damping, tolerance):
+@pytest.mark.parametrize("sources", [20, 3], ids=["few dead ends", "mostly dead ends"])
+def test_pagerank_is_the_stationary_distribution(spark, sources):
     random, nodes = Random(6), list(range(30))
-    weights = Counter((random.randrange(20), random.randrange(28)) for _ in range(90))
+    weights = Counter((random.randrange(sources), random.randrange(28)) for _ in range(90))
     edges = frame(spark, [(*edge, weight) for edge, weight in weights.items()], "source int, target int, weight long")
-    scores = pagerank(frame(spark, [(node,) for node in nodes], "node int"), edges, damping, tolerance, rows_per_block)
-    assert dict(tuples(scores)) == pytest.approx(exact_pagerank(nodes, weights, damping), abs=tolerance)
+    scores = pagerank(frame(spark, [(node,) for node in nodes], "node int"), edges.repartition(4))
+    assert dict(tuples(scores)) == pytest.approx(exact_pagerank(nodes, weights), abs=1e-12)
+
+
+def test_a_chain_becomes_communities_in_few_passes_and_a_fixed_amount_of_scratch_space(spark, monkeypatch):
+    passes, granted = [], communities._granted
+    monkeypatch.setattr(communities, "_granted", lambda wishes, turn: passes.append(turn) or granted(wishes, turn))
+    # Weights that rise along the chain make every node wish to join the next.
+    edges = [(node, node + 1, 1000 + node) for node in range(255)]
+    shared = Path(shared_folder(spark))
+    folders_before = len(list(shared.iterdir()))
+    found = dict(tuples(find_communities(frame(spark, edges, "source int, target int, weight long"))))
+    assert len(passes) <= 2 * math.log2(len(found)) and modularity(edges, found) > 0.85
+    assert len(list(shared.iterdir())) - folders_before <= 7
 
 
 def test_planted_communities_are_found(spark):
