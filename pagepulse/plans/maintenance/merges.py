@@ -7,24 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import all_present
+from pagepulse.operators.joins import stacked
 from pagepulse.schemas import LOG_ORDER, TEXT, combined, record
 from pagepulse.session import run_together
-from pagepulse.sources.datasets import read_spread, read_table
+from pagepulse.sources.datasets import read_table
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
 from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME, REJECTS, narrowed, rejected_events
-from pagepulse.sources.workspace import cached, work_folder
+from pagepulse.sources.workspace import cached, materialize, work_folder
 
 
 def merged_rows(snapshot: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key of a snapshot or of the events, with what the events did to it as ``outcome``.
 
     A key's last event replaces its row whole, whatever their times say. Rows that no event
-    replaces have no log position, so any later write replaces them too.
+    replaces have no log position, so any later write replaces them too. In a table that is laid
+    out by time, the buckets that no event touches bypass the join.
     """
+    keyed = events.where(all_present(spec.key))
+    if not spec.layout:
+        return _joined(snapshot, keyed, spec)
+    bucket = spec.layout.column
+    touched = materialize(keyed.select(bucket).distinct())
+    kept = snapshot.join(touched, bucket, "left_anti").select(*spec.columns.names, F.lit("kept").alias("outcome"))
+    return stacked([_joined(snapshot.join(touched, bucket, "left_semi"), keyed, spec), kept])
+
+
+def _joined(snapshot: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:
     values = F.struct(*spec.value_names)
     stored = snapshot.select(*spec.key, values.alias("stored"))
-    logged = spec.winners(events.where(all_present(spec.key))).select(*spec.key, *LOG_ORDER, values.alias("logged"))
+    logged = spec.winners(events).select(*spec.key, *LOG_ORDER, values.alias("logged"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("logged").isNull(), "kept")
@@ -66,7 +78,7 @@ def bucket_balance(outcomes: DataFrame) -> DataFrame:
 
 
 def _merge_table(spark: SparkSession, data_dir: str, work_dir: str | None, spec: TableSpec) -> DataFrame:
-    snapshot, backlog = read_table(spark, data_dir, spec.name), read_spread(spark, data_dir, "processed_log")
+    snapshot, backlog = read_table(spark, data_dir, spec.name), read_table(spark, data_dir, "processed_log")
     return merge_backlog(snapshot, backlog, spec, f"{work_folder(spark, work_dir)}/store")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.columns import all_present
 from pagepulse.operators.ranking import greatest_per_key
 from pagepulse.plans.serving.lookups import FILING_ORDER, newest_first_within
-from pagepulse.schemas import PAGE, TEXT, TIME, combined, record
+from pagepulse.schemas import BUCKETED_PAGE, PAGE, TEXT, TIME, combined, record
 from pagepulse.session import run_together
 from pagepulse.sources.datasets import read_table
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
@@ -20,17 +20,19 @@ from pagepulse.sources.workspace import work_folder
 WRITE_ORDER = ("written_at", "created_at", "user_id", "date_hour")
 
 
+def rejects_of(spec: TableSpec) -> TableSpec:
+    """The table of the hour-bucketed rows that a rebuild of ``spec`` cannot key."""
+    return TableSpec(f"{spec.name}_rejects", BUCKETED_PAGE, PAGES_BY_TIME.key, version=record(written_at=TIME))
+
+
 def rebuild_table(pages: DataFrame, spec: TableSpec, root: str, buckets: int | None = None) -> KeyedTable:
     """Write the table ``spec`` under ``root``, and pages with a null in its key to ``<table>_rejects``.
 
     Of the rows that share the new key, the last written wins, so the files hold one row per key.
-    Safe to repeat.
+    Nothing stays of what either table held before. Safe to repeat.
     """
     spark, is_keyed = pages.sparkSession, all_present(spec.key)
-    set_aside = replace(
-        PAGES_BY_TIME, name=f"{spec.name}_rejects", version=record(written_at=TIME), by_hour=False, buckets=1
-    )
-    table, rejects = KeyedTable(spark, root, spec).create(buckets), KeyedTable(spark, root, set_aside).create()
+    table, rejects = KeyedTable(spark, root, spec).create(buckets), KeyedTable(spark, root, rejects_of(spec)).create()
     winners = greatest_per_key(pages.where(is_keyed), spec.key, [*FILING_ORDER, "user_id", "created_at"])
     writes = [partial(table.replace, versioned_by(winners, order=())), partial(rejects.replace, pages.where(~is_keyed))]
     run_together(spark, writes)

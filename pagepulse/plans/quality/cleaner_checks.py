@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import all_present, names_where
 from pagepulse.functions.times import hour_bucket, hour_start
-from pagepulse.sources.datasets import read_spread
+from pagepulse.sources.datasets import read_table
 from pagepulse.sources.events import EVENT_IDENTITY, clean_events, expected_clean_events, user_key
 
 
@@ -51,7 +51,7 @@ def processed_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A record has a row for each of ``not_object``, ``missing_field``, ``no_time``, ``wrong_hour`` and
     ``wrong_key`` that applies. Sound records have none.
     """
-    return audit_records(read_spread(spark, data_dir, "processed_log"))
+    return audit_records(read_table(spark, data_dir, "processed_log"))
 
 
 def cleaner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +60,4 @@ def cleaner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     Events are matched on domain, page, user and time. ``input_only`` ones were lost, ``processed_only`` ones
     came from elsewhere, and ``multiplied`` ones left more often than they arrived.
     """
-    return reconcile_logs(*[read_spread(spark, data_dir, name) for name in ("input_log", "processed_log")])
+    return reconcile_logs(*[read_table(spark, data_dir, name) for name in ("input_log", "processed_log")])

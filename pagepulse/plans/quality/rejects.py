@@ -1,18 +1,20 @@
 """What each stage drops and why. The tests are the stages' own, so the two cannot drift apart.
 
-Quarantine tables are written by day, and a second run over the same days replaces them.
+Quarantine tables only grow: a run adds the records that they do not hold yet.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import null_names
 from pagepulse.schemas import LOG_ORDER, REQUIRED_FIELDS
-from pagepulse.sources.datasets import read_spread
+from pagepulse.sources.datasets import read_table
 from pagepulse.sources.events import clean_events, is_complete, raw_events, with_parsed_time
 from pagepulse.sources.layouts import DayLayout
 from pagepulse.sources.store import rejected_events
-from pagepulse.sources.workspace import work_folder
+from pagepulse.sources.workspace import materialize, work_folder
 from pagepulse.streaming.intake import with_skip_reason
 
 
@@ -45,8 +47,9 @@ def count_survivors(feed: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine(rows: DataFrame, received_at: str, name: str, work_dir: str | None) -> DataFrame:
-    return DayLayout(received_at).publish(rows, f"{work_folder(rows.sparkSession, work_dir)}/quarantine/{name}")
+def _quarantine(rows: DataFrame, received_at: str, key: Sequence[str], name: str, work_dir: str | None) -> DataFrame:
+    path = f"{work_folder(rows.sparkSession, work_dir)}/quarantine/{name}"
+    return DayLayout(received_at).insert(materialize(rows), path, key)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -55,8 +58,8 @@ def feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None
     The reason is the first that applies of ``not_message``, ``not_object``, ``no_domain`` and
     ``bad_performer``.
     """
-    skipped = skipped_messages(read_spread(spark, data_dir, "feed_messages"))
-    return _quarantine(skipped, "sent_at", "feed_rejects", work_dir).drop("sent_at")
+    skipped = skipped_messages(read_table(spark, data_dir, "feed_messages"))
+    return _quarantine(skipped, "sent_at", ["message_id"], "feed_rejects", work_dir).drop("sent_at")
 
 
 def clean_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -64,8 +67,8 @@ def clean_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     The quarantine table keeps the original text, so that records can be replayed once their source is fixed.
     """
-    dropped = dropped_records(read_spread(spark, data_dir, "input_log"))
-    stored = _quarantine(dropped, "logged_at", "clean_rejects", work_dir)
+    dropped = dropped_records(read_table(spark, data_dir, "input_log"))
+    stored = _quarantine(dropped, "logged_at", LOG_ORDER, "clean_rejects", work_dir)
     return stored.select("log_partition", "log_offset", "reason", "missing_fields", "domain")
 
 
@@ -74,8 +77,8 @@ def store_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     A record has a row for each table that rejects it. The quarantine table keeps its original text.
     """
-    rejected = rejected_events(clean_events(read_spread(spark, data_dir, "processed_log")))
-    stored = _quarantine(rejected, "logged_at", "store_rejects", work_dir)
+    rejected = rejected_events(clean_events(read_table(spark, data_dir, "processed_log")))
+    stored = _quarantine(rejected, "logged_at", [*LOG_ORDER, "table_name"], "store_rejects", work_dir)
     return stored.select("log_partition", "log_offset", "table_name", "null_columns")
 
 
@@ -85,4 +88,4 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     A domain whose counts fall steeply between two stages sends events that the later one cannot use.
     Unreadable messages count under a null domain.
     """
-    return count_survivors(read_spread(spark, data_dir, "feed_messages"))
+    return count_survivors(read_table(spark, data_dir, "feed_messages"))

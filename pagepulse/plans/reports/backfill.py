@@ -4,14 +4,28 @@ A run sees the pages that were stored when it started, so a later run sees all t
 saw and overwrites all that it wrote. Only the last run of each hour or window has to be computed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagepulse.functions.times import hour_bound, hour_bucket
+from pagepulse.functions.times import hour_bound, hour_bucket, hour_start
+from pagepulse.operators.joins import bounded
 from pagepulse.operators.ranking import greatest_per_key
-from pagepulse.plans.reports.hourly import count_bot_pages, count_domain_hours, rank_top_users
-from pagepulse.plans.reports.schedule import covered_hours, pages_seen, run_windows
+from pagepulse.plans.reports.hourly import (
+    TOP_USERS,
+    WINDOW_BOUNDS,
+    WINDOW_HOURS,
+    count_bot_pages,
+    count_domain_hours,
+    gather_titles,
+    leaders_of,
+)
+from pagepulse.plans.reports.keyed_tables import KeyedReportTables
+from pagepulse.plans.reports.schedule import counts_seen, covered_hours, pages_seen, run_windows
 from pagepulse.plans.reports.tables import ReportTables
-from pagepulse.sources.datasets import read_spread, read_table
+from pagepulse.session import run_together
+from pagepulse.sources.datasets import read_table
 from pagepulse.sources.workspace import work_folder
 
 RUN_ORDER = ("started_at", "run_id")
@@ -20,25 +34,34 @@ RUN_ORDER = ("started_at", "run_id")
 def backfill_domain_hours(pages: DataFrame, runs: DataFrame, tables: ReportTables) -> None:
     """Replace every covered hour of ``domain_hour_stats`` with the counts of its last run."""
     last_runs = greatest_per_key(covered_hours(run_windows(runs)), ["hour_start"], RUN_ORDER)
-    hours = last_runs.select(hour_bucket("hour_start").alias("date_hour"))
+    hours = last_runs.select(hour_bucket("hour_start").alias("date_hour"), *RUN_ORDER)
     tables.domain_hours.replace(count_domain_hours(pages_seen(pages, last_runs), "run_id"), hours)
 
 
 def backfill_bots(pages: DataFrame, runs: DataFrame, tables: ReportTables) -> None:
     """Replace every scheduled window of ``bot_domain_stats`` with the counts of its last run."""
-    windowed, windows = _by_last_run_of_window(pages, runs)
-    tables.bots.replace(count_bot_pages(windowed), windows)
+    run_hours, windows = _last_runs_of_windows(runs)
+    tables.bots.replace(count_bot_pages(pages_seen(pages, run_hours)), windows)
 
 
 def backfill_top_users(pages: DataFrame, runs: DataFrame, tables: ReportTables) -> None:
-    """Replace every scheduled window of ``top_users_stats`` with the ranking of its last run."""
-    windowed, windows = _by_last_run_of_window(pages, runs)
-    tables.top_users.replace(rank_top_users(windowed, most_windows=runs.count()), windows)
+    """Replace every scheduled window of ``top_users_stats`` with the ranking of its last run.
+
+    Creators are ranked on hourly counts, and only the leaders' pages are repeated for their windows.
+    """
+    run_hours, windows = _last_runs_of_windows(runs)
+    creator = ["user_id", "user_name"]
+    hourly = counts_seen(pages, run_hours, *creator)
+    counts = hourly.groupBy(*WINDOW_BOUNDS, "started_at", *creator).agg(F.sum("count").alias("page_count"))
+    leaders = bounded(covered_hours(leaders_of(counts)), runs.count() * TOP_USERS * WINDOW_HOURS)
+    paired = pages.withColumn("hour_start", hour_start("created_at")).join(leaders, ["hour_start", "user_id"])
+    tables.top_users.replace(gather_titles(paired.where(F.col("written_at") <= F.col("started_at"))), windows)
 
 
-def _by_last_run_of_window(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _last_runs_of_windows(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hours that the last run of each window covers, and those windows."""
     last_runs = greatest_per_key(run_windows(runs), ["window_start"], RUN_ORDER)
-    return pages_seen(pages, covered_hours(last_runs)), last_runs.select(hour_bound("window_start").alias("time_start"))
+    return covered_hours(last_runs), last_runs.select(hour_bound("window_start").alias("time_start"), *RUN_ORDER)
 
 
 def _runs_and_tables(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[DataFrame, ReportTables]:
@@ -73,5 +96,20 @@ def top_users_stats_runs(spark: SparkSession, data_dir: str, work_dir: str | Non
     Each window has up to 20 places. A renamed user competes once under each name.
     """
     runs, tables = _runs_and_tables(spark, data_dir, work_dir)
-    backfill_top_users(read_spread(spark, data_dir, "pages_by_time"), runs, tables)
+    backfill_top_users(read_table(spark, data_dir, "pages_by_time"), runs, tables)
     return tables.read_top_users()
+
+
+def publish_keyed_reports(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, keyspace: str | None = None
+) -> DataFrame:
+    """Publish the three reports of every scheduled run to keyed tables in the serving store and return them.
+
+    Clients then need only that store, in Parquet or with ``keyspace`` in Cassandra. Counts without a domain have no
+    key and are set aside. If two names of one user have the same count in a window, only the smaller is served.
+    """
+    tables = KeyedReportTables(spark, f"{work_folder(spark, work_dir)}/store", keyspace).create()
+    pages, runs = (read_table(spark, data_dir, name) for name in ("pages_by_time", "report_runs"))
+    backfills = (backfill_domain_hours, backfill_bots, backfill_top_users)
+    run_together(spark, [partial(backfill, pages, runs, tables) for backfill in backfills])
+    return tables.read_all()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import ceil_div
-from pagepulse.functions.times import HOUR, as_utc, bucket_text, hour_bound, hour_bucket, hour_start, period_start
+from pagepulse.functions.times import HOUR, as_utc, bucket_text, hour_bound, hour_bucket, hour_buckets, hour_start
 from pagepulse.operators.joins import bounded, stacked
 from pagepulse.operators.ranking import top_per_group
 from pagepulse.plans.reports.tables import ReportTables
@@ -56,9 +56,7 @@ class ReportWindow:
 
     def hour_keys(self, spark: SparkSession) -> DataFrame:
         """The ``date_hour`` of each of the window's hours."""
-        first, beyond = (int(bound.timestamp() // HOUR.total_seconds()) for bound in (self.start, self.end))
-        hours = spark.range(first, beyond, numPartitions=1)
-        return hours.select(hour_bucket(period_start("id", HOUR)).alias("date_hour"))
+        return hour_buckets(spark, self.start, self.end - HOUR)
 
     def key(self, spark: SparkSession) -> DataFrame:
         """The window's ``time_start``."""
@@ -91,10 +89,19 @@ def rank_top_users(
     titles are split into parts of about ``titles_per_part``, so no task holds all of a runaway bot's.
     """
     counts = windowed.groupBy(*WINDOW_BOUNDS, "user_id", "user_name").agg(F.count("*").alias("page_count"))
+    leaders = bounded(leaders_of(counts, limit), most_windows * limit)
+    return gather_titles(windowed.join(leaders, [*WINDOW_BOUNDS, "user_id"]), titles_per_part)
+
+
+def leaders_of(counts: DataFrame, limit: int = TOP_USERS) -> DataFrame:
+    """Each window's greatest counts with their ``place``, and with the user's name as ``leader_name``."""
     leaders = top_per_group(counts, WINDOW_BOUNDS, [F.desc("page_count"), "user_id", "user_name"], limit)
-    leaders = bounded(leaders.withColumnRenamed("user_name", "leader_name"), most_windows * limit)
-    led = windowed.join(leaders, [*WINDOW_BOUNDS, "user_id"]).where(F.equal_null("user_name", "leader_name"))
+    return leaders.withColumnRenamed("user_name", "leader_name")
+
 
+def gather_titles(paired: DataFrame, titles_per_part: int = TITLES_PER_PART) -> DataFrame:
+    """The rows of ``top_users_stats``, from pages that are paired with the leaders of their user id."""
+    led = paired.where(F.equal_null("user_name", "leader_name"))
     part = F.pmod(F.xxhash64("created_at", "page_id"), ceil_div(F.col("page_count"), titles_per_part))
     entry = ["place", "user_id", "user_name", "page_count"]
     titles = F.collect_list("page_title").alias("page_titles")

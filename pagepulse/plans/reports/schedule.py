@@ -27,6 +27,24 @@ def pages_seen(pages: DataFrame, run_hours: DataFrame) -> DataFrame:
     return covered.where(F.col("written_at") <= F.col("started_at"))
 
 
+def counts_seen(pages: DataFrame, run_hours: DataFrame, *by: str) -> DataFrame:
+    """Like ``pages_seen``, but with a ``count`` per hour and value of ``by`` in place of the pages.
+
+    A page is counted once, for the first run that sees it, and only the counts are repeated for later runs.
+    No hour may have more than one run per window.
+    """
+    starts = run_hours.groupBy("hour_start").agg(F.sort_array(F.collect_list("started_at")).alias("starts"))
+    in_turn = [F.get("starts", number) for number in range(WINDOW_HOURS)]
+    first_seen = F.coalesce(*[F.when(F.col("written_at") <= start, start) for start in in_turn])
+    counts = (
+        pages.withColumn("hour_start", hour_start("created_at"))
+        .join(splittable(starts), "hour_start")
+        .groupBy("hour_start", *by, first_seen.alias("first_seen"))
+        .count()
+    )
+    return counts.join(splittable(run_hours), "hour_start").where(F.col("first_seen") <= F.col("started_at"))
+
+
 def measure_coverage(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per hour of creation, the rows stored after its last run, or all of them if it had none."""
     coverage = (

@@ -25,6 +25,12 @@ TOP_USERS_STATS = record(
 )
 
 
+def with_whole_titles(parts: DataFrame) -> DataFrame:
+    """Join the parts of each leader's titles into one sorted list."""
+    titles = F.sort_array(F.flatten(F.collect_list("page_titles"))).alias("page_titles")
+    return parts.groupBy("time_start", "time_end", "place", "user_id", "user_name", "page_count").agg(titles)
+
+
 class WindowTable:
     """A table with one folder per window, which its first column names."""
 
@@ -78,9 +84,7 @@ class ReportTables:
 
         For lists too long for one row, read the parts from ``top_users`` instead.
         """
-        titles = F.sort_array(F.flatten(F.collect_list("page_titles"))).alias("page_titles")
-        entry = ["time_start", "time_end", "place", "user_id", "user_name", "page_count"]
-        return self.top_users.read(window).groupBy(*entry).agg(titles)
+        return with_whole_titles(self.top_users.read(window))
 
     def read_all(self) -> DataFrame:
         """All three reports, named in ``report``, with their count as ``pages``."""

@@ -41,14 +41,6 @@ class HourRange:
         """Read two hours such as ``2024-12-01-10``. A malformed one raises ``ValueError``."""
         return cls(_read_hour(from_hour), _read_hour(to_hour))
 
-    @property
-    def hour_count(self) -> int:
-        return max(0, (self.last - self.first) // HOUR + 1)
-
-    def buckets(self) -> list[str]:
-        """Every hour of the range, as it is stored."""
-        return [bucket_text(self.first + offset * HOUR) for offset in range(self.hour_count)]
-
 
 def _read_hour(text: str) -> datetime:
     if not re.fullmatch(HOUR_TEXT, text or ""):

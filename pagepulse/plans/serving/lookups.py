@@ -14,6 +14,7 @@ from pagepulse.operators.ordered import SLICE, Ordering
 from pagepulse.operators.ranking import greatest_per_key
 from pagepulse.schemas import PAGE
 from pagepulse.sources.datasets import read_table
+from pagepulse.sources.workspace import materialize
 
 # Of the rows that file one creation under several hour buckets, the greatest by these is served.
 FILING_ORDER = ("written_at", "date_hour")
@@ -45,21 +46,22 @@ def distinct_domains(pages: DataFrame) -> DataFrame:
     return pages.select("domain").dropna().distinct()
 
 
-def _user_listing(sliced: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    numbered = number_creations(sliced, "user_id", precedence)
+def list_pages(own: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """Number the given pages within their users, newest first. ``precedence`` is empty if no creation repeats."""
+    numbered = number_creations(newest_first_within("user_id").sliced(own), "user_id", precedence)
     return numbered.select("user_id", "place", "page_id", "user_name", "domain", "page_title", "created_at")
 
 
 def list_pages_of_users(pages: DataFrame, users: DataFrame, precedence: Sequence[str] = FILING_ORDER) -> DataFrame:
-    """All pages of every ``user_id`` in ``users``, numbered newest first. No list is cut short."""
+    """All pages of every ``user_id`` in ``users``, numbered newest first, from a single scan of the pages."""
     wanted = splittable(users.select("user_id").distinct())
-    return _user_listing(newest_first_within("user_id").sliced(pages).join(wanted, "user_id", "left_semi"), precedence)
+    own = pages.select(*PAGE.names, *precedence).join(wanted, "user_id", "left_semi")
+    return list_pages(materialize(own), precedence)
 
 
 def list_pages_of_user(pages: DataFrame, user_id: str, precedence: Sequence[str] = FILING_ORDER) -> DataFrame:
-    """All pages of one user, numbered newest first. ``precedence`` is empty if no creation repeats."""
-    own = pages.where(F.col("user_id") == user_id)
-    return _user_listing(newest_first_within("user_id").sliced(own), precedence)
+    """All pages of one user, numbered newest first."""
+    return list_pages(pages.where(F.col("user_id") == user_id), precedence)
 
 
 def _creations(pages: DataFrame) -> DataFrame:

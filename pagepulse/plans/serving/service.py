@@ -11,9 +11,6 @@ from pagepulse.plans.serving.inspection import preview, read_hour_bucket
 from pagepulse.plans.serving.lookups import count_pages_of_domain, list_pages_of_user
 from pagepulse.sources.store import PAGES_BY_DOMAIN, PAGES_BY_ID, PAGES_BY_TIME, PAGES_BY_USER, ServingStore
 
-# Longer ranges are not spelled out hour by hour. They are pruned by the files' statistics instead.
-MOST_LISTED_HOURS = 168
-
 
 @dataclass(frozen=True)
 class QueryService:
@@ -40,9 +37,8 @@ class QueryService:
 
     def time_range(self, from_hour: str, to_hour: str) -> DataFrame:
         """Each user's number of pages from one hour bucket to another, both included."""
-        hours, table = HourRange.parse(from_hour, to_hour), self.store[PAGES_BY_TIME]
-        pages = table.lookup(*hours.buckets()) if hours.hour_count <= MOST_LISTED_HOURS else table.read()
-        return count_users_in_range(pages, hours)
+        hours = HourRange.parse(from_hour, to_hour)
+        return count_users_in_range(self.store[PAGES_BY_TIME].lookup_hours(hours.first, hours.last), hours)
 
     def hour_bucket(self, date_hour: str) -> DataFrame:
         """All rows of one hour bucket, in stored order."""

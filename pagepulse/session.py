@@ -86,8 +86,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
 
     The threads inherit the caller's job group, so stopping a stream also cancels its writes.
     """
+
+    def in_session(action: Callable[[], object]) -> None:
+        # Spark looks for a session's registered data sources in the active session of the calling thread.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        action()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     for action in running:
         action.result()
 

@@ -1,13 +1,23 @@
 """A keyed table in Cassandra, for deployments that serve lookups from there."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.functions.times import hour_buckets
 from pagepulse.sources.keyed_table import TableSpec
 
 CONNECTOR_FORMAT = "org.apache.spark.sql.cassandra"
 
-_CQL_TYPES = {"string": "text", "timestamp": "timestamp", "boolean": "boolean"}
+_CQL_TYPES = {
+    "string": "text",
+    "timestamp": "timestamp",
+    "boolean": "boolean",
+    "int": "int",
+    "bigint": "bigint",
+    "array<string>": "frozen<list<text>>",
+}
 
 
 class CassandraTable:
@@ -23,6 +33,10 @@ class CassandraTable:
         self.spec = spec
         self._address = {"format": CONNECTOR_FORMAT, "keyspace": keyspace, "table": spec.name}
 
+    def create(self, buckets: int | None = None) -> "CassandraTable":
+        """Nothing to do: the database's owner makes its tables, with ``create_statement``."""
+        return self
+
     def upsert(self, rows: DataFrame) -> None:
         self.spec.winners(rows).select(self.spec.columns.names).write.save(mode="append", **self._address)
 
@@ -32,6 +46,14 @@ class CassandraTable:
     def lookup(self, *values: str | None) -> DataFrame:
         return self.read().where(F.col(self.spec.key[0]).isin(list(values)))
 
+    def lookup_all(self, wanted: DataFrame) -> DataFrame:
+        """The connector turns a join on the partition key into reads of just those partitions."""
+        name = self.spec.key[0]
+        return wanted.select(name).distinct().join(self.read(), name).select(self.spec.columns.names)
+
+    def lookup_hours(self, first: datetime, last: datetime) -> DataFrame:
+        return self.lookup_all(hour_buckets(self.spark, first, last))
+
     def lookup_values(self) -> DataFrame:
         return self.read().select(self.spec.key[0]).distinct()
 

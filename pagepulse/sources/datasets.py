@@ -3,10 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse import schemas
-from pagepulse.sources.files import SharedPath
-
-# Less compressed text than this is parsed faster than a task starts.
-LEAST_TASK_BYTES = 100_000
 
 _WRITTEN_AT = schemas.record(written_at=schemas.TIME)
 
@@ -29,22 +25,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table for a job that spends far longer on each row than reading it takes, as parsing does."""
-    return spread_lone_file(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
-def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from ``path`` out to all cores if it is one file with too few row groups.
-
-    A task reads whole row groups, so parsing such a file would leave most cores idle. Folders and
-    large files split well as they are, and are never shuffled.
-    """
-    spark = rows.sparkSession
-    source = SharedPath(spark, path)
-    if not source.is_file():
-        return rows
-    tasks = min(spark.sparkContext.defaultParallelism, source.size() // LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * source.row_groups() else rows

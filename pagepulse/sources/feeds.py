@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.schemas import FEED_MESSAGE
-from pagepulse.sources.logs import FileLog
+from pagepulse.sources.logs import FileLog, file_stream
 
 CAPTURE_SCHEME = "sse:"
 
@@ -33,8 +33,7 @@ class CapturedFeed:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest on, as their files arrive."""
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return _messages(reader.text(self.path, lineSep=2 * self.newline))
+        return _messages(file_stream(spark, self.files_per_batch).text(self.path, lineSep=2 * self.newline))
 
 
 def _field(name: str) -> Column:

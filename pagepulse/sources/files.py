@@ -9,8 +9,7 @@ class SharedPath:
     """A path on HDFS, an object store or a local disk, reached through Spark's Hadoop client."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._apache = spark.sparkContext._jvm.org.apache
-        self._path = self._apache.hadoop.fs.Path(path)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -19,16 +18,12 @@ class SharedPath:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
+    def names(self) -> list[str]:
+        """The names of what a folder holds. An absent folder holds nothing."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
-    def row_groups(self) -> int:
-        """The number of row groups in a Parquet file, from its footer."""
-        parquet = self._apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
+    def remove_file(self) -> None:
+        self._files.delete(self._path, False)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

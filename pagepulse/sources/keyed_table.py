@@ -1,26 +1,30 @@
 """Parquet tables with a primary key, where a version decides which row of a key counts."""
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagepulse.functions.times import bucket_text
 from pagepulse.operators.ranking import greatest_per_key, least_per_key
 from pagepulse.schemas import combined
 from pagepulse.sources.files import SharedPath
-from pagepulse.sources.layouts import HashLayout, HourLayout, Layout
+from pagepulse.sources.layouts import HashLayout, Layout
+from pagepulse.sources.workspace import is_scratch
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """The definition of a keyed table.
 
-    Lookups go by the first key column, which picks a row's folder: by its hour if ``by_hour``,
-    else by its hash among ``buckets``. Files are sorted by the key, with the ``descending`` columns
-    reversed. ``version`` holds further columns that order the writes of one key, nulls first.
-    The last write wins, unless ``first_wins``.
+    Lookups go by the first key column. Its hash among ``buckets`` picks a row's folder, unless the table
+    has a ``layout`` by time. Files are sorted by the key, with the ``descending`` columns reversed.
+    ``version`` holds the columns that order the writes of one key, nulls first. The last write wins,
+    unless ``first_wins``.
     """
 
     name: str
@@ -28,7 +32,7 @@ class TableSpec:
     key: tuple[str, ...]
     version: StructType
     descending: tuple[str, ...] = ()
-    by_hour: bool = False
+    layout: Layout | None = None
     buckets: int = 1
     first_wins: bool = False
 
@@ -55,6 +59,10 @@ class KeyedTable:
     A write costs as much as its own rows, however large the table is. Rows carry their version,
     so batches may be repeated or arrive in any order, also after compaction, and readers see the
     same table. A table takes one writer at a time.
+
+    Nothing is overwritten. A rewrite first appends its rows and then retires the files that they stand for, so a
+    failure at any point loses no row. Retired files are named in lists under ``_retired`` and are no longer read.
+    Deleting them, and then their list, is left to the table's owner, who knows when the last reader is done.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
@@ -62,10 +70,11 @@ class KeyedTable:
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._bucket_count = SharedPath(spark, f"{self.path}/_buckets")
+        self._retired = f"{self.path}/_retired"
 
     def create(self, buckets: int | None = None) -> "KeyedTable":
         """Make the table if it is absent. The bucket count is saved with it and never changes."""
-        if self.spec.by_hour:
+        if self.spec.layout:
             SharedPath(self.spark, self.path).make_folder()
         elif not self._bucket_count.exists():
             self._bucket_count.create_text(str(buckets or self.spec.buckets))
@@ -75,30 +84,50 @@ class KeyedTable:
     def layout(self) -> Layout:
         if not SharedPath(self.spark, self.path).exists():
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        if self.spec.by_hour:
-            return HourLayout(self.spec.key[0])
-        return HashLayout(self.spec.key[0], int(self._bucket_count.read_text()))
+        return self.spec.layout or HashLayout(self.spec.key[0], int(self._bucket_count.read_text()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Write rows that have the table's columns and version columns, and no null in the key."""
         self.layout.append(rows.select(self.spec.stored_schema.names), self.path, self.spec.stored_order())
 
     def replace(self, rows: DataFrame) -> None:
-        """Like ``upsert``, but the rows take the place of all that their folders held."""
-        self.layout.replace(rows.select(self.spec.stored_schema.names), self.path, self.spec.stored_order())
+        """Like ``upsert``, but the rows take the place of all that the table held."""
+        self._rewrite(self.files(), rows)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Take out every version of these keys. Only the files that hold one are rewritten."""
+        key, stored = list(self.spec.key), self.versions()
+        holders = stored.select(*key, F.expr(self._file).alias("_file")).join(keys, key, "left_semi")
+        files = holders.agg(F.collect_set("_file")).first()[0]
+        self._rewrite(files, stored.where(self._lies_in(files)).join(keys, key, "left_anti"))
 
     def versions(self) -> DataFrame:
         """Every stored row, replaced ones included, with its version and partition columns."""
-        return self.layout.read(self.spark, self.path, self.spec.stored_schema)
+        return self._unretired(self.layout.read(self.spark, self.path, self.spec.stored_schema))
+
+    def versions_beside(self, rows: DataFrame) -> DataFrame:
+        """Like ``versions``, but only the folders that the given rows would fall in are opened."""
+        return self._unretired(self.layout.beside(rows, self.path, self.spec.stored_schema))
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on key columns reach the files."""
-        return self.spec.winners(self.versions()).select(self.spec.columns.names)
+        return self._current(self.versions())
 
     def lookup(self, *values: str | None) -> DataFrame:
         """The current rows whose first key column is one of these texts, read from their folders only."""
-        found = self.layout.find(self.spark, self.path, self.spec.stored_schema, values)
-        return self.spec.winners(found).select(self.spec.columns.names)
+        return self._current(self._unretired(self.layout.find(self.spark, self.path, self.spec.stored_schema, values)))
+
+    def lookup_all(self, wanted: DataFrame) -> DataFrame:
+        """Like ``lookup``, for any number of values in a column that is named like the first of the key."""
+        return self._current(self.versions_beside(wanted).join(wanted, self.spec.key[0], "left_semi"))
+
+    def lookup_hours(self, first: datetime, last: datetime) -> DataFrame:
+        """The current rows of a range of hour buckets. Only its days are listed and only its hours are read."""
+        low, high = bucket_text(first), bucket_text(last)
+        stored = SharedPath(self.spark, self.path).names()
+        days = [name for name in stored if f"day={first.date()}" <= name <= f"day={last.date()}"]
+        rows = self._unretired(self.layout.read_folders(self.spark, self.path, self.spec.stored_schema, days))
+        return self._current(rows.where(F.concat_ws("-", "day", "hour").between(low, high)))
 
     def lookup_values(self) -> DataFrame:
         """The distinct values of the first key column. Upserts never change a key, so none is resolved."""
@@ -113,7 +142,48 @@ class KeyedTable:
         unknown = set(folder) - set(self.layout.folder_schema.names)
         if unknown:
             raise ValueError(f"{self.spec.name} is not partitioned by {', '.join(sorted(unknown))}.")
-        stored = self.versions()
-        for name, value in folder.items():
-            stored = stored.where(F.col(name) == value)
-        self.replace(self.spec.winners(stored))
+        wanted = {f"{name}={value}" for name, value in folder.items()}
+        files = [file for file in self.files() if wanted <= set(file.split("/"))]
+        self._rewrite(files, self.spec.winners(self.versions().where(self._lies_in(files))))
+
+    def files(self) -> list[str]:
+        """The files that readers read, as paths within the table's folder."""
+        stored = {"/".join(file.split("/")[-self._depth :]) for file in self.versions().inputFiles()}
+        return sorted(stored - set(self.retired_files()))
+
+    def retired_files(self) -> list[str]:
+        """The files that are no longer read and may be deleted, as paths within the table's folder."""
+        lists = [f"{self._retired}/{name}" for name in SharedPath(self.spark, self._retired).names()]
+        return [file for path in lists for file in SharedPath(self.spark, path).read_text().splitlines()]
+
+    @property
+    def _depth(self) -> int:
+        return len(self.layout.folder_schema) + 1
+
+    @property
+    def _file(self) -> str:
+        return f"substring_index(_metadata.file_path, '/', -{self._depth})"
+
+    def _lies_in(self, files: list[str]) -> Column:
+        """As SQL text, since ``isin`` makes a call to the JVM for every value."""
+        return F.expr(f"{self._file} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
+
+    def _unretired(self, stored: DataFrame) -> DataFrame:
+        """Spark applies this filter to its list of files, so retired ones are not opened."""
+        retired = self.retired_files()
+        return stored.where(~self._lies_in(retired)) if retired else stored
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self.spec.winners(versions).select(self.spec.columns.names)
+
+    def _rewrite(self, files: list[str], rows: DataFrame) -> None:
+        self.upsert(rows)
+        self._retire(files)
+
+    def _retire(self, files: list[str]) -> None:
+        """A table in this application's own scratch space has no other reader, so its files go at once."""
+        if is_scratch(self.path):
+            for file in files:
+                SharedPath(self.spark, f"{self.path}/{file}").remove_file()
+        elif files:
+            SharedPath(self.spark, f"{self._retired}/{uuid.uuid4().hex}").create_text("\n".join(files) + "\n")

@@ -1,7 +1,7 @@
 """How the rows of a Parquet table are spread over partition folders."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -39,16 +39,23 @@ class Layout(ABC):
         """The stored rows with their partition columns."""
         return spark.read.schema(combined(schema, self.folder_schema)).parquet(path)
 
-    def find(self, spark: SparkSession, path: str, schema: StructType, values: Sequence[str | None]) -> DataFrame:
-        """The stored rows whose column is one of a few texts.
-
-        Only their folders are opened. With a partition filter, Spark would first list every file of the table.
-        """
-        folders = [f"{path}/{name}" for name in self._folder_names(spark, values)]
+    def read_folders(self, spark: SparkSession, path: str, schema: StructType, names: Iterable[str]) -> DataFrame:
+        """The stored rows of some folders. With a partition filter, Spark would first list every file of the table."""
+        folders = [f"{path}/{name}" for name in names]
         reader = spark.read.schema(combined(schema, self.folder_schema)).option("basePath", path)
-        rows = reader.parquet(*[folder for folder in folders if SharedPath(spark, folder).exists()])
+        return reader.parquet(*[folder for folder in folders if SharedPath(spark, folder).exists()])
+
+    def find(self, spark: SparkSession, path: str, schema: StructType, values: Sequence[str | None]) -> DataFrame:
+        """The stored rows whose column is one of a few texts, read from their folders only."""
+        names = F.array(*[self._folder_name(F.lit(value).cast("string")) for value in values])
+        rows = self.read_folders(spark, path, schema, set(spark.sql("VALUES (1)").select(names).first()[0]))
         return rows.where(F.col(self.column).isin(list(values)))
 
+    def beside(self, rows: DataFrame, path: str, schema: StructType) -> DataFrame:
+        """The stored rows of just those folders that the given rows would fall in."""
+        names = rows.agg(F.collect_set(self._folder_name(F.col(self.column)))).first()[0]
+        return self.read_folders(rows.sparkSession, path, schema, names)
+
     def append(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> None:
         """Add the rows as new files, each sorted by ``order``."""
         self._write(rows, path, order, "append")
@@ -62,10 +69,20 @@ class Layout(ABC):
         self.replace(rows, path)
         return self.read(rows.sparkSession, path, rows.schema).select(rows.columns)
 
-    def _folder_names(self, spark: SparkSession, values: Sequence[str | None]) -> list[str]:
+    def insert(self, rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+        """Add the rows whose key their folder does not hold yet, and read the table back. Safe to repeat.
+
+        The rows are read twice, so they should be cheap or materialized.
+        """
+        SharedPath(rows.sparkSession, path).make_folder()
+        identity = F.struct(*key)
+        stored = self.beside(rows, path, rows.schema).select(identity.alias("_stored"))
+        self.append(rows.join(stored, identity == F.col("_stored"), "left_anti"), path)
+        return self.read(rows.sparkSession, path, rows.schema).select(rows.columns)
+
+    def _folder_name(self, value: Column) -> Column:
         template = "/".join(f"{name}=%s" for name in self.folder_schema.names)
-        names = [F.format_string(template, *self.folder_of(F.lit(value).cast("string")).values()) for value in values]
-        return spark.sql("VALUES (1)").select(F.array_distinct(F.array(*names))).first()[0]
+        return F.format_string(template, *self.folder_of(value).values())
 
     def _write(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName], mode: str) -> None:
         # Rebalancing gives a small folder one file and splits a hot one over many tasks.
@@ -118,3 +135,13 @@ class DayLayout(Layout):
 
     def folder_of(self, value: Column) -> dict[str, Column]:
         return {"day": utc_day(value).cast("string")}
+
+
+@dataclass(frozen=True)
+class DateLayout(Layout):
+    """``day=yyyy-MM-dd`` folders for a date, or for text that is known to start with one."""
+
+    folder_schema = record(day=TEXT)
+
+    def folder_of(self, value: Column) -> dict[str, Column]:
+        return {"day": F.substring(value.cast("string"), 1, 10)}

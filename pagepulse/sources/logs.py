@@ -7,17 +7,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pagepulse.schemas import LOG_RECORD
-from pagepulse.sources.datasets import TABLE_SCHEMAS, spread_lone_file, table_path
+from pagepulse.session import preferred_settings
+from pagepulse.sources.datasets import TABLE_SCHEMAS, table_path
 from pagepulse.sources.files import SharedPath
 
 KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that skips none.
+
+    By default Spark silently passes over a file that is a week older than the newest, as a restored backlog is.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
+
+
 @dataclass(frozen=True)
 class FileLog:
     """A log in a Parquet file or folder.
@@ -43,8 +52,14 @@ class FileLog:
             # The file source takes only folders and patterns.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return spread_lone_file(reader.parquet(path), self.path)
+        return file_stream(spark, self.files_per_batch).schema(self.schema).parquet(path)
+
+    def append(self, records: DataFrame) -> None:
+        """Append a batch of records to a log that no stream writes."""
+        if SharedPath(records.sparkSession, f"{self.path}/_spark_metadata").exists():
+            raise ValueError(f"Readers of {self.path} see only what its stream commits. Append to another folder.")
+        with preferred_settings(records.sparkSession):
+            records.select(self.schema.names).write.mode("append").parquet(self.path)
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records."""
@@ -72,6 +87,14 @@ class KafkaLog:
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
 
+    @property
+    def _destination(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
+
+    @staticmethod
+    def _as_messages(records: DataFrame) -> DataFrame:
+        return records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
     @staticmethod
     def _as_records(messages: DataFrame) -> DataFrame:
         return messages.select(
@@ -93,9 +116,11 @@ class KafkaLog:
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records. Equal keys go to one partition."""
-        messages = records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-        return messages.writeStream.format(KAFKA_FORMAT).options(**options)
+        return self._as_messages(records).writeStream.format(KAFKA_FORMAT).options(**self._destination)
+
+    def append(self, records: DataFrame) -> None:
+        """Append a batch of records."""
+        self._as_messages(records).write.save(format=KAFKA_FORMAT, mode="append", **self._destination)
 
 
 Log = FileLog | KafkaLog

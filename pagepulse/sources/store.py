@@ -14,17 +14,20 @@ from pagepulse.schemas import BUCKETED_PAGE, INT, LOG_ORDER, LOG_POSITION, LONG,
 from pagepulse.session import run_together
 from pagepulse.sources.cassandra import CassandraTable
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
+from pagepulse.sources.layouts import HourLayout
 from pagepulse.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
+Table = KeyedTable | CassandraTable
+
 _serving = partial(TableSpec, version=LOG_POSITION, descending=("created_at",), buckets=16)
 
 PAGES_BY_ID = _serving("pages_by_id", PAGE, ("page_id",))
 PAGES_BY_USER = _serving("pages_by_user", PAGE, ("user_id", "created_at", "page_id"))
 PAGES_BY_DOMAIN = _serving("pages_by_domain", PAGE, ("domain", "created_at", "page_id"))
 PAGES_BY_TIME = _serving(
-    "pages_by_time", BUCKETED_PAGE, ("date_hour", "user_id", "created_at", "page_id"), by_hour=True
+    "pages_by_time", BUCKETED_PAGE, ("date_hour", "user_id", "created_at", "page_id"), layout=HourLayout("date_hour")
 )
 SERVING_TABLES = (PAGES_BY_ID, PAGES_BY_USER, PAGES_BY_DOMAIN, PAGES_BY_TIME)
 
@@ -65,11 +68,16 @@ def versioned_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in blanked})
 
 
+def open_table(spark: SparkSession, root: str, spec: TableSpec, keyspace: str | None = None) -> Table:
+    """A table of the store: in Parquet under ``root``, or with a ``keyspace`` in Cassandra."""
+    return CassandraTable(spark, keyspace, spec) if keyspace else KeyedTable(spark, root, spec)
+
+
 @dataclass(frozen=True)
 class ServingStore:
     """Serving tables by name, and the table of the events that they reject."""
 
-    tables: dict[str, KeyedTable | CassandraTable]
+    tables: dict[str, Table]
     rejects: KeyedTable
 
     @classmethod
@@ -81,17 +89,16 @@ class ServingStore:
         keyspace: str | None = None,
     ) -> "ServingStore":
         """The store under ``root``. With a ``keyspace``, all but the rejects live in Cassandra."""
-        open_table = partial(CassandraTable, spark, keyspace) if keyspace else partial(KeyedTable, spark, root)
-        return cls({spec.name: open_table(spec) for spec in specs}, KeyedTable(spark, root, REJECTS))
+        tables = {spec.name: open_table(spark, root, spec, keyspace) for spec in specs}
+        return cls(tables, KeyedTable(spark, root, REJECTS))
 
-    def __getitem__(self, spec: TableSpec) -> KeyedTable | CassandraTable:
+    def __getitem__(self, spec: TableSpec) -> Table:
         return self.tables[spec.name]
 
     def create(self, buckets: int | None = None) -> "ServingStore":
         """Make those Parquet tables that are absent."""
         for table in self.tables.values():
-            if isinstance(table, KeyedTable):
-                table.create(buckets)
+            table.create(buckets)
         self.rejects.create()
         return self
 

@@ -1,6 +1,7 @@
 """Feeds, Kafka and Cassandra. The two connectors are replaced by stand-ins that keep rows in files."""
 
 import json
+import pickle
 import sys
 import uuid
 from functools import partial
@@ -17,14 +18,18 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from pagepulse.plans.reports.documents import top_users_document
+from pagepulse.plans.reports.hourly import ReportWindow, write_reports
+from pagepulse.plans.reports.keyed_tables import REPORT_TABLES, KeyedReportTables
+from pagepulse.plans.reports.tables import ReportTables
 from pagepulse.sources.cassandra import CONNECTOR_FORMAT, CassandraTable, create_statement
 from pagepulse.sources.feeds import CapturedFeed, open_feed
 from pagepulse.sources.logs import FileLog, KafkaLog, open_log
-from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME
+from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME, SERVING_TABLES
 from pagepulse.streaming.cleaner import published_events, start_cleaner
 from pagepulse.streaming.intake import start_intake
 from pagepulse.streaming.runner import run_streams
-from tests.support.rows import at, frame, page, raw_event, tuples
+from tests.support.rows import at, frame, log_record, page, raw_event, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,12 +43,11 @@ class FileRows(DataSourceReader, DataSourceWriter):
 
     def read(self, partition):
         for file in self.folder.iterdir():
-            yield from (tuple((self.columns | row).values()) for row in json.loads(file.read_text()))
+            yield from (tuple((self.columns | row).values()) for row in pickle.loads(file.read_bytes()))
 
     def write(self, iterator):
-        rows = [{name: value for name, value in row.asDict().items() if name != "created_at"} for row in iterator]
         self.folder.mkdir(exist_ok=True)
-        (self.folder / uuid.uuid4().hex).write_text(json.dumps(rows))
+        (self.folder / uuid.uuid4().hex).write_bytes(pickle.dumps([row.asDict() for row in iterator]))
         return WriterCommitMessage()
 
 
@@ -80,14 +84,14 @@ class EchoTopic(DataSource):
         return OneRecord(("7", json.dumps(event), 3, 40, None))
 
 
-def stand_in(format_name: str, ddl: str, usual: dict, folder_of) -> type[DataSource]:
+def stand_in(format_name: str, ddl_of, usual: dict, folder_of) -> type[DataSource]:
     class StandIn(DataSource):
         @classmethod
         def name(cls):
             return format_name
 
         def schema(self):
-            return ddl
+            return ddl_of(self.options)
 
         def reader(self, schema):
             return FileRows(folder_of(self.options), dict.fromkeys(schema.names) | usual)
@@ -132,7 +136,7 @@ def test_intake_publishes_captured_events_to_a_topic(spark, tmp_path, monkeypatc
 
     position = {"partition": 3, "offset": 40, "timestamp": at("12:00")}
     monkeypatch.setattr("pagepulse.sources.logs.KAFKA_FORMAT", "kafka_stand_in")
-    spark.dataSource.register(stand_in("kafka_stand_in", KAFKA_COLUMNS, position, topic_folder))
+    spark.dataSource.register(stand_in("kafka_stand_in", lambda _: KAFKA_COLUMNS, position, topic_folder))
     payload = json.dumps(raw_event(user_id=7))
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "capture").write_text(f"id: 1\ndata: {payload}\n\nid: 2\ndata: broken\n\n")
@@ -140,6 +144,8 @@ def test_intake_publishes_captured_events_to_a_topic(spark, tmp_path, monkeypatc
     topic = KafkaLog(str(tmp_path), "input")
     start_intake(spark, open_feed(f"sse:{tmp_path}/feed"), topic, f"{tmp_path}/progress").awaitTermination()
     assert tuples(topic.read(spark)) == [(at("12:00"), 3, 40, "7", payload)]
+    topic.append(frame(spark, [log_record(0, "recovered", key="8")], "input_log"))
+    assert tuples(topic.read(spark), "msg_key", "msg_value") == [("7", payload), ("8", "recovered")]
 
 
 @pytest.mark.parametrize("from_latest, title", [(False, "input from earliest"), (True, "input from latest")])
@@ -153,17 +159,36 @@ def test_the_cleaner_tells_the_brokers_where_to_start(spark, tmp_path, monkeypat
     assert tuples(published, "log_partition", "log_offset", "page_title") == [(3, 40, title)]
 
 
-def test_cassandra_gets_one_row_per_key_of_a_batch(spark, tmp_path):
+@pytest.fixture
+def keyspace(spark, tmp_path):
+    columns = {spec.name: spec.columns.toDDL() for spec in (*SERVING_TABLES, *REPORT_TABLES)}
+
     def table_folder(options):
         return f"{options['keyspace']}/{options['table']}"
 
-    spark.dataSource.register(stand_in(CONNECTOR_FORMAT, PAGES_BY_ID.columns.toDDL(), {}, table_folder))
-    table = CassandraTable(spark, str(tmp_path), PAGES_BY_ID)
+    spark.dataSource.register(stand_in(CONNECTOR_FORMAT, lambda options: columns[options["table"]], {}, table_folder))
+    return str(tmp_path)
+
+
+def test_cassandra_gets_one_row_per_key_of_a_batch(spark, keyspace):
+    table = CassandraTable(spark, keyspace, PAGES_BY_ID)
     rows = [page(1, page_title="New", log_offset=2), page(1, page_title="Old", log_offset=1), page(2, log_offset=3)]
     table.upsert(frame(spark, rows, PAGES_BY_ID.stored_schema))
     assert tuples(table.lookup("1"), "page_id", "page_title") == [("1", "New")]
 
 
+def test_reports_make_a_round_trip_through_cassandra(spark, keyspace, tmp_path):
+    pages = CassandraTable(spark, keyspace, PAGES_BY_TIME)
+    pages.upsert(frame(spark, [page(1, is_bot=True), page(2, "13:00"), page(3, "15:00")], PAGES_BY_TIME.stored_schema))
+    window = ReportWindow.due_at(at("16:20"))
+    keyed, plain = KeyedReportTables(spark, f"{tmp_path}/store", keyspace).create(), ReportTables(spark, f"{tmp_path}/plain")
+    for tables in (keyed, plain):
+        write_reports(pages.lookup_hours(window.start, window.end), window, tables)
+    assert (tmp_path / "top_users_stats").is_dir() and len(tuples(plain.read_all())) == 4
+    for served in (ReportTables.read_all, top_users_document):
+        assert tuples(served(keyed)) == tuples(served(plain))
+
+
 def test_cql_states_the_key_and_the_stored_order():
     assert create_statement("site", PAGES_BY_ID).endswith("created_at timestamp, PRIMARY KEY (page_id));")
     assert create_statement("site", PAGES_BY_TIME).endswith(

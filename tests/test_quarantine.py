@@ -6,7 +6,7 @@ from pagepulse.plans.quality.rejects import clean_rejects, feed_rejects, store_r
 from pagepulse.sources.datasets import read_table
 from pagepulse.streaming.cleaner import processed_records
 from pagepulse.streaming.intake import admitted_records
-from tests.support.rows import tuples
+from tests.support.rows import feed_message, log_record, tuples, write_data_folder
 
 POSITION = ("log_partition", "log_offset")
 
@@ -31,3 +31,14 @@ def test_quarantined_records_keep_their_text(spark, odd_dir, tmp_path, job, log_
     stored = tuples(spark.read.parquet(f"{tmp_path}/quarantine/{job.__name__}"), *POSITION, "msg_value")
     assert len(stored) == returned.count() > 0
     assert set(stored) <= set(tuples(read_table(spark, odd_dir, log_name), *POSITION, "msg_value"))
+
+
+@pytest.mark.parametrize(
+    "job, position", [(feed_rejects, "message_id"), (clean_rejects, "log_offset"), (store_rejects, "log_offset")]
+)
+def test_two_runs_on_one_day_keep_both_sets(spark, tmp_path, job, position):
+    for offset in (1, 2):
+        records, messages = [log_record(offset, "broken")], [feed_message(offset, "broken")]
+        tables = {"feed_messages": messages, "input_log": records, "processed_log": records}
+        quarantined = job(spark, write_data_folder(tmp_path / str(offset), **tables), f"{tmp_path}/work")
+    assert set(tuples(quarantined, position)) == {(1,), (2,)}

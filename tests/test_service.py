@@ -3,11 +3,11 @@
 import pytest
 
 from pagepulse.plans.reports.tables import ReportTables
-from pagepulse.plans.serving.lookups import count_pages_of_domain, find_page, list_pages_of_user
+from pagepulse.plans.serving.lookups import count_pages_of_domain, find_page, list_pages_of_user, pages_of_users
 from pagepulse.plans.serving.service import QueryService
 from pagepulse.sources.events import clean_events
-from pagepulse.sources.store import ServingStore
-from tests.support.rows import at, clean_event, dicts, frame, log_record, page, tuples
+from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME, ServingStore
+from tests.support.rows import at, clean_event, dicts, frame, log_record, page, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,24 @@ def test_a_range_includes_both_ends(service, from_hour, to_hour, expected):
     assert tuples(service.time_range(from_hour, to_hour), "user_id", "user_name", "page_count") == expected
 
 
+def test_a_range_of_any_length_lists_only_its_days_and_prunes_their_hours(spark, tmp_path):
+    store = ServingStore.open(spark, str(tmp_path)).create()
+    pages = [page(day, f"2024-12-{day} 10:00") for day in (10, 11, 25, 26)]
+    store[PAGES_BY_TIME].upsert(frame(spark, pages, PAGES_BY_TIME.stored_schema))
+    counts = QueryService(store, ReportTables(spark, str(tmp_path))).time_range("1999-01-01-00", "2024-12-25-09")
+    assert len(counts.inputFiles()) == 3 and "PartitionFilters: [(concat_ws" in plan_of(counts)
+    assert tuples(counts, "page_count") == [(2,)]
+
+
+def test_the_pages_of_many_users_are_listed_from_one_scan(spark, sample_dir):
+    assert not any("pages_by_time" in file for file in pages_of_users(spark, sample_dir).inputFiles())
+
+
+def test_many_lookups_open_only_the_buckets_of_their_keys(spark, service):
+    found = service.store[PAGES_BY_ID].lookup_all(frame(spark, [("9",), ("9",)], "page_id string"))
+    assert page_ids(found) == ["9"] and len(found.inputFiles()) == 1 < len(service.store[PAGES_BY_ID].files())
+
+
 @pytest.mark.parametrize("hour", [None, "", "2024-12-01", "2024-12-01-24", "2024-11-31-00", "2024-12-01-10 "])
 def test_a_malformed_hour_is_refused(service, hour):
     with pytest.raises(ValueError):

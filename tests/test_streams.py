@@ -2,6 +2,8 @@
 
 import hashlib
 import json
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -44,6 +46,8 @@ def test_intake_tells_json_null_from_absence(spark):
         ({"meta": {"domain": "d"}, "performer": {}}, None),
         ({"meta": {"domain": "d"}, "performer": None}, "bad_performer"),
         ({"meta": {"domain": "d"}, "performer": ["Name"]}, "bad_performer"),
+        ('{"meta": {"domain": {"a": 1, "a": 2}}}', None),
+        ({"meta": '{"domain": "d"}'}, "no_domain"),
         ({"meta": {"Domain": "d"}}, "no_domain"),
         ({"meta": ["domain"]}, "no_domain"),
         ('[{"meta": {"domain": "d"}}]', "not_object"),
@@ -54,7 +58,8 @@ def test_intake_tells_json_null_from_absence(spark):
 
 def test_the_key_is_the_first_value_that_is_not_empty(spark):
     keyless = {"meta": {"domain": "d", "id": ""}, "page_id": []}
-    payloads = [raw_event(*ids) for ids in [(5, 7), (5, "0"), (5, 0), (0.0, False), (5, 2**70)]] + [keyless]
+    payloads = [raw_event(*ids) for ids in [(5, 7), (5, "0"), (5, 0), (0.0, False), (5, 2**70), (5, 10**44 + 1), (5, "[]")]]
+    payloads.append(keyless)
     *keyed, fallback = tuples(admitted_records(feed_of(spark, payloads)), "log_offset", "key_source", "msg_key")
     assert keyed == [
         (0, "user_id", "7"),
@@ -62,6 +67,8 @@ def test_the_key_is_the_first_value_that_is_not_empty(spark):
         (2, "page_id", "5"),
         (3, "event_id", "event-0.0"),
         (4, "user_id", str(2**70)),
+        (5, "user_id", str(10**44 + 1)),
+        (6, "user_id", "[]"),
     ]
     assert fallback[1] == "fallback" and fallback[2]
 
@@ -102,6 +109,17 @@ def test_the_cleaner_starts_at_the_end_once_and_then_resumes(spark, tmp_path):
     assert run_after() == [3, 4, 5]
 
 
+def test_a_restored_file_with_an_old_modification_time_is_published(spark, tmp_path):
+    input_log, processed_log = FileLog(f"{tmp_path}/input"), FileLog(f"{tmp_path}/processed")
+    for offset, days_old in [(1, 0), (2, 8), (3, 0)]:
+        known = set(tmp_path.glob("input/*"))
+        append(input_log, [log_record(offset, raw_event())])
+        [arrived] = set(tmp_path.glob("input/*")) - known
+        os.utime(arrived, 2 * (time.time() - days_old * 86_400,))
+        start_cleaner(spark, input_log, processed_log, f"{tmp_path}/progress").awaitTermination()
+    assert tuples(processed_log.read(spark), "log_offset") == [(1,), (2,), (3,)]
+
+
 def test_the_writer_recovers_from_a_failure_between_two_tables(spark, tmp_path, odd_dir, outage):
     records, log = odd_tables()["processed_log"], FileLog(f"{tmp_path}/processed", files_per_batch=1)
     append(append(log, records[1::2]), records[::2])

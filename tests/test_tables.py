@@ -8,12 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagepulse.session import preferred_settings
-from pagepulse.sources.datasets import read_spread, table_path
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.store import PAGES_BY_ID, PAGES_BY_TIME, ServingStore
-from pagepulse.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support.rows import at, clean_event, frame, log_record, page, plan_of, tuples
+from pagepulse.sources.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_folder
+from tests.support.rows import at, clean_event, frame, log_record, page, tuples
 
 
 def upsert(table: KeyedTable, offset: int, *pages: dict) -> None:
@@ -34,11 +33,60 @@ def test_compaction_drops_replaced_rows_and_a_replay_does_not_bring_them_back(sp
         upsert(table, offset, *[page(number, page_title=f"Version {offset}") for number in range(10)])
     before = tuples(table.read())
     table.compact()
-    assert (table.versions().count(), len(table.versions().inputFiles())) == (10, 2)
+    assert (table.versions().count(), len(table.files())) == (10, 2)
     upsert(table, 0, page(1, page_title="Version 0"))
     assert tuples(table.read()) == before
 
 
+def test_a_callers_files_are_only_retired_and_may_then_be_deleted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_ID).create(buckets=2)
+    upsert(table, 0, *map(page, range(10)))
+    originals, before = set(tmp_path.rglob("*.parquet")), tuples(table.read())
+    table.compact()
+    assert {Path(table.path, file) for file in table.retired_files()} == originals
+    opened_before_deletion = table.read()
+    for file in originals:
+        file.unlink()
+    assert tuples(opened_before_deletion) == tuples(table.read()) == before
+
+
+def test_compaction_in_scratch_space_frees_its_files_at_once(spark):
+    table = KeyedTable(spark, scratch_folder(spark), PAGES_BY_ID).create(buckets=1)
+    for offset in range(3):
+        upsert(table, offset, page(1))
+    table.compact()
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 1
+    assert tuples(table.versions(), "log_offset") == [(2,)]
+
+
+@pytest.mark.parametrize("step", ["upsert", "_retire"])
+def test_a_failure_inside_compaction_changes_no_row(spark, tmp_path, monkeypatch, step):
+    def crash(*_):
+        raise ConnectionError("application lost")
+
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_ID).create(buckets=2)
+    for offset in range(2):
+        upsert(table, offset, *[page(number, page_title=f"Version {offset}") for number in range(6)])
+    before = tuples(table.read())
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(KeyedTable, step, crash)
+        table.compact()
+    assert tuples(table.read()) == before
+    table.compact()
+    assert (tuples(table.read()), table.versions().count()) == (before, 6)
+
+
+def test_removing_a_key_takes_all_its_versions_and_leaves_other_files_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_ID).create(buckets=1)
+    upsert(table, 0, page(3))
+    untouched = table.files()
+    upsert(table, 1, page(1), page(2))
+    upsert(table, 2, page(1))
+    table.remove(frame(spark, [("1",), ("9",)], "page_id string"))
+    assert tuples(table.versions(), "page_id", "log_offset") == [("2", 1), ("3", 0)]
+    assert table.lookup("1").isEmpty() and set(untouched) < set(table.files())
+
+
 def test_compaction_can_be_limited_to_some_folders(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAGES_BY_TIME).create()
     for offset in range(2):
@@ -96,15 +144,6 @@ def test_each_table_rejects_only_what_it_cannot_key(spark, tmp_path, caplog):
     assert all(text.startswith('{"page_id"') for (text,) in tuples(store.rejects.read(), "msg_value"))
 
 
-def test_only_a_file_with_too_few_row_groups_is_shuffled_for_parsing(spark, large_sample_dir, tmp_path):
-    records = pq.read_table(table_path(large_sample_dir, "input_log"))
-    pq.write_table(records, table_path(tmp_path, "input_log"), row_group_size=100)
-    pq.write_table(records, table_path(tmp_path, "processed_log"), row_group_size=len(records))
-    assert "Exchange" not in plan_of(read_spread(spark, str(tmp_path), "input_log"))
-    is_shuffled = "Exchange" in plan_of(read_spread(spark, str(tmp_path), "processed_log"))
-    assert is_shuffled == (spark.sparkContext.defaultParallelism > 2)
-
-
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING)).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
