@@ -10,17 +10,21 @@ from pagepulse.plans.reports.hourly import TOP_USERS
 from pagepulse.schemas import DATE, INT, LOG_ORDER, LOG_POSITION, LONG, TEXT, TIME, combined, record
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable
+from pagepulse.sources.layouts import DateLayout
 from pagepulse.sources.logs import table_log
 from pagepulse.sources.store import PAGES_BY_USER
 from pagepulse.sources.workspace import work_folder
 from pagepulse.streaming.live.state import sightings
-from pagepulse.streaming.live.view import Batch, LiveView, least_of, view_table
+from pagepulse.streaming.live.view import Batch, LiveView, view_table
 
 USER_DAY = ("activity_date", "user_id")
+BY_DAY = DateLayout("activity_date")
 
 # The greatest of these among a user's records of a day gives the name on that day's board.
 _NAMING = combined(record(created_at=TIME), LOG_POSITION, record(user_name=TEXT))
-USER_DAYS = view_table("live_user_days", record(activity_date=DATE, user_id=TEXT, pages=LONG, naming=_NAMING), USER_DAY)
+USER_DAYS = view_table(
+    "live_user_days", record(activity_date=DATE, user_id=TEXT, pages=LONG, naming=_NAMING), USER_DAY, BY_DAY
+)
 
 
 class TopUsersBoard(LiveView):
@@ -33,6 +37,7 @@ class TopUsersBoard(LiveView):
         "live_top_users",
         record(activity_date=DATE, place=INT, user_id=TEXT, user_name=TEXT, pages=LONG),
         ("activity_date", "place"),
+        BY_DAY,
     )
 
     def __init__(self, spark: SparkSession, root: str, places: int = TOP_USERS):
@@ -51,13 +56,12 @@ class TopUsersBoard(LiveView):
     def update(self, changes: DataFrame, batch: Batch) -> None:
         changed_days = changes.groupBy(utc_day("created_at").alias("activity_date"), "user_id")
         news = batch.stage(changed_days.agg(F.count_if("is_new").alias("pages"), F.max("naming").alias("naming")))
-        recent = F.col("activity_date") >= least_of(news, "activity_date")
-        user_days = news.unionByName(batch.known(self.user_days, news, USER_DAY, recent)).groupBy(*USER_DAY)
+        user_days = news.unionByName(batch.known(self.user_days, news, USER_DAY)).groupBy(*USER_DAY)
         totals = user_days.agg(F.sum("pages").alias("pages"), F.max("naming").alias("naming"))
         batch.save(self.user_days, totals)
 
         # Counts only grow, so the new board comes from the old one and the users who just changed.
-        board = batch.known(self.table, news.select("activity_date").distinct(), ["activity_date"], recent)
+        board = batch.known(self.table, news.select("activity_date").distinct(), ["activity_date"])
         unchanged = board.drop("place").join(news, list(USER_DAY), "left_anti")
         contenders = stacked([totals.select(*USER_DAY, "naming.user_name", "pages"), unchanged])
         batch.save(self.table, top_per_group(contenders, ["activity_date"], [F.desc("pages"), "user_id"], self.places))

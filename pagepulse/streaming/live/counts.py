@@ -8,17 +8,23 @@ from pagepulse.plans.reports.hourly import WINDOW_HOURS
 from pagepulse.schemas import LONG, TEXT, TIME, record
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable
+from pagepulse.sources.layouts import DateLayout, DayLayout
 from pagepulse.sources.logs import table_log
 from pagepulse.sources.store import PAGES_BY_DOMAIN
 from pagepulse.sources.workspace import work_folder
 from pagepulse.streaming.live.state import distinct_once
-from pagepulse.streaming.live.view import Batch, LiveView, least_of, view_table
+from pagepulse.streaming.live.view import Batch, LiveView, view_table
 
 
 class DomainHourCounts(LiveView):
     """Distinct creations per UTC hour of creation and domain."""
 
-    spec = view_table("live_domain_hours", record(hour_start=TIME, domain=TEXT, pages=LONG), ("hour_start", "domain"))
+    spec = view_table(
+        "live_domain_hours",
+        record(hour_start=TIME, domain=TEXT, pages=LONG),
+        ("hour_start", "domain"),
+        DayLayout("hour_start"),
+    )
 
     def changes(self, records: DataFrame) -> DataFrame:
         return distinct_once(clean_events(records), PAGES_BY_DOMAIN.key)
@@ -34,6 +40,7 @@ class BotWindows(LiveView):
         "live_bot_windows",
         record(time_start=TEXT, time_end=TEXT, domain=TEXT, created_by_bots=LONG),
         ("time_start", "time_end", "domain"),
+        DateLayout("time_start"),
     )
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -51,9 +58,9 @@ def _per_hour_and_domain(creations: DataFrame) -> DataFrame:
 
 
 def _add_counts(table: KeyedTable, counts: DataFrame, batch: Batch) -> None:
-    """Add a batch's counts to those of a table whose key starts with a time."""
+    """Add a batch's counts to those of a table."""
     key, news = table.spec.key, batch.stage(counts)
-    known = batch.known(table, news, key, recent=F.col(key[0]) >= least_of(news, key[0]))
+    known = batch.known(table, news, key)
     totals = [F.sum(name).alias(name) for name in table.spec.value_names]
     batch.save(table, news.unionByName(known).groupBy(*key).agg(*totals))
 

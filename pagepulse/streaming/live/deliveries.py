@@ -1,26 +1,25 @@
 """The raw stream without its redeliveries."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.times import DAY, shifted
 from pagepulse.schemas import LOG_ORDER, LOG_POSITION, TEXT, record
 from pagepulse.sources.events import raw_events
-from pagepulse.sources.keyed_table import TableSpec
+from pagepulse.sources.keyed_table import KeyedTable, TableSpec
+from pagepulse.sources.layouts import DayLayout
 from pagepulse.sources.logs import table_log
 from pagepulse.sources.workspace import work_folder
-from pagepulse.streaming.live.view import Batch, LiveView, least_of
+from pagepulse.streaming.live.view import Batch, LiveView
+
+SEEN_EVENTS = TableSpec("seen_events", record(identity=TEXT), ("identity",), LOG_POSITION, buckets=16, first_wins=True)
 
 
 class FirstDeliveries(LiveView):
     """The earliest record of each event id in the input log, with its original key and value.
 
-    The table itself remembers what has been seen, since streaming state would be a second copy of
-    the whole log. Each batch is reduced to its first deliveries and checked against those of the
-    ``lookback`` before it, so redeliveries are not written. One that comes later still is written
-    but never read, because the earliest row of a key wins, and compaction removes it.
+    Each batch is reduced to its first deliveries and checked against all ids ever seen, so no redelivery is
+    written. Those ids have a narrow table of their own, sorted within hash buckets. Should a log be read out of
+    order, the earlier record is written too, and it is the one that readers get.
 
     A record without an event id cannot be recognised again, so it stands for itself.
     """
@@ -30,12 +29,17 @@ class FirstDeliveries(LiveView):
         record(identity=TEXT, event_id=TEXT, page_title=TEXT, msg_key=TEXT, msg_value=TEXT),
         key=("identity",),
         version=LOG_POSITION,
+        layout=DayLayout("logged_at"),
         first_wins=True,
     )
 
-    def __init__(self, spark: SparkSession, root: str, lookback: timedelta = DAY):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.lookback = lookback
+        self.seen = KeyedTable(spark, root, SEEN_EVENTS)
+
+    @property
+    def tables(self) -> list[KeyedTable]:
+        return [self.table, self.seen]
 
     def changes(self, records: DataFrame) -> DataFrame:
         events = raw_events(records).withColumn("event_id", F.nullif("event_id", F.lit("")))
@@ -44,21 +48,22 @@ class FirstDeliveries(LiveView):
         return events.withColumn("identity", identity).select(self.spec.stored_schema.names)
 
     def update(self, changes: DataFrame, batch: Batch) -> None:
-        firsts = self.spec.winners(changes)
-        self.table.upsert(self._unseen(batch.stage(firsts)) if batch.number else firsts)
+        firsts = batch.stage(self.spec.winners(changes))
+        position = F.struct(*LOG_ORDER)
+        seen = self.seen.versions_beside(firsts).select(F.col("identity").alias("seen"), position.alias("seen_at"))
+        # Narrowing the seen ids first lets Spark broadcast a small batch instead of shuffling them all.
+        seen = seen.join(firsts.select(F.col("identity").alias("seen")), "seen", "left_semi")
+        unseen = firsts.join(seen, (F.col("identity") == F.col("seen")) & (F.col("seen_at") <= position), "left_anti")
+        # In this order, a failure in between makes the next start write the records again rather than lose them.
+        self.table.upsert(unseen)
+        self.seen.upsert(unseen)
 
     def read(self) -> DataFrame:
         return self.spec.winners(self.table.versions()).drop("identity")
 
     def compact(self) -> None:
-        self.table.compact()
-
-    def _unseen(self, firsts: DataFrame) -> DataFrame:
-        """Those records whose event the table's recent rows do not have at that position or before."""
-        recent = F.col("logged_at") >= least_of(firsts, shifted("logged_at", -self.lookback))
-        position = F.struct(*LOG_ORDER)
-        seen = self.table.versions().where(recent).select(F.col("identity").alias("seen"), position.alias("seen_at"))
-        return firsts.join(seen, (F.col("identity") == F.col("seen")) & (F.col("seen_at") <= position), "left_anti")
+        for table in self.tables:
+            table.compact()
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.times import MINUTE, micros, newest_first, shifted
 from pagepulse.operators.ordered import Ordering
-from pagepulse.schemas import FLAG, INT, LOG_ORDER, LOG_POSITION, LONG, TEXT, TIME, combined, record
+from pagepulse.schemas import FLAG, LOG_ORDER, LOG_POSITION, LONG, TEXT, TIME, combined, record
 from pagepulse.sources.events import EVENT_IDENTITY, clean_events, expected_clean_events
 from pagepulse.sources.keyed_table import KeyedTable
+from pagepulse.sources.layouts import DayLayout
 from pagepulse.sources.logs import table_log
 from pagepulse.sources.workspace import work_folder
-from pagepulse.streaming.live.view import Batch, LiveView, greatest_of, least_of, view_table
+from pagepulse.streaming.live.view import Batch, LiveView, view_table
 
 DEADLINE = 15 * MINUTE
+BY_DAY = DayLayout("logged_at")
 
 SIGHTINGS = view_table(
     "live_sightings",
     combined(LOG_POSITION, record(is_raw=FLAG, domain=TEXT, page_id=TEXT, user_id=TEXT, created_at=TIME)),
     (*LOG_ORDER, "is_raw"),
+    BY_DAY,
 )
 
 
@@ -31,8 +34,9 @@ class CleanLatency(LiveView):
 
     spec = view_table(
         "live_clean_latency",
-        record(log_partition=INT, log_offset=LONG, status=TEXT, delay_us=LONG),
-        ("log_offset", "log_partition"),
+        combined(LOG_POSITION, record(status=TEXT, delay_us=LONG)),
+        LOG_ORDER,
+        BY_DAY,
     )
 
     def __init__(self, spark: SparkSession, root: str):
@@ -52,10 +56,11 @@ class CleanLatency(LiveView):
     def update(self, changes: DataFrame, batch: Batch) -> None:
         news = batch.stage(changes)
         batch.save(self.sightings, news)
-        in_reach = F.col("logged_at").between(
-            least_of(news, shifted("logged_at", -DEADLINE)), greatest_of(news, shifted("logged_at", DEADLINE))
-        )
-        earlier = batch.earlier_versions(self.sightings).where(in_reach).select(news.columns)
+        ends = F.array(shifted("logged_at", -DEADLINE), shifted("logged_at", DEADLINE))
+        reach = news.select(F.explode(ends).alias("logged_at"))
+        first, last = (reach.agg(end("logged_at")).scalar() for end in (F.min, F.max))
+        nearby = batch.earlier_versions(self.sightings, reach).where(F.col("logged_at").between(first, last))
+        earlier = nearby.join(news, list(EVENT_IDENTITY), "left_semi").select(news.columns)
         sightings = news.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
         batch.save(self.table, _changed_outcomes(sightings))
 
@@ -69,8 +74,7 @@ def _changed_outcomes(sightings: DataFrame) -> DataFrame:
     delay = newest_first("logged_at") - F.col("next_clean.age")
     is_delivered = delay <= micros(DEADLINE)
     return raw.where(F.col("is_new") | (is_delivered & F.col("next_clean.is_new"))).select(
-        "log_partition",
-        "log_offset",
+        *LOG_ORDER,
         F.when(is_delivered, "delivered").otherwise("overdue").alias("status"),
         F.when(is_delivered, delay).alias("delay_us"),
     )
@@ -82,4 +86,4 @@ def stream_clean_latency(spark: SparkSession, data_dir: str, work_dir: str | Non
     A record is ``delivered`` if its event reached the processed log within 15 minutes, and else ``overdue``.
     """
     view = CleanLatency(spark, work_folder(spark, work_dir))
-    return view.catch_up(table_log(data_dir, "input_log"), table_log(data_dir, "processed_log"))
+    return view.catch_up(table_log(data_dir, "input_log"), table_log(data_dir, "processed_log")).drop("logged_at")

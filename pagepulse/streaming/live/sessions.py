@@ -1,16 +1,17 @@
 """Working sessions of each creator, which late events extend and join."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pagepulse.functions.times import MINUTE, period_number, shifted
+from pagepulse.functions.times import MINUTE, period_number, shifted, utc_day
 from pagepulse.schemas import LONG, TEXT, TIME, record
 from pagepulse.sources.events import clean_events
+from pagepulse.sources.layouts import DayLayout
 from pagepulse.sources.logs import table_log
 from pagepulse.sources.store import PAGES_BY_USER
 from pagepulse.sources.workspace import work_folder
 from pagepulse.streaming.live.state import distinct_once
-from pagepulse.streaming.live.view import Batch, LiveView, least_of, view_table
+from pagepulse.streaming.live.view import Batch, LiveView, view_table
 
 SESSION_GAP = 30 * MINUTE
 
@@ -20,12 +21,16 @@ class UserSessions(LiveView):
 
     Creations within one clock period of that length always share a session, so a batch is first
     reduced to one piece per user and period. The busiest user then has 48 pieces a day.
+
+    A session that runs past midnight UTC is stored as one part per day and joined up when it is read. A batch
+    therefore touches only the days of its own events, even for a bot that never pauses.
     """
 
     spec = view_table(
         "live_sessions",
         record(user_id=TEXT, session_start=TIME, session_end=TIME, pages=LONG),
         ("user_id", "session_start"),
+        DayLayout("session_start"),
     )
 
     def changes(self, records: DataFrame) -> DataFrame:
@@ -38,22 +43,32 @@ class UserSessions(LiveView):
             F.count("*").alias("pages"),
         )
         news = batch.stage(pieces.select(self.spec.columns.names))
-        recent = F.col("session_end") >= least_of(news, shifted("session_start", -SESSION_GAP))
-        batch.save(self.table, _joined_up(news, batch.known(self.table, news, ["user_id"], recent).where("pages > 0")))
+        batch.save(self.table, _joined_up(news, batch.known(self.table, news, ["user_id"]).where("pages > 0")))
 
     def read(self) -> DataFrame:
-        return self.table.read().where("pages > 0")
+        in_time = Window.partitionBy("user_id").orderBy("session_start")
+        sessions = _numbered(self.table.read().where("pages > 0"), in_time).groupBy("user_id", "session")
+        return sessions.agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("pages").alias("pages"),
+        ).drop("session")
 
 
-def _joined_up(pieces: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The sessions that new pieces start or change, and with 0 pages the stored ones that they absorb."""
-    spans = pieces.withColumn("is_new", F.lit(True)).unionByName(sessions.withColumn("is_new", F.lit(False)))
-    in_time = Window.partitionBy("user_id").orderBy("session_start", "is_new")
+def _numbered(spans: DataFrame, in_time: WindowSpec) -> DataFrame:
+    """Add whether each span ``opens`` a session, and the number of its ``session``."""
     reach = shifted(F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), SESSION_GAP)
     spans = spans.withColumn("opens", F.coalesce(F.col("session_start") > reach, F.lit(True)))
-    spans = spans.withColumn("session", F.sum(F.col("opens").cast("int")).over(in_time))
+    return spans.withColumn("session", F.sum(F.col("opens").cast("int")).over(in_time))
+
+
+def _joined_up(pieces: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Within each day, the sessions that new pieces start or change, and with 0 pages those that they absorb."""
+    spans = pieces.withColumn("is_new", F.lit(True)).unionByName(sessions.withColumn("is_new", F.lit(False)))
+    in_time = Window.partitionBy("user_id", "date").orderBy("session_start", "is_new")
+    spans = _numbered(spans.withColumn("date", utc_day("session_start")), in_time)
 
-    session = Window.partitionBy("user_id", "session")
+    session = Window.partitionBy("user_id", "date", "session")
     merged = spans.withColumns(
         {
             "session_end": F.max("session_end").over(session),

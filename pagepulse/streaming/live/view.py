@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 from pagepulse.operators.ranking import greatest_per_key
 from pagepulse.schemas import LONG, record
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
+from pagepulse.sources.layouts import Layout
 from pagepulse.sources.logs import Log
 from pagepulse.sources.workspace import Staging
 from pagepulse.streaming.runner import start_query
 
 
-def view_table(name: str, columns: StructType, key: tuple[str, ...]) -> TableSpec:
+def view_table(name: str, columns: StructType, key: tuple[str, ...], layout: Layout | None = None) -> TableSpec:
     """The definition of a table in which the later batch wins."""
-    return TableSpec(name, columns, key, version=record(batch_id=LONG))
+    return TableSpec(name, columns, key, version=record(batch_id=LONG), layout=layout)
 
 
 @dataclass(frozen=True)
@@ -42,18 +43,16 @@ class Batch:
         """
         return self.staging.hold(news)
 
-    def earlier_versions(self, table: KeyedTable) -> DataFrame:
-        """All that earlier batches wrote, replaced rows included."""
-        versions = table.versions()
-        return versions.where(F.col("batch_id") < self.number) if self.number else versions.limit(0)
+    def earlier_versions(self, table: KeyedTable, news: DataFrame) -> DataFrame:
+        """What earlier batches wrote to the folders that ``news`` fall in, replaced rows included.
 
-    def known(self, table: KeyedTable, news: DataFrame, on: Sequence[str], recent: Column) -> DataFrame:
-        """The current rows that match one of ``news``.
-
-        ``recent`` is a time filter that all matches pass. It lets Spark skip old files, so a batch
-        reads as far back as its latest-coming event and no further.
+        No other folder is listed or opened, so a batch costs the same however long the view has run.
         """
-        matches = self.earlier_versions(table).where(recent).join(news.select(*on), list(on), "left_semi")
+        return table.versions_beside(news).where(F.col("batch_id") < self.number)
+
+    def known(self, table: KeyedTable, news: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows of those folders that match one of ``news``."""
+        matches = self.earlier_versions(table, news).join(news.select(*on), list(on), "left_semi")
         return table.spec.winners(matches).select(table.spec.columns.names)
 
     def save(self, table: KeyedTable, rows: DataFrame) -> None:
@@ -61,16 +60,6 @@ class Batch:
         table.upsert(rows.withColumn("batch_id", F.lit(self.number).cast("long")))
 
 
-def least_of(rows: DataFrame, value: Column | str) -> Column:
-    """The least value in the rows, as a scalar subquery that Spark pushes into file scans."""
-    return rows.agg(F.min(value)).scalar()
-
-
-def greatest_of(rows: DataFrame, value: Column | str) -> Column:
-    """The greatest value in the rows, as a scalar subquery that Spark pushes into file scans."""
-    return rows.agg(F.max(value)).scalar()
-
-
 class LiveView(ABC):
     """A keyed table under ``root`` and the stream that maintains it."""
 
@@ -94,10 +83,10 @@ class LiveView(ABC):
     def update(self, changes: DataFrame, batch: Batch) -> None:
         """Apply one batch's changes to the tables. They may be read only once, or else staged."""
 
-    def create(self) -> "LiveView":
-        """Make those of the view's tables that are absent."""
+    def create(self, buckets: int | None = None) -> "LiveView":
+        """Make those of the view's tables that are absent, the hashed ones with this many buckets."""
         for table in self.tables:
-            table.create()
+            table.create(buckets)
         return self
 
     def start(self, *logs: Log, follow: bool = False) -> StreamingQuery:

@@ -1,6 +1,5 @@
 """Live views give the same tables however their logs are cut, ordered, interrupted and compacted."""
 
-from datetime import timedelta
 from random import Random
 
 import pytest
@@ -87,12 +86,43 @@ def test_an_overtaken_user_leaves_the_board(spark, tmp_path):
     assert tuples(board, "user_id", "pages") == [("2", 3)]
 
 
-def test_a_redelivery_is_never_served_and_is_not_even_written_within_the_lookback(spark, tmp_path):
-    log, view = FileLog(f"{tmp_path}/log"), FirstDeliveries(spark, str(tmp_path), lookback=timedelta(hours=1))
+def test_a_session_runs_across_midnight_in_any_order_of_arrival(spark, tmp_path):
+    log, view = FileLog(f"{tmp_path}/log"), UserSessions(spark, str(tmp_path))
+    assert view.catch_up(append(log, creations((7, "23:20"), (7, "2024-12-02 00:20")))).count() == 2
+    assert tuples(view.catch_up(append(log, creations((7, "23:50"))))) == [("7", at("23:20"), at("2024-12-02 00:20"), 3)]
+
+
+def test_a_redelivery_is_not_written_however_late_it_comes(spark, tmp_path):
+    log, view = FileLog(f"{tmp_path}/log"), FirstDeliveries(spark, str(tmp_path))
     first = log_record(1, raw_event(), "10:00")
-    for record in [first, log_record(2, raw_event(), "10:59"), log_record(3, raw_event(title="Resent"), "20:00")]:
+    for record in [first, log_record(2, raw_event(), "10:59"), log_record(3, raw_event(title="Resent"), "2024-12-09")]:
         kept = view.catch_up(append(log, [record]))
         assert tuples(kept, "log_offset", "msg_key", "msg_value") == [(1, first["msg_key"], first["msg_value"])]
-    assert tuples(view.table.versions(), "log_offset") == [(1,), (3,)]
-    view.compact()
-    assert tuples(view.table.versions(), "log_offset") == [(1,)]
+    assert tuples(view.table.versions(), "log_offset") == tuples(view.seen.versions(), "log_offset") == [(1,)]
+
+
+@pytest.mark.parametrize("name", [name for name in VIEWS if name != "stream_new_creators"])
+def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, name):
+    view_type, log_names = VIEWS[name]
+    view, logs = view_type(spark, f"{tmp_path}/view"), [FileLog(f"{tmp_path}/{log_name}") for log_name in log_names]
+
+    def arrive(page_id: int, *days: int) -> None:
+        times = {10 * page_id + day: f"2024-12-0{day}T12:00:00Z" for day in days}.items()
+        records = {
+            "input_log": [log_record(n, raw_event(n, dt=time), time) for n, time in times],
+            "processed_log": [log_record(n, clean_event(n, created_at=time, is_bot=True), time) for n, time in times],
+        }
+        for log, log_name in zip(logs, log_names):
+            append(log, records[log_name])
+        view.start(*logs).awaitTermination()
+
+    arrive(1, 1, 2, 3)
+    arrive(2, 3, 4, 5)
+    # The files of the days in between are made unreadable on purpose, so a batch that opened one would fail.
+    between = {file: file.read_bytes() for file in tmp_path.glob("view/*/day=2024-12-0[234]/*.parquet")}
+    for file in between:
+        file.write_bytes(b"not Parquet")
+    arrive(3, 1, 5)
+    for file, content in between.items():
+        file.write_bytes(content)
+    assert between and not view.read().isEmpty()
