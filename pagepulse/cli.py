@@ -7,22 +7,26 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pagepulse.functions.times import as_utc
 from pagepulse.jobs import JOBS
+from pagepulse.plans.maintenance.archive import archive_rows
 from pagepulse.plans.quality.log_health import first_records
 from pagepulse.plans.reports.hourly import WINDOW_HOURS, ReportWindow, write_reports
+from pagepulse.plans.reports.keyed_tables import REPORT_TABLES, KeyedReportTables
 from pagepulse.plans.reports.tables import ReportTables
 from pagepulse.plans.serving.service import QueryService
+from pagepulse.schemas import LOG_ORDER
 from pagepulse.session import open_session, preferred_settings
 from pagepulse.sources.cassandra import create_statement
 from pagepulse.sources.feeds import open_feed
+from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.logs import open_log
 from pagepulse.sources.store import PAGES_BY_TIME, PAGES_BY_USER, SERVING_TABLES, ServingStore
 from pagepulse.streaming.chain import Deployment
 from pagepulse.streaming.cleaner import Console, start_cleaner
-from pagepulse.streaming.intake import start_intake
+from pagepulse.streaming.intake import FEED_ORDER, start_intake
 from pagepulse.streaming.live.board import TopUsersBoard
 from pagepulse.streaming.live.counts import BotWindows, DomainHourCounts
 from pagepulse.streaming.live.deliveries import FirstDeliveries
@@ -33,6 +37,7 @@ from pagepulse.streaming.runner import run_streams
 from pagepulse.streaming.writer import start_writer
 
 _LOG = {"type": open_log, "metavar": "LOG", "help": "a Parquet folder, or kafka://host:port/topic"}
+ORDERS = {"log": LOG_ORDER, "feed": FEED_ORDER}
 
 OPTIONS = {
     "--feed": {"type": open_feed, "help": "a Parquet folder, or sse:FOLDER for captured server-sent events"},
@@ -46,9 +51,16 @@ OPTIONS = {
     "--compact": {"action": "store_true", "help": "drop the view's replaced rows before the stream resumes"},
     "--root": {"help": "the folder for all tables, logs and saved progress"},
     "--store": {"help": "the folder of the serving tables"},
-    "--keyspace": {"help": "keep the serving tables in this Cassandra keyspace"},
+    "--keyspace": {"help": "keep the store's tables in this Cassandra keyspace"},
     "--buckets": {"type": int, "help": "hash buckets of tables that have to be created"},
-    "--reports": {"help": "the folder of the report tables"},
+    "--order": {
+        "choices": ORDERS,
+        "default": "log",
+        "help": "which record of a key wins: the last logged, or in file logs that intake began the last in the feed",
+    },
+    "--reports": {"help": "the folder of the report tables; without it they are keyed tables in the store"},
+    "--archive": {"help": "the folder of the archive"},
+    "--before": {"type": as_utc, "help": "the cutoff, in ISO-8601"},
     "--as-of": {"type": as_utc, "help": "the time of the report run, in ISO-8601"},
     "--hours": {"type": int, "default": WINDOW_HOURS, "help": "the length of the report window"},
     "--slack": {"type": int, "help": "the most hours by which a page can be misfiled; buckets beyond are not read"},
@@ -93,7 +105,7 @@ def store(args: Namespace) -> None:
     """Write the processed log into the four serving tables."""
     spark = open_session()
     tables = ServingStore.open(spark, args.store, keyspace=args.keyspace).create(args.buckets)
-    start_writer(spark, args.processed_log, tables, args.checkpoint, args.follow).awaitTermination()
+    start_writer(spark, args.processed_log, tables, args.checkpoint, args.follow, ORDERS[args.order]).awaitTermination()
 
 
 def chain(args: Namespace) -> None:
@@ -114,13 +126,22 @@ def report(args: Namespace) -> None:
     table = ServingStore.open(spark, args.store, keyspace=args.keyspace)[PAGES_BY_TIME]
     window = ReportWindow.due_at(args.as_of or datetime.now(UTC), args.hours)
     pages = table.read() if args.slack is None else table.lookup(*window.buckets(args.slack))
-    write_reports(pages, window, ReportTables(spark, args.reports))
+    write_reports(pages, window, _report_tables(spark, args))
 
 
 def compact(args: Namespace) -> None:
-    """Rewrite a serving table without its replaced rows, while its writer is stopped."""
+    """Rewrite a serving table without its replaced rows, while its writer is stopped, and print the files left over."""
     folder = {name: value for name in ("day", "bucket") if (value := getattr(args, name)) is not None}
-    ServingStore.open(open_session(), args.store).tables[args.table].compact(**folder)
+    table = ServingStore.open(open_session(), args.store).tables[args.table]
+    table.compact(**folder)
+    _print_retired(table)
+
+
+def archive(args: Namespace) -> None:
+    """Move a serving table's old pages to an archive, while its writer is stopped, and print the files left over."""
+    table = ServingStore.open(open_session(), args.store).tables[args.table]
+    archive_rows(table, f"{args.archive}/{args.table}", args.before)
+    _print_retired(table)
 
 
 def peek(args: Namespace) -> None:
@@ -129,8 +150,8 @@ def peek(args: Namespace) -> None:
 
 
 def cql(args: Namespace) -> None:
-    """Print the CQL that creates the serving tables in Cassandra."""
-    for spec in SERVING_TABLES:
+    """Print the CQL that creates the serving and report tables in Cassandra."""
+    for spec in (*SERVING_TABLES, *REPORT_TABLES):
         print(create_statement(args.keyspace, spec))
 
 
@@ -141,8 +162,9 @@ def live(args: Namespace) -> None:
         view = NewCreators(spark, args.root, ServingStore.open(spark, args.store)[PAGES_BY_USER].lookup_values())
     else:
         view = view_type(spark, args.root)
+    view.create(args.buckets)
     if args.compact:
-        view.create().compact()
+        view.compact()
     logs = [getattr(args, name) for name in ("input_log", "processed_log") if name in args]
     view.start(*logs, follow=args.follow).awaitTermination()
 
@@ -151,7 +173,7 @@ def ask(args: Namespace) -> None:
     """Answer one question from the serving and report tables."""
     spark, question = open_session(), QUESTIONS[args.name]
     tables = ServingStore.open(spark, args.store, keyspace=args.keyspace)
-    service = QueryService(tables, ReportTables(spark, args.reports))
+    service = QueryService(tables, _report_tables(spark, args))
     _deliver(question(service, **_values_for(question, args)), args)
 
 
@@ -161,6 +183,17 @@ def run(args: Namespace) -> None:
     _deliver(job(open_session(), args.data, **_values_for(job, args)), args)
 
 
+def _report_tables(spark: SparkSession, args: Namespace) -> ReportTables:
+    if args.reports:
+        return ReportTables(spark, args.reports)
+    return KeyedReportTables(spark, args.store, args.keyspace).create()
+
+
+def _print_retired(table: KeyedTable) -> None:
+    for file in table.retired_files():
+        print(f"{table.path}/{file}")
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     with preferred_settings(result.sparkSession):
         if args.output:
@@ -221,21 +254,22 @@ def build_parser() -> ArgumentParser:
 
     command(intake, ["--feed", "--input-log", "--checkpoint"], ["--follow"])
     command(clean, ["--input-log", "--processed-log", "--checkpoint"], ["--follow", "--from-latest", "--show"])
-    command(store, ["--processed-log", "--store", "--checkpoint"], ["--follow", "--keyspace", "--buckets"])
+    command(store, ["--processed-log", "--store", "--checkpoint"], ["--follow", "--keyspace", "--buckets", "--order"])
     chained = command(chain, ["--root"], ["--follow", "--buckets", "--as-of"])
     source = chained.add_mutually_exclusive_group(required=True)
     for flag in ("--feed", "--input-log"):
         source.add_argument(flag, **OPTIONS[flag])
-    command(report, ["--store", "--reports"], ["--as-of", "--hours", "--slack", "--keyspace"])
+    command(report, ["--store"], ["--reports", "--as-of", "--hours", "--slack", "--keyspace"])
     command(compact, ["--store", "--table"], ["--day", "--bucket"])
+    command(archive, ["--store", "--table", "--archive", "--before"])
     command(peek, ["--log"], delivery)
     command(cql, ["--keyspace"])
 
     views, questions, jobs = (_Commands(command(action), "name") for action in (live, ask, run))
     for name, (view_type, inputs) in LIVE_VIEWS.items():
-        views.add(name, view_type, ["--root", *inputs], ["--follow", "--compact"])
+        views.add(name, view_type, ["--root", *inputs], ["--follow", "--compact", "--buckets"])
     for name, question in QUESTIONS.items():
-        _offer_parameters(questions.add(name, question, ["--store", "--reports"], ["--keyspace", *delivery]), question)
+        _offer_parameters(questions.add(name, question, ["--store"], ["--reports", "--keyspace", *delivery]), question)
     for name, job in JOBS.items():
         _offer_parameters(jobs.add(name, job, ["--data"], delivery), job)
     return parser

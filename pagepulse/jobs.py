@@ -1,11 +1,11 @@
 """Every job that runs on a data folder, by topic. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
 from pagepulse.plans.insights import creators, domains, estimates, networks, titles
-from pagepulse.plans.maintenance import compaction, merges, rebuild
+from pagepulse.plans.maintenance import archive, compaction, merges, rebuild, recovery, refiling
 from pagepulse.plans.models import anomalies, bots, forecast, segments, templates
 from pagepulse.plans.quality import cleaner_checks, drift, freshness, log_health, rejects, store_checks
 from pagepulse.plans.reports import backfill, documents, hourly, refresh, schedule
-from pagepulse.plans.serving import hour_ranges, inspection, lookups, traffic
+from pagepulse.plans.serving import answers, hour_ranges, inspection, lookups, staleness, traffic
 from pagepulse.streaming import chain, cleaner, intake, writer
 from pagepulse.streaming.live import board, counts, deliveries, latency, newcomers, sessions
 
@@ -22,6 +22,7 @@ TOPICS = {
         backfill.domain_hour_stats_runs,
         backfill.bot_domain_stats_runs,
         backfill.top_users_stats_runs,
+        backfill.publish_keyed_reports,
         refresh.refresh_domain_hour_stats,
         documents.domains_by_hour_report,
         documents.bots_report,
@@ -39,6 +40,8 @@ TOPICS = {
         hour_ranges.range_request_totals,
         inspection.hour_bucket_rows,
         inspection.table_preview,
+        answers.store_to_lookups,
+        staleness.stale_answers,
         traffic.request_traffic,
     ),
     "Upkeep": (
@@ -47,7 +50,10 @@ TOPICS = {
         rebuild.rebuild_pages_by_domain,
         rebuild.rebuild_pages_by_user,
         rebuild.repair_pages_by_id,
+        refiling.refile_hour_buckets,
+        recovery.republish_lost_events,
         compaction.compact_store,
+        archive.archive_old_pages,
     ),
     "Data quality": (
         rejects.feed_rejects,

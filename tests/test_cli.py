@@ -13,7 +13,7 @@ from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.logs import FileLog
 from pagepulse.sources.store import PAGES_BY_TIME
 from pagepulse.streaming.live.counts import DomainHourCounts
-from tests.support.rows import append, at, feed_message, frame, log_record, page, raw_event, tuples
+from tests.support.rows import append, at, clean_event, feed_message, frame, log_record, page, raw_event, tuples
 
 
 def command(line: str) -> None:
@@ -59,6 +59,33 @@ def test_one_command_runs_the_chain_and_the_reports(tmp_path, capsys):
     assert "en.site.example -> 1" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("order, winner", [("log", "Clock_ahead"), ("feed", "Last_sent")])
+def test_the_writer_can_follow_the_order_of_the_feed(tmp_path, capsys, order, winner):
+    sent = [("Clock_ahead", "13:00"), ("Last_sent", "12:00")]
+    records = [log_record(offset, clean_event(page_title=title), clock) for offset, (title, clock) in enumerate(sent)]
+    log, store = append(FileLog(f"{tmp_path}/log"), records), f"--store {tmp_path}/store"
+    command(f"store --processed-log {log.path} {store} --checkpoint {tmp_path}/progress --order {order}")
+    command(f"ask page_by_id 1 {store}")
+    assert winner in capsys.readouterr().out
+
+
+def test_reports_can_live_in_the_store_and_outlast_the_archived_pages(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_TIME).create()
+    table.upsert(frame(spark, [page(1)], PAGES_BY_TIME.stored_schema))
+    command(f"report --store {tmp_path} --as-of 2024-12-01T16:20")
+    command(f"archive --store {tmp_path} --table pages_by_time --archive {tmp_path}/archive --before 2024-12-02")
+    assert Path(capsys.readouterr().out.strip()).is_file() and table.read().isEmpty()
+    command(f"ask top_users --store {tmp_path}")
+    assert "Title_1" in capsys.readouterr().out
+
+
+def test_the_cql_has_the_serving_and_the_report_tables(capsys):
+    command("cql --keyspace site")
+    statements = capsys.readouterr().out.splitlines()
+    assert len(statements) == 7 and "PRIMARY KEY (time_start, time_end, page_count, user_id)" in statements[-1]
+
+
 @pytest.mark.parametrize("option, pages", [("", 3), ("--slack 2", 2), ("--slack 0", 1)])
 def test_the_report_finds_misfiled_pages_within_its_slack(spark, tmp_path, option, pages):
     filed = [page(hour, "14:30", date_hour=f"2024-12-01-{hour}") for hour in (14, 16, 17)]

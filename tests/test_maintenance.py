@@ -1,17 +1,24 @@
-"""What merges, rebuilds, repairs and backfills leave in their tables."""
+"""What merges, rebuilds, repairs, archiving, recoveries and backfills leave in their tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from pagepulse.plans.maintenance.merges import merge_backlog
-from pagepulse.plans.maintenance.rebuild import rebuild_table, repair_by_id
+from pagepulse.plans.maintenance.archive import archive_rows
+from pagepulse.plans.maintenance.merges import merge_backlog, merged_rows
+from pagepulse.plans.maintenance.rebuild import rebuild_table, rejects_of, repair_by_id
+from pagepulse.plans.maintenance.recovery import republish, republish_lost_events
+from pagepulse.plans.maintenance.refiling import refile_table
+from pagepulse.plans.quality.cleaner_checks import reconcile_logs
 from pagepulse.plans.reports.backfill import backfill_bots, backfill_domain_hours, backfill_top_users
 from pagepulse.plans.reports.hourly import ReportWindow, write_reports
 from pagepulse.plans.reports.tables import ReportTables
 from pagepulse.sources.datasets import read_table
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.keyed_table import KeyedTable
-from pagepulse.sources.store import PAGES_BY_DOMAIN, PAGES_BY_ID, ServingStore
-from tests.support.rows import at, clean_event, frame, log_record, page, tuples
+from pagepulse.sources.logs import FileLog
+from pagepulse.sources.store import PAGES_BY_DOMAIN, PAGES_BY_ID, PAGES_BY_TIME, ServingStore, versioned_by
+from pagepulse.streaming.cleaner import start_cleaner
+from tests.support.rows import append, at, clean_event, frame, log_record, page, plan_of, raw_event, tuples
 
 
 def log_of(spark, *values, first_offset=0):
@@ -67,3 +74,69 @@ def test_a_backfill_equals_running_the_schedule_in_turn(spark, odd_dir, tmp_path
     for backfill in (backfill_domain_hours, backfill_bots, backfill_top_users):
         backfill(pages, frame(spark, list(enumerate(starts)), "report_runs"), at_once)
     assert tuples(at_once.read_all()) == tuples(in_turn.read_all()) != []
+
+
+def test_a_rebuild_from_fewer_rows_holds_exactly_those(spark, tmp_path):
+    pages = [page(number, domain=f"site{number}") for number in range(8)] + [page(99, domain=None)]
+    for source in (pages, pages[:1]):
+        table = rebuild_table(frame(spark, source, "pages_by_time"), PAGES_BY_DOMAIN, str(tmp_path))
+    assert tuples(table.versions(), "page_id") == [("0",)] and table.lookup("site5").isEmpty()
+    assert KeyedTable(spark, str(tmp_path), rejects_of(PAGES_BY_DOMAIN)).read().isEmpty()
+
+
+def test_hours_that_a_backlog_does_not_touch_bypass_the_join(spark):
+    snapshot = frame(spark, [page(1, user_id=7), page(2), page(3, "05:00")], "pages_by_time")
+    merged = merged_rows(snapshot, clean_events(log_of(spark, clean_event(1))), PAGES_BY_TIME)
+    assert all(step in plan_of(merged) for step in ("Union", "LeftSemi", "LeftAnti"))
+    assert tuples(merged, "page_id", "outcome") == [("1", "updated"), ("2", "kept"), ("3", "kept")]
+
+
+def test_refiling_empties_the_wrong_bucket_and_a_second_repair_changes_no_page(spark, tmp_path):
+    wrong = {"date_hour": "2024-12-01-14", "page_title": "Misfiled"}
+    pages = frame(spark, [page(1), page(2, **wrong), page(3), page(3, **wrong)], "pages_by_time")
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_TIME).create()
+    table.upsert(versioned_by(pages, order=()))
+    once = refile_table(pages, str(tmp_path))
+    expected = [("1", "Title_1", "kept"), ("2", "Misfiled", "moved"), ("3", "Misfiled", "merged")]
+    assert tuples(once, "page_id", "page_title", "outcome") == expected
+    assert table.lookup("2024-12-01-14").isEmpty() and table.lookup("2024-12-01-12").count() == 3
+    twice = refile_table(once.drop("outcome"), str(tmp_path))
+    assert tuples(twice) == tuples(once.withColumn("outcome", F.lit("kept")))
+
+
+def test_a_stop_between_archiving_and_removing_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise ConnectionError("application lost")
+
+    old, cutoff = {"created_at": "2024-11-01T00:00:00Z"}, "2024-12-01 12:00"
+    # Page 2 was made again later, page 3 was last written with an old time, and page 4 has none.
+    events = [clean_event(1, **old), clean_event(2, **old), clean_event(2), clean_event(3), clean_event(3, **old)]
+    store = ServingStore.open(spark, f"{tmp_path}/store", [PAGES_BY_ID]).create(buckets=1)
+    table = store[PAGES_BY_ID]
+    store.write(clean_events(log_of(spark, *events, clean_event(4, created_at=None))), "load")
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(KeyedTable, "remove", crash)
+        archive_rows(table, f"{tmp_path}/archive", cutoff)
+    assert table.read().count() == 4
+    for _ in range(2):
+        assert tuples(archive_rows(table, f"{tmp_path}/archive", cutoff), "page_id") == [("1",), ("3",)]
+        assert tuples(table.read(), "page_id") == [("2",), ("4",)]
+
+
+def test_after_a_recovery_no_event_is_lost_and_none_more_is_multiplied(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        republish_lost_events(spark, odd_dir, str(tmp_path))
+    raw, clean = (read_table(spark, odd_dir, name) for name in ("input_log", "processed_log"))
+    before, after = (
+        reconcile_logs(raw, processed).agg(F.sum("input_only"), F.sum("multiplied")).first()
+        for processed in (clean, clean.unionByName(FileLog(f"{tmp_path}/recovered_log").read(spark)))
+    )
+    assert before[0] > 0 and tuple(after) == (0, before[1])
+
+
+def test_a_recovery_does_not_append_where_readers_would_miss_it(spark, tmp_path):
+    input_log, processed_log = FileLog(f"{tmp_path}/input"), FileLog(f"{tmp_path}/processed")
+    append(input_log, [log_record(0, raw_event())])
+    start_cleaner(spark, input_log, processed_log, f"{tmp_path}/progress", from_latest=True).awaitTermination()
+    with pytest.raises(ValueError, match="another folder"):
+        republish(spark, input_log, processed_log, target=processed_log)

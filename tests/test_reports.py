@@ -5,7 +5,9 @@ import pytest
 from pagepulse.jobs import JOBS
 from pagepulse.plans.reports.documents import bots_document, domain_hour_documents, top_users_document
 from pagepulse.plans.reports.hourly import ReportWindow, rank_top_users, write_reports
+from pagepulse.plans.reports.keyed_tables import KeyedReportTables
 from pagepulse.plans.reports.refresh import count_buckets, refresh_counts
+from pagepulse.plans.reports.schedule import counts_seen, covered_hours, run_windows
 from pagepulse.plans.reports.tables import ReportTables
 from pagepulse.sources.datasets import read_table
 from tests.support.rows import at, clean_event, dicts, frame, log_record, page, plan_of, tuples
@@ -50,6 +52,25 @@ def test_a_long_title_list_is_stored_in_parts_and_served_whole(spark, tmp_path):
     assert leaders == [{"user_id": "1", "user_name": "Name 1", "page_titles": titles, "total": 201}]
 
 
+def test_keyed_reports_serve_only_the_latest_run_and_set_null_domains_aside(spark, tmp_path):
+    tables = KeyedReportTables(spark, str(tmp_path)).create()
+    early = [page(1, is_bot=True), page(2, user_id=2, user_name="Zed"), page(3, user_id=2, user_name="Abe")]
+    for pages in (early, [*early, page(4, is_bot=True, domain=None)]):
+        write_reports(frame(spark, pages, "pages_by_time"), AFTERNOON, tables)
+    [(leaders,)] = tuples(top_users_document(tables), "top_users")
+    assert [(leader["user_name"], leader["total"]) for leader in leaders] == [("Name 1", 2), ("Abe", 1)]
+    assert tuples(bots_document(tables), "statistics") == [([{"domain": "en.site.example", "created_by_bots": 1}],)]
+    assert tuples(domain_hour_documents(tables), "statistics") == [([[("en.site.example", 3)]],)]
+    assert tuples(tables.bots.rejects.read(), "domain", "count_bots") == [(None, 1)]
+
+
+def test_pages_are_counted_once_before_they_are_spread_over_windows(spark):
+    pages = [page(number, written_at=at("14:30" if number < 3 else "12:00")) for number in range(50)]
+    runs = frame(spark, [(hour, at(f"{hour}:10")) for hour in (14, 15, 16)], "report_runs")
+    seen = counts_seen(frame(spark, pages, "pages_by_time"), covered_hours(run_windows(runs)), "user_id")
+    assert tuples(seen, "run_id", "count") == [(14, 47), (15, 3), (15, 47), (16, 3), (16, 47)]
+
+
 def test_a_refresh_removes_emptied_groups_and_a_second_one_changes_nothing(spark, tmp_path):
     pages = frame(spark, [page(1, user_id=7, domain="old"), page(2, domain="same"), page(3, "05:00")], "pages_by_time")
     backlog = frame(spark, [log_record(0, clean_event(1, domain=None))], "processed_log")
@@ -73,6 +94,8 @@ def test_a_refresh_removes_emptied_groups_and_a_second_one_changes_nothing(spark
         "merge_pages_by_time",
         "rebuild_pages_by_domain",
         "feed_rejects",
+        "publish_keyed_reports",
+        "archive_old_pages",
     ],
 )
 def test_a_second_run_in_the_same_folder_leaves_the_tables_equal(spark, odd_dir, tmp_path, name):
