@@ -22,6 +22,15 @@ from pagepulse.llm.batches import map_slices, offsets_of
 # The pre-tokens of GPT-2's family of vocabularies. Merges never cross from one to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode gained after version 16. Pre-tokens are cut as in that version, where these
+# are symbols, so that ids agree with those of other encoders for the same vocabulary.
+RECENT_CHARACTERS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EEE 11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2
+1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
+"""
+_RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), RECENT_CHARACTERS) + "]"
+
 # A byte is its Latin-1 character, except that the engine gives control characters and the space a meaning.
 _SHIFTED = {byte: 0x100 + byte for byte in range(0x21)}
 _UNSHIFTED = {shifted: byte for byte, shifted in _SHIFTED.items()}
@@ -103,11 +112,18 @@ class BytePairCodec:
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
         """Encode each distinct pre-token once, then lay out the ids of all of them."""
-        split = [pa.array(self._pattern.findall(text or ""), pa.binary()) for text in texts.to_pylist()]
+        has_recent = pc.match_substring_regex(texts, _RECENT).to_pylist()
+        split = [pa.array(some, pa.binary()) for some in map(self._split, texts.fill_null("").to_pylist(), has_recent)]
         pre_tokens = pa.concat_arrays(split).dictionary_encode()
         ids = self._encode_pre_tokens(pre_tokens.dictionary).take(pre_tokens.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of([len(some) for some in split])), ids.values)
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text)
+        as_symbols = regex.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[found.start() : found.end()] for found in self._pattern.finditer(as_symbols)]
+
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         merged = self._engine.encode([_to_piece(token) for token in pre_tokens.to_pylist()], num_threads=1)
         # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
