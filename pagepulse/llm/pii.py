@@ -140,7 +140,8 @@ FORMATS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
     "date": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}", _date),
     "ipv4": (r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}", _ipv4),
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}",
+        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+        r"|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}(?![/-][0-9])",
         _phone,
     ),
 }
@@ -182,13 +183,22 @@ def _rewritten(text: Column, key: bytes, inverse: bool) -> Column:
 
 
 def _rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
-    spans = []
-
-    def pseudonym(found: re.Match) -> str:
+    pieces, spans, copied, searched = [], [], 0, 0
+    while found := _CANDIDATE.search(text, searched):
+        searched = found.start() + 1
+        if replaced := _pseudonym(found[0], cipher):
+            kind, image = replaced
+            pieces += [text[copied : found.start()], image]
+            copied = searched = found.start() + len(image)
+            spans.append((kind, found.start(), copied))
+    return "".join([*pieces, text[copied:]]), spans
+
+
+def _pseudonym(candidate: str, cipher: Feistel) -> tuple[str, str] | None:
+    """The kind and image of the longest valid value that a candidate begins with. It may run on into the next word."""
+    while candidate:
         for kind, (_, permute) in FORMATS.items():
-            if _FORMS[kind].fullmatch(found[0]) and (image := permute(cipher, found[0])):
-                spans.append((kind, *found.span()))
-                return image
-        return found[0]
-
-    return _CANDIDATE.sub(pseudonym, text), spans
+            if _FORMS[kind].fullmatch(candidate) and (image := permute(cipher, candidate)):
+                return kind, image
+        candidate = candidate.rpartition(" ")[0]
+    return None
