@@ -2,7 +2,7 @@
 
 Besides a fixed list of insults, the lexicons are learnt from the labels, which lets the model work in any
 language. A training text is described with lexicons that were learnt without its fold, since the trees would
-otherwise trust them too much. One fold is kept from the trees to calibrate them.
+otherwise trust them too much. The smallest fold is kept from the trees to calibrate them.
 """
 
 from dataclasses import dataclass
@@ -66,8 +66,10 @@ class ToxicityModel:
                 for fold in range(FOLDS)
             ).coalesce(TRAINING_TASKS)
         )
-        trees = BoostedTrees.fit(examples.where(F.col("fold") > 0), ROUNDS, DEPTH)
-        unseen = examples.where(F.col("fold") == 0).withColumn("probability", trees.probability("features"))
+        sizes = dict(examples.groupBy("fold").count().collect())
+        calibrates = F.col("fold") == min(range(FOLDS), key=lambda fold: sizes.get(fold, 0))
+        trees = BoostedTrees.fit(examples.where(~calibrates), ROUNDS, DEPTH)
+        unseen = examples.where(calibrates).withColumn("probability", trees.probability("features"))
         return cls(lexicons[_NO_FOLD], trees, Calibration.fit(unseen))
 
     def score(self, documents: DataFrame, output: str = "toxicity") -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
@@ -56,8 +56,12 @@ class BoostedTrees:
             least, greatest = training.agg(F.min("label"), F.max("label")).first()
             if least == greatest:
                 return cls((5.0 if greatest else -5.0,))
-            model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=128, seed=1).fit(training)
-        # MLlib's margin is half the log odds.
+            booster = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=128, seed=1)
+            return cls.of(booster.fit(training))
+
+    @classmethod
+    def of(cls, model: GBTClassificationModel) -> "BoostedTrees":
+        """The trees of a fitted model, whose margin is half the log odds."""
         weighted = zip(model.trees, model.treeWeights)
         return cls(tuple(_read(iter(tree.toDebugString.splitlines()[1:]), 2 * weight) for tree, weight in weighted))
 
@@ -92,10 +96,14 @@ class Calibration:
     knots: tuple[tuple[float, float], ...]
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "Calibration":
-        """Fit the ``probability`` and ``label`` of rows that the model has not seen. None give the identity."""
-        ends = examples.sparkSession.range(2, numPartitions=1).select("id", "id")
-        points = examples.select("probability", F.col("label").cast("double")).union(ends)
+    def fit(cls, examples: DataFrame, prior_steps: int = 10) -> "Calibration":
+        """Fit the ``probability`` and ``label`` of rows that the model has not seen.
+
+        Evenly spaced points of the identity are added, so that a few examples cannot bend the map far.
+        """
+        step = F.col("id") / prior_steps
+        identity = examples.sparkSession.range(prior_steps + 1, numPartitions=1).select(step, step)
+        points = examples.select("probability", F.col("label").cast("double")).union(identity)
         model = IsotonicRegression(featuresCol="probability").fit(points.coalesce(TRAINING_TASKS))
         return cls(tuple(zip(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())))
 
