@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.llm import pii, secret_scan, simhash, topk, toxicity, urls
 from pagepulse.llm.bpe import BytePairCodec, read_ranks
+from pagepulse.llm.chat import format_conversations
 from pagepulse.llm.decontamination import find_contamination
 from pagepulse.llm.secret_samples import bootstrap_samples
 from pagepulse.llm.sharding import assign_shards
@@ -43,6 +44,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each conversation into a training text, with the assistant's words under a loss mask."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The multilingual vocabulary from the given folder, or else from the one that ``TOKENIZER_DIR`` names."""
     return BytePairCodec(read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
