@@ -14,7 +14,7 @@ from pagepulse.llm.jobs import fit_toxicity, load_codec, read_corpus_table
 from pagepulse.llm.secret_samples import bootstrap_samples
 from pagepulse.llm.secret_scan import RandomnessModel, redact_secrets
 from pagepulse.llm.simhash import drop_near_duplicates
-from pagepulse.sources.workspace import Staging
+from pagepulse.sources.workspace import Relay
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Two Parquet tables in the shared folder take their results in turn."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    tables = Staging(spark), Staging(spark)
-    for number, (_, stage) in enumerate(STAGES):
-        docs = tables[number % 2].hold(stage(spark, docs, sf_dir))
+    tables = Relay(spark)
+    for _, stage in STAGES:
+        docs = tables.hold(stage(spark, docs, sf_dir))
     return docs

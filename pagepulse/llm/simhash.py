@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.columns import ceil_div
 from pagepulse.llm.batches import map_slices
 from pagepulse.operators.components import connected_components, spanning_stars
-from pagepulse.operators.joins import splittable
+from pagepulse.operators.joins import bounded, splittable
 from pagepulse.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -83,7 +83,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("rows")
     )
     surplus = materialize(verdicts.where(~F.col("leads") | (F.col("rows") > 1)))
-    kept = documents.join(surplus.select("doc_id"), "doc_id", "left_anti")
+    kept = documents.join(bounded(surplus.select("doc_id"), surplus.count()), "doc_id", "left_anti")
     repeated = surplus.where("leads").select("doc_id")
     if not repeated.isEmpty():
         kept = kept.union(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))

@@ -80,13 +80,17 @@ def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: i
     )
 
 
-class _Columns:
-    """Vectors in order of id, in vertical layout: one array row per dimension."""
+class VerticalVectors:
+    """Vectors in order of id, in vertical layout: one array row per dimension.
+
+    ``distinct`` has the position of the first vector of each id.
+    """
 
     def __init__(self, rows: pa.Table, width: int):
         rows = rows.sort_by("id")
         vectors = rows["components"].combine_chunks()
         self.ids = rows["id"].to_numpy()
+        self.distinct = np.unique(self.ids, return_index=True)[1]
         self.exact = np.zeros((width, len(rows)), np.int64)
         self.exact.T[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
         self.steps = self.exact.astype(np.float64).reshape(-1, DIMENSIONS_PER_STEP, len(rows))
@@ -99,22 +103,21 @@ def _search(asked: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.RecordBatch
     """The best ``k`` of one shard for each query id of one block."""
     longest = max(side["components"].combine_chunks().value_lengths().to_numpy().max() for side in (asked, shard))
     width = DIMENSIONS_PER_STEP * max(1, math.ceil(longest / DIMENSIONS_PER_STEP))
-    queries, vectors = _Columns(asked, width), _Columns(shard, width)
-    distinct = np.unique(vectors.ids, return_index=True)[1]
-    group_starts = np.unique(queries.ids, return_index=True)[1][_QUERIES_AT_ONCE::_QUERIES_AT_ONCE]
+    queries, vectors = VerticalVectors(asked, width), VerticalVectors(shard, width)
+    group_starts = queries.distinct[_QUERIES_AT_ONCE::_QUERIES_AT_ONCE]
     for group in np.split(np.arange(len(queries.ids)), group_starts):
-        asking, found = _survivors(queries, group, vectors, distinct, k)
+        asking, found = survivors(queries, group, vectors, k)
         scores = _exact_scores(queries.exact[:, asking], vectors.exact[:, found])
         yield _best(queries.ids[asking], vectors.ids[found], scores, k)
 
 
-def _survivors(
-    queries: _Columns, group: np.ndarray, vectors: _Columns, distinct: np.ndarray, k: int
+def survivors(
+    queries: VerticalVectors, group: np.ndarray, vectors: VerticalVectors, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of query and vector, as positions, that no bound rules out."""
     alive = np.arange(len(vectors.ids))
     scores = queries.steps[0][:, group].T @ vectors.steps[0]
-    needed = _assured_scores(queries, group, vectors, distinct, scores, k)
+    needed = _assured_scores(queries, group, vectors, scores, k)
     for step in range(1, len(vectors.steps)):
         hope = np.outer(queries.remaining[step, group], vectors.remaining[step, alive])
         keep = np.flatnonzero((scores + hope >= needed).any(axis=0))
@@ -125,9 +128,10 @@ def _survivors(
 
 
 def _assured_scores(
-    queries: _Columns, group: np.ndarray, vectors: _Columns, distinct: np.ndarray, first_scores: np.ndarray, k: int
+    queries: VerticalVectors, group: np.ndarray, vectors: VerticalVectors, first_scores: np.ndarray, k: int
 ) -> np.ndarray:
     """For each query, a score that ``k`` other ids are known to reach: the most promising are scored in full."""
+    distinct = vectors.distinct
     if len(distinct) <= k:
         return np.full((len(group), 1), -np.inf)
     trials = min(len(distinct), 16 * (k + 1))
