@@ -33,6 +33,8 @@ PLACEHOLDER = "[SECRET]"
 _SCALE = 100
 # The share of each model that is uniform, which limits what one unusual pair of characters can weigh.
 _SMOOTHING = 0.02
+# Tokens are scored in chunks that overlap by one character, so megabytes of base64 need little memory.
+_CHUNK = "(?s)(?=(.{2,1025})).{1,1024}"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 Measure = Callable[[Column], Column]
@@ -60,7 +62,11 @@ class RandomnessModel:
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence in nats that a token is random rather than ordinary."""
         table = constant(list(self.ratios), "array<int>")
-        return total(let(_symbols(token), _transitions), lambda pair: table[pair]) / _SCALE
+
+        def of_chunk(chunk: Column) -> Column:
+            return total(let(_symbols(chunk), _transitions), lambda pair: table[pair])
+
+        return total(F.regexp_extract_all(token, F.lit(_CHUNK)), of_chunk) / _SCALE
 
     def is_random(self, token: Column) -> Column:
         return self.log_likelihood_ratio(token) >= self.least_ratio
@@ -88,18 +94,21 @@ def _log_probabilities(counts: Counter, is_random: bool) -> list[float]:
 def secret_spans(text: Column, model: RandomnessModel) -> Column:
     """The secrets of a whole text as an array of ``kind``, ``start`` and ``end``, by start and then by kind.
 
-    Positions are code points from 0, with the end excluded. Spans of different kinds may overlap, but the model
-    adds none that lies within a pattern's. Null and empty texts have no spans.
+    Positions are code points from 0, with the end excluded. An assignment's span begins with its name. Spans of
+    different kinds may overlap, but the model adds none that lies within a pattern's. Null and empty texts have none.
     """
     names = F.array(*map(F.lit, KINDS))
     return F.transform(
-        _spans(text, model, F.length),
+        _spans(text, model, F.length, with_names=True),
         lambda span: F.struct(names[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
 
 
 def redact_secrets(text: Column, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with one placeholder for each secret or run of overlapping secrets. Null stays null."""
+    """The text with one placeholder for each secret or run of overlapping secrets.
+
+    Of an assignment only the value goes. Texts without secrets, null included, stay as they are.
+    """
 
     def redacted(spans: Column, content: Column, reached: Column) -> Column:
         def gap_before(span: Column, at: Column) -> Column:
@@ -115,13 +124,13 @@ def redact_secrets(text: Column, model: RandomnessModel, placeholder: str = PLAC
         changed = let(known, lambda it: redacted(spans, it.content, it.reached))
         return F.when(F.size(spans) > 0, changed).otherwise(text)
 
-    return let(_spans(text, model, F.octet_length), with_spans)
+    return let(_spans(text, model, F.octet_length, with_names=False), with_spans)
 
 
-def _spans(text: Column, model: RandomnessModel, measure: Measure) -> Column:
+def _spans(text: Column, model: RandomnessModel, measure: Measure, with_names: bool) -> Column:
     def assigned_chars(match: Column) -> Column:
         chars = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-        return F.when(chars >= LEAST_ASSIGNED_CHARS, chars)
+        return F.when(chars >= LEAST_ASSIGNED_CHARS, F.length(match) if with_names else chars)
 
     found = F.concat(
         _locate(text, "assign", ASSIGNMENT, assigned_chars, measure),
