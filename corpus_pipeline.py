@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic texts, near duplicates and benchmark leaks, redact secrets, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark,
-and works on all that the stage before it kept. All but the last return the columns that they were given. Null
-and empty texts count as copies of each other, and the one that stays has no tokens. No documents give no rows.
+and works on the whole texts of all that the stage before it kept. All but the last return the columns that they
+were given, whatever their names; only ``doc_id`` and ``text`` decide anything. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +18,34 @@ from pagepulse.sources.workspace import Relay
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    A null text is judged as an empty one, and repeated rows all stay or all go. Without labels, all stay.
+    """
     return fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts are copies of each other. Of repeated rows one stays, and rows without an id all do.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat an item of the folder's benchmark."""
+    """Drop the documents that repeat an item of the folder's benchmark.
+
+    Null and empty texts stay. Rows that share an id, null included, all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and correct ``n_chars`` where a text changes. Every document stays."""
+    """Replace secrets by a placeholder, and correct ``n_chars`` where a text changes.
+
+    Every row stays, repeated or not, and null and empty texts are left as they are.
+    """
     model = RandomnessModel.fit(bootstrap_samples(docs))
     name = unused_name(docs, "redacted")
     changes = {"text": F.col(name)}
@@ -43,7 +55,10 @@ def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each ``doc_id`` with its ``token_ids``, their number, and whether decoding them gives the text back."""
+    """Each ``doc_id`` with its ``token_ids``, their number, and whether decoding them gives the text back.
+
+    Every row gets a row, repeated or not. Null and empty texts have no tokens.
+    """
     codec = load_codec()
     original = F.coalesce("text", F.lit("")).cast("binary")
     return docs.select("doc_id", "text", codec.encode(F.col("text")).alias("token_ids")).select(
@@ -64,7 +79,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Two Parquet tables in the shared folder take their results in turn."""
+    """Apply all stages to the folder's documents, writing each result as Parquet to the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     tables = Relay(spark)
     for _, stage in STAGES:

@@ -77,7 +77,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **parameters)
 
 
 def _shingles(texts: DataFrame, id_name: str, shingle_words: int) -> DataFrame:
-    """A row for each ``shingle`` (its 64-bit hash) and ``position``, with its text's hash and ``length`` in shingles."""
+    """Each ``shingle``, as a 64-bit hash, with its ``position`` and its text's hash and ``length`` in shingles."""
     # The sharp s has no capital of its own: upper-casing a passage turns it into a double s.
     folded = F.replace(F.lower("text"), F.lit("ß"), F.lit("ss"))
     split = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -159,7 +159,7 @@ def _blocks(bits: Column) -> Column:
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, item_count: int, radius: int) -> DataFrame:
-    """Each window once with every ``item_text`` of its size whose fingerprint is at a ``distance`` within the radius."""
+    """Each window once with every ``item_text`` of its size at a Hamming ``distance`` within the radius."""
     reach = radius // BLOCKS
     flips = [sum(bits) for n in range(reach + 1) for bits in combinations([1 << bit for bit in range(BLOCK_BITS)], n)]
     index = (

@@ -57,7 +57,8 @@ def _email(cipher: Feistel, value: str) -> str:
     mailbox, domain = value.split("@")
     folded = [character.lower() if character.lower() in _CLASS_OF else character for character in mailbox]
     image = _permute(cipher, "".join(folded), f"email {domain.lower()}")
-    return "".join(new if old == small else new.upper() for old, small, new in zip(mailbox, folded, image)) + f"@{domain}"
+    cased = "".join(new if old == small else new.upper() for old, small, new in zip(mailbox, folded, image))
+    return f"{cased}@{domain}"
 
 
 def _iban(cipher: Feistel, value: str) -> str | None:

@@ -87,9 +87,11 @@ def _range_of(point: Column, boundaries: list[Point]) -> Column:
     """How many boundaries lie before the point, by binary search."""
     table = constant([{"key": key, "tie": tie} for key, tie in boundaries], _POINTS)
     steps = constant([1 << power for power in reversed(range(len(boundaries).bit_length()))], "array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda before, step: before + F.when(F.get(table, before + step - 1) < point, step).otherwise(0)
-    )
+
+    def advance(before: Column, step: Column) -> Column:
+        return before + F.when(F.get(table, before + step - 1) < point, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _splitters(ranged: DataFrame, target: float, keep_groups: bool, seed: int) -> list[Point]:

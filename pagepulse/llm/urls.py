@@ -99,7 +99,8 @@ def _entropy(text: Column) -> Column:
         return F.array_compact(ends)
 
     def bits(ends: Column) -> Column:
-        shares = F.transform(ends, lambda end, at: (end - F.nvl(F.get(ends, at - 1), F.lit(0))) / F.element_at(ends, -1))
+        length = F.element_at(ends, -1)
+        shares = F.transform(ends, lambda end, at: (end - F.coalesce(F.get(ends, at - 1), F.lit(0))) / length)
         return total(shares, lambda share: -share * F.log2(share), "double")
 
     return let(let(F.sort_array(F.split(text, "")), run_ends), bits)

@@ -42,15 +42,16 @@ def assert_encodes_like_the_library(spark, codec, ranks, texts):
 def test_odd_texts(spark, monkeypatch, codec, ranks):
     monkeypatch.setattr(batches, "SLICE_BYTES", 300)
     random = Random(1)
-    pieces = [" ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\u00a0", "▁", "'s", "'LL", "aa", "é", "日本", "😀", "42"]
+    pieces = [" ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\u00a0", "▁"]
+    pieces += ["'s", "'LL", "aa", "é", "日本", "😀", "42"]
     texts = [None, "", " ", "<|endoftext|>", "<unk> <s> <no token>", 5000 * "a", 999 * " ", prose(100_000, 1), "x", "x"]
     texts += ["".join(random.choices(pieces, k=30)) for _ in range(200)]
     assert_encodes_like_the_library(spark, codec, ranks, texts)
 
 
 def test_every_character_is_split_as_the_library_splits_it(spark, codec, ranks):
-    points = [point for point in range(0x34000) if not 0xD800 <= point < 0xE000]
-    texts = ["".join(f"{chr(point)}'s  {chr(point)}" for point in points[at : at + 256]) for at in range(0, len(points), 256)]
+    probes = [f"{chr(point)}'s  {chr(point)}" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
     assert_encodes_like_the_library(spark, codec, ranks, texts)
 
 

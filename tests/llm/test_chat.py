@@ -52,7 +52,8 @@ def test_odd_conversations_read_back_exactly(spark, monkeypatch, turns_per_part)
 
     expected = {}
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for of, turn, role, text in rows if of == conv_id)
+        given = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in given)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         expected[conv_id] = [len(own), sha256("".join(f"{role}\n{text}\n" for *_, role, text in own))]
         expected[conv_id] += [len(loss), sha256(loss)]

@@ -96,7 +96,8 @@ def test_odd_documents_and_items(spark):
         (4, 2, 100_000, 1.0),
         (6, 6, 0, 1.0),
     ]
-    assert tuples(drop_contaminated(documents, benchmark)) == [row for row in tuples(documents) if row[0] in (0, 1, 3, 7)]
+    clean = [row for row in tuples(documents) if row[0] in (0, 1, 3, 7)]
+    assert tuples(drop_contaminated(documents, benchmark)) == clean
 
 
 def test_an_empty_side_gives_no_rows(spark):

@@ -47,8 +47,8 @@ def clustered_prints() -> list[int]:
 
 def test_fingerprints_and_groups_of_odd_texts(spark, tmp_path):
     long = prose(40_000, 1)
-    texts = [None, "", " \t\n", "one", "ONE", "two words", "Two\x0b\x0cwords", "É a", "é a", "a\u00a0b c\x1cd", "😀 x y z"]
-    texts += [long, f"{long} end", 3 * "tie a b c ", "a b c d", prose(50, 2), prose(50, 2), prose(50, 3)]
+    texts = [None, "", " \t\n", "one", "ONE", "two words", "Two\x0b\x0cwords", "É a", "é a", "a\u00a0b c\x1cd"]
+    texts += ["😀 x y z", long, f"{long} end", 3 * "tie a b c ", "a b c d", prose(50, 2), prose(50, 2), prose(50, 3)]
     prints = [plain_fingerprint(text) for text in texts]
     expected = zip(range(len(texts)), [f"{bits:016x}" for bits in prints], plain_components(prints, 3))
     found = near_duplicates(spark, write_corpus(spark, tmp_path, documents=list(enumerate(texts))))

@@ -51,7 +51,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
 def test_features_by_hand(spark):
     texts = ["You ID1OT, a b c d e idiot! iiidiot", None, "you", "idiot"]
-    described = documents_of(spark, texts).coalesce(1).select("doc_id", dense_features(F.col("text"), [Lexicon(("idiot",))]))
+    in_one_batch = documents_of(spark, texts).coalesce(1)
+    described = in_one_batch.select("doc_id", dense_features(F.col("text"), [Lexicon(("idiot",))]))
     rude, empty, _, alone = [features for _, features in tuples(described)]
     assert rude == pytest.approx([3 / 9, 3, 1 / 9, 1 / 9, 1 / 9, 2 / 9, 1 / 9, 2 / 9, 2 / 9, 9])
     assert empty[:-1] == 9 * [0]
