@@ -1,6 +1,7 @@
 """Parquet tables with a primary key, where a version decides which row of a key counts."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -103,11 +104,11 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """Every stored row, replaced ones included, with its version and partition columns."""
-        return self._unretired(self.layout.read(self.spark, self.path, self.spec.stored_schema))
+        return self._unretired(lambda: self.layout.read(self.spark, self.path, self.spec.stored_schema))
 
     def versions_beside(self, rows: DataFrame) -> DataFrame:
         """Like ``versions``, but only the folders that the given rows would fall in are opened."""
-        return self._unretired(self.layout.beside(rows, self.path, self.spec.stored_schema))
+        return self._unretired(lambda: self.layout.beside(rows, self.path, self.spec.stored_schema))
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on key columns reach the files."""
@@ -115,7 +116,8 @@ class KeyedTable:
 
     def lookup(self, *values: str | None) -> DataFrame:
         """The current rows whose first key column is one of these texts, read from their folders only."""
-        return self._current(self._unretired(self.layout.find(self.spark, self.path, self.spec.stored_schema, values)))
+        found = self._unretired(lambda: self.layout.find(self.spark, self.path, self.spec.stored_schema, values))
+        return self._current(found)
 
     def lookup_all(self, wanted: DataFrame) -> DataFrame:
         """Like ``lookup``, for any number of values in a column that is named like the first of the key."""
@@ -126,7 +128,7 @@ class KeyedTable:
         low, high = bucket_text(first), bucket_text(last)
         stored = SharedPath(self.spark, self.path).names()
         days = [name for name in stored if f"day={first.date()}" <= name <= f"day={last.date()}"]
-        rows = self._unretired(self.layout.read_folders(self.spark, self.path, self.spec.stored_schema, days))
+        rows = self._unretired(lambda: self.layout.read_folders(self.spark, self.path, self.spec.stored_schema, days))
         return self._current(rows.where(F.concat_ws("-", "day", "hour").between(low, high)))
 
     def lookup_values(self) -> DataFrame:
@@ -168,10 +170,13 @@ class KeyedTable:
         """As SQL text, since ``isin`` makes a call to the JVM for every value."""
         return F.expr(f"{self._file} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
 
-    def _unretired(self, stored: DataFrame) -> DataFrame:
-        """Spark applies this filter to its list of files, so retired ones are not opened."""
+    def _unretired(self, list_files: Callable[[], DataFrame]) -> DataFrame:
+        """Spark applies this filter to its list of files, so retired ones are not opened.
+
+        They are looked up before the files are listed. Otherwise a rewrite in between would hide both sets.
+        """
         retired = self.retired_files()
-        return stored.where(~self._lies_in(retired)) if retired else stored
+        return list_files().where(~self._lies_in(retired)) if retired else list_files()
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return self.spec.winners(versions).select(self.spec.columns.names)

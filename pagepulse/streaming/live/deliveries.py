@@ -8,7 +8,7 @@ from pagepulse.sources.events import raw_events
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
 from pagepulse.sources.layouts import DayLayout
 from pagepulse.sources.logs import table_log
-from pagepulse.sources.workspace import work_folder
+from pagepulse.sources.workspace import cached, work_folder
 from pagepulse.streaming.live.view import Batch, LiveView
 
 SEEN_EVENTS = TableSpec("seen_events", record(identity=TEXT), ("identity",), LOG_POSITION, buckets=16, first_wins=True)
@@ -54,9 +54,10 @@ class FirstDeliveries(LiveView):
         # Narrowing the seen ids first lets Spark broadcast a small batch instead of shuffling them all.
         seen = seen.join(firsts.select(F.col("identity").alias("seen")), "seen", "left_semi")
         unseen = firsts.join(seen, (F.col("identity") == F.col("seen")) & (F.col("seen_at") <= position), "left_anti")
-        # In this order, a failure in between makes the next start write the records again rather than lose them.
-        self.table.upsert(unseen)
-        self.seen.upsert(unseen)
+        with cached(unseen):
+            # In this order, a failure in between makes the next start write the records again rather than lose them.
+            self.table.upsert(unseen)
+            self.seen.upsert(unseen)
 
     def read(self) -> DataFrame:
         return self.spec.winners(self.table.versions()).drop("identity")

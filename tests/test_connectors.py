@@ -181,7 +181,8 @@ def test_reports_make_a_round_trip_through_cassandra(spark, keyspace, tmp_path):
     pages = CassandraTable(spark, keyspace, PAGES_BY_TIME)
     pages.upsert(frame(spark, [page(1, is_bot=True), page(2, "13:00"), page(3, "15:00")], PAGES_BY_TIME.stored_schema))
     window = ReportWindow.due_at(at("16:20"))
-    keyed, plain = KeyedReportTables(spark, f"{tmp_path}/store", keyspace).create(), ReportTables(spark, f"{tmp_path}/plain")
+    keyed = KeyedReportTables(spark, f"{tmp_path}/store", keyspace).create()
+    plain = ReportTables(spark, f"{tmp_path}/plain")
     for tables in (keyed, plain):
         write_reports(pages.lookup_hours(window.start, window.end), window, tables)
     assert (tmp_path / "top_users_stats").is_dir() and len(tuples(plain.read_all())) == 4

@@ -20,7 +20,8 @@ def typed_paths(value, prefix: str = "") -> set:
 
 def test_every_corruption_of_a_record_is_profiled_as_python_reads_it(spark):
     whole = r'{"a:12": -10, "b": {"c": "x\\\": [1", "d" : 1.0e+05, "c": null}, "e": [0, {"f": "\u00e9"}], "": true}'
-    texts = [whole, "{}", "[0]", "[-1]", '{"a": NaN}', f'{{"long": {5000 * "7"}}}', json.dumps({"text": 50_000 * "a\n"})]
+    texts = [whole, "{}", "[0]", "[-1]", '{"a": NaN}']
+    texts += [f'{{"long": {5000 * "7"}}}', json.dumps({"text": 50_000 * "a\n"})]
     for cut in range(len(whole) + 1):
         before, after = whole[:cut], whole[cut:]
         texts += [before, after, before + after[1:], *[before + mark + after for mark in '"{}[],:0 7\\\n']]

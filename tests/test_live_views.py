@@ -89,7 +89,8 @@ def test_an_overtaken_user_leaves_the_board(spark, tmp_path):
 def test_a_session_runs_across_midnight_in_any_order_of_arrival(spark, tmp_path):
     log, view = FileLog(f"{tmp_path}/log"), UserSessions(spark, str(tmp_path))
     assert view.catch_up(append(log, creations((7, "23:20"), (7, "2024-12-02 00:20")))).count() == 2
-    assert tuples(view.catch_up(append(log, creations((7, "23:50"))))) == [("7", at("23:20"), at("2024-12-02 00:20"), 3)]
+    joined = view.catch_up(append(log, creations((7, "23:50"))))
+    assert tuples(joined) == [("7", at("23:20"), at("2024-12-02 00:20"), 3)]
 
 
 def test_a_redelivery_is_not_written_however_late_it_comes(spark, tmp_path):

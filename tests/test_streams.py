@@ -58,8 +58,8 @@ def test_intake_tells_json_null_from_absence(spark):
 
 def test_the_key_is_the_first_value_that_is_not_empty(spark):
     keyless = {"meta": {"domain": "d", "id": ""}, "page_id": []}
-    payloads = [raw_event(*ids) for ids in [(5, 7), (5, "0"), (5, 0), (0.0, False), (5, 2**70), (5, 10**44 + 1), (5, "[]")]]
-    payloads.append(keyless)
+    pairs = [(5, 7), (5, "0"), (5, 0), (0.0, False), (5, 2**70), (5, 10**44 + 1), (5, "[]")]
+    payloads = [raw_event(*ids) for ids in pairs] + [keyless]
     *keyed, fallback = tuples(admitted_records(feed_of(spark, payloads)), "log_offset", "key_source", "msg_key")
     assert keyed == [
         (0, "user_id", "7"),
