@@ -61,11 +61,11 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     codec = load_codec()
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.select("doc_id", "text", codec.encode(F.col("text")).alias("token_ids")).select(
+    return docs.select("doc_id", "text", codec.round_trip(F.col("text")).alias("coded")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (codec.decode(F.col("token_ids")) == original).alias("round_trips"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == original).alias("round_trips"),
     )
 
 

@@ -7,15 +7,18 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def map_slices(values: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply a function that gives one result per value to a few megabytes of the column at a time."""
 
     @F.arrow_udf(result_type)
-    def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in _slices(batch)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, _slices(batch))
+            # Workers outlive their tasks, and Arrow's allocator would keep what each of them once needed.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from copying the call into every later filter on its result.
     return in_slices.asNondeterministic()(values)

@@ -110,6 +110,15 @@ class BytePairCodec:
         """The bytes that ids stand for; null if the array is null or holds anything but ids of the vocabulary."""
         return map_slices(ids, self._decode_slice, "binary")
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, from one Python worker instead of two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode_slice(texts)
+            return pa.StructArray.from_arrays([ids, self._decode_slice(ids)], ["ids", "decoded"])
+
+        return map_slices(text, there_and_back, "struct<ids:array<int>,decoded:binary>")
+
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
         """Encode each distinct pre-token once, then lay out the ids of all of them."""
         has_recent = pc.match_substring_regex(texts, _RECENT).to_pylist()

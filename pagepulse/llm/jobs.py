@@ -58,11 +58,12 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode and decode each document, and report its number of tokens and digests of both results."""
     codec = load_codec(tokenizer_dir)
     documents = read_corpus_table(spark, data_dir, "documents")
-    return documents.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
+    coded = documents.select("doc_id", codec.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
