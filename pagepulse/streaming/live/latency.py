@@ -62,7 +62,7 @@ class CleanLatency(LiveView):
         nearby = batch.earlier_versions(self.sightings, reach).where(F.col("logged_at").between(first, last))
         earlier = nearby.join(news, list(EVENT_IDENTITY), "left_semi").select(news.columns)
         sightings = news.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-        batch.save(self.table, _changed_outcomes(sightings))
+        batch.save(self.table, _changed_outcomes(batch.stage(sightings)))
 
 
 def _changed_outcomes(sightings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pagepulse.schemas import LONG, record
 from pagepulse.sources.keyed_table import KeyedTable, TableSpec
 from pagepulse.sources.layouts import Layout
 from pagepulse.sources.logs import Log
-from pagepulse.sources.workspace import Staging
+from pagepulse.sources.workspace import Relay
 from pagepulse.streaming.runner import start_query
 
 
@@ -33,13 +33,13 @@ class Batch:
     """
 
     number: int
-    staging: Staging
+    staging: Relay
 
     def stage(self, news: DataFrame) -> DataFrame:
         """Compute what is new in this batch once, so that several steps can read it.
 
         Caching would not do. Where a plan reads a micro-batch twice, Spark misses the cache and
-        runs the stream's stateful step again.
+        runs the stream's stateful step again. The last two results stay readable.
         """
         return self.staging.hold(news)
 
@@ -48,7 +48,8 @@ class Batch:
 
         No other folder is listed or opened, so a batch costs the same however long the view has run.
         """
-        return table.versions_beside(news).where(F.col("batch_id") < self.number)
+        touching = news if self.number else news.limit(0)
+        return table.versions_beside(touching).where(F.col("batch_id") < self.number)
 
     def known(self, table: KeyedTable, news: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows of those folders that match one of ``news``."""
@@ -92,7 +93,7 @@ class LiveView(ABC):
     def start(self, *logs: Log, follow: bool = False) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress."""
         self.create()
-        staging = Staging(self.spark)
+        staging = Relay(self.spark)
 
         def write_batch(changes: DataFrame, batch_id: int) -> None:
             self.update(changes, Batch(batch_id, staging))
