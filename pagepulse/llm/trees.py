@@ -22,11 +22,11 @@ TRAINING_TASKS = 4
 
 def bounded_sample(rows: DataFrame, most_rows: int) -> DataFrame:
     """A repeatable sample of at most ``most_rows`` distinct narrow rows; all of them, if they are no more."""
-    rows = rows.distinct()
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53
-    # Thinning first keeps what all tasks together send to the final cut near the size of the sample.
-    share = (1.2 * most_rows + 100) / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw).limit(most_rows)
+    # Thinning first keeps what all tasks together shuffle near the size of the sample.
+    distinct_rows = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    share = (1.5 * most_rows + 100) / max(distinct_rows, 1)
+    return rows.where(draw < share).distinct().orderBy(draw).limit(most_rows)
 
 
 @dataclass(frozen=True)
