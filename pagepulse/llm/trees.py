@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagepulse.llm.expressions import constant, let
 from pagepulse.sources.workspace import cached
 
-# Boosting starts a job for every level of every tree, so a bounded sample is fitted fastest in a few tasks.
+# A bounded sample is prepared fastest in a few tasks, however many the cluster has.
 TRAINING_TASKS = 4
 
 
@@ -51,8 +51,9 @@ class BoostedTrees:
 
         Examples of a single label give a model that always predicts it. No examples count as label 0.
         """
-        vectors = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
-        with cached(vectors.coalesce(TRAINING_TASKS)) as training:
+        # MLlib's thresholds depend on how rows are ordered and partitioned, so the bounded sample gets one order.
+        ordered = examples.select("features", "label").repartition(1).sortWithinPartitions("features", "label")
+        with cached(ordered.withColumn("features", array_to_vector("features"))) as training:
             least, greatest = training.agg(F.min("label"), F.max("label")).first()
             if least == greatest:
                 return cls((5.0 if greatest else -5.0,))

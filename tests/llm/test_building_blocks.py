@@ -48,3 +48,10 @@ def test_calibration_pools_what_is_out_of_order_and_interpolates(spark):
 def test_one_stray_example_does_not_move_the_decision(spark):
     calibration = Calibration.fit(frame(spark, [(0.1, 1)], "probability double, label int"))
     assert spark.range(1).select(calibration.apply(F.lit(0.3))).first()[0] < 0.5
+
+
+def test_the_trees_do_not_depend_on_how_the_examples_are_partitioned(spark):
+    features = F.array(F.sin("id"), F.cos(F.col("id") * 7))
+    examples = spark.range(20_000).select(features.alias("features"), (features[0] > 0.3).cast("int").alias("label"))
+    first, second = (BoostedTrees.fit(examples.repartition(parts), rounds=2, depth=2) for parts in (2, 5))
+    assert first == second
