@@ -126,7 +126,7 @@ def report(args: Namespace) -> None:
     table = ServingStore.open(spark, args.store, keyspace=args.keyspace)[PAGES_BY_TIME]
     window = ReportWindow.due_at(args.as_of or datetime.now(UTC), args.hours)
     pages = table.read() if args.slack is None else table.lookup(*window.buckets(args.slack))
-    write_reports(pages, window, _report_tables(spark, args))
+    write_reports(pages, window, _report_tables(spark, args).create())
 
 
 def compact(args: Namespace) -> None:
@@ -186,7 +186,7 @@ def run(args: Namespace) -> None:
 def _report_tables(spark: SparkSession, args: Namespace) -> ReportTables:
     if args.reports:
         return ReportTables(spark, args.reports)
-    return KeyedReportTables(spark, args.store, args.keyspace).create()
+    return KeyedReportTables(spark, args.store, args.keyspace)
 
 
 def _print_retired(table: KeyedTable) -> None:

@@ -18,7 +18,7 @@ from pagepulse.sources.workspace import materialize, work_folder
 
 def age_time(spec: TableSpec) -> Column:
     """When a row's page was created, or if that is unknown, when the row was written."""
-    return F.coalesce("created_at", spec.version.names[0])
+    return F.col("created_at") if "created_at" in spec.key else F.coalesce("created_at", spec.version.names[0])
 
 
 def archive_rows(table: KeyedTable, archive_path: str, cutoff: datetime | str) -> DataFrame:
@@ -29,8 +29,10 @@ def archive_rows(table: KeyedTable, archive_path: str, cutoff: datetime | str) -
     """
     spec, stored = table.spec, table.versions().withColumn("age_time", age_time(table.spec))
     key, is_old = list(spec.key), F.col("age_time") < as_utc(cutoff)
-    # The current version decides, but only keys that have an old one need to be resolved.
-    suspects = stored.join(stored.where(is_old).select(key), key, "left_semi")
+    suspects = stored.where(is_old)
+    if "created_at" not in key:
+        # Here the versions of a key can differ in age, and the current one decides.
+        suspects = stored.join(suspects.select(key), key, "left_semi")
     old = materialize(spec.winners(suspects).where(is_old).select(*spec.stored_schema.names, "age_time"))
     archived = DayLayout("age_time").insert(old, archive_path, [*key, *spec.version.names])
     table.remove(old.select(key))

@@ -73,6 +73,10 @@ class ReportTables:
         self.bots = WindowTable(spark, f"{root}/bot_domain_stats", BOT_DOMAIN_STATS, "count_bots")
         self.top_users = WindowTable(spark, f"{root}/top_users_stats", TOP_USERS_STATS, "page_count")
 
+    def create(self) -> "ReportTables":
+        """Nothing to do: each of these tables is made by its first write."""
+        return self
+
     def read_domain_hours(self) -> DataFrame:
         """The hourly counts with each hour's bounds as ``time_start`` and ``time_end``."""
         hour = parse_hour_bucket("date_hour")

@@ -97,7 +97,7 @@ class KeyedTable:
 
     def remove(self, keys: DataFrame) -> None:
         """Take out every version of these keys. Only the files that hold one are rewritten."""
-        key, stored = list(self.spec.key), self.versions()
+        key, stored = list(self.spec.key), self.versions_beside(keys)
         holders = stored.select(*key, F.expr(self._file).alias("_file")).join(keys, key, "left_semi")
         files = holders.agg(F.collect_set("_file")).first()[0]
         self._rewrite(files, stored.where(self._lies_in(files)).join(keys, key, "left_anti"))
