@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.columns import evaluated_once
-from pagepulse.llm.expressions import constant, let, total
+from pagepulse.llm.expressions import constant, total
 from pagepulse.operators.joins import bounded, splittable
 from pagepulse.operators.ranking import top_per_group
 from pagepulse.session import shuffle_partitions
@@ -122,8 +122,9 @@ def _screened(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def _windows(hits: DataFrame, threshold: float) -> DataFrame:
     """The item-sized windows that hold enough benchmark shingles, with those ``shingles`` and their ``fingerprint``.
 
-    Hits are gathered in overlapping stretches of two windows, so no list grows with its document. Only windows
-    that begin with a hit, or end with the document, are formed: sliding on to the next hit loses nothing.
+    Hits are gathered in overlapping stretches of two windows, so no list grows with its document. Windows begin
+    with a hit or end with the document, since sliding on to the next hit loses nothing. One that gains no hit over
+    the window a word earlier cannot be more similar, and is not formed.
     """
     stretch = ["doc_id", "text_hash", "length", "size", "width", "stretch"]
     size, width, first = F.col("size"), F.col("width"), F.col("first_word")
@@ -135,16 +136,19 @@ def _windows(hits: DataFrame, threshold: float) -> DataFrame:
         .repartition(shuffle_partitions(hits.sparkSession), *stretch)
         .groupBy(*stretch)
         .agg(F.sort_array(F.collect_set(F.struct("position", "shingle", "weight"))).alias("hits"))
+        .withColumn("positions", evaluated_once(F.col("hits.position")))
     )
 
-    def start_if_dense(hit: Column, at: Column) -> Column:
+    def start_if_promising(hit: Column, at: Column) -> Column:
         start = F.least(hit.position, F.col("length") - width)
         needed = F.greatest(F.floor(threshold * width), F.lit(1)).cast("int")
         dense = F.get("hits", at + needed - 1).position < start + width
-        return F.when(dense & (F.floor(start / size) == F.col("stretch")), start)
+        follows_gap = ~F.get("positions", at - 1).eqNullSafe(hit.position - 1)
+        gains = follows_gap | F.array_contains("positions", start + width - 1)
+        return F.when(dense & (F.floor(start / size) == F.col("stretch")) & gains, start)
 
     return (
-        stretches.withColumn("first_word", F.explode(F.array_distinct(F.transform("hits", start_if_dense))))
+        stretches.withColumn("first_word", F.explode(F.array_distinct(F.transform("hits", start_if_promising))))
         .where(first.isNotNull())
         .select(*stretch, "first_word", F.inline("hits"))
         .where(F.col("position").between(first, first + width - 1))
@@ -180,16 +184,27 @@ def _within_radius(windows: DataFrame, items: DataFrame, item_count: int, radius
 
 
 def _similarity() -> Column:
-    """The weighted Jaccard similarity of a window's ``shingles`` and the ``item_shingles``, as multisets."""
+    """The weighted Jaccard similarity of a window's ``shingles`` and the ``item_shingles``, as multisets.
 
-    def shared(entry: Column) -> Column:
-        own, theirs = (F.col(name).shingle for name in ("shingles", "item_shingles"))
-        times = F.least(*[F.size(side) - F.size(F.array_remove(side, entry.shingle)) for side in (own, theirs)])
-        return F.struct(times.alias("times"), (times * entry.weight).alias("weight"))
+    Both are sorted into one list, the item's copies of a shingle first. Each of the window's uses up one of those.
+    """
+
+    def entries(name: str, in_window: bool) -> Column:
+        return F.transform(name, lambda one: F.struct(one.shingle, F.lit(in_window), one.weight))
+
+    def tally(*values: Column) -> Column:
+        return F.struct(*values).cast("struct<shingle:long,spare:long,shared:long,weight:long>")
+
+    def count_entry(so_far: Column, entry: Column) -> Column:
+        spare = F.when(so_far.shingle == entry.shingle, so_far.spare).otherwise(0)
+        used = (entry.in_window & (spare > 0)).cast("long")
+        left = F.when(entry.in_window, spare - used).otherwise(spare + 1)
+        return tally(entry.shingle, left, so_far.shared + used, so_far.weight + used * entry.weight)
 
     def ratio(common: Column) -> Column:
-        beyond = F.col("width") - total(common, lambda entry: entry.times)
-        union = total(F.col("item_shingles"), lambda entry: entry.weight) + FULL_WEIGHT * beyond
-        return total(common, lambda entry: entry.weight) / union
+        item_weight = total(F.col("item_shingles"), lambda entry: entry.weight)
+        return common.weight / (item_weight + FULL_WEIGHT * (F.col("width") - common.shared))
 
-    return let(F.transform(F.array_distinct("item_shingles"), shared), ratio)
+    both = F.concat(entries("item_shingles", False), entries("shingles", True))
+    merged = F.sort_array(both.cast("array<struct<shingle:long,in_window:boolean,weight:long>>"))
+    return F.aggregate(merged, tally(*4 * [F.lit(0)]), count_entry, ratio)

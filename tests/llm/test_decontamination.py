@@ -100,6 +100,13 @@ def test_odd_documents_and_items(spark):
     assert tuples(drop_contaminated(documents, benchmark)) == clean
 
 
+def test_a_very_long_item_with_an_edit(spark):
+    item = words(20_004, 1)
+    documents = documents_of(spark, [" ".join([*words(7, 2), *item[:9000], "edit", *item[9001:], *words(9000, 3)])])
+    found = find_contamination(documents, frame(spark, [(1, " ".join(item))], SCHEMAS["benchmark"]))
+    assert tuples(found, "first_word", "similarity") == [(7, pytest.approx(19_995 / 20_005))]
+
+
 def test_an_empty_side_gives_no_rows(spark):
     documents, benchmark = documents_of(spark, [ITEMS[0][1]]), frame(spark, ITEMS, SCHEMAS["benchmark"])
     assert find_contamination(documents.limit(0), benchmark).collect() == []
