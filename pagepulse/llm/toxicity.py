@@ -22,6 +22,8 @@ LEXICON_TERMS = 2000
 THRESHOLD = 0.5
 FOLDS = 5
 ROUNDS, DEPTH = 15, 3
+# Smaller leaves would learn single wrong labels.
+LEAST_LEAF_ROWS = 8
 # The evidence, in nats, that a term needs for the lexicon of likely terms and for that of sure ones.
 EVIDENCE_LEVELS = (5.0, 10.0)
 # Short stems carry over to inflections that the labelled texts lack, while whole words are precise.
@@ -68,7 +70,7 @@ class ToxicityModel:
         )
         sizes = dict(examples.groupBy("fold").count().collect())
         calibrates = F.col("fold") == min(range(FOLDS), key=lambda fold: sizes.get(fold, 0))
-        trees = BoostedTrees.fit(examples.where(~calibrates), ROUNDS, DEPTH)
+        trees = BoostedTrees.fit(examples.where(~calibrates), ROUNDS, DEPTH, LEAST_LEAF_ROWS)
         unseen = examples.where(calibrates).withColumn("probability", trees.probability("features"))
         return cls(lexicons[_NO_FOLD], trees, Calibration.fit(unseen))
 

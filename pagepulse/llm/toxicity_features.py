@@ -91,9 +91,9 @@ def plain_words(text: Column) -> Column:
 def dense_features(text: Column, lexicons: Sequence[Lexicon]) -> Column:
     """An array of doubles for each whole text. A null text counts as empty.
 
-    For each lexicon come the density and the number of its words. Then follow, per word: second-person pronouns,
-    lexicon words near such a pronoun, words in capitals, words with punctuation, exclamations, disguised words
-    and disguised lexicon words. The last is the number of words.
+    For each lexicon come the density and the number of its words. Then follow, per word: words of any lexicon,
+    second-person pronouns, lexicon words near such a pronoun, words in capitals, words with punctuation,
+    exclamations, disguised words and disguised lexicon words. The last is the number of words.
     """
     return map_slices(text, lambda texts: _features(_Words(texts), lexicons), "array<double>")
 
@@ -106,9 +106,11 @@ def _features(words: _Words, lexicons: Sequence[Lexicon]) -> pa.Array:
         columns += [hits / words.counts, hits]
         in_any |= listed
     addressing = words.places(words.listed_in(Lexicon(tuple(SECOND_PERSON))))
+    offending = words.places(in_any)
     marked = [
+        offending,
         addressing,
-        words.near(words.places(in_any), addressing),
+        words.near(offending, addressing),
         words.places(pc.and_(pc.utf8_is_upper(words.bare), pc.greater(pc.utf8_length(words.bare), 1))),
         words.places(pc.not_equal(words.bare, words.spellings)),
         words.places(pc.ends_with(words.spellings, "!")),

@@ -46,7 +46,7 @@ class BoostedTrees:
     trees: tuple[Split | float, ...]
 
     @classmethod
-    def fit(cls, examples: DataFrame, rounds: int, depth: int) -> "BoostedTrees":
+    def fit(cls, examples: DataFrame, rounds: int, depth: int, least_leaf_rows: int = 1) -> "BoostedTrees":
         """Fit a bounded set of ``features`` (array of doubles) and ``label`` (0 or 1).
 
         Examples of a single label give a model that always predicts it. No examples count as label 0.
@@ -58,7 +58,7 @@ class BoostedTrees:
             if least == greatest:
                 return cls((5.0 if greatest else -5.0,))
             booster = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=128, seed=1)
-            return cls.of(booster.fit(training))
+            return cls.of(booster.setMinInstancesPerNode(least_leaf_rows).fit(training))
 
     @classmethod
     def of(cls, model: GBTClassificationModel) -> "BoostedTrees":

@@ -54,9 +54,9 @@ def test_features_by_hand(spark):
     in_one_batch = documents_of(spark, texts).coalesce(1)
     described = in_one_batch.select("doc_id", dense_features(F.col("text"), [Lexicon(("idiot",))]))
     rude, empty, _, alone = [features for _, features in tuples(described)]
-    assert rude == pytest.approx([3 / 9, 3, 1 / 9, 1 / 9, 1 / 9, 2 / 9, 1 / 9, 2 / 9, 2 / 9, 9])
-    assert empty[:-1] == 9 * [0]
-    assert alone[:4] == [1, 1, 0, 0]
+    assert rude == pytest.approx([3 / 9, 3, 3 / 9, 1 / 9, 1 / 9, 1 / 9, 2 / 9, 1 / 9, 2 / 9, 2 / 9, 9])
+    assert empty[:-1] == 10 * [0]
+    assert alone[:5] == [1, 1, 1, 0, 0]
 
 
 def test_odd_texts_get_scores_and_other_columns_pass_through(spark, model):
