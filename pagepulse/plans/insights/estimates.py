@@ -9,6 +9,7 @@ from pagepulse.functions.columns import is_unflagged
 from pagepulse.functions.times import DAY, period_number, period_start, utc_day
 from pagepulse.operators.ranking import top_per_group
 from pagepulse.sources.datasets import read_table
+from pagepulse.sources.folder_table import publish
 from pagepulse.sources.layouts import DayLayout
 from pagepulse.sources.store import PAGES_BY_TIME
 from pagepulse.sources.workspace import work_folder
@@ -80,7 +81,7 @@ def approx_distinct_creators(spark: SparkSession, data_dir: str, work_dir: str |
     again.
     """
     sketches = sketch_creators(read_table(spark, data_dir, "pages_by_time"))
-    stored = DayLayout("day_start").publish(sketches, f"{work_folder(spark, work_dir)}/creator_sketches")
+    stored = publish(sketches, f"{work_folder(spark, work_dir)}/creator_sketches", DayLayout("day_start"))
     return estimate_creators(stored)
 
 

@@ -9,6 +9,7 @@ from pagepulse.operators.ranking import greatest_per_key
 from pagepulse.plans.maintenance.rebuild import WRITE_ORDER
 from pagepulse.sources.datasets import read_table
 from pagepulse.sources.events import clean_events
+from pagepulse.sources.folder_table import publish
 from pagepulse.sources.layouts import HashLayout
 from pagepulse.sources.store import PAGES_BY_ID
 from pagepulse.sources.workspace import work_folder
@@ -67,5 +68,5 @@ def approx_stored_page_check(spark: SparkSession, data_dir: str, work_dir: str |
     ``maybe_stored`` is true for every stored id and for about 0.3% of the others.
     """
     blocks = build_filter(read_table(spark, data_dir, "pages_by_id"), "page_id")
-    stored_ids = HashLayout("block", buckets=1).publish(blocks, f"{work_folder(spark, work_dir)}/page_id_filter")
+    stored_ids = publish(blocks, f"{work_folder(spark, work_dir)}/page_id_filter", HashLayout("block", buckets=1))
     return screen_page_ids(read_table(spark, data_dir, "processed_log"), stored_ids)

@@ -8,7 +8,6 @@ from pagepulse.operators.joins import stacked
 from pagepulse.plans.reports.tables import ReportTables, WindowTable
 from pagepulse.sources.datasets import read_table
 from pagepulse.sources.events import clean_events
-from pagepulse.sources.files import SharedPath
 from pagepulse.sources.store import PAGES_BY_TIME
 from pagepulse.sources.workspace import materialize, work_folder
 
@@ -66,6 +65,6 @@ def refresh_domain_hour_stats(spark: SparkSession, data_dir: str, work_dir: str
     """
     pages = read_table(spark, data_dir, "pages_by_time")
     stats = ReportTables(spark, f"{work_folder(spark, work_dir)}/reports").domain_hours
-    if not SharedPath(spark, stats.path).exists():
+    if not stats.folders.is_written():
         stats.replace(count_buckets(pages))
     return refresh_counts(stats, pages, read_table(spark, data_dir, "processed_log"))

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from pagepulse.functions.times import HOUR, hour_bound, parse_hour_bucket, period_start
 from pagepulse.operators.joins import stacked
 from pagepulse.schemas import INT, LONG, TEXT, record
+from pagepulse.sources.folder_table import FolderTable
 from pagepulse.sources.layouts import HourLayout
 
 # ``run_id`` is the scheduled run that wrote the row, and null after a run outside the schedule.
@@ -35,30 +36,26 @@ class WindowTable:
     """A table with one folder per window, which its first column names."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, measure: str):
-        self.spark = spark
-        self.path = path
         self.schema = schema
         self.measure = measure
         self.layout = HourLayout(schema.names[0])
+        self.folders = FolderTable(spark, path, schema, self.layout)
 
     def replace(self, rows: DataFrame, windows: DataFrame | None = None) -> None:
         """Replace the windows that the rows belong to, and those in ``windows``. Others stay.
 
-        Spark overwrites only folders that get a row. Each of ``windows`` therefore gets a marker
+        Only folders that get a row are replaced. Each of ``windows`` therefore gets a marker
         row without a count, so that a window that has become empty loses its old rows too.
         """
         rows = stacked([rows] if windows is None else [rows, windows.select(self.layout.column)])
         columns = [F.col(name) if name in rows.columns else F.lit(None) for name in self.schema.names]
         typed = [value.cast(field.dataType).alias(field.name) for value, field in zip(columns, self.schema)]
-        self.layout.replace(rows.select(typed), self.path)
+        self.folders.replace(rows.select(typed))
 
     def read(self, window: str | None = None) -> DataFrame:
         """The rows of one window, or of all."""
-        if window is None:
-            stored = self.layout.read(self.spark, self.path, self.schema)
-        else:
-            stored = self.layout.find(self.spark, self.path, self.schema, [window])
-        return stored.where(F.col(self.measure).isNotNull()).select(self.schema.names)
+        stored = self.folders.read() if window is None else self.folders.find([window])
+        return stored.where(F.col(self.measure).isNotNull())
 
     def latest_window(self) -> str | None:
         """The last window that has rows."""

@@ -98,9 +98,9 @@ class KeyedTable:
     def remove(self, keys: DataFrame) -> None:
         """Take out every version of these keys. Only the files that hold one are rewritten."""
         key, stored = list(self.spec.key), self.versions_beside(keys)
-        holders = stored.select(*key, F.expr(self._file).alias("_file")).join(keys, key, "left_semi")
+        holders = stored.select(*key, self.layout.file_of_row().alias("_file")).join(keys, key, "left_semi")
         files = holders.agg(F.collect_set("_file")).first()[0]
-        self._rewrite(files, stored.where(self._lies_in(files)).join(keys, key, "left_anti"))
+        self._rewrite(files, stored.where(self.layout.lies_in(files)).join(keys, key, "left_anti"))
 
     def versions(self) -> DataFrame:
         """Every stored row, replaced ones included, with its version and partition columns."""
@@ -146,37 +146,24 @@ class KeyedTable:
             raise ValueError(f"{self.spec.name} is not partitioned by {', '.join(sorted(unknown))}.")
         wanted = {f"{name}={value}" for name, value in folder.items()}
         files = [file for file in self.files() if wanted <= set(file.split("/"))]
-        self._rewrite(files, self.spec.winners(self.versions().where(self._lies_in(files))))
+        self._rewrite(files, self.spec.winners(self.versions().where(self.layout.lies_in(files))))
 
     def files(self) -> list[str]:
         """The files that readers read, as paths within the table's folder."""
-        stored = {"/".join(file.split("/")[-self._depth :]) for file in self.versions().inputFiles()}
-        return sorted(stored - set(self.retired_files()))
+        return sorted(self.layout.files_of(self.versions()) - set(self.retired_files()))
 
     def retired_files(self) -> list[str]:
         """The files that are no longer read and may be deleted, as paths within the table's folder."""
         lists = [f"{self._retired}/{name}" for name in SharedPath(self.spark, self._retired).names()]
         return [file for path in lists for file in SharedPath(self.spark, path).read_text().splitlines()]
 
-    @property
-    def _depth(self) -> int:
-        return len(self.layout.folder_schema) + 1
-
-    @property
-    def _file(self) -> str:
-        return f"substring_index(_metadata.file_path, '/', -{self._depth})"
-
-    def _lies_in(self, files: list[str]) -> Column:
-        """As SQL text, since ``isin`` makes a call to the JVM for every value."""
-        return F.expr(f"{self._file} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
-
     def _unretired(self, list_files: Callable[[], DataFrame]) -> DataFrame:
         """Spark applies this filter to its list of files, so retired ones are not opened.
 
         They are looked up before the files are listed. Otherwise a rewrite in between would hide both sets.
         """
         retired = self.retired_files()
-        return list_files().where(~self._lies_in(retired)) if retired else list_files()
+        return list_files().where(~self.layout.lies_in(retired)) if retired else list_files()
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return self.spec.winners(versions).select(self.spec.columns.names)

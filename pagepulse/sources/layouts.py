@@ -58,16 +58,12 @@ class Layout(ABC):
 
     def append(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> None:
         """Add the rows as new files, each sorted by ``order``."""
-        self._write(rows, path, order, "append")
-
-    def replace(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> None:
-        """Replace the folders that the rows fall in, once all tasks are done. Others stay."""
-        self._write(rows, path, order, "overwrite")
-
-    def publish(self, rows: DataFrame, path: str) -> DataFrame:
-        """Replace the folders that the rows fall in, and read the table back."""
-        self.replace(rows, path)
-        return self.read(rows.sparkSession, path, rows.schema).select(rows.columns)
+        # Rebalancing gives a small folder one file and splits a hot one over many tasks.
+        folders = self.folder_schema.names
+        spread = self.with_folders(rows).hint("rebalance", *self._spread_by())
+        writer = spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
+        with preferred_settings(rows.sparkSession, many_folders=bool(self._spread_by())):
+            writer.mode("append").parquet(path)
 
     def insert(self, rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key their folder does not hold yet, and read the table back. Safe to repeat.
@@ -80,18 +76,33 @@ class Layout(ABC):
         self.append(rows.join(stored, identity == F.col("_stored"), "left_anti"), path)
         return self.read(rows.sparkSession, path, rows.schema).select(rows.columns)
 
+    def files_of(self, stored: DataFrame) -> set[str]:
+        """The files that were listed for stored rows, as paths within the table's folder."""
+        return {"/".join(file.split("/")[-self._depth :]) for file in stored.inputFiles()}
+
+    def file_of_row(self) -> Column:
+        """The file that holds a stored row, as a path within the table's folder."""
+        return F.expr(self._file)
+
+    def lies_in(self, files: Sequence[str]) -> Column:
+        """Whether a stored row is in one of these files. Spark applies this to its list and opens no other file.
+
+        It is SQL text, since ``isin`` makes a call to the JVM for every value.
+        """
+        return F.expr(f"{self._file} IN ({', '.join(map(repr, files))})") if files else F.lit(False)
+
+    @property
+    def _depth(self) -> int:
+        return len(self.folder_schema) + 1
+
+    @property
+    def _file(self) -> str:
+        return f"substring_index(_metadata.file_path, '/', -{self._depth})"
+
     def _folder_name(self, value: Column) -> Column:
         template = "/".join(f"{name}=%s" for name in self.folder_schema.names)
         return F.format_string(template, *self.folder_of(value).values())
 
-    def _write(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName], mode: str) -> None:
-        # Rebalancing gives a small folder one file and splits a hot one over many tasks.
-        folders = self.folder_schema.names
-        spread = self.with_folders(rows).hint("rebalance", *self._spread_by())
-        writer = spread.sortWithinPartitions(*folders, *order).write.partitionBy(*folders)
-        with preferred_settings(rows.sparkSession, many_folders=bool(self._spread_by())):
-            writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
-
     def _spread_by(self) -> list[str]:
         return self.folder_schema.names
 
