@@ -9,6 +9,7 @@ import re
 import string
 from collections.abc import Callable, Iterable
 from datetime import date
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +25,7 @@ _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
+_HEX, _NONZERO_HEX = "[0-9a-fA-F]", "[1-9a-fA-F]"
 
 _RESULT = "struct<text:string,spans:array<struct<kind:string,start:int,end:int>>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -107,42 +109,69 @@ def _ipv4(cipher: Feistel, value: str) -> str | None:
     return ".".join(map(str, cipher.choices(numbers, options, "ipv4")))
 
 
+def _hex_address(cipher: Feistel, value: str) -> str | None:
+    """Zeros stay, so an address matches however it is abbreviated. One of letters alone may be a word, and stays."""
+    signs = re.findall(_NONZERO_HEX, value)
+    if not any(sign.isdigit() for sign in signs):
+        return None
+    options = ["123456789" if sign.isdigit() else "abcdef" if sign.islower() else "ABCDEF" for sign in signs]
+    return _refill(value, cipher.choices(signs, options, "hex address"), _NONZERO_HEX)
+
+
+def _ipv6(cipher: Feistel, value: str) -> str | None:
+    """The first group, which tells the kind of network, stays."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    image = _hex_address(cipher, value[4:])
+    return image and value[:4] + image
+
+
 def _date(cipher: Feistel, value: str) -> str | None:
-    """Year first with hyphens, day first with dots, and with slashes month first unless that cannot be."""
-    parts = [int(part) for part in re.split("[-./]", value)]
-    if "-" in value:
-        (year, month, day), layout = parts, "%Y-%m-%d"
-    elif "." in value:
-        (day, month, year), layout = parts, "%d.%m.%Y"
-    elif parts[0] > 12:
-        (day, month, year), layout = parts, "%d/%m/%Y"
+    """Unless the year comes first: day first with dots, and otherwise month first if that can be."""
+    parts, separator = re.split("[-./]", value), re.search("[-./]", value)[0]
+    if len(parts[0]) == 4:
+        fields = ("year", "month", "day")
+    elif separator == "." or int(parts[0]) > 12:
+        fields = ("day", "month", "year")
     else:
-        (month, day, year), layout = parts, "%m/%d/%Y"
+        fields = ("month", "day", "year")
     try:
-        place = DAYS.index(date(year, month, day).toordinal())
+        day = date(**dict(zip(fields, map(int, parts))))
+        place = DAYS.index(day.toordinal())
     except ValueError:
         return None
     while True:
         place = cipher.number(place, len(DAYS), "date")
         image = date.fromordinal(DAYS[place])
-        # A date that is known to be day first only by its day must stay recognisable as such.
-        if layout != "%d/%m/%Y" or image.day > 12:
-            return image.strftime(layout)
+        if _outline(image) == _outline(day):
+            return separator.join(str(getattr(image, field)).zfill(len(part)) for field, part in zip(fields, parts))
+
+
+def _outline(day: date) -> tuple[bool, bool, bool]:
+    """What a pseudonym must keep to fit every spelling of its date: the widths, and a day that can be no month."""
+    return day.month < 10, day.day < 10, day.day > 12
 
 
 _LONG_NUMBER = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
+_DATE = r"(?a:\d{4}-\d\d?-\d\d?|\d\d?-\d\d?-\d{4})"
+# A number in spaced groups must not swallow the first part of a date or address that follows it.
+_LAST_GROUP = f"(?![/:-][0-9]|::|[:-]{_HEX}{{1,4}}[:-])"
 # Each kind of value with its form and its pseudonym, which is None for an invalid value. The first that fits wins.
 FORMATS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}", _email),
-    "iban": (r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
+    "iban": (r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?" + _LAST_GROUP + ")", _iban),
     "card": (_LONG_NUMBER, _card),
     "account": (_LONG_NUMBER, _account),
     "ssn": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
-    "date": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}", _date),
+    "ipv6": (f"(?:[23]{_HEX}{{3}}|[fF][cdCD]{_HEX}{{2}}|[fF][eE]80)(?:::?{_HEX}{{1,4}}){{1,7}}", _ipv6),
+    "mac": (f"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})", _hex_address),
+    "date": ("|".join(_DATE.replace("-", f"[{separator}]") for separator in "-./"), _date),
     "ipv4": (r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}", _ipv4),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}(?![/-][0-9])",
+        r"|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}" + _LAST_GROUP,
         _phone,
     ),
 }
