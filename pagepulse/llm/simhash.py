@@ -5,14 +5,15 @@ and two tiles are compared in full with NumPy's exclusive-or and bit count. Tile
 differ by more than the radius cannot hold a link and are skipped.
 
 That alone saves only half of the quadratic work, so tiles are laid out on shelves. Fingerprints within radius r
-agree in one of any r + 1 disjoint stretches of bits, and a shelf holds those that agree in one stretch. No link
-is lost, and the stretches widen with the corpus so that the work per fingerprint stays level.
+agree in k of any r + k disjoint stretches of bits, and a shelf holds those that agree in one choice of k (Manku
+et al., 2007). No link is lost. The stretches widen and k rises with the corpus, so that shelves keep their size:
+at radius 3 a fingerprint lies on 4 shelves among up to 500 million others, and on 10 among up to 100 billion.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import islice, repeat
+from functools import partial, reduce
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 HASH_SEED = 42
 TILE_ROWS = 8192
+# A fingerprint is shuffled to at most this many shelves. Where that is too few, shelves get more tiles instead.
+MOST_SHELVES = 64
 # How many shingles vote, and how many pairs are compared, in one NumPy call.
 _VOTES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 18
@@ -115,7 +118,7 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_rows: int) -> DataFram
     A stack is what a shelf has of one population count. It is dealt by hash into tiles of about ``tile_rows``,
     so a crowd of near copies becomes many tiles in many tasks.
     """
-    shelves = _shelves(F.col("fingerprint"), radius, math.ceil(fingerprints.count() / tile_rows))
+    shelves = shelves_of(F.col("fingerprint"), radius, math.ceil(fingerprints.count() / tile_rows))
     shelved = fingerprints.select(
         "fingerprint", F.explode(shelves).alias("shelf"), F.bit_count("fingerprint").alias("ones")
     )
@@ -135,13 +138,24 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_rows: int) -> DataFram
     return addressed.join(tiles.hint("merge"), [*_STACK, "tile"]).select("one", "other")
 
 
-def _shelves(bits: Column, radius: int, wanted: int) -> Column:
-    """A fingerprint's shelf for each stretch of bits. A stretch is wide enough to tell ``wanted`` shelves apart."""
-    stretches = radius + 1
+def shelves_of(bits: Column, radius: int, wanted: int) -> Column:
+    """A fingerprint's shelves, one of which it shares with each fingerprint within the radius.
+
+    There is one for every choice of agreeing stretches, and a choice tells ``wanted`` shelves apart if it can.
+    """
+    agreeing = _agreeing_stretches(radius, wanted.bit_length())
+    stretches = radius + agreeing
     spacing = 64 // stretches
-    mask = (1 << min(spacing, wanted.bit_length())) - 1
-    values = [F.shiftrightunsigned(bits, number * spacing).bitwiseAND(mask) for number in range(stretches)]
-    return F.array(*[value * stretches + number for number, value in enumerate(values)])
+    width = min(spacing, math.ceil(wanted.bit_length() / agreeing))
+    values = [F.shiftrightunsigned(bits, number * spacing).bitwiseAND((1 << width) - 1) for number in range(stretches)]
+    keys = [reduce(lambda key, value: F.shiftleft(key, width) + value, some) for some in combinations(values, agreeing)]
+    return F.array(*[key * len(keys) + number for number, key in enumerate(keys)])
+
+
+def _agreeing_stretches(radius: int, wanted_bits: int) -> int:
+    """The fewest stretches that hold the wanted bits together, or that come nearest within ``MOST_SHELVES``."""
+    affordable = [count for count in range(1, 65 - radius) if math.comb(radius + count, count) <= MOST_SHELVES]
+    return max(affordable, key=lambda count: min(wanted_bits, count * (64 // (radius + count))))
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

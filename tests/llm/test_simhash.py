@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pagepulse.llm.jobs import near_duplicates
-from pagepulse.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, tile_pairs
+from pagepulse.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, shelves_of, tile_pairs
 from tests.llm.corpus import documents_of, prose, with_clashing, write_corpus
 from tests.support.rows import frame, tuples
 
@@ -55,7 +55,7 @@ def test_fingerprints_and_groups_of_odd_texts(spark, tmp_path):
     assert tuples(found) == list(expected)
 
 
-@pytest.mark.parametrize("radius, tile_rows", [(3, 4), (3, 8192), (0, 16), (5, 16)])
+@pytest.mark.parametrize("radius, tile_rows", [(3, 4), (3, 8192), (0, 16), (5, 16), (8, 2)])
 def test_tiles_find_every_link(spark, radius, tile_rows):
     prints = clustered_prints()
     rows = frame(spark, list(enumerate(map(signed, prints))), "doc_id long, fingerprint long")
@@ -63,6 +63,21 @@ def test_tiles_find_every_link(spark, radius, tile_rows):
     assert found == list(enumerate(plain_components(prints, radius)))
 
 
+@pytest.mark.parametrize("wanted, places", [(60_000, 4), (15_000_000, 10), (1_000_000_000, 20)])
+def test_shelves_of_a_vast_corpus_lose_no_link_and_keep_strangers_apart(spark, wanted, places):
+    def shelves(bits):
+        return shelves_of(bits, radius=3, wanted=wanted)
+
+    flips = [(signed(sum(1 << bit for bit in bits)),) for bits in combinations(range(64), 3)]
+    prints = frame(spark, flips, "flip long").withColumn("bits", F.xxhash64("flip"))
+    own, near = shelves(F.col("bits")), shelves(F.col("bits").bitwiseXOR(F.col("flip")))
+    assert tuples(prints.select(F.size(own), F.arrays_overlap(own, near)).distinct()) == [(places, True)]
+
+    sizes = prints.select(F.explode(own).alias("shelf")).groupBy("shelf").count()
+    neighbours = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0]
+    assert neighbours <= 2 * places * len(flips) ** 2 / wanted
+
+
 def test_tiles_stay_small_and_far_population_counts_are_never_paired(spark):
     prints = frame(spark, [(signed(bits),) for bits in set(clustered_prints())], "fingerprint long")
     gap = F.bit_count(F.col("other")[0]) - F.bit_count(F.col("one")[0])
