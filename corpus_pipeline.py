@@ -5,6 +5,10 @@ and works on the whole texts of all that the stage before it kept. All but the l
 were given, whatever their names; only ``doc_id`` and ``text`` decide anything. No documents give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from pagepulse.llm.jobs import fit_toxicity, load_codec, read_corpus_table
 from pagepulse.llm.secret_samples import bootstrap_samples
 from pagepulse.llm.secret_scan import RandomnessModel, redact_secrets
 from pagepulse.llm.simhash import drop_near_duplicates
-from pagepulse.sources.workspace import Relay
+from pagepulse.session import open_session
+from pagepulse.sources.workspace import Relay, computed_once
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +83,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, writing each result as Parquet for the next to read.
+
+    Results go to scratch space in the shared folder, or else are kept under ``work_dir``. A later run with the same
+    ``work_dir`` goes on after the last stage that was finished there, so other documents need another folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    tables = Relay(spark)
-    for _, stage in STAGES:
-        docs = tables.hold(stage(spark, docs, sf_dir))
+    scratch = Relay(spark)
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = computed_once(spark, f"{work_dir}/{name}", compute) if work_dir else scratch.hold(compute())
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write the token ids as Parquet."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, from which a failed run can go on")
+    args = parser.parse_args(arguments)
+    run(open_session(), args.data, args.work).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import cycle
 
@@ -80,6 +80,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Staging(rows.sparkSession).hold(rows)
 
 
+def computed_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run finished writing under the folder, or else those computed and written now.
+
+    Each attempt has a subfolder of its own, so what a failed one left behind is neither read nor deleted.
+    """
+    attempts = [f"{folder}/{name}" for name in sorted(SharedPath(spark, folder).names())]
+    finished = next((path for path in attempts if SharedPath(spark, f"{path}/_FINISHED").exists()), None)
+    if finished is None:
+        finished = f"{folder}/attempt-{uuid.uuid4().hex}"
+        with preferred_settings(spark):
+            compute().write.parquet(finished)
+        # Deployments can turn off Spark's own marker of success.
+        SharedPath(spark, f"{finished}/_FINISHED").create_text("")
+    return spark.read.parquet(finished)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. What is lost with one is computed again."""
