@@ -53,5 +53,22 @@ def test_the_tokens_decode_to_the_texts_that_were_kept(spark, corpus_dir):
     assert dict(tuples(decoded)) == CLEAN | {200: "", 203: LONG, 206: REDACTED}
 
 
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    def broken(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error("A failure that is made up for the test.").cast("string"))
+
+    (first, redact), (second, encode) = corpus_pipeline.STAGES[-2:]
+    arguments = ["--data", corpus_dir, "--output", f"{tmp_path}/tokens", "--work", f"{tmp_path}/work"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, redact), (second, broken)])
+    with pytest.raises(Exception, match="made up for the test"):
+        corpus_pipeline.main(arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, broken), (second, encode)])
+    corpus_pipeline.main(arguments)
+    tokens = spark.read.parquet(f"{tmp_path}/tokens")
+    decoded = tokens.select("doc_id", load_codec().decode(F.col("token_ids")).cast("string"))
+    assert tuples(decoded) == sorted((CLEAN | TOXIC | SPECIAL | {200: "", 206: REDACTED}).items())
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], labels=[], benchmark=[])).isEmpty()
