@@ -1,17 +1,17 @@
 """Comparing results with what DuckDB computes from the same files."""
 
+from pathlib import Path
+
 import duckdb
 from pyspark.sql import DataFrame
 
-from pagepulse.sources.datasets import TABLE_SCHEMAS, table_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view for each input table."""
+    """An in-memory connection with a view for each table of the folder, be it one file or several."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
     return connection
 
 
