@@ -103,7 +103,9 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, tile_rows: int =
         raise ValueError(f"The radius must be from 0 to 63, not {radius}.")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     pairs = tile_pairs(distinct.select("fingerprint"), radius, tile_rows)
-    links = pairs.mapInArrow(partial(_link_tiles, radius=radius), "node long, root long")
+    # A retried task may batch its pairs otherwise and give other stars. A shuffle could mix both attempts and lose
+    # a link, while a table takes each task's rows from one attempt.
+    links = materialize(pairs.mapInArrow(partial(_link_tiles, radius=radius), "node long, root long"))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     leaders = roots.join(distinct, "fingerprint").groupBy("root").agg(F.min("first_id").alias("leader"))
     classes = distinct.join(roots.join(splittable(leaders), "root"), "fingerprint", "left")

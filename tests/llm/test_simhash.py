@@ -8,10 +8,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from pagepulse.llm import simhash
 from pagepulse.llm.jobs import near_duplicates
 from pagepulse.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, shelves_of, tile_pairs
 from tests.llm.corpus import documents_of, prose, with_clashing, write_corpus
-from tests.support.rows import frame, tuples
+from tests.support.rows import frame, plan_of, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -86,6 +87,14 @@ def test_tiles_stay_small_and_far_population_counts_are_never_paired(spark):
     assert (least_gap, widest_gap) == (0, 3) and largest <= 12
 
 
+def test_links_are_written_before_any_shuffle_so_that_retries_cannot_mix(spark, monkeypatch):
+    plans, components = [], simhash.connected_components
+    monkeypatch.setattr(simhash, "connected_components", lambda rows: plans.append(plan_of(rows)) or components(rows))
+    linked = link_fingerprints(frame(spark, [(1, 0), (2, 7), (3, 63)], "doc_id long, fingerprint long"))
+    assert tuples(linked, "component_id") == 3 * [(1,)]
+    assert "Scan parquet" in plans[0] and "MapInArrow" not in plans[0]
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(5, prose(30, 1)), (2, prose(30, 1)), (2, prose(30, 1)), (7, None), (8, ""), (None, prose(30, 2)), (9, "x")]
     documents = with_clashing(documents_of(spark, rows), "fingerprint", "component_id", "leads", "rows", "a.b")
