@@ -1,6 +1,7 @@
 """URL filtering in Spark SQL: explicit rules first, and gradient-boosted trees on lexical features for the rest.
 
-Judging is one projection, so it needs no shuffle and a hot host does no harm.
+With hand-written rules, judging is one projection, so it needs no shuffle and a hot host does no harm. A table of
+rules, such as a blocklist of millions of sites, is matched by equality joins on host suffixes and path prefixes.
 """
 
 import string
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.columns import evaluated_once
 from pagepulse.llm.expressions import constant, let, total, unused_name
 from pagepulse.llm.trees import BoostedTrees, bounded_sample
+from pagepulse.operators.joins import bounded, splittable
 from pagepulse.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -32,7 +34,7 @@ ads adserver spam track tracker warez keygen
 
 @dataclass(frozen=True)
 class Rule:
-    """A verdict for a host and all its subdomains, where the path begins with ``path``."""
+    """A verdict for a host and all its subdomains, whatever their case, where the path begins with ``path``."""
 
     verdict: str
     host: str
@@ -41,6 +43,11 @@ class Rule:
     def __post_init__(self):
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {self.verdict}.")
+        object.__setattr__(self, "host", self.host.encode().lower().decode())
+
+
+def _lowered(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def url_parts(url: Column) -> Column:
@@ -48,8 +55,7 @@ def url_parts(url: Column) -> Column:
     host, path, query = (
         F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)\??([^#]*)", group) for group in (1, 2, 3)
     )
-    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return F.struct(lowered.alias("host"), path.alias("path"), query.alias("query"))
+    return F.struct(_lowered(host).alias("host"), path.alias("path"), query.alias("query"))
 
 
 def label_by_host_words(urls: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
@@ -151,23 +157,32 @@ class UrlModel:
         return cls(statistics, BoostedTrees.fit(examples, ROUNDS, DEPTH))
 
 
-def judge_urls(rows: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = THRESHOLD) -> DataFrame:
+def judge_urls(
+    rows: DataFrame, rules: Sequence[Rule] | DataFrame, model: UrlModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Every row with the ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` of its ``url``.
 
-    The longest fitting rule decides, and of equally long ones a blocking one. Where none fits, ``rule`` is null and
-    the model blocks from the threshold on. Null and malformed URLs have an empty host and path and go to the model.
-    Columns of these five names are replaced, and all others pass through. Each URL is tried against every rule,
-    which suits hand-written policies of up to some hundred rules.
+    The longest fitting rule decides. Of equally long ones a blocking one does, and then that with the longer host.
+    Where none fits, ``rule`` is null and the model blocks from the threshold on. Null and malformed URLs have an
+    empty host and path and go to the model. Columns of these five names are replaced, and all others pass through.
+    Repeated rows stay repeated, and no rows give no rows.
+
+    Each URL is tried against every rule of a sequence, which suits up to some hundred. Give more as a table of
+    ``verdict``, ``host`` and ``path``. There a null path fits every path, and rows without a host or with an unknown
+    verdict are ignored.
     """
-    parts, features = unused_name(rows, "parts"), unused_name(rows, "features")
+    parts, features = url_parts(F.col("url")), unused_name(rows, "features")
+    located = rows.drop("rule").withColumns({"host": parts.host, "path": parts.path})
+    if isinstance(rules, DataFrame):
+        ruled = _with_listed_rule(located, rules)
+    else:
+        ruled = located.withColumn("rule", _deciding_rule(F.col("host"), F.col("path"), rules))
     rule, by_model = F.col("rule"), F.when(F.col("block_score") >= threshold, BLOCK).otherwise(ALLOW)
     return (
-        rows.withColumn(features, evaluated_once(lexical_features(F.col("url"), model.statistics)))
-        .withColumns({parts: url_parts(F.col("url")), "block_score": model.trees.probability(features)})
-        .withColumns({"host": F.col(parts).host, "path": F.col(parts).path})
-        .withColumn("rule", _deciding_rule(F.col("host"), F.col("path"), rules))
+        ruled.withColumn(features, evaluated_once(lexical_features(F.col("url"), model.statistics)))
+        .withColumn("block_score", model.trees.probability(features))
         .withColumns({"rule": F.concat(rule.host, rule.path), "verdict": F.coalesce(rule.verdict, by_model)})
-        .drop(parts, features)
+        .drop(features)
     )
 
 
@@ -175,6 +190,46 @@ def _deciding_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     def fits(rule: Column) -> Column:
         return path.startswith(rule.path) & ((host == rule.host) | host.endswith(F.concat(F.lit("."), rule.host)))
 
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, -len(rule.host)))
     table = constant([asdict(rule) for rule in ranked], "array<struct<verdict:string,host:string,path:string>>")
     return F.get(F.filter(table, fits), 0)
+
+
+def _with_listed_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the deciding ``rule`` of each ``host`` and ``path`` from a table of any size.
+
+    A path is cut once to each length that its host's rules have, so a host with many rules is never paired with all.
+    """
+    listed = materialize(
+        rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
+        .groupBy(_lowered(F.col("host")).alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix"))
+        .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
+    )
+    count, deepest = listed.agg(F.count("*"), F.max(_depth("suffix"))).first()
+    lengths = listed.select("suffix", F.length("prefix").alias("chars")).distinct()
+    ranked = F.struct(
+        (F.length("suffix") + F.col("chars")).alias("length"),
+        "blocks",
+        "depth",
+        F.when(F.col("blocks"), BLOCK).otherwise(ALLOW).alias("verdict"),
+        F.col("suffix").alias("host"),
+        F.col("prefix").alias("path"),
+    )
+    place = F.struct("host", "path")
+    key = unused_name(located, "place")
+    deciding = (
+        located.select("host", "path")
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(_depth("host"), F.lit(deepest or 1)))))
+        .withColumn("suffix", F.expr("substring_index(host, '.', -depth)"))
+        .join(bounded(lengths, count), "suffix")
+        .where(F.length("path") >= F.col("chars"))
+        .withColumn("prefix", F.left("path", "chars"))
+        .join(bounded(listed, count), ["suffix", "prefix"])
+        .groupBy(place.alias(key))
+        .agg(F.max(ranked).alias("rule"))
+    )
+    return located.join(splittable(deciding), place == F.col(key), "left").drop(key)
+
+
+def _depth(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1

@@ -15,6 +15,7 @@ from tests.llm.corpus import with_clashing, words, write_corpus
 from tests.support.rows import frame, plan_of, tuples
 
 LABELLED = "url string, blocked boolean"
+RULES = "verdict string, host string, path string"
 
 
 def labelled_url(seed: int) -> tuple[str, bool]:
@@ -81,3 +82,46 @@ def test_ties_block_and_other_columns_and_repeats_pass_through(spark):
     assert judge_urls(urls.limit(0), rules, model).collect() == []
     with pytest.raises(ValueError, match="allow or block"):
         Rule("deny", "test", "/")
+
+
+def test_a_table_of_rules_decides_as_a_search_of_all_rules_does(spark):
+    random = Random(2)
+
+    def place(least_labels: int) -> tuple[str, str]:
+        host = ".".join(random.choices(["a", "b", "Ab", "test"], k=random.randint(least_labels, 3)))
+        return host, "".join(random.choices(["/", "/é", "/x"], k=random.randrange(4)))
+
+    def deciding(host: str, path: str) -> tuple[str | None, str]:
+        fitting = [
+            (len(site + start), verdict == "block", len(site), site.lower() + start, verdict)
+            for verdict, site, start in rules
+            if f".{host}".lower().endswith(f".{site}".lower()) and path.startswith(start)
+        ]
+        return max(fitting)[3:] if fitting else (None, "allow")
+
+    rules = [(random.choice(["allow", "block"]), *place(2)) for _ in range(150)]
+    places = [place(1) for _ in range(600)] + 300 * [("a.test", "/x")] + [(20_000 * "a." + "test", "/")]
+    urls = frame(spark, [(number, "http://" + "".join(at)) for number, at in enumerate(places)], "id int, url string")
+    rows, model = with_clashing(urls, "place", "suffix", "rule", "a.b"), UrlModel.fit(frame(spark, [], LABELLED))
+    expected = [(number, "place", *deciding(*at)) for number, at in enumerate(places)]
+    by_table = judge_urls(rows, frame(spark, rules, RULES), model)
+    by_list = judge_urls(rows, [Rule(*rule) for rule in rules], model)
+    assert by_table.columns == by_list.columns and not re.search("Python|Cartesian|NestedLoop", plan_of(by_table))
+    for judged in (by_table, by_list):
+        assert tuples(judged, "id", "place", "rule", "verdict") == expected
+
+
+def test_odd_and_empty_tables_of_rules(spark):
+    model = UrlModel.fit(frame(spark, [], LABELLED))
+    urls = frame(spark, [(None,), ("http://a.test",), ("http://b.test/",)], "url string")
+    odd = [("block", "a.test", None), ("block", None, "/"), ("block", "", ""), (None, "b.test", ""), ("?", "test", "")]
+    rules = with_clashing(frame(spark, odd, RULES), "suffix", "blocks")
+    assert [rule for _, rule in tuples(judge_urls(urls, rules, model), "url", "rule")] == [None, "a.test", None]
+    assert tuples(judge_urls(urls, rules.limit(0), model), "rule", "verdict") == 3 * [(None, "allow")]
+
+
+def test_a_blocklist_too_large_to_broadcast_with_one_crowded_host(spark):
+    rules = spark.range(0, 1_200_000, 2).selectExpr("'block' verdict", "'a.test' host", "'/' || id || '/' path")
+    urls = spark.range(3000).selectExpr("id", "'http://www.a.test/' || id || '/page' url")
+    judged = judge_urls(urls, rules, UrlModel.fit(frame(spark, [], LABELLED)))
+    assert tuples(judged.where("verdict = 'block'"), "id") == [(number,) for number in range(0, 3000, 2)]
