@@ -21,11 +21,22 @@ from pagepulse.llm.feistel import Feistel
 LEAST_KEY_BYTES = 16
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
+# The months in English, in full and in short, and in French, Spanish and German.
+MONTH_NAMES = (
+    "january february march april may june july august september october november december".split(),
+    "jan feb mar apr may jun jul aug sep oct nov dec".split(),
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+    "januar februar märz april mai juni juli august september oktober november dezember".split(),
+)
+
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 _HEX, _NONZERO_HEX = "[0-9a-fA-F]", "[1-9a-fA-F]"
+_WORD = r"[^\W\d_]{2,10}"
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 
 _RESULT = "struct<text:string,spans:array<struct<kind:string,start:int,end:int>>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -137,8 +148,40 @@ def _date(cipher: Feistel, value: str) -> str | None:
         fields = ("day", "month", "year")
     else:
         fields = ("month", "day", "year")
+    image = _other_day(cipher, **dict(zip(fields, map(int, parts))))
+    return image and separator.join(str(getattr(image, field)).zfill(len(part)) for field, part in zip(fields, parts))
+
+
+def _written_date(cipher: Feistel, value: str) -> str | None:
+    """The month keeps its language and case. A name of several languages is German after a day with a dot."""
+    languages = reversed(MONTH_NAMES) if re.match(r"[0-9]+\.", value) else MONTH_NAMES
+    words = re.findall(_WORD, value)
+    month, names = next(((word, names) for names in languages for word in words if word.lower() in names), ("", []))
+    day, year = re.findall("[0-9]+", value)
+    image = month and _other_day(cipher, year=int(year), month=names.index(month.lower()) + 1, day=int(day))
+    if not image:
+        return None
+
+    def respelt(part: re.Match) -> str:
+        if part[0] == month:
+            return _cased_like(month, names[image.month - 1])
+        if part[0].lower() in ("st", "nd", "rd", "th"):
+            return _cased_like(part[0], _ORDINAL_ENDINGS.get(image.day, "th"))
+        if part[0].lower() == "er":
+            return part[0] if image.day == 1 else ""
+        return {day: str(image.day).zfill(len(day)), year: str(image.year)}.get(part[0], part[0])
+
+    return re.sub(f"[0-9]+|{_WORD}", respelt, value)
+
+
+def _cased_like(model: str, word: str) -> str:
+    return word.upper() if model.isupper() else word.capitalize() if model[0].isupper() else word
+
+
+def _other_day(cipher: Feistel, **fields: int) -> date | None:
+    """The pseudonym of a ``year``, ``month`` and ``day``, if there is such a day."""
     try:
-        day = date(**dict(zip(fields, map(int, parts))))
+        day = date(**fields)
         place = DAYS.index(day.toordinal())
     except ValueError:
         return None
@@ -146,7 +189,7 @@ def _date(cipher: Feistel, value: str) -> str | None:
         place = cipher.number(place, len(DAYS), "date")
         image = date.fromordinal(DAYS[place])
         if _outline(image) == _outline(day):
-            return separator.join(str(getattr(image, field)).zfill(len(part)) for field, part in zip(fields, parts))
+            return image
 
 
 def _outline(day: date) -> tuple[bool, bool, bool]:
@@ -156,8 +199,11 @@ def _outline(day: date) -> tuple[bool, bool, bool]:
 
 _LONG_NUMBER = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"
 _DATE = r"(?a:\d{4}-\d\d?-\d\d?|\d\d?-\d\d?-\d{4})"
+_MONTH = "|".join(name for names in MONTH_NAMES for name in names)
+_AFTER_DAY = rf"(?i:(?:st|nd|rd|th|er|\.)?[ -](?:of |de )?(?:{_MONTH})[.,]?[ -](?:del? )?[0-9]{{4}})"
+_WRITTEN_DATE = rf"[0-9][0-9]?{_AFTER_DAY}|{_WORD}\.? [0-9][0-9]?(?i:st|nd|rd|th)?,? [0-9]{{4}}"
 # A number in spaced groups must not swallow the first part of a date or address that follows it.
-_LAST_GROUP = f"(?![/:-][0-9]|::|[:-]{_HEX}{{1,4}}[:-])"
+_LAST_GROUP = f"(?![/:-][0-9]|::|[:-]{_HEX}{{1,4}}[:-]|(?<![0-9]{{3}}){_AFTER_DAY})"
 # Each kind of value with its form and its pseudonym, which is None for an invalid value. The first that fits wins.
 FORMATS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}", _email),
@@ -174,6 +220,7 @@ FORMATS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
         r"|\+[1-9](?:[ ()-]{0,2}[0-9]){7,14}" + _LAST_GROUP,
         _phone,
     ),
+    "written_date": (_WRITTEN_DATE, _written_date),
 }
 
 # A value is no part of a longer word or of a longer dotted number. A date may run on into a time.
@@ -186,15 +233,20 @@ _CLUE = "[0-9@]"
 def pseudonymize(text: Column, key: bytes) -> Column:
     """A struct of the whole ``text`` with pseudonyms, and their ``spans``: ``kind``, ``start`` and ``end``.
 
-    Lengths never change, so spans, in code points with the end excluded, fit both the old and the new text. A long
-    number that fails the card checksum is still replaced, as an account. Other invalid values stay. A null text
-    stays null and has no spans. Rows are treated one by one, so repeats and other columns do not matter.
+    Spans are code points of the new text, with the end excluded. Only a date that names its month can change its
+    length. A long number that fails the card checksum is still replaced, as an account. Other invalid values stay.
+    Null and empty texts stay as they are and have no spans. Rows are treated one by one, so repeats and other columns
+    do not matter.
     """
     return _rewritten(text, key, inverse=False)
 
 
 def restore(text: Column, key: bytes) -> Column:
-    """The original of a text that was pseudonymized with the same key."""
+    """The original of a text that was pseudonymized with the same key.
+
+    A date that names its month comes back as the same day, but may be spelt otherwise where its pseudonym hides the
+    spelling: "May" does not show that the month was abbreviated, nor "7 mars" that the day was written "1er".
+    """
     return _rewritten(text, key, inverse=True).text
 
 
@@ -213,22 +265,23 @@ def _rewritten(text: Column, key: bytes, inverse: bool) -> Column:
 
 
 def _rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
-    pieces, spans, copied, searched = [], [], 0, 0
+    pieces, spans, copied, searched, written = [], [], 0, 0, 0
     while found := _CANDIDATE.search(text, searched):
         searched = found.start() + 1
         if replaced := _pseudonym(found[0], cipher):
-            kind, image = replaced
+            kind, value, image = replaced
             pieces += [text[copied : found.start()], image]
-            copied = searched = found.start() + len(image)
-            spans.append((kind, found.start(), copied))
+            written += found.start() - copied + len(image)
+            copied = searched = found.start() + len(value)
+            spans.append((kind, written - len(image), written))
     return "".join([*pieces, text[copied:]]), spans
 
 
-def _pseudonym(candidate: str, cipher: Feistel) -> tuple[str, str] | None:
-    """The kind and image of the longest valid value that a candidate begins with. It may run on into the next word."""
+def _pseudonym(candidate: str, cipher: Feistel) -> tuple[str, str, str] | None:
+    """The kind, text and image of the longest valid value that begins a candidate, which may run on past it."""
     while candidate:
         for kind, (_, permute) in FORMATS.items():
             if _FORMS[kind].fullmatch(candidate) and (image := permute(cipher, candidate)):
-                return kind, image
+                return kind, candidate, image
         candidate = candidate.rpartition(" ")[0]
     return None
