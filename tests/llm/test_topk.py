@@ -9,8 +9,10 @@ import pytest
 
 from pagepulse.llm import topk
 from pagepulse.llm.jobs import nearest_embeddings, read_corpus_table
+from pagepulse.statements import statement
 from tests.llm.corpus import with_clashing, write_corpus
 from tests.support.rows import frame, tuples
+from tests.support.sql import assert_matches_sql
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -38,7 +40,9 @@ def assert_job_is_exact(spark, data_dir):
         if embedding is not None and all(x is not None and math.isfinite(x) for x in embedding)
     ]
     expected = brute_force([row for row in vectors if row[0] % 50 == 0], vectors, 5)
-    assert tuples(nearest_embeddings(spark, data_dir)) == expected != []
+    found = nearest_embeddings(spark, data_dir)
+    assert tuples(found) == expected != []
+    assert_matches_sql(found, statement("nearest_embeddings"), data_dir)
 
 
 def test_realistic_embeddings(spark, large_sample_dir):
