@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators.joins import splittable, stacked
 from pagepulse.operators.ordered import Ordering
+from pagepulse.session import shuffle_partitions
 from pagepulse.sources.datasets import read_table
 from pagepulse.sources.events import clean_events
 from pagepulse.sources.workspace import materialize
@@ -25,19 +26,29 @@ def _question(endpoint: str) -> Column:
 
 def _changes(writes: DataFrame, asked: DataFrame) -> DataFrame:
     """Per asked question and instant: how its served and missing pages change, and when the new missing ones come."""
+    # A hash join lets the writes of a hot key stream past, where a merge join would sort them in one task.
+    questions = splittable(asked.select("question").distinct()).hint("shuffle_hash")
+    page = ["question", "created_at", "page_id"]
     pages = (
         writes.withColumn("question", F.explode(F.array(*map(_question, PARAMETERS))))
         .where("question.key IS NOT NULL AND created_at IS NOT NULL AND page_id IS NOT NULL")
-        .join(splittable(asked.select("question").distinct()), "question", "left_semi")
-        .groupBy("question", "created_at", "page_id")
+        .join(questions, "question", "left_semi")
+        # Both groupings would otherwise reuse the join's partitions, and hold all pages of a key in one task.
+        .repartition(shuffle_partitions(writes.sparkSession), *page)
+        .groupBy(*page)
         .agg(F.min("written_at").alias("visible_at"))
     )
     # A page that was written before its own time of creation goes missing and appears in the same instant.
     goes_missing = [F.least("created_at", "visible_at"), F.lit(0), F.lit(1)]
     appears = [F.col("visible_at"), F.lit(1), F.lit(-1)]
     steps = F.stack(F.lit(2), *goes_missing, *appears).alias("at", "served", "missing")
+    # No request sees a change after the last request, and all see those before the first, which thus count as one.
+    first, last = (asked.agg(end("at")).scalar() for end in (F.min, F.max))
+    at = F.col("at")
     return (
         pages.select("question", "visible_at", steps)
+        .where(at.isNull() | (at <= last))
+        .withColumn("at", F.when(at < first, first).otherwise(at))
         .groupBy("question", "at")
         .agg(F.sum("served").alias("served"), F.sum("missing").alias("missing"), F.max("visible_at").alias("due_at"))
     )
