@@ -4,6 +4,8 @@ Pairing requests with pages would multiply a popular key's requests by its pages
 requests are laid on one timeline per question, and each request reads the running totals at its place.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +20,31 @@ from pagepulse.sources.workspace import materialize
 PARAMETERS = {"pages_by_user": "user_id", "domain_count": "domain"}
 # Changes have no request id, so they come before the requests of the same instant.
 TIMELINE = Ordering(["question"], ["at", "request_id"])
+# A task holds the pages of its writes in memory, so more writes get more tasks.
+WRITES_PER_TASK = 250_000
 
 
 def _question(endpoint: str) -> Column:
     return F.struct(F.lit(endpoint).alias("endpoint"), F.col(PARAMETERS[endpoint]).alias("key"))
 
 
-def _changes(writes: DataFrame, asked: DataFrame) -> DataFrame:
-    """Per asked question and instant: how its served and missing pages change, and when the new missing ones come."""
-    # A hash join lets the writes of a hot key stream past, where a merge join would sort them in one task.
-    questions = splittable(asked.select("question").distinct()).hint("shuffle_hash")
-    page = ["question", "created_at", "page_id"]
-    pages = (
-        writes.withColumn("question", F.explode(F.array(*map(_question, PARAMETERS))))
-        .where("question.key IS NOT NULL AND created_at IS NOT NULL AND page_id IS NOT NULL")
-        .join(questions, "question", "left_semi")
-        # Both groupings would otherwise reuse the join's partitions, and hold all pages of a key in one task.
-        .repartition(shuffle_partitions(writes.sparkSession), *page)
-        .groupBy(*page)
+def _pages(writes: DataFrame, write_count: int) -> DataFrame:
+    """Each page once per question that counts it, with the time from which it is visible."""
+    page = ["created_at", "page_id"]
+    tasks = max(shuffle_partitions(writes.sparkSession), math.ceil(write_count / WRITES_PER_TASK))
+    return (
+        writes.dropna(subset=page)
+        # One shuffle serves all questions, and spreads the pages of a hot key over all tasks.
+        .repartition(tasks, *page)
+        .withColumn("question", F.explode(F.array(*map(_question, PARAMETERS))))
+        .where("question.key IS NOT NULL")
+        .groupBy("question", *page)
         .agg(F.min("written_at").alias("visible_at"))
     )
+
+
+def _changes(pages: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per asked question and instant: how its served and missing pages change, and when the new missing ones come."""
     # A page that was written before its own time of creation goes missing and appears in the same instant.
     goes_missing = [F.least("created_at", "visible_at"), F.lit(0), F.lit(1)]
     appears = [F.col("visible_at"), F.lit(1), F.lit(-1)]
@@ -45,24 +52,30 @@ def _changes(writes: DataFrame, asked: DataFrame) -> DataFrame:
     # No request sees a change after the last request, and all see those before the first, which thus count as one.
     first, last = (asked.agg(end("at")).scalar() for end in (F.min, F.max))
     at = F.col("at")
-    return (
+    changes = (
         pages.select("question", "visible_at", steps)
         .where(at.isNull() | (at <= last))
         .withColumn("at", F.when(at < first, first).otherwise(at))
         .groupBy("question", "at")
         .agg(F.sum("served").alias("served"), F.sum("missing").alias("missing"), F.max("visible_at").alias("due_at"))
     )
+    # A hash join lets the changes of a hot key stream past, where a merge join would sort them in one task.
+    questions = splittable(asked.select("question").distinct()).hint("shuffle_hash")
+    # Spark could move a semi join ahead of the groupings, which would then hold all pages of a key in one task.
+    return changes.join(questions, "question").repartition("question", "at")
 
 
-def replay_lookups(writes: DataFrame, requests: DataFrame) -> DataFrame:
+def replay_lookups(writes: DataFrame, requests: DataFrame, write_count: int | None = None) -> DataFrame:
     """Each user or domain request with the pages that were visible then, and those that existed but were not.
 
-    A page is visible from the earliest ``written_at`` of its writes.
+    A page is visible from the earliest ``written_at`` of its writes. ``write_count`` decides only over how many tasks
+    the writes are spread. Without it they are counted.
     """
+    pages = _pages(writes, writes.count() if write_count is None else write_count)
     question = F.coalesce(*[F.when(F.col("endpoint") == endpoint, _question(endpoint)) for endpoint in PARAMETERS])
     replayed = requests.where(F.col("endpoint").isin(*PARAMETERS))
     asked = replayed.select("request_id", question.alias("question"), F.col("requested_at").alias("at"))
-    timeline = TIMELINE.sliced(materialize(stacked([asked, _changes(writes, asked)])))
+    timeline = TIMELINE.sliced(materialize(stacked([asked, _changes(pages, asked)])))
     totals = TIMELINE.with_running(
         timeline, sums={"served_pages": "served", "missing_pages": "missing"}, maxima={"last_due_at": "due_at"}
     )
@@ -81,6 +94,7 @@ def stale_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored table and the processed log together say when each page was written. ``complete_at`` is when the last
     missing page arrived. Null and unknown keys have counts of 0.
     """
-    logged = clean_events(read_table(spark, data_dir, "processed_log")).withColumnRenamed("logged_at", "written_at")
-    writes = stacked([read_table(spark, data_dir, "pages_by_time"), logged])
-    return replay_lookups(writes, read_table(spark, data_dir, "api_requests"))
+    stored, log = (read_table(spark, data_dir, name) for name in ("pages_by_time", "processed_log"))
+    writes = stacked([stored, clean_events(log).withColumnRenamed("logged_at", "written_at")])
+    # Counting the writes themselves would parse the log a second time.
+    return replay_lookups(writes, read_table(spark, data_dir, "api_requests"), stored.count() + log.count())

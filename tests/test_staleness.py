@@ -1,11 +1,13 @@
 """Lookups replayed against the store as it stood at each request."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from pagepulse.plans.serving import staleness
 from pagepulse.sources.workspace import materialize
-from tests.support.rows import at, frame, page, plan_of, tuples
+from tests.support.rows import at, clean_event, frame, log_record, page, plan_of, tuples, write_data_folder
 
 
 @pytest.fixture
@@ -83,3 +85,28 @@ def test_pages_on_and_beyond_the_first_and_last_request(spark):
     writes = [page(number, created, written_at=at(written)) for number, created, written in made]
     answers = staleness.replay_lookups(frame(spark, writes, "pages_by_time"), lookups(spark, "10:00", "12:00"))
     assert [row[2:] for row in tuples(answers)] == [(3, 2, at("13:00")), (5, 2, at("14:00"))]
+
+
+def test_more_writes_get_more_tasks(spark, timelines, monkeypatch, tmp_path):
+    monkeypatch.setattr(staleness, "WRITES_PER_TASK", 10, raising=False)
+    data_dir = write_data_folder(
+        tmp_path,
+        pages_by_time=[page(number, "09:00", written_at=at("09:01")) for number in range(200)],
+        processed_log=[log_record(number, clean_event(number, user_id=1), "23:00") for number in range(200, 301)],
+        api_requests=[{"request_id": 1, "requested_at": at("22:00"), "endpoint": "pages_by_user", "user_id": "1"}],
+    )
+    assert tuples(staleness.stale_answers(spark, data_dir)) == [(1, "pages_by_user", 200, 101, at("23:00"))]
+    [timeline] = timelines
+    assert re.findall(r"hashpartitioning\(.*page_id#\d+, (\d+)\)", plan_of(timeline)) == ["31"]
+
+
+def test_users_and_domains_count_a_shared_page_each_from_their_own_first_write(spark):
+    made = [("1", "a.example", "09:01"), ("2", "a.example", "11:00"), ("1", "b.example", "12:00"), (None, "1", "13:00")]
+    writes = [page(7, "09:00") | {"user_id": user, "domain": site, "written_at": at(time)} for user, site, time in made]
+    asked = [{"endpoint": "pages_by_user", "user_id": user} for user in ("1", "2", None)]
+    asked += [{"endpoint": "domain_count", "domain": site} for site in ("a.example", "b.example", "1", "c.example")]
+    requests = [row | {"request_id": number, "requested_at": at("10:00")} for number, row in enumerate(asked)]
+    answers = staleness.replay_lookups(frame(spark, writes, "pages_by_time"), frame(spark, requests, "api_requests"))
+    users = [(1, 0, None), (0, 1, at("11:00")), (0, 0, None)]
+    domains = [(1, 0, None), (0, 1, at("12:00")), (0, 1, at("13:00")), (0, 0, None)]
+    assert [row[2:] for row in tuples(answers)] == users + domains
