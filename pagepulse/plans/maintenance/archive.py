@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.functions.columns import all_present
 from pagepulse.functions.times import as_utc, hour_start
 from pagepulse.operators.joins import stacked
 from pagepulse.schemas import TIME, record
@@ -27,15 +28,17 @@ def archive_rows(table: KeyedTable, archive_path: str, cutoff: datetime | str) -
     Rows leave the table only after the archive has them, and the archive takes none twice, so a run that stops
     anywhere can simply be repeated.
     """
-    spec, stored = table.spec, table.versions().withColumn("age_time", age_time(table.spec))
-    key, is_old = list(spec.key), F.col("age_time") < as_utc(cutoff)
-    suspects = stored.where(is_old)
-    if "created_at" not in key:
-        # Here the versions of a key can differ in age, and the current one decides.
-        suspects = stored.join(suspects.select(key), key, "left_semi")
-    old = materialize(spec.winners(suspects).where(is_old).select(*spec.stored_schema.names, "age_time"))
+    spec, stored = table.spec, table.versions()
+    key, is_old = list(spec.key), age_time(spec) < as_utc(cutoff)
+    # Unless the key tells the age, its versions can differ in age, and the current one decides.
+    key_tells_age = "created_at" in key
+    current = spec.winners(stored.where(is_old if key_tells_age else all_present(key)))
+    old = materialize(current.where(is_old).select(*spec.stored_schema.names, age_time(spec).alias("age_time")))
     archived = DayLayout("age_time").insert(old, archive_path, [*key, *spec.version.names])
-    table.remove(old.select(key))
+    if key_tells_age:
+        table.remove(is_old, stored)
+    else:
+        table.remove(old.select(key))
     return archived
 
 

@@ -22,6 +22,16 @@ class SharedPath:
         """The names of what a folder holds. An absent folder holds nothing."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
+    def has_name_starting(self, prefix: str) -> bool:
+        """Whether one of ``names`` starts like this. The listing ends at the first that does."""
+        if not self.exists():
+            return False
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            if entries.next().getPath().getName().startswith(prefix):
+                return True
+        return False
+
     def remove_file(self) -> None:
         self._files.delete(self._path, False)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagepulse.functions.columns import all_present
 from pagepulse.functions.times import bucket_text
 from pagepulse.operators.ranking import greatest_per_key, least_per_key
 from pagepulse.schemas import combined
@@ -95,12 +96,18 @@ class KeyedTable:
         """Like ``upsert``, but the rows take the place of all that the table held."""
         self._rewrite(self.files(), rows)
 
-    def remove(self, keys: DataFrame) -> None:
-        """Take out every version of these keys. Only the files that hold one are rewritten."""
-        key, stored = list(self.spec.key), self.versions_beside(keys)
-        holders = stored.select(*key, self.layout.file_of_row().alias("_file")).join(keys, key, "left_semi")
+    def remove(self, keys: DataFrame | Column, stored: DataFrame | None = None) -> None:
+        """Take out every version of these keys. Only the files that hold one are rewritten.
+
+        The keys are given as rows or as a condition on key columns, which needs no join and reaches the files.
+        With an earlier result of ``versions`` as ``stored``, rows that were written since then stay.
+        """
+        if stored is None:
+            stored = self.versions() if isinstance(keys, Column) else self.versions_beside(keys)
+        holders, _ = self._split(stored.select(*self.spec.key, self.layout.file_of_row().alias("_file")), keys)
         files = holders.agg(F.collect_set("_file")).first()[0]
-        self._rewrite(files, stored.where(self.layout.lies_in(files)).join(keys, key, "left_anti"))
+        _, others = self._split(stored.where(self.layout.lies_in(files)), keys)
+        self._rewrite(files, others)
 
     def versions(self) -> DataFrame:
         """Every stored row, replaced ones included, with its version and partition columns."""
@@ -168,6 +175,14 @@ class KeyedTable:
     def _current(self, versions: DataFrame) -> DataFrame:
         return self.spec.winners(versions).select(self.spec.columns.names)
 
+    def _split(self, rows: DataFrame, keys: DataFrame | Column) -> tuple[DataFrame, DataFrame]:
+        """The rows that have one of these keys, and all others. A key with a null in it matches nothing."""
+        key = list(self.spec.key)
+        if isinstance(keys, Column):
+            matches = all_present(key) & keys
+            return rows.where(matches), rows.where(~matches | keys.isNull())
+        return rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti")
+
     def _rewrite(self, files: list[str], rows: DataFrame) -> None:
         self.upsert(rows)
         self._retire(files)

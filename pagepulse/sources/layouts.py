@@ -53,8 +53,12 @@ class Layout(ABC):
 
     def beside(self, rows: DataFrame, path: str, schema: StructType) -> DataFrame:
         """The stored rows of just those folders that the given rows would fall in."""
+        spark = rows.sparkSession
+        if not SharedPath(spark, path).has_name_starting(f"{self.folder_schema.names[0]}="):
+            # There is no folder to choose, so the rows are not read. The limit lets Spark drop joins with the result.
+            return self.read_folders(spark, path, schema, []).limit(0)
         names = rows.agg(F.collect_set(self._folder_name(F.col(self.column)))).first()[0]
-        return self.read_folders(rows.sparkSession, path, schema, names)
+        return self.read_folders(spark, path, schema, names)
 
     def append(self, rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> None:
         """Add the rows as new files, each sorted by ``order``."""
@@ -68,7 +72,7 @@ class Layout(ABC):
     def insert(self, rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key their folder does not hold yet, and read the table back. Safe to repeat.
 
-        The rows are read twice, so they should be cheap or materialized.
+        The rows are read twice unless the table is new, so they should be cheap or materialized.
         """
         SharedPath(rows.sparkSession, path).make_folder()
         identity = F.struct(*key)

@@ -1,11 +1,11 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from pagepulse.operators import ordered
 from tests.support.odd_tables import odd_tables
-from tests.support.rows import write_data_folder
+from tests.support.rows import plan_of, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,19 @@ def odd_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of the rows that were last written to each path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noting_write(writer, path):
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans
+
+
 @pytest.fixture
 def always_sliced(monkeypatch):
     """Cut ordered groups into slices however small they are, as happens to large ones."""

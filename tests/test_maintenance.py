@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pagepulse.plans.maintenance.archive import archive_rows
+from pagepulse.plans.maintenance.archive import archive_old_pages, archive_rows
 from pagepulse.plans.maintenance.merges import merge_backlog, merged_rows
 from pagepulse.plans.maintenance.rebuild import rebuild_table, rejects_of, repair_by_id
 from pagepulse.plans.maintenance.recovery import republish, republish_lost_events
@@ -18,7 +18,18 @@ from pagepulse.sources.keyed_table import KeyedTable
 from pagepulse.sources.logs import FileLog
 from pagepulse.sources.store import PAGES_BY_DOMAIN, PAGES_BY_ID, PAGES_BY_TIME, ServingStore, versioned_by
 from pagepulse.streaming.cleaner import start_cleaner
-from tests.support.rows import append, at, clean_event, frame, log_record, page, plan_of, raw_event, tuples
+from tests.support.rows import (
+    append,
+    at,
+    clean_event,
+    frame,
+    log_record,
+    page,
+    plan_of,
+    raw_event,
+    tuples,
+    write_data_folder,
+)
 
 
 def log_of(spark, *values, first_offset=0):
@@ -123,6 +134,61 @@ def test_a_stop_between_archiving_and_removing_loses_and_repeats_nothing(spark,
         assert tuples(table.read(), "page_id") == [("2",), ("4",)]
 
 
+def load(table: KeyedTable, *pages: dict) -> KeyedTable:
+    table.create().upsert(versioned_by(frame(table.spark, list(pages), "pages_by_time"), order=()))
+    return table
+
+
+@pytest.mark.parametrize("spec, scans", [(PAGES_BY_TIME, 3), (PAGES_BY_ID, 4)], ids=["by_time", "by_id"])
+def test_archiving_joins_only_to_remove_keys_that_do_not_tell_their_age(spark, tmp_path, written_plans, spec, scans):
+    table = load(KeyedTable(spark, str(tmp_path), spec), page(1, "10:00"), page(2, "12:10"), page(3, "12:30"))
+    archived = archive_rows(table, f"{tmp_path}/archive", at("12:30"))
+    assert (tuples(archived, "page_id"), tuples(table.versions(), "page_id")) == ([("1",), ("2",)], [("3",)])
+    joining = [path for path, plan in written_plans.items() if "Join" in plan]
+    assert joining == ([table.path] if spec is PAGES_BY_ID else [])
+    assert sum(plan.count("ReadSchema") for plan in written_plans.values()) == scans
+
+
+def test_an_old_page_that_is_stored_during_archiving_is_not_lost(spark, tmp_path, monkeypatch):
+    table = load(KeyedTable(spark, str(tmp_path), PAGES_BY_TIME), page(1, "10:00"))
+    remove = KeyedTable.remove
+    monkeypatch.setattr(table, "remove", lambda *old: remove(load(table, page(2, "10:00")), *old))
+    assert tuples(archive_rows(table, f"{tmp_path}/archive", at("12:00")), "page_id") == [("1",)]
+    assert tuples(table.read(), "page_id") == [("2",)]
+
+
+def test_archiving_null_keys_repeated_ids_and_empty_tables(spark, tmp_path):
+    def counts(name: str, **tables: list[dict]) -> list[tuple]:
+        return tuples(archive_old_pages(spark, write_data_folder(tmp_path / name, **tables), cutoff=at("12:00")))
+
+    pages = [
+        page(1, "01:00") | {"page_id": None},
+        page("", "01:00"),
+        page(2, "02:00"),
+        page(2, "02:00"),
+        page(3, "02:00") | {"created_at": None},
+        page(4, "04:00"),
+        page(4, "12:00"),
+        page(5, "05:00", written_at=at("20:00")),
+        page(5, "15:00"),
+    ]
+    assert counts("empty") == []
+    assert counts("odd", pages_by_id=pages, pages_by_time=pages) == [
+        ("pages_by_id", at("01:00"), 1, 1),
+        ("pages_by_id", at("02:00"), 0, 2),
+        ("pages_by_id", at("04:00"), 1, 0),
+        ("pages_by_id", at("05:00"), 0, 1),
+        ("pages_by_id", at("12:00"), 1, 0),
+        ("pages_by_time", None, 1, 0),
+        ("pages_by_time", at("01:00"), 1, 2),
+        ("pages_by_time", at("02:00"), 0, 1),
+        ("pages_by_time", at("04:00"), 0, 1),
+        ("pages_by_time", at("05:00"), 0, 1),
+        ("pages_by_time", at("12:00"), 1, 0),
+        ("pages_by_time", at("15:00"), 1, 0),
+    ]
+
+
 def test_after_a_recovery_no_event_is_lost_and_none_more_is_multiplied(spark, odd_dir, tmp_path):
     for _ in range(2):
         republish_lost_events(spark, odd_dir, str(tmp_path))

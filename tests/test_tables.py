@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pagepulse.session import preferred_settings
 from pagepulse.sources.events import clean_events
@@ -87,6 +88,24 @@ def test_removing_a_key_takes_all_its_versions_and_leaves_other_files_alone(spar
     assert table.lookup("1").isEmpty() and set(untouched) < set(table.files())
 
 
+def test_removing_by_a_condition_keeps_the_keys_for_which_it_is_false_or_null(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_ID).create(buckets=1)
+    upsert(table, 0, page(3))
+    untouched = table.files()
+    upsert(table, 1, page(1), page(2), page("no number"))
+    upsert(table, 2, page(1))
+    table.remove(F.col("page_id").try_cast("int") < 2)
+    assert tuples(table.versions(), "page_id") == [("2",), ("3",), ("no number",)]
+    assert set(untouched) < set(table.files())
+
+
+def test_rows_are_not_read_to_choose_among_the_folders_of_an_empty_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAGES_BY_ID).create()
+    unreadable = spark.range(1).select(F.raise_error("the rows were read").cast("string").alias("page_id"))
+    found = table.versions_beside(unreadable)
+    assert found.isEmpty() and found.columns == table.versions().columns
+
+
 def test_compaction_can_be_limited_to_some_folders(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAGES_BY_TIME).create()
     for offset in range(2):
