@@ -40,6 +40,12 @@ class CassandraTable:
     def upsert(self, rows: DataFrame) -> None:
         self.spec.winners(rows).select(self.spec.columns.names).write.save(mode="append", **self._address)
 
+    def leave_receipt(self, batch_name: str) -> None:
+        """Nothing to do: the database overwrites a repeated batch in place."""
+
+    def has_receipt(self, batch_name: str) -> bool:
+        return False
+
     def read(self) -> DataFrame:
         return self.spark.read.load(**self._address).select(self.spec.columns.names)
 

@@ -1,5 +1,6 @@
 """Parquet tables with a primary key, where a version decides which row of a key counts."""
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -73,6 +74,7 @@ class KeyedTable:
         self.path = f"{root}/{spec.name}"
         self._bucket_count = SharedPath(spark, f"{self.path}/_buckets")
         self._retired = f"{self.path}/_retired"
+        self._receipts = f"{self.path}/_receipts"
 
     def create(self, buckets: int | None = None) -> "KeyedTable":
         """Make the table if it is absent. The bucket count is saved with it and never changes."""
@@ -92,6 +94,14 @@ class KeyedTable:
         """Write rows that have the table's columns and version columns, and no null in the key."""
         self.layout.append(rows.select(self.spec.stored_schema.names), self.path, self.spec.stored_order())
 
+    def leave_receipt(self, batch_name: str) -> None:
+        """Note that the table, with the files that it has now, holds all its rows of this batch."""
+        self._receipt(batch_name).create_text("")
+
+    def has_receipt(self, batch_name: str) -> bool:
+        """Whether the batch was noted and no file has changed since. A rebuild, say, may have dropped its rows."""
+        return SharedPath(self.spark, f"{self._receipts}/{batch_name}").exists() and self._receipt(batch_name).exists()
+
     def replace(self, rows: DataFrame) -> None:
         """Like ``upsert``, but the rows take the place of all that the table held."""
         self._rewrite(self.files(), rows)
@@ -175,6 +185,10 @@ class KeyedTable:
     def _current(self, versions: DataFrame) -> DataFrame:
         return self.spec.winners(versions).select(self.spec.columns.names)
 
+    def _receipt(self, batch_name: str) -> SharedPath:
+        files = hashlib.sha256("\n".join(self.files()).encode()).hexdigest()
+        return SharedPath(self.spark, f"{self._receipts}/{batch_name}/{files}")
+
     def _split(self, rows: DataFrame, keys: DataFrame | Column) -> tuple[DataFrame, DataFrame]:
         """The rows that have one of these keys, and all others. A key with a null in it matches nothing."""
         key = list(self.spec.key)

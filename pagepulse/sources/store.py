@@ -73,6 +73,27 @@ def open_table(spark: SparkSession, root: str, spec: TableSpec, keyspace: str |
     return CassandraTable(spark, keyspace, spec) if keyspace else KeyedTable(spark, root, spec)
 
 
+def _upsert_shares(spark: SparkSession, shares: dict[Table, DataFrame], batch_name: str | None) -> None:
+    """Write each table's share of a batch, side by side, unless the table has a receipt for it.
+
+    Receipts are left only when another table fails, so a healthy stream piles up none.
+    """
+    written = []
+
+    def upsert(table: Table) -> None:
+        if not (batch_name and table.has_receipt(batch_name)):
+            table.upsert(shares[table])
+            written.append(table)
+
+    try:
+        run_together(spark, [partial(upsert, table) for table in shares])
+    except Exception:
+        if batch_name:
+            for table in written:
+                table.leave_receipt(batch_name)
+        raise
+
+
 @dataclass(frozen=True)
 class ServingStore:
     """Serving tables by name, and the table of the events that they reject."""
@@ -102,22 +123,23 @@ class ServingStore:
         self.rejects.create()
         return self
 
-    def write(self, events: DataFrame, label: str, order: Sequence[str] = LOG_ORDER) -> None:
+    def write(self, events: DataFrame, label: str, order: Sequence[str] = LOG_ORDER, name: str | None = None) -> None:
         """Upsert one batch of clean events into every table and set aside what each rejects.
 
         The batch is read and parsed once for all tables. Writing it again, whole or after only
-        some tables took it, changes nothing that readers see.
+        some tables took it, changes nothing that readers see. If a batch has a ``name`` that no other
+        has, and some tables fail to take it, the next attempt writes only to those.
         """
         specs = [table.spec for table in self.tables.values()]
         with cached(narrowed(events, specs)) as batch:
             taken = [F.count_if(all_present(spec.key)).alias(spec.name) for spec in specs]
             counts = batch.agg(F.count("*").alias("records"), *taken).first()
-            writes = []
+            shares = {}
             for spec in specs:
                 log.info("%s: %s takes %d of %d rows", label, spec.name, counts[spec.name], counts.records)
                 if counts[spec.name]:
-                    rows = versioned_by(batch.where(all_present(spec.key)), order)
-                    writes.append(partial(self[spec].upsert, rows))
+                    shares[self[spec]] = versioned_by(batch.where(all_present(spec.key)), order)
             if any(counts[spec.name] < counts.records for spec in specs):
-                writes.append(partial(self.rejects.upsert, rejected_events(batch, specs)))
-            run_together(batch.sparkSession, writes)
+                shares[self.rejects] = rejected_events(batch, specs)
+            # A batch whose saved offsets were deleted comes back under its old name, with what has arrived since.
+            _upsert_shares(batch.sparkSession, shares, name and f"{name}-{counts.records}")

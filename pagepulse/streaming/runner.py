@@ -29,6 +29,12 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
         return writer.start()
 
 
+def batch_name(spark: SparkSession, batch_id: int) -> str | None:
+    """Inside ``foreachBatch``, a name that the batch keeps across restarts and shares with no other stream's."""
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return stream_id and f"{stream_id}-{batch_id}"
+
+
 def run_streams(starters: Sequence[Starter], follow: bool) -> None:
     """Run streams side by side. If one fails, the others stop and its error is raised.
 

@@ -12,7 +12,7 @@ from pagepulse.sources.events import clean_events
 from pagepulse.sources.logs import Log, table_log
 from pagepulse.sources.store import ServingStore
 from pagepulse.sources.workspace import work_folder
-from pagepulse.streaming.runner import start_query
+from pagepulse.streaming.runner import batch_name, start_query
 
 
 def start_writer(
@@ -26,13 +26,13 @@ def start_writer(
     """Start the stream from the processed log's earliest record into the store.
 
     Absent tables are created. Progress is saved only after every table has taken a batch, so a
-    failure in between makes the next start repeat that batch, which the tables absorb. Of the
-    records of one key, the greatest in ``order`` wins.
+    failure in between makes the next start repeat that batch. Tables that are known to hold it are
+    not written again, and the others absorb it. Of the records of one key, the greatest in ``order`` wins.
     """
     store.create()
 
     def write_batch(records: DataFrame, batch_id: int) -> None:
-        store.write(clean_events(records), f"batch {batch_id}", order)
+        store.write(clean_events(records), f"batch {batch_id}", order, batch_name(spark, batch_id))
 
     return start_query(spark, processed_log.stream(spark).writeStream.foreachBatch(write_batch), checkpoint, follow)
 

@@ -7,6 +7,7 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pagepulse.schemas import FEED_MESSAGE
 from pagepulse.sources.keyed_table import KeyedTable
@@ -18,7 +19,7 @@ from pagepulse.streaming.cleaner import processed_records, start_cleaner
 from pagepulse.streaming.intake import admitted_records, with_skip_reason
 from pagepulse.streaming.writer import start_writer, stored_rows
 from tests.support.odd_tables import odd_tables
-from tests.support.rows import append, feed_message, frame, log_record, plan_of, raw_event, tuples
+from tests.support.rows import append, clean_event, feed_message, frame, log_record, plan_of, raw_event, tuples
 from tests.support.sql import assert_matches_sql
 
 
@@ -138,6 +139,45 @@ def test_the_writer_recovers_from_a_failure_between_two_tables(spark, tmp_path,
     assert_matches_sql(rejects, statement("store_rejects"), odd_dir)
 
 
+def fail_to_write(spark, log: FileLog, store: ServingStore, checkpoint: str) -> None:
+    with pytest.raises(StreamingQueryException, match="table unreachable"):
+        start_writer(spark, log, store, checkpoint).awaitTermination()
+
+
+def test_restarts_during_an_outage_append_a_batch_to_no_table_twice(spark, tmp_path, outage):
+    values = [clean_event(1), clean_event(1), clean_event(None), clean_event("", domain=None, page_title=None), None]
+    log = append(FileLog(f"{tmp_path}/processed"), [log_record(*entry) for entry in enumerate(values)])
+    store = ServingStore.open(spark, f"{tmp_path}/store").create(buckets=1)
+    for _ in range(2):
+        fail_to_write(spark, log, store, f"{tmp_path}/progress")
+    outage.undo()
+    receipts = set(tmp_path.glob("store/*/_receipts/*"))
+    start_writer(spark, append(log, [log_record(5, clean_event(2))]), store, f"{tmp_path}/progress").awaitTermination()
+    written = [[offset for (offset,) in tuples(table.versions(), "log_offset")] for table in store.tables.values()]
+    assert written == [[0, 1, 3, 5], [0, 1, 3, 5], [0, 1, 5], [0, 1, 3, 5]]
+    assert store.rejects.versions().count() == store.rejects.read().count() == 9
+    assert set(tmp_path.glob("store/*/_receipts/*")) == receipts
+
+
+@pytest.mark.parametrize("change", ["table rebuilt", "another stream", "offsets deleted"])
+def test_a_receipt_counts_only_for_the_same_batch_and_the_same_files(spark, tmp_path, outage, change):
+    log, checkpoint = append(FileLog(f"{tmp_path}/processed"), [log_record(0, clean_event(1))]), f"{tmp_path}/progress"
+    store = ServingStore.open(spark, f"{tmp_path}/store", [PAGES_BY_ID, PAGES_BY_DOMAIN]).create(buckets=1)
+    table, second = store[PAGES_BY_ID], [log_record(1, clean_event(2))]
+    fail_to_write(spark, log, store, checkpoint)
+    outage.undo()
+    if change == "table rebuilt":
+        table.replace(table.versions().withColumn("page_id", F.lit("2")))
+    elif change == "another stream":
+        log, checkpoint = append(FileLog(f"{tmp_path}/other"), second), f"{tmp_path}/other_progress"
+    else:
+        append(log, second)
+        for name in ("0", ".0.crc"):
+            (tmp_path / "progress/offsets" / name).unlink()
+    start_writer(spark, log, store, checkpoint).awaitTermination()
+    assert tuples(table.read(), "page_id") == [("1",), ("2",)]
+
+
 @pytest.mark.usefixtures("outage")
 @pytest.mark.parametrize("follow", [False, True])
 def test_a_failing_stream_ends_the_whole_chain(spark, tmp_path, follow):
