Cache only redelivered ids in stream_first_deliveries

Symptom: stream_first_deliveries kept each batch twice, in a staged table and in a cache, and read the whole cache for both of its writes.
Evidence: The event log showed a stage that only copied 241,751 staged records into a 133 MB cache, and later batches shuffled whole records to drop a few redeliveries.
Fix: Only the seen ids that match the batch are cached, and they are joined only if there are any. Both writes read just the columns they need from the staged table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 425 -> 390 s, shuffle 1.36 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 0.95 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 1293 -> 1046 s, shuffle 8.13 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 21.66 -> 5.68 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 446 -> 395 s, shuffle 1.36 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 0.94 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -52,9 +52,12 @@ class FirstDeliveries(LiveView):
         position = F.struct(*LOG_ORDER)
         seen = self.seen.versions_beside(firsts).select(F.col("identity").alias("seen"), position.alias("seen_at"))
         # Narrowing the seen ids first lets Spark broadcast a small batch instead of shuffling them all.
-        seen = seen.join(firsts.select(F.col("identity").alias("seen")), "seen", "left_semi")
-        unseen = firsts.join(seen, (F.col("identity") == F.col("seen")) & (F.col("seen_at") <= position), "left_anti")
-        with cached(unseen):
+        with cached(seen.join(firsts.select(F.col("identity").alias("seen")), "seen", "left_semi")) as matches:
+            unseen = firsts
+            # Once the matches are counted, Spark knows their size and need not shuffle whole records to drop a few.
+            if seen.inputFiles() and matches.count():
+                is_redelivery = (F.col("identity") == F.col("seen")) & (F.col("seen_at") <= position)
+                unseen = firsts.join(matches, is_redelivery, "left_anti")
             # In this order, a failure in between makes the next start write the records again rather than lose them.
             self.table.upsert(unseen)
             self.seen.upsert(unseen)

@@ -14,6 +14,7 @@ from pagepulse.streaming.live.deliveries import FirstDeliveries
 from pagepulse.streaming.live.latency import CleanLatency
 from pagepulse.streaming.live.newcomers import NewCreators
 from pagepulse.streaming.live.sessions import UserSessions
+from pagepulse.streaming.live.view import Batch
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import append, at, clean_event, log_record, raw_event, tuples
 from tests.support.sql import assert_matches_sql, connect
@@ -102,6 +103,29 @@ def test_a_redelivery_is_not_written_however_late_it_comes(spark, tmp_path):
     assert tuples(view.table.versions(), "log_offset") == tuples(view.seen.versions(), "log_offset") == [(1,)]
 
 
+def test_first_deliveries_cache_and_join_nothing_but_redelivered_ids(spark, tmp_path, written_plans):
+    log, view = FileLog(f"{tmp_path}/log"), FirstDeliveries(spark, str(tmp_path)).create(buckets=1)
+    for offsets, has_seen_id in [((0, 1), False), ((2,), False), ((3, 4), True)]:
+        kept = view.catch_up(append(log, [log_record(offset, raw_event(offset // 2)) for offset in offsets]))
+        records_plan, ids_plan = written_plans[view.table.path], written_plans[view.seen.path]
+        assert ("InMemoryRelation" in records_plan) == ("Join" in records_plan) == has_seen_id
+        assert "msg_value" not in ids_plan
+    assert tuples(kept, "log_offset") == tuples(view.seen.versions(), "log_offset") == [(0,), (2,), (4,)]
+
+
+def test_first_deliveries_of_records_without_ids_exact_copies_and_empty_batches(spark, tmp_path):
+    log, view = FileLog(f"{tmp_path}/log"), FirstDeliveries(spark, str(tmp_path))
+    # The cut-off text is made up for the test.
+    values = [None, '{"meta": {"id"', {"meta": {"id": ""}}, {"meta": {"id": ""}}, raw_event(title=None), raw_event()]
+    records = [log_record(offset, value, key=None) for offset, value in enumerate(values)]
+    for arrival in ([], records + records, records, []):
+        view.start(append(log, arrival)).awaitTermination()
+    expected = [(record["log_offset"], None, record["msg_value"]) for record in records[:5]]
+    assert tuples(view.table.versions(), "log_offset", "msg_key", "msg_value") == expected
+    kept = view.catch_up(append(log, [log_record(6, raw_event(title="Undated")) | {"logged_at": None}]))
+    assert tuples(kept, "event_id", "page_title") == 4 * [(None, None)] + [("event-1", "Undated")]
+
+
 @pytest.mark.parametrize("name", [name for name in VIEWS if name != "stream_new_creators"])
 def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, name):
     view_type, log_names = VIEWS[name]
